@@ -1,0 +1,79 @@
+"""Replaying archived tables through a streaming job, to fill its tables or to rehearse it."""
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from shelfpick.sources import files
+from shelfpick.sources.logs import name_as_logs, watch_log_files
+from shelfpick.sources.warehouse import MARK_SUCCESS, Warehouse
+
+DELIVERIES = 3
+
+
+class Replay:
+    """Cuts tables into deliveries and lets them arrive, one by one, in watched folders.
+
+    The job is stopped after each delivery and resumed from its checkpoint for the next. All of
+    this is kept in a folder called ``name`` in the output location, beside the job's tables, so a
+    replay that is started again goes on where it was.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None, name: str, deliveries: int = DELIVERIES
+    ):
+        self.spark = spark
+        self.warehouse = Warehouse(spark, output_dir).section(name)
+        self.deliveries = deliveries
+        self._feeds: list[str] = []
+
+    def stream(self, name: str, rows: DataFrame, delivery: Column | None = None) -> DataFrame:
+        """The stream of ``rows``. Unless ``delivery`` numbers them, they arrive in no useful order."""
+        if self._prepare(name):
+            self._by_delivery(rows, delivery).parquet(self._waiting(name))
+        reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._inbox(name))
+
+    def log_files(self, archive: DataFrame) -> DataFrame:
+        """The stream of the archive's lines, arriving as ``*.log`` text files."""
+        if self._prepare("logs"):
+            self._by_delivery(archive.select("line"), None).text(self._waiting("logs"), "none")
+        name_as_logs(self.spark, f"{self._waiting('logs')}/*")
+        return watch_log_files(self.spark, self._inbox("logs"))
+
+    def run(self, *writers: DataStreamWriter) -> None:
+        for number in range(self.deliveries):
+            for name in self._feeds:
+                waiting = f"{self._waiting(name)}/delivery={number}"
+                if files.exists(self.spark, waiting):
+                    files.rename(self.spark, waiting, f"{self._inbox(name)}/{number}")
+            queries = [
+                writer.trigger(availableNow=True)
+                .option("checkpointLocation", self.warehouse.path(f"checkpoints/{place}"))
+                .start()
+                for place, writer in enumerate(writers)
+            ]
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
+
+    def _prepare(self, name: str) -> bool:
+        """Open a feed, and tell whether its deliveries still have to be written."""
+        self._feeds.append(name)
+        files.make_folder(self.spark, self._inbox(name))
+        return not self.warehouse.holds(f"waiting/{name}")
+
+    def _by_delivery(self, rows: DataFrame, delivery: Column | None) -> DataFrameWriter:
+        if delivery is None:
+            delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(self.deliveries))
+        writer = rows.withColumn("delivery", delivery).write.options(**MARK_SUCCESS)
+        return writer.mode("overwrite").partitionBy("delivery")
+
+    def _waiting(self, name: str) -> str:
+        return self.warehouse.path(f"waiting/{name}")
+
+    def _inbox(self, name: str) -> str:
+        return self.warehouse.path(f"inbox/{name}")
