@@ -144,8 +144,8 @@ class _Search:
         copies = blocks.join(lanes, "cell").withColumn(
             "lane", F.expr("explode(sequence(0, lanes - 1))")
         )
-        meetings = visitors.groupBy(*_BLOCK, "lane").cogroup(copies.groupBy(*_BLOCK, "lane"))
-        return meetings.applyInArrow(match, self.schema)
+        left, right = (side.drop("lanes").groupBy(*_BLOCK, "lane") for side in (visitors, copies))
+        return left.cogroup(right).applyInArrow(match, self.schema)
 
     def _with_barred(self, visits: DataFrame, barred: DataFrame | None) -> DataFrame:
         """Add the ids ``barred`` to each visitor; one block's worth at most."""
