@@ -22,7 +22,9 @@ def fit_centres(vectors: DataFrame, k: int, iterations: int, seed: int) -> np.nd
     if vectors.isEmpty():
         return np.empty((0, 0))
     points = vectors.select(array_to_vector("feature").alias("features"))
-    return np.array(KMeans(k=k, maxIter=iterations, seed=seed).fit(points).clusterCenters())
+    # The default block solver fails when the start finds fewer than k distinct centres.
+    model = KMeans(k=k, maxIter=iterations, seed=seed, solver="row").fit(points)
+    return np.array(model.clusterCenters())
 
 
 def assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
