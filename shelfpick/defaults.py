@@ -15,6 +15,9 @@ ALS_FACTORS = 10
 ALS_ITERATIONS = 20
 ALS_REGULARISATION = 0.01
 
+# A longer pause between two actions of a customer ends a visit.
+VISIT_GAP_SECONDS = 1800
+
 SEED = 7
 
 # The day the jobs run for: ages, decay and ranking features are measured at its start.
@@ -25,3 +28,7 @@ CUTOFF = date(2024, 5, 18)
 LABEL_DAYS = 14
 # Customers registered from this day on are new to the saved id map and feature settings.
 NEW_SINCE = date(2024, 1, 1)
+# The first stored peer groups are those of the data before this day.
+FIRST_GROUPED = date(2024, 3, 1)
+# The stored interest scores take the log at once up to this day, and day by day from it on.
+DAILY_FROM = date(2024, 5, 29)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # The fields of a log line, in order, with single spaces between them.
 ACTION_FIELDS = ("act", "act_time", "cust_id", "good_id", "browse")
 
-# Interest shown by viewing, bookmarking and putting in the cart; any other act counts as a purchase.
+# Interest shown by viewing, bookmarking and putting in the cart; any other act counts as buying.
 ACT_WEIGHTS = {"BROWSE": 1, "COLLECT": 2, "BUYCAR": 3}
 OTHER_ACT_WEIGHT = 8
 
@@ -14,7 +14,7 @@ _TIME_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
 
 def line_tokens(line: str = "line") -> Column:
-    """A line, less trailing spaces, split at each space; what follows the last field stays whole."""
+    """A line, less trailing spaces, split at each space; what follows the fields stays whole."""
     return F.split(F.rtrim(line), " ", len(ACTION_FIELDS) + 1)
 
 

@@ -1,24 +1,30 @@
 """The part of a vector search that one task does: a batch of queries against one bounded block."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfpick.functions.cells import LengthBands, VoronoiCells
+from shelfpick.functions.cells import CellMaker
 from shelfpick.functions.vectors import as_matrix
 
-CellMaker = Callable[[np.ndarray, int], LengthBands | VoronoiCells]
-
 _LEAF_ROWS = 192
 _QUERIES_AT_ONCE = 4096
 _NOISE = 1e-12
 
 
+class _Pairs(NamedTuple):
+    """Pairs of a query and a target, by their positions in the batch and in the block."""
+
+    queries: np.ndarray
+    targets: np.ndarray
+
+
 class Block:
-    """Targets (an id first, and a ``vector``) in leaves that a query visits only if they can matter."""
+    """Targets (an id first, and a ``vector``) in leaves that a query visits only if they matter."""
 
     def __init__(self, targets: pa.Table, make_cells: CellMaker):
         targets = targets.sort_by(targets.column_names[0]).combine_chunks()
@@ -47,18 +53,18 @@ class Block:
             query, place = np.nonzero(found >= 0)
             left, right = batch.select(carried).take(query), self.rows.take(found[query, place])
             yield from pa.table(
-                [*left.columns, *right.columns, scores[query, place], np.int32(1) + place.astype("i")],
+                [*left.columns, *right.columns, scores[query, place], (place + 1).astype(np.int32)],
                 [*carried, *right.column_names, "score", "rank"],
             ).to_batches()
 
-    def _barred(self, queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The barred pairs, as positions of queries and of targets."""
+    def _barred(self, queries: pa.Table) -> _Pairs:
         lists = queries["barred"].combine_chunks()
-        targets = pc.index_in(lists.flatten(), self.rows[0].combine_chunks()).fill_null(-1).to_numpy()
-        return pc.list_parent_indices(lists).to_numpy()[targets >= 0], targets[targets >= 0]
+        targets = pc.index_in(lists.flatten(), self.rows[0].combine_chunks())
+        owners = pc.list_parent_indices(lists).filter(targets.is_valid())
+        return _Pairs(owners.to_numpy(), targets.drop_null().to_numpy())
 
     def _search(
-        self, queries: np.ndarray, floor: np.ndarray, barred: tuple[np.ndarray, ...], size: int
+        self, queries: np.ndarray, floor: np.ndarray, barred: _Pairs, size: int
     ) -> np.ndarray:
         """Per query the positions of its best targets, unordered, padded with -1."""
         best = np.repeat(floor[:, None], size, axis=1)
@@ -68,8 +74,10 @@ class Block:
         def visit(members: np.ndarray, visiting: np.ndarray) -> None:
             rows = np.flatnonzero(visiting)
             scores = self.cells.scores(queries[rows], self.vectors[members])
-            here = visiting[barred[0]] & np.isin(barred[1], members, kind="table")
-            scores[rows.searchsorted(barred[0][here]), members.searchsorted(barred[1][here])] = -np.inf
+            here = visiting[barred.queries] & np.isin(barred.targets, members, kind="table")
+            barred_rows = rows.searchsorted(barred.queries[here])
+            scores[barred_rows, members.searchsorted(barred.targets[here])] = -np.inf
+
             gaining = scores.max(axis=1) > floor[rows]
             rows, scores = rows[gaining], scores[gaining]
             pooled = np.hstack([best[rows], scores])

@@ -9,6 +9,8 @@ nothing about. At 1 they are true bounds and a search is exact. In ten or more d
 cosines are nearly always far lower, so a lower ``reach`` skips many more cells and misses little.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 from shelfpick.functions.vectors import squared_distances, squared_lengths
@@ -72,3 +74,8 @@ class VoronoiCells:
     def pair_scores(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
         # Going through the root makes scores tie exactly when the reported distances do.
         return -np.square(np.sqrt(squared_lengths(queries - targets)))
+
+
+Cells = LengthBands | VoronoiCells
+# Makes cells from a sample of vectors and the number of cells wanted.
+CellMaker = Callable[[np.ndarray, int], Cells]

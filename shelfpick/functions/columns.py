@@ -6,6 +6,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
+_PLACE_BITS = 33
+
 
 def midnight(day: date) -> Column:
     """The start of ``day`` on the shop's clock, whatever the session's time zone."""
@@ -17,6 +20,11 @@ def null_or_before(time: str, day: date) -> Column:
     return F.col(time).isNull() | (F.col(time) < midnight(day))
 
 
+def second_number(time: str) -> Column:
+    """The seconds from the start of year 1 to a time on the shop's clock."""
+    return F.timestamp_diff("SECOND", midnight(date.min), F.col(time))
+
+
 def evaluated_once(value: Column) -> Column:
     """``value``, computed once per row however many later filters and columns use it.
 
@@ -26,6 +34,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def place_in_partition() -> Column:
+    """A row's place within its partition, from 0."""
+    return F.monotonically_increasing_id() % (1 << _PLACE_BITS)
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A literal ``array<double>``, built in one call."""
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")

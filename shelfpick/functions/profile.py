@@ -19,7 +19,7 @@ def band(value: str, limits: Sequence[int]) -> Column:
 
 
 def birth_digits(idno: str = "idno") -> Column:
-    """Characters 7 to 14 of an identity number as the number yyyymmdd; null unless all are digits."""
+    """Characters 7 to 14 of an identity number as a yyyymmdd number; null unless all digits."""
     digits = F.substring(idno, 7, 8)
     return F.when(digits.rlike("^[0-9]{8}"), digits.try_cast("int"))
 

@@ -83,6 +83,22 @@ def interest_scores(actions: DataFrame) -> DataFrame:
     return actions.groupBy(PAIR).agg(*act_counts(), F.sum(act_weight()).alias("score"))
 
 
+def scores_and_short_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The interest ``score`` of each pair, and the lines that are no action, from a single pass.
+
+    A short line goes through the aggregation as a group of its own, so its copies stay apart.
+    """
+    is_short = ~F.col("is_action")
+    tallies = materialize(
+        split_lines(lines.select("line"))
+        .withColumn("copy", F.when(is_short, F.monotonically_increasing_id()))
+        .groupBy(*PAIR, F.when(is_short, F.col("line")).alias("line"), "copy")
+        .agg(F.sum(act_weight()).alias("score"))
+        .drop("copy")
+    )
+    return tallies.where("line IS NULL").drop("line"), tallies.select("line").dropna()
+
+
 def ratings(lines: DataFrame, customers: DataFrame, goods: DataFrame) -> DataFrame:
     """The interest ``score`` of each of ``customers`` in each of ``goods`` that they touched."""
     return among(interest_scores(parse_actions(lines)).select(*PAIR, "score"), customers, goods)

@@ -15,8 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.operators.joins import lookup_join, spread
+from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.ranking import top_per_group
+from shelfpick.sizing import spread
 from shelfpick.sources.scratch import materialize
 
 PLAIN_BASKET_SIZE = 256

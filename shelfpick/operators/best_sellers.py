@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.operators.joins import lookup_join, spread
+from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.ranking import top_overall, top_per_group, with_position
+from shelfpick.sizing import spread
 from shelfpick.sources.scratch import materialize
 
 _HEAD_LISTS = 3

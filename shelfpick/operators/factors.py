@@ -2,67 +2,22 @@
 
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick import defaults
 from shelfpick.functions.cells import LengthBands, VoronoiCells
-from shelfpick.functions.vectors import as_lists, as_matrix
-from shelfpick.operators.catalogue import dense_ids
+from shelfpick.operators.als import CUSTOMER, GOOD, AlsSettings, Side, fit_vectors, least_squares
+from shelfpick.operators.joins import lookup_each
 from shelfpick.operators.search import best_matches
-from shelfpick.session import side_by_side
-from shelfpick.sources.scratch import materialize, shared_folder
+from shelfpick.sources.scratch import materialize
 
 # The layout of a saved model: one row per customer and one per good.
 MODEL_SCHEMA = "side string, id string, ratings bigint, factors array<float>"
 
-_FEWEST_RATINGS_PER_BLOCK = 50_000
-_MOST_RATINGS_PER_BLOCK = 5_000_000
 _SIMILARITY_REACH = 0.6
 
 
-@dataclass(frozen=True)
-class Side:
-    """The column names of customers or of goods."""
-
-    name: str
-    id: str
-    number: str
-    factors: str
-
-
-CUSTOMER = Side("customer", "cust_id", "uid", "cust_factors")
-GOOD = Side("good", "good_id", "gid", "good_factors")
-
-
-@dataclass(frozen=True)
-class AlsSettings:
-    """How to fit. With ``implicit``, a score is confidence that a pair matters, not a grade."""
-
-    factors: int = defaults.ALS_FACTORS
-    iterations: int = defaults.ALS_ITERATIONS
-    regularisation: float = defaults.ALS_REGULARISATION
-    implicit: bool = False
-    seed: int = defaults.SEED
-    checkpoint_interval: int = 2
-
-
-def numbered_ratings(scores: DataFrame, customers: DataFrame, goods: DataFrame) -> DataFrame:
-    """The ``scores`` of known ``customers`` and ``goods``, with their numbers ``uid`` and ``gid``."""
-    scores, uids, gids = side_by_side(
-        scores.sparkSession,
-        partial(materialize, scores.select("cust_id", "good_id", "score")),
-        partial(dense_ids, customers, CUSTOMER.id, CUSTOMER.number),
-        partial(dense_ids, goods, GOOD.id, GOOD.number),
-    )
-    return scores.join(gids, GOOD.id).join(uids, CUSTOMER.id)
-
-
 @dataclass(frozen=True)
 class FactorModel:
     """``customers`` and ``goods``, each with its id, its number of ``ratings`` and its factors."""
@@ -74,51 +29,15 @@ class FactorModel:
     @classmethod
     def fit(cls, ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> "FactorModel":
         """Fit to numbered ratings by alternating least squares. They are read several times."""
-        spark = ratings.sparkSession
-        shared_folder(spark)
-        rated = {
-            side: ratings.groupBy(side.id, side.number).agg(F.count("*").alias("ratings"))
-            for side in (CUSTOMER, GOOD)
-        }
-        total = ratings.count()
-        if not total:
-            none = F.lit(None).cast("array<float>")
-            empty = [ids.select(side.id, "ratings", none.alias(side.factors)) for side, ids in rated.items()]
-            return cls(*empty, settings)
-
-        slots = spark.sparkContext.defaultParallelism
-        blocks = max(
-            min(slots, ceil(total / _FEWEST_RATINGS_PER_BLOCK)),
-            ceil(total / _MOST_RATINGS_PER_BLOCK),
-        )
-        als = ALS(
-            rank=settings.factors,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            implicitPrefs=settings.implicit,
-            seed=settings.seed,
-            checkpointInterval=settings.checkpoint_interval,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            userCol=CUSTOMER.number,
-            itemCol=GOOD.number,
-            ratingCol="score",
-        )
-        fitted, *ids = side_by_side(
-            spark, partial(als.fit, ratings), *(partial(materialize, each) for each in rated.values())
-        )
-
-        def named(side: Side, ids: DataFrame, vectors: DataFrame) -> DataFrame:
-            vectors = vectors.toDF(side.number, side.factors)
-            return materialize(vectors.join(ids, side.number).select(side.id, "ratings", side.factors))
-
-        sides = zip(rated, ids, (fitted.userFactors, fitted.itemFactors))
-        return cls(*side_by_side(spark, *(partial(named, *side) for side in sides)), settings)
+        return cls(*fit_vectors(ratings, settings), settings)
 
     @classmethod
     def from_table(cls, rows: DataFrame, settings: AlsSettings = AlsSettings()) -> "FactorModel":
+        """The model whose rows, in the layout of ``MODEL_SCHEMA``, are given."""
         customers, goods = (
-            rows.where(F.col("side") == side.name).drop("side").toDF(side.id, "ratings", side.factors)
+            rows.where(F.col("side") == side.name)
+            .select("id", "ratings", "factors")
+            .toDF(side.id, "ratings", side.factors)
             for side in (CUSTOMER, GOOD)
         )
         return cls(customers, goods, settings)
@@ -132,11 +51,9 @@ class FactorModel:
             f"double(cust_factors[{place}]) * good_factors[{place}]"
             for place in range(self.settings.factors)
         )
-        return (
-            pairs.join(self.goods.drop("ratings"), GOOD.id, "left")
-            .join(self.customers.drop("ratings"), CUSTOMER.id, "left")
-            .select(*pairs.columns, F.expr(" + ".join(products)).alias("prediction"))
-        )
+        goods, customers = self.goods.drop("ratings"), self.customers.drop("ratings")
+        with_vectors = lookup_each(pairs, "left", good_id=goods, cust_id=customers)
+        return with_vectors.select(*pairs.columns, F.expr(" + ".join(products)).alias("prediction"))
 
     def recommend(
         self, size: int, barred: DataFrame | None = None, reach: float = 1.0, vectors: bool = False
@@ -150,11 +67,11 @@ class FactorModel:
         return self._best(CUSTOMER, GOOD, size, barred, reach, vectors)
 
     def audience(self, size: int, vectors: bool = False) -> DataFrame:
-        """Each good's ``size`` customers with the highest predicted ``score``, and their ``rank``."""
+        """Each good's ``size`` customers with the highest predicted ``score``, ranked."""
         return self._best(GOOD, CUSTOMER, size, None, 1.0, vectors)
 
     def similar_goods(self, size: int, reach: float = _SIMILARITY_REACH) -> DataFrame:
-        """Each good's ``size`` other goods with the highest cosine ``similarity``; exact at reach 1."""
+        """Each good's ``size`` others with the highest cosine ``similarity``; exact at reach 1."""
 
         def on_sphere(spare_axes: str, *columns: str) -> DataFrame:
             # Between unit vectors the nearest has the highest cosine. A zero vector is put on a
@@ -179,7 +96,8 @@ class FactorModel:
 
     def fold_in(self, ratings: DataFrame) -> "FactorModel":
         """The model with the same goods, and the customers of ``ratings`` fitted to them."""
-        customers = least_squares(ratings, CUSTOMER, GOOD, self.goods, self.settings)
+        rated = ratings.join(self.goods, GOOD.id)
+        customers = least_squares(rated, CUSTOMER, GOOD, self.goods, self.settings)
         return FactorModel(materialize(customers), self.goods, self.settings)
 
     def _best(
@@ -210,36 +128,3 @@ def as_model_rows(vectors: DataFrame, side: Side) -> DataFrame:
     return vectors.selectExpr(
         f"'{side.name}' AS side", f"{side.id} AS id", "ratings", f"{side.factors} AS factors"
     )
-
-
-def least_squares(
-    ratings: DataFrame, side: Side, other: Side, fixed: DataFrame, settings: AlsSettings
-) -> DataFrame:
-    """The vectors of ``side`` with the least regularised error, given the ``fixed`` other side.
-
-    The normal equations are sums over ratings, so they are added up before the shuffle; an id with
-    millions of ratings arrives at the solver as one row like any other.
-    """
-    width, regularisation = settings.factors, settings.regularisation
-    rows, columns = np.triu_indices(width)
-    gram = ", ".join(f"sum(y[{row}] * y[{column}])" for row, column in zip(rows, columns))
-    moments = ", ".join(f"sum(y[{place}] * score)" for place in range(width))
-
-    @F.arrow_udf("array<float>")
-    def solve(gram: pa.Array, moments: pa.Array, count: pa.Array) -> pa.Array:
-        systems = np.empty((len(count), width, width))
-        systems[:, rows, columns] = systems[:, columns, rows] = as_matrix(gram)
-        systems += regularisation * count.to_numpy()[:, None, None] * np.eye(width)
-        solutions = np.linalg.solve(systems, as_matrix(moments)[..., None])
-        return as_lists(solutions[..., 0].astype(np.float32))
-
-    return (
-        ratings.join(fixed.selectExpr(other.id, f"{other.factors}::array<double> AS y"), other.id)
-        .groupBy(side.id)
-        .agg(
-            F.count("*").alias("ratings"),
-            F.expr(f"array({gram}) AS gram"),
-            F.expr(f"array({moments}) AS moments"),
-        )
-        .select(side.id, "ratings", solve("gram", "moments", "ratings").alias(side.factors))
-    )

@@ -2,16 +2,17 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpick.functions import profile
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.purchases import with_totals
 from shelfpick.operators.ranking import with_position
+from shelfpick.session import side_by_side
 from shelfpick.sources import files
-from shelfpick.sources.scratch import materialize
 
 # Profile codes that enter the vector as they are.
 CODES = (
@@ -37,6 +38,8 @@ FEATURES = (
     "buycount",
     "pay",
 )
+# The share that an empty bin counts as, which keeps a stability index finite.
+LEAST_BIN_SHARE = 1e-4
 
 
 def company_numbers(customers: DataFrame) -> DataFrame:
@@ -60,11 +63,16 @@ class ProfileEncoder:
 
     @classmethod
     def fit(cls, customers: DataFrame) -> "ProfileEncoder":
-        companies = company_numbers(customers).where("company IS NOT NULL").drop("customers")
-        first_days = customers.agg(
-            F.min(profile.day_number("create_at")), F.min(profile.day_number("last_login_time"))
+        """Learn the company numbers and the days of the first registration and login."""
+        constants = customers.agg(
+            F.count_distinct("company").alias("other_company"),
+            F.min(profile.day_number("create_at")).alias("first_registration"),
+            F.min(profile.day_number("last_login_time")).alias("first_login"),
         )
-        return cls(companies, companies.count(), *first_days.first())
+        companies, row = side_by_side(
+            customers.sparkSession, partial(company_numbers, customers), constants.first
+        )
+        return cls(companies.where("company IS NOT NULL").drop("customers"), **row.asDict())
 
     def transform(self, customers: DataFrame, totals: DataFrame, as_of: date) -> DataFrame:
         """``cust_id`` and the features; ``totals`` holds the buyers' order counts and spending.
@@ -140,16 +148,6 @@ class FeatureModel:
         return cls(encoder, RangeScaler(**settings["scaler"]))
 
 
-def fit_features(
-    customers: DataFrame, totals: DataFrame, as_of: date
-) -> tuple[FeatureModel, DataFrame]:
-    """The model learned from ``customers``, and their own unscaled features and vectors."""
-    encoder = ProfileEncoder.fit(customers)
-    features = materialize(encoder.transform(customers, totals, as_of))
-    scaler = RangeScaler.fit(features)
-    return FeatureModel(encoder, scaler), scaler.transform(features)
-
-
 def feature_spreads(features: DataFrame) -> DataFrame:
     """One row per feature: its range, mean and standard deviation, before and after scaling."""
     values = ", ".join(f"double({name})" for name in FEATURES)
@@ -173,3 +171,34 @@ def feature_spreads(features: DataFrame) -> DataFrame:
             "coalesce(try_divide(spread, max_value - min_value), 0) AS scaled_spread",
         )
     )
+
+
+def feature_shifts(base: DataFrame, new: DataFrame, bins: int) -> DataFrame:
+    """One row per feature: how far the ``new`` vectors have moved from the ``base`` vectors.
+
+    ``outside_share`` is the share of new values beyond the base's range. ``stability_index`` is the
+    population stability index over ``bins`` equal bins of that range and one more on either side.
+    """
+    value, is_new = F.col("value"), F.col("is_new")
+    inner_bin = F.least(F.floor(value * bins), F.lit(bins - 1))
+    bin_number = F.when(value < 0, -1).when(value > 1, bins).otherwise(inner_bin)
+    counts = (
+        base.selectExpr("feature", "false AS is_new")
+        .unionByName(new.selectExpr("feature", "true AS is_new"))
+        .select("is_new", F.posexplode("feature").alias("place", "value"))
+        .groupBy("place", bin_number.alias("bin"))
+        .agg(F.count_if(~is_new).alias("base"), F.count_if(is_new).alias("new"))
+    )
+    all_bins = Window.partitionBy("place")
+    shares = {name: F.try_divide(name, F.sum(name).over(all_bins)) for name in ("base", "new")}
+    before, after = (F.greatest(name, F.lit(LEAST_BIN_SHARE)) for name in shares)
+    is_outside = ~F.col("bin").between(0, bins - 1)
+    return (
+        counts.withColumns(shares)
+        .dropna()
+        .groupBy(F.lit(list(FEATURES))[F.col("place")].alias("feature"))
+        .agg(
+            F.sum(F.when(is_outside, F.col("new")).otherwise(0)).alias("outside_share"),
+            F.sum((after - before) * F.ln(after / before)).alias("stability_index"),
+        )
+    )

@@ -1,58 +1,105 @@
-"""Joins and fan-outs that stay even when one key holds much of a table."""
+"""Joins and shuffles that stay even when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SMALLEST_HOT_SHARE = 0.001
+from shelfpick.sizing import fits_broadcast, shuffle_partitions, task_count
+
+_MOST_HOT_KEYS = 1000
 _LARGEST_COLD_SHARE = 0.05
-_BYTES_WORTH_A_TASK = 16 << 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate: close for stored tables, too high after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+class HotKeys:
+    """The keys that hold more of ``rows`` than one task should get, and joins that split them.
+
+    They are found when a join first needs them, by one sketching pass over the key columns, so
+    ``rows`` should be cheap to read. The same keys then serve any number of joins.
+    """
+
+    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
+        self._rows = rows
+        self._keys = [on] if isinstance(on, str) else list(on)
+        self._lanes = shuffle_partitions(rows.sparkSession)
+
+    def join(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
+        """Join many ``facts`` per key to one ``dimension`` row (inner, left, semi or anti).
+
+        A dimension within the session's broadcast threshold is left to Spark to broadcast.
+        Otherwise the facts of a hot key are dealt over all shuffle partitions, and only that key's
+        dimension row is copied to meet them.
+        """
+        if fits_broadcast(dimension):
+            return facts.join(dimension, self._keys, how)
+        return self._join_dealt(self._dealt(facts), dimension, how)
+
+    @contextmanager
+    def repeated_joins(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Shuffle ``rows`` once, and give a function that joins them to any narrow dimension.
+
+        The shuffled rows are cached until the block ends. Hashing the dimension spares each join
+        a sort of them.
+        """
+        dealt = self._dealt(self._rows)
+        placed = dealt.repartition(task_count(self._rows), *self._dealt_keys()).persist()
+        try:
+            yield lambda dimension: self._join_dealt(placed, dimension.hint("shuffle_hash"))
+        finally:
+            placed.unpersist()
+
+    def _dealt(self, facts: DataFrame) -> DataFrame:
+        if not self._hashes:
+            return facts
+        # The partition id parts identical rows, and unlike a random number it survives a retry.
+        lane = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(self._lanes))
+        return facts.withColumn("_lane", F.when(self._is_hot(), lane).otherwise(0))
+
+    def _join_dealt(self, dealt: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
+        if self._hashes:
+            last_lane = F.when(self._is_hot(), self._lanes - 1).otherwise(0)
+            dimension = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        return dealt.join(dimension, self._dealt_keys(), how).drop("_lane")
+
+    def _dealt_keys(self) -> list[str]:
+        return [*self._keys, "_lane"] if self._hashes else self._keys
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self._keys).isin(self._hashes)
+
+    @cached_property
+    def _hashes(self) -> list[int]:
+        """The hashes of the keys that would fill more than half an average partition."""
+        share = min(max(0.5 / self._lanes, 1 / _MOST_HOT_KEYS), _LARGEST_COLD_SHARE)
+        return (
+            self._rows.select(F.xxhash64(*self._keys).alias("key"))
+            .coalesce(self._lanes)
+            .selectExpr(f"approx_top_k(key, {_MOST_HOT_KEYS}) AS top", "count(*) AS total")
+            .selectExpr(f"filter(top, entry -> entry.count > total * {share}D).item")
+            .first()[0]
+        )
 
 
 def lookup_join(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many ``facts`` per key to one ``dimension`` row (inner, left, left_semi or left_anti).
+    """Join ``facts`` to a ``dimension`` with one row per key, however skewed the facts are."""
+    return HotKeys(facts, on).join(facts, dimension, how)
 
-    A dimension within the session's broadcast threshold is left to Spark to broadcast. Otherwise
-    one pass over the facts' keys finds the hot ones, at most 1000. Their facts are dealt over all
-    shuffle partitions, and only their dimension rows are copied to meet them.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    settings = facts.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(dimension) <= settings.autoBroadcastJoinThreshold():
-        return facts.join(dimension, keys, how)
-
-    lanes = settings.numShufflePartitions()
-    key_hash = F.xxhash64(*keys)
-    share = min(max(0.5 / lanes, _SMALLEST_HOT_SHARE), _LARGEST_COLD_SHARE)
-    hot_keys = facts.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
-    if not hot_keys:
-        return facts.join(dimension, keys, how)
-
-    is_hot = key_hash.isin(hot_keys)
-    # The partition id parts identical rows, and unlike a random number it is the same on a retry.
-    lane = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(lanes))
-    all_lanes = F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))
-    return (
-        facts.withColumn("_lane", F.when(is_hot, lane).otherwise(0))
-        .join(dimension.withColumn("_lane", F.explode(all_lanes)), [*keys, "_lane"], how)
-        .drop("_lane")
-    )
-
-
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal a small table over all task slots before work that multiplies or dwells on its rows.
-
-    A table large enough to fill the slots by itself is not shuffled.
+
+def lookup_each(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> DataFrame:
+    """One ``lookup_join`` after the other, each on the column that its dimension is passed as."""
+    joined = facts
+    for key, dimension in dimensions.items():
+        joined = HotKeys(facts, key).join(joined, dimension, how)
+    return joined
+
+
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key together, except that a hot key stays split over several tasks.
+
+    Going by a hash keeps the planner from relying on the placement, which would rule out the split.
     """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= slots * _BYTES_WORTH_A_TASK:
-        return rows
-    return rows.repartition(slots, *key)
+    return rows.withColumn("_hash", F.xxhash64(key)).hint("rebalance", "_hash").drop("_hash")

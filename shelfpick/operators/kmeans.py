@@ -1,4 +1,4 @@
-"""k-means over the ``feature`` vectors of a DataFrame. Only centres and their sums leave the tasks."""
+"""k-means over the ``feature`` vectors of a DataFrame. Only sums per centre leave the tasks."""
 
 from collections.abc import Iterator, Sequence
 

@@ -1,4 +1,4 @@
-"""Describing and renumbering peer groups. ``members`` have a ``feature`` vector and a ``groups``."""
+"""Describing and renumbering peer groups. ``members`` have ``feature`` and ``groups`` columns."""
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +58,8 @@ def renumbered(new: DataFrame, old: DataFrame, k: int) -> DataFrame:
         old.selectExpr("cust_id", "groups AS old_group"), "cust_id", "left"
     )
     overlap = np.zeros((k, k), np.int64)
-    for group, old_group, customers in both.dropna().groupBy("groups", "old_group").count().collect():
+    moves = both.dropna().groupBy("groups", "old_group").count()
+    for group, old_group, customers in moves.collect():
         overlap[group, old_group] = customers
     number = longs(best_assignment(overlap))[F.col("groups")].cast("int")
     return both.select("cust_id", "old_group", number.alias("new_group"))

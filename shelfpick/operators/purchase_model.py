@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfpick.functions.actions import act_counts
 from shelfpick.functions.columns import midnight
-from shelfpick.operators.actions import PAIR, among, timed_actions
+from shelfpick.operators.actions import PAIR, timed_actions
 from shelfpick.operators.catalogue import sellable
-from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.purchases import ordered_goods, owned_goods
 from shelfpick.session import side_by_side
 from shelfpick.sources.scratch import materialize
@@ -35,21 +35,19 @@ class History:
         actions = timed_actions(shop.log).where(F.col("time") < midnight(cutoff))
         orders = shop.orders.where(F.col("ord_time") < midnight(cutoff))
         lines = ordered_goods(shop.order_items, orders.select("ord_id"))
-        goods, buyers = side_by_side(
-            shop.spark,
-            lambda: materialize(lines.groupBy("good_id").agg(F.count("*").alias("good_lines"))),
-            lambda: materialize(orders.groupBy("cust_id").agg(F.count("*").alias("buycount"))),
+        return cls(
+            pairs=actions.groupBy(PAIR).agg(*act_counts()),
+            goods=lines.groupBy("good_id").agg(F.count("*").alias("good_lines")),
+            buyers=orders.groupBy("cust_id").agg(F.count("*").alias("buycount")),
         )
-        return cls(actions.groupBy(PAIR).agg(*act_counts()), goods, buyers)
 
-    def describe(self, candidates: DataFrame) -> DataFrame:
-        """Each candidate pair with its six counts."""
-        return self.complete(candidates.select(PAIR).join(self.pairs, PAIR, "left"))
+    def with_good_lines(self, goods: DataFrame) -> DataFrame:
+        """The ``good_id`` of each of ``goods`` with its count, stored for lookups."""
+        return materialize(goods.select("good_id").join(self.goods, "good_id", "left"))
 
-    def complete(self, pairs: DataFrame) -> DataFrame:
-        """Add the good's and the customer's count to pairs that have their action counts."""
-        pairs = lookup_join(pairs, self.goods, "good_id", "left")
-        return pairs.join(self.buyers, "cust_id", "left").fillna(0, COUNTS)
+    def with_buycount(self, rows: DataFrame) -> DataFrame:
+        """Add the customer's count to ``rows``, of which no customer may have very many."""
+        return rows.join(self.buyers, "cust_id", "left")
 
 
 def training_table(shop: Shop, cutoff: date, label_days: int) -> DataFrame:
@@ -62,9 +60,19 @@ def training_table(shop: Shop, cutoff: date, label_days: int) -> DataFrame:
     time, end = F.col("ord_time"), cutoff + timedelta(days=label_days)
     later = shop.orders.where((time >= midnight(cutoff)) & (time < midnight(end)))
     bought = owned_goods(shop.order_items, later).withColumn("label", F.lit(1))
-    labelled = history.pairs.join(bought, PAIR, "left").fillna(0, "label")
-    examples = history.complete(among(labelled, shop.customers, sellable(shop.goods)))
-    return examples.select(*PAIR, *COUNTS, "label")
+    goods, customers = side_by_side(
+        shop.spark,
+        partial(history.with_good_lines, sellable(shop.goods)),
+        partial(materialize, history.with_buycount(shop.customers.select("cust_id"))),
+    )
+    # Each stored side both filters the pairs and adds its count, in a join that can be split.
+    return (
+        history.pairs.join(bought, PAIR, "left")
+        .join(goods, "good_id")
+        .join(customers, "cust_id")
+        .select(*PAIR, *COUNTS, "label")
+        .fillna(0)
+    )
 
 
 def distinct_examples(examples: DataFrame) -> DataFrame:
@@ -90,7 +98,9 @@ class PurchaseModel:
             nothing_bought = [f"0 AS {name}" for name in (*COUNTS, "label")]
             weighted = examples.sparkSession.range(1).selectExpr(*nothing_bought, "1 AS weight")
         inputs = array_to_vector(F.array(*map(F.log1p, COUNTS)))
-        regression = LogisticRegression(family="binomial", weightCol="weight", maxIter=200, tol=1e-12)
+        regression = LogisticRegression(
+            family="binomial", weightCol="weight", maxIter=200, tol=1e-12
+        )
         return cls(regression.fit(weighted.withColumn("features", inputs)))
 
     @classmethod

@@ -17,7 +17,7 @@ def money_or_zero(amount: Column | str) -> Column:
 
 
 def ordered_goods(order_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per line of ``orders`` that names a good: ``good_id`` and the columns of ``orders``."""
+    """One row per line of ``orders`` that names a good: ``good_id`` and the order's columns."""
     lines = order_items.select("ord_id", "good_id").dropna()
     return lookup_join(lines, orders, "ord_id")
 
@@ -28,6 +28,18 @@ def owned_goods(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     return ordered_goods(order_items, buyers).select("cust_id", "good_id").distinct()
 
 
+def daily_purchases(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """``cust_id``, ``good_id`` and ``day`` of each line whose order has a buyer and a time."""
+    dated = orders.dropna().selectExpr("ord_id", "cust_id", "date(ord_time) AS day")
+    return ordered_goods(order_items, dated).select("cust_id", "good_id", "day")
+
+
+def orders_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ``ord_id`` and ``cust_id`` of the orders that one of ``customers`` placed."""
+    buyers = orders.select("ord_id", "cust_id").where("cust_id IS NOT NULL")
+    return lookup_join(buyers, customers.select("cust_id"), "cust_id", "left_semi")
+
+
 def lines_of(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """The order lines that belong to ``orders``."""
     lines = order_items.where("ord_id IS NOT NULL")

@@ -6,14 +6,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpick.functions.columns import longs
+from shelfpick.functions.columns import longs, place_in_partition
 from shelfpick.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
-_PLACE_BITS = 33
-
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, size: int) -> DataFrame:
     """The first ``size`` rows of each group, with their ``rank`` from 1.
@@ -50,7 +47,7 @@ def with_position(
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .withColumns({"_range": F.spark_partition_id(), "_place": place_in_partition()})
     )
     sums = [F.sum(F.zeroifnull(column)).alias(name) for name, column in running.items()]
     totals = ranged.groupBy("_range").agg(F.count("*").alias("position"), *sums).collect()
@@ -60,8 +57,9 @@ def with_position(
         sizes = (by_range.get(number, 0) for number in range(max(by_range, default=0)))
         return longs(accumulate(sizes, initial=0))[F.col("_range")]
 
-    so_far = Window.partitionBy("_range").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
-    columns = {"position": before_range("position") + F.col("_id") % (1 << _PLACE_BITS) + 1}
+    in_range = Window.partitionBy("_range").orderBy("_place")
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = {"position": before_range("position") + F.col("_place") + 1}
     for name, column in running.items():
         columns[name] = before_range(name) + F.sum(F.zeroifnull(column)).over(so_far)
-    return ranged.withColumns(columns).drop("_range", "_id")
+    return ranged.withColumns(columns).drop("_range", "_place")

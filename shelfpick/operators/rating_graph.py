@@ -1,8 +1,8 @@
 """Ratings as a graph that links customers and goods: its dense core, its islands and its biases.
 
-Every iteration is joins and sums, so no task holds all the ratings of one id, and it ends in a
-working table, so a lost executor costs one iteration at most. ``ratings`` is read many times and
-should be a stored table.
+Every iteration is joins and sums, so no task holds all the ratings of one id. Progress is kept in
+working tables, so a lost executor costs a few iterations at most. ``ratings`` is read many times
+and should be a stored table.
 """
 
 from itertools import count
@@ -10,77 +10,101 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.operators.factors import CUSTOMER, GOOD, Side
-from shelfpick.operators.joins import lookup_join
+from shelfpick.operators.als import CUSTOMER, GOOD, Side
+from shelfpick.operators.joins import HotKeys, lookup_each, lookup_join
 from shelfpick.sources.scratch import materialize
 
 _MEMBER = ["side", "id"]
-# Goods are numbered after all customers, so the lowest node of an island is a customer.
-_FIRST_GOOD_NODE = 1 << 31
+# A node's number holds the order of magnitude of its degree above this many bits.
+_SERIAL_BITS = 56
+_HUB_ITERATIONS = 4
+_BIAS_ITERATIONS_PER_TABLE = 2
+
+
+def _links(ratings: DataFrame) -> DataFrame:
+    """Each rating twice, seen from its customer and from its good."""
+    return ratings.selectExpr(
+        "stack(2, 'customer', cust_id, 'good', good_id, 'good', good_id, 'customer', cust_id)"
+        " AS (side, id, partner_side, partner)"
+    )
+
+
+def _members(ratings: DataFrame) -> DataFrame:
+    """Each rated customer and good with its number of ``ratings``."""
+    return _links(ratings).groupBy(_MEMBER).agg(F.count("*").alias("ratings"))
+
+
+def _of_side(members: DataFrame, side: Side, *columns: str) -> DataFrame:
+    return members.where(F.col("side") == side.name).selectExpr(f"id AS {side.id}", *columns)
 
 
 def dense_core(ratings: DataFrame, minimum: int) -> DataFrame:
     """The largest subset of ``ratings`` in which every customer and good has at least ``minimum``.
 
     Only the table of counts is rewritten: each iteration takes the ratings of those who have just
-    dropped out off the counts of their partners, until nobody drops out.
+    dropped out off the counts of their partners, until nobody drops out. Soon so few do that they
+    are broadcast, and the ratings are no longer shuffled.
     """
-    links = ratings.selectExpr(
-        "stack(2, 'customer', cust_id, 'good', good_id, 'good', good_id, 'customer', cust_id)"
-        " AS (side, id, partner_side, partner)"
-    )
-    members = materialize(links.groupBy(_MEMBER).agg(F.count("*").alias("ratings")))
-    enough = F.col("ratings") >= minimum
-    while not (dropping := members.where(~enough)).isEmpty():
-        losses = links.join(dropping, _MEMBER, "left_semi").groupBy("partner_side", "partner").count()
+    links, members = _links(ratings), materialize(_members(ratings))
+    hot_members, has_enough = HotKeys(links, _MEMBER), F.col("ratings") >= minimum
+    while not (dropping := materialize(members.where(~has_enough).select(_MEMBER))).isEmpty():
+        lost_links = hot_members.join(links, dropping, "left_semi")
+        losses = lost_links.groupBy("partner_side", "partner").count().toDF(*_MEMBER, "lost")
         members = materialize(
-            members.where(enough)
-            .join(losses.toDF(*_MEMBER, "lost"), _MEMBER, "left")
+            members.where(has_enough)
+            .join(losses, _MEMBER, "left")
             .selectExpr(*_MEMBER, "ratings - coalesce(lost, 0) AS ratings")
         )
-    core = ratings
-    for side in (GOOD, CUSTOMER):
-        kept = members.where(F.col("side") == side.name).select(F.col("id").alias(side.id))
-        core = core.join(kept, side.id, "left_semi")
+    goods, customers = _of_side(members, GOOD), _of_side(members, CUSTOMER)
+    core = lookup_each(ratings, "left_semi", good_id=goods, cust_id=customers)
     return core.select(ratings.columns)
 
 
 def islands(ratings: DataFrame) -> DataFrame:
     """Each rated customer and good with its connected ``component`` and that component's size.
 
-    ``ratings`` are numbered. A component is named after its lowest ``cust_id``.
+    A component is named after its lowest ``cust_id``.
     """
-    customer_node, good_node = "bigint(uid)", f"gid + {_FIRST_GOOD_NODE}L"
-    nodes = ratings.selectExpr(
-        f"stack(2, {customer_node}, 'customer', cust_id, {good_node}, 'good', good_id)"
-        " AS (node, side, id)"
-    ).distinct()
-    labels = component_labels(ratings.selectExpr(f"{customer_node} AS a", f"{good_node} AS b"))
-    members = materialize(nodes.join(labels, "node"))
+    magnitude = F.shiftleft(F.floor(F.log2("ratings")), _SERIAL_BITS)
+    hubs_first = (F.monotonically_increasing_id() - magnitude).alias("node")
+    nodes = materialize(_members(ratings).select(*_MEMBER, hubs_first))
+    edges = lookup_each(
+        ratings.select(CUSTOMER.id, GOOD.id),
+        cust_id=_of_side(nodes, CUSTOMER, "node AS a"),
+        good_id=_of_side(nodes, GOOD, "node AS b"),
+    )
+    labels = component_labels(materialize(edges.select("a", "b")))
+    members = materialize(nodes.join(labels, "node").drop("node"))
+    is_customer = F.col("side") == CUSTOMER.name
     components = members.groupBy("label").agg(
-        F.min_by("id", "node").alias("component"),
-        F.count_if(F.col("side") == CUSTOMER.name).alias("customers"),
-        F.count_if(F.col("side") == GOOD.name).alias("goods"),
+        F.min(F.when(is_customer, F.col("id"))).alias("component"),
+        F.count_if(is_customer).alias("customers"),
+        F.count_if(~is_customer).alias("goods"),
     )
-    return lookup_join(members, materialize(components), "label").drop("label", "node")
+    return lookup_join(members, materialize(components), "label").drop("label")
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges (``a``, ``b``), a ``label`` that its component shares.
 
-    Every node merges into the member of its neighbourhood with the lowest hash, and the edges that
-    are left form a smaller graph. A fresh hash each time shrinks even a long chain by a constant
-    factor, so iterations grow with the logarithm of the graph, not with its diameter (randomised
-    contraction: Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Every node merges into one member of its neighbourhood, and the edges that are left form a
+    smaller graph. At first that member is the lowest, which folds most of a graph into its hubs if
+    they have the low numbers. Later it is the one with the lowest hash, a fresh one each time. That
+    shrinks even a long chain by a constant factor, so iterations grow with the logarithm of the
+    graph, not with its diameter (randomised contraction: Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020).
     """
     merges = []
     for iteration in count():
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        lowest = F.min_by("neighbour", F.xxhash64(F.lit(iteration), "neighbour"))
-        merges.append(materialize(neighbours.groupBy("node").agg(lowest.alias("label"))))
+        if iteration < _HUB_ITERATIONS:
+            chosen = F.min("neighbour")
+        else:
+            chosen = F.min_by("neighbour", F.xxhash64(F.lit(iteration), "neighbour"))
+        merge = materialize(neighbours.groupBy("node").agg(chosen.alias("label")))
+        merges.append(merge)
         edges = materialize(
-            edges.join(merges[-1].toDF("a", "new_a"), "a")
-            .join(merges[-1].toDF("b", "new_b"), "b")
+            lookup_each(edges, a=merge.toDF("a", "new_a"), b=merge.toDF("b", "new_b"))
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
@@ -98,22 +122,28 @@ def biases(ratings: DataFrame, iterations: int, damping: float) -> DataFrame:
     """How far each customer's and good's ratings lie from the ``mean_score``, the other side aside.
 
     Goods and customers take turns. ``damping`` counts as that many further ratings without any
-    bias, which keeps the rarely rated near 0.
+    bias, which keeps the rarely rated near 0. The ratings are shuffled once for each side; after
+    that only biases and their partial sums move.
     """
+    if iterations < 1:
+        raise ValueError("Biases need at least one iteration")
     mean = F.lit(ratings.agg(F.avg("score")).first()[0]).cast("double")
+    bias = F.sum(F.col("score") - mean - F.col("bias")) / (F.count("*") + damping)
+    fitted = [F.count("*").alias("ratings"), bias.alias("bias")]
+
+    with (
+        HotKeys(ratings, GOOD.id).repeated_joins() as with_goods,
+        HotKeys(ratings, CUSTOMER.id).repeated_joins() as with_customers,
+    ):
+        rows = ratings.withColumn("bias", F.lit(0.0))
+        for remaining in reversed(range(iterations)):
+            goods = rows.groupBy(GOOD.id).agg(*fitted)
+            if remaining % _BIAS_ITERATIONS_PER_TABLE == 0:
+                goods = materialize(goods)
+            customers = with_goods(goods).groupBy(CUSTOMER.id).agg(*fitted)
+            rows = with_customers(customers)
+        customers = materialize(customers)
 
-    def refit(side: Side, other: Side, known: DataFrame | None) -> DataFrame:
-        if known is None:
-            rows = ratings.withColumn("bias", F.lit(0.0))
-        else:
-            rows = ratings.join(known.select(other.id, "bias"), other.id)
-        bias = F.sum(F.col("score") - mean - F.col("bias")) / (F.count("*") + damping)
-        return rows.groupBy(side.id).agg(F.count("*").alias("ratings"), bias.alias("bias"))
-
-    customers = goods = None
-    for _ in range(iterations):
-        goods = materialize(refit(GOOD, CUSTOMER, customers))
-        customers = materialize(refit(CUSTOMER, GOOD, goods))
     customers, goods = (
         rows.selectExpr(f"'{side.name}' AS side", f"{side.id} AS id", "ratings", "bias")
         for side, rows in ((CUSTOMER, customers), (GOOD, goods))

@@ -1,6 +1,6 @@
 """For every query vector its best target vectors, without scoring all pairs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfpick.functions.block_search import Block, CellMaker
+from shelfpick.functions.block_search import Block
+from shelfpick.functions.cells import CellMaker, Cells
 from shelfpick.functions.vectors import as_matrix
-from shelfpick.operators.joins import lookup_join, spread
+from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.ranking import top_per_group
+from shelfpick.sizing import spread
 from shelfpick.sources.scratch import materialize
 
 BLOCK_ROWS = 1 << 17
 _MAX_CELLS = 4096
 _SAMPLE_PER_CELL = 64
+_ROUTED_AT_ONCE = 512
 _LANES_PER_BLOCK_OF_VISITS = 4
 _BLOCK = ["cell", "part"]
 
@@ -47,6 +50,34 @@ def best_matches(
     return search.by_broadcast() if count <= block_rows else search.by_cells(count)
 
 
+def _routing(cells: Cells, filled: list[int]) -> tuple[Callable, Callable]:
+    """Two column functions over the ``filled`` cells.
+
+    The first gives a vector's most promising cell, the second all that could beat a given score.
+    """
+    numbers = np.array(filled, np.int32)
+
+    def ceilings(vector: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+        queries = as_matrix(vector)
+        for start in range(0, len(queries), _ROUTED_AT_ONCE):
+            rows = slice(start, start + _ROUTED_AT_ONCE)
+            yield rows, cells.ceilings(queries[rows])[:, numbers]
+
+    @F.arrow_udf("int")
+    def best_cell(vector: pa.Array) -> pa.Array:
+        best = [bounds.argmax(axis=1) for _, bounds in ceilings(vector)]
+        return pa.array(numbers[np.concatenate(best)])
+
+    @F.arrow_udf("array<int>")
+    def open_cells(vector: pa.Array, floor: pa.Array) -> pa.Array:
+        floors = floor.to_numpy()[:, None]
+        is_open = np.vstack([bounds > floors[rows] for rows, bounds in ceilings(vector)])
+        ends = np.cumsum([0, *is_open.sum(axis=1)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, numbers[np.nonzero(is_open)[1]])
+
+    return best_cell, open_cells
+
+
 @dataclass
 class _Search:
     queries: DataFrame
@@ -76,10 +107,7 @@ class _Search:
         return self._with_barred(visits, self.barred).mapInArrow(match, self.schema)
 
     def by_cells(self, count: int) -> DataFrame:
-        wanted = min(ceil(2 * count / self.block_rows), _MAX_CELLS)
-        sample_rows = wanted * _SAMPLE_PER_CELL
-        sample = self.targets.select("vector").sample(min(1.0, sample_rows / count), seed=0)
-        cells = self.make_cells(as_matrix(sample.limit(2 * sample_rows).toArrow()[0]), wanted)
+        cells = self._learn_cells(count)
 
         @F.arrow_udf("int")
         def cell_of(vector: pa.Array) -> pa.Array:
@@ -89,19 +117,9 @@ class _Search:
         # A crowded cell, such as one full of copies, is split into parts of about one block.
         parts = located.groupBy("cell").agg(F.ceil(F.count("*") / self.block_rows).alias("parts"))
         parts = F.broadcast(materialize(parts))
-        filled = np.array(sorted(row.cell for row in parts.collect()), np.int32)
         part = F.pmod(F.xxhash64(self.target_id), "parts")
         blocks = located.join(parts, "cell").withColumn("part", part).drop("parts")
-
-        @F.arrow_udf("int")
-        def best_cell(vector: pa.Array) -> pa.Array:
-            return pa.array(filled[cells.ceilings(as_matrix(vector))[:, filled].argmax(axis=1)])
-
-        @F.arrow_udf("array<int>")
-        def open_cells(vector: pa.Array, floor: pa.Array) -> pa.Array:
-            is_open = cells.ceilings(as_matrix(vector))[:, filled] > floor.to_numpy()[:, None]
-            ends = np.cumsum([0, *is_open.sum(axis=1)], dtype=np.int32)
-            return pa.ListArray.from_arrays(ends, filled[np.nonzero(is_open)[1]])
+        best_cell, open_cells = _routing(cells, sorted(row.cell for row in parts.collect()))
 
         homed = materialize(self.queries.withColumn("home", best_cell("vector")))
         at_home = {"cell": F.col("home"), "part": F.expr("0L"), "floor": F.lit(-np.inf)}
@@ -119,6 +137,13 @@ class _Search:
         found = first.unionByName(self._visit(materialize(onward), blocks)).drop("rank")
         return top_per_group(found, [self.query_id], [F.desc("score"), self.target_id], self.size)
 
+    def _learn_cells(self, count: int) -> Cells:
+        """A bounded number of cells. A sample places their borders; every target falls in one."""
+        wanted = min(ceil(2 * count / self.block_rows), _MAX_CELLS)
+        sample_rows = wanted * _SAMPLE_PER_CELL
+        sample = self.targets.select("vector").sample(min(1.0, sample_rows / count), seed=0)
+        return self.make_cells(as_matrix(sample.limit(2 * sample_rows).toArrow()[0]), wanted)
+
     def _visit(self, visits: DataFrame, blocks: DataFrame) -> DataFrame:
         """Search each block with its visitors. A busy block is copied to several lanes."""
         size, carried, make_cells = self.size, self.carried, self.make_cells

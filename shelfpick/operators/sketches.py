@@ -64,7 +64,7 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def percentiles(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Percentiles 1 to 99 of each column in ``measures``, within 0.0001 in rank; nulls are skipped."""
+    """Percentiles 1 to 99 of each column in ``measures``, within 0.0001 in rank, less nulls."""
     shares = doubles(percent / 100 for percent in range(1, 100))
     return (
         rows.select([F.col(measure).cast("double") for measure in measures])

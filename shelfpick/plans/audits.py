@@ -1,8 +1,11 @@
 """Jobs that report on the quality of the inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfpick.operators.audits import log_faults, table_faults
+from shelfpick.operators.actions import PAIR, timed_actions
+from shelfpick.operators.audits import log_faults, purchase_agreement, table_faults
+from shelfpick.operators.purchases import daily_purchases
 from shelfpick.plans import shared_sql
 from shelfpick.sources.shop import Shop
 
@@ -13,10 +16,18 @@ def source_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per log file the lines that are broken, repeated, late or weigh as purchases by accident."""
+    """Count per log file the lines that are broken, repeated, late or wrongly weigh as buying."""
     return log_faults(Shop(spark, data_dir).log)
 
 
+def purchase_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's BUY lines with its orders, to show what purchases the ratings miss."""
+    shop = Shop(spark, data_dir)
+    buys = timed_actions(shop.log.where(F.col("line").startswith("BUY ")))
+    logged = buys.selectExpr(*PAIR, "date(time) AS day")
+    return purchase_agreement(daily_purchases(shop.order_items, shop.orders), logged)
+
+
 SOURCE_TABLE_AUDIT_SQL = """
 SELECT 'price_missing' AS check_name, 'goods' AS table_name, count(*) AS examined,
        count(*) FILTER (price IS NULL) AS failed FROM goods
@@ -59,3 +70,21 @@ SELECT log_file, count(*) AS line_count, count(*) FILTER (NOT is_action) AS shor
 FROM (SELECT *, row_number() OVER (PARTITION BY line ORDER BY log_date, log_file) AS nth FROM lines)
 GROUP BY log_file
 """
+
+PURCHASE_LOG_AUDIT_SQL = f"""
+WITH {shared_sql.ACTIONS},
+ordered AS (
+    SELECT DISTINCT cust_id, good_id, ord_time::DATE AS day, 1 AS in_orders
+    FROM shop_orders JOIN order_items USING (ord_id)
+    WHERE cust_id IS NOT NULL AND good_id IS NOT NULL AND ord_time IS NOT NULL
+),
+logged AS (
+    SELECT DISTINCT cust_id, good_id, time::DATE AS day, 1 AS in_log
+    FROM actions WHERE act = 'BUY' AND time IS NOT NULL
+)
+SELECT day, count(in_orders + in_log) AS in_both, count(*) - count(in_log) AS only_ordered,
+       count(*) - count(in_orders) AS only_logged,
+       count(in_orders + in_log) / nullif(count(in_orders), 0) AS logged_share
+FROM ordered FULL JOIN logged USING (cust_id, good_id, day)
+GROUP BY day
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpick.defaults import LIST_SIZE
 from shelfpick.operators.baskets import partner_candidates, top_partners
 from shelfpick.operators.catalogue import sellable
-from shelfpick.operators.purchases import owned_goods
+from shelfpick.operators.purchases import orders_of, owned_goods
 from shelfpick.plans import shared_sql
 from shelfpick.sources.shop import Shop
 
@@ -20,7 +20,7 @@ def bought_together_recall(spark: SparkSession, data_dir: str, size: int = LIST_
     shop = Shop(spark, data_dir)
     on_sale = sellable(shop.goods).selectExpr("good_id AS other_id")
     partners = top_partners(shop.order_items, size).join(on_sale, "other_id", "left_semi")
-    owned = owned_goods(shop.order_items, shop.orders).join(shop.customers, "cust_id", "left_semi")
+    owned = owned_goods(shop.order_items, orders_of(shop.orders, shop.customers))
     return partner_candidates(partners, owned, size)
 
 
@@ -28,7 +28,8 @@ _PARTNERS = f"""
 members AS (SELECT DISTINCT ord_id, good_id FROM order_items),
 partners AS (
     SELECT a.good_id,
-           row_number() OVER (PARTITION BY a.good_id ORDER BY count(*) DESC, b.good_id)::INT AS rank,
+           row_number() OVER (PARTITION BY a.good_id ORDER BY count(*) DESC, b.good_id)::INT
+               AS rank,
            b.good_id AS other_id, count(*) AS shared_orders
     FROM members a JOIN members b ON a.ord_id = b.ord_id AND a.good_id <> b.good_id
     GROUP BY a.good_id, b.good_id

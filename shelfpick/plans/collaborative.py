@@ -12,13 +12,9 @@ from pyspark.sql import functions as F
 from shelfpick.defaults import CUTOFF, LIST_SIZE, SEED
 from shelfpick.functions.columns import midnight
 from shelfpick.operators.actions import PAIR
-from shelfpick.operators.factors import (
-    CUSTOMER,
-    MODEL_SCHEMA,
-    AlsSettings,
-    FactorModel,
-    as_model_rows,
-)
+from shelfpick.operators.als import CUSTOMER, AlsSettings
+from shelfpick.operators.factors import MODEL_SCHEMA, FactorModel, as_model_rows
+from shelfpick.operators.joins import HotKeys
 from shelfpick.operators.metrics import rmse
 from shelfpick.plans.ratings import ratings_with_rejects, shop_ratings, with_stage_inputs
 from shelfpick.session import side_by_side
@@ -58,7 +54,8 @@ def als_recall(
 ) -> DataFrame:
     """Train on the log files and publish each rated customer's best predicted goods."""
     warehouse = Warehouse(spark, output_dir)
-    return publish_als(with_stage_inputs(Shop(spark, data_dir), warehouse, log_dir), warehouse, size)
+    shop = with_stage_inputs(Shop(spark, data_dir), warehouse, log_dir)
+    return publish_als(shop, warehouse, size)
 
 
 def als_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,12 +74,13 @@ def als_fold_in(
     """
     shop, saved = Shop(spark, data_dir), model_table(Warehouse(spark, output_dir))
     newcomers = shop.customers.where(F.col("create_at") >= midnight(new_since)).select("cust_id")
-    ratings = shop_ratings(shop)
-    trained = FactorModel.fit(materialize(ratings.join(newcomers, "cust_id", "left_anti")))
+    ratings = _ratings(spark, data_dir)
+    by_customer = HotKeys(ratings, "cust_id")
+    trained = FactorModel.fit(materialize(by_customer.join(ratings, newcomers, "left_anti")))
     saved.replace(saved.next_version(), trained.as_table())
 
     model = FactorModel.from_table(saved.read())
-    extended = model.fold_in(ratings.join(newcomers, "cust_id", "left_semi"))
+    extended = model.fold_in(by_customer.join(ratings, newcomers, "left_semi"))
     saved.upsert(saved.next_version(), as_model_rows(extended.customers, CUSTOMER))
     return extended.as_table()
 
@@ -93,7 +91,7 @@ def als_implicit_recall(spark: SparkSession, data_dir: str, size: int = LIST_SIZ
 
 
 def als_recall_unseen(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
-    """Recommend the best predicted goods that a customer has not touched, however many they have."""
+    """Recommend a full list of the best predicted goods that a customer has not touched yet."""
     ratings = _ratings(spark, data_dir)
     return FactorModel.fit(ratings).recommend(size, barred=ratings, vectors=True)
 
@@ -125,7 +123,8 @@ def als_holdout_rmse(
     draw = F.xxhash64(F.lit(seed), *PAIR) / 2.0**64 + 0.5
     ratings = _ratings(spark, data_dir).withColumn("held_out", draw < held_out_share)
     model = FactorModel.fit(ratings.where("NOT held_out"))
-    scored = materialize(model.predict(ratings.selectExpr(*PAIR, "double(score) score", "held_out")))
+    pairs = ratings.selectExpr(*PAIR, "double(score) AS score", "held_out")
+    scored = materialize(model.predict(pairs))
     errors = scored.groupBy("held_out").agg(rmse(F.col("prediction")).alias("rmse"))
     return scored.join(F.broadcast(errors), "held_out").select(*scored.columns, "rmse")
 
@@ -140,7 +139,8 @@ def als_tuning(
 
     On equal held-out errors the simpler model wins: fewer factors, then more regularisation.
     """
-    ratings = _ratings(spark, data_dir).withColumn("held_out", F.expr("(bigint(uid) + gid) % 5 = 0"))
+    every_fifth = F.expr("(bigint(uid) + gid) % 5 = 0")
+    ratings = _ratings(spark, data_dir).withColumn("held_out", every_fifth)
     training, held_out = ratings.where("NOT held_out"), F.col("held_out")
     mean = training.agg(F.avg("score")).first()[0]
     if mean is None:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from shelfpick.functions.columns import null_or_before
 from shelfpick.operators.catalogue import active, sellable
 from shelfpick.operators.features import (
     FEATURES,
+    LEAST_BIN_SHARE,
     FeatureModel,
     ProfileEncoder,
+    RangeScaler,
     company_numbers,
+    feature_shifts,
     feature_spreads,
-    fit_features,
 )
 from shelfpick.operators.purchases import buyer_totals, totals_as_of, with_totals
 from shelfpick.operators.sketches import percentiles
@@ -36,9 +39,27 @@ def shop_totals(shop: Shop) -> DataFrame:
     return buyer_totals(shop.orders, shop.order_items, sellable(shop.goods))
 
 
+class LearnedFeatures(NamedTuple):
+    """A feature model, the vectors of those it was learned from, and every buyer's totals."""
+
+    model: FeatureModel
+    vectors: DataFrame
+    totals: DataFrame
+
+
+def learn_features(shop: Shop, customers: DataFrame, as_of: date) -> LearnedFeatures:
+    """Learn from ``customers`` how to encode profiles and how to scale the result."""
+    encoder, totals = side_by_side(
+        shop.spark, partial(ProfileEncoder.fit, customers), lambda: materialize(shop_totals(shop))
+    )
+    features = materialize(encoder.transform(customers, totals, as_of))
+    scaler = RangeScaler.fit(features)
+    return LearnedFeatures(FeatureModel(encoder, scaler), scaler.transform(features), totals)
+
+
 def customer_vectors(shop: Shop, as_of: date) -> DataFrame:
     """Each active customer's unscaled features and scaled ``feature`` vector."""
-    return fit_features(active(shop.customers), shop_totals(shop), as_of)[1]
+    return learn_features(shop, active(shop.customers), as_of).vectors
 
 
 def user_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +100,7 @@ def company_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Derive the 17 unscaled features of each active customer: codes, bands, tenure and spending."""
+    """Derive each active customer's 17 unscaled features: codes, bands, tenure and spending."""
     shop = Shop(spark, data_dir)
     customers = active(shop.customers)
     return ProfileEncoder.fit(customers).transform(customers, shop_totals(shop), as_of)
@@ -104,12 +125,30 @@ def new_customer_features(
     """Give new customers vectors from what was learned, and saved, from the earlier ones."""
     shop, path = Shop(spark, data_dir), Warehouse(spark, output_dir).path(FEATURE_MODEL_FOLDER)
     customers, is_earlier = active(shop.customers), null_or_before("create_at", new_since)
-    totals = materialize(shop_totals(shop))
-    fit_features(customers.where(is_earlier), totals, as_of)[0].save(path)
+    model, _, totals = learn_features(shop, customers.where(is_earlier), as_of)
+    model.save(path)
     vectors = FeatureModel.load(spark, path).transform(customers.where(~is_earlier), totals, as_of)
     return vectors.select("cust_id", "feature")
 
 
+def feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    new_since: date = NEW_SINCE,
+    bins: int = 10,
+) -> DataFrame:
+    """Measure per feature how new customers differ from earlier ones, to tell when to fit again.
+
+    Saved ranges and groups suit new customers less as ``stability_index`` rises; above 0.25 a shift
+    is commonly taken as large. Without new or without earlier customers there are no rows.
+    """
+    shop, is_earlier = Shop(spark, data_dir), null_or_before("create_at", new_since)
+    customers = active(shop.customers)
+    model, base, totals = learn_features(shop, customers.where(is_earlier), as_of)
+    return feature_shifts(base, model.transform(customers.where(~is_earlier), totals, as_of), bins)
+
+
 def feature_ranges(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Report each feature's range and spread, to show which ones dominate customer distances."""
     return feature_spreads(user_features(spark, data_dir, as_of))
@@ -143,9 +182,33 @@ USER_FEATURES_SQL = f"WITH {shared_sql.features()} SELECT * EXCLUDE (is_base) FR
 
 USER_FEATURES_SCALED_SQL = f"WITH {shared_sql.features()} SELECT cust_id, feature FROM vectors"
 
+_LEARNED_FROM_EARLIER = shared_sql.features(f"coalesce(create_at < '{NEW_SINCE}', true)")
+
 NEW_CUSTOMER_FEATURES_SQL = f"""
-WITH {shared_sql.features(f"coalesce(create_at < '{NEW_SINCE}', true)")}
-SELECT cust_id, feature FROM vectors WHERE NOT is_base
+WITH {_LEARNED_FROM_EARLIER} SELECT cust_id, feature FROM vectors WHERE NOT is_base
+"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH {_LEARNED_FROM_EARLIER},
+scaled AS (
+    SELECT is_base, unnest({list(FEATURES)}) AS name, unnest(feature) AS value FROM vectors
+),
+shares AS (
+    SELECT name,
+           CASE WHEN value < 0 THEN -1 WHEN value > 1 THEN 10
+                ELSE least(floor(value * 10), 9) END AS bin,
+           count(*) FILTER (is_base) / (SELECT count(*) FROM vectors WHERE is_base) AS base_share,
+           count(*) FILTER (NOT is_base) / (SELECT count(*) FROM vectors WHERE NOT is_base)
+               AS new_share
+    FROM scaled WHERE EXISTS (FROM vectors WHERE NOT is_base) GROUP BY name, bin
+)
+SELECT name AS feature, sum(if(bin IN (-1, 10), new_share, 0)) AS outside_share,
+       sum((q - p) * ln(q / p)) AS stability_index
+FROM (
+    SELECT *, greatest(base_share, {LEAST_BIN_SHARE}) p, greatest(new_share, {LEAST_BIN_SHARE}) q
+    FROM shares
+)
+GROUP BY name
 """
 
 FEATURE_RANGES_SQL = f"""

@@ -12,7 +12,7 @@ from shelfpick.operators import best_sellers
 from shelfpick.operators.best_sellers import hot_candidates, hot_list, units_sold
 from shelfpick.operators.catalogue import sellable
 from shelfpick.operators.metrics import list_quality
-from shelfpick.operators.purchases import lines_of, owned_goods
+from shelfpick.operators.purchases import lines_of, orders_of, owned_goods
 from shelfpick.plans import shared_sql
 from shelfpick.sources.shop import Shop
 from shelfpick.sources.versioned import VersionedTable
@@ -34,7 +34,7 @@ def orders_before(shop: Shop, cutoff: date) -> Shop:
 def bought_since(shop: Shop, cutoff: date) -> DataFrame:
     """The distinct pairs of a known customer and a good that they ordered from ``cutoff`` on."""
     orders = shop.orders.where(F.col("ord_time") >= midnight(cutoff))
-    return owned_goods(shop.order_items, orders).join(shop.customers, "cust_id", "left_semi")
+    return owned_goods(shop.order_items, orders_of(orders, shop.customers))
 
 
 def hot_recall(
@@ -50,7 +50,7 @@ def hot_goods(spark: SparkSession, data_dir: str, size: int = HOT_LIST_SIZE) ->
 
 
 def goods_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every good by units sold; the running total shows how much a list of any length covers."""
+    """Rank every good by units sold, with a running total that shows how much a list covers."""
     return best_sellers.sales_ranking(units_sold(Shop(spark, data_dir).order_items))
 
 
@@ -73,7 +73,7 @@ def hot_recall_unbought(spark: SparkSession, data_dir: str, size: int = HOT_LIST
 def hot_recall_text_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = HOT_LIST_SIZE
 ) -> DataFrame:
-    """Export the hot candidates as ``[cust_id,good_id,rank]`` lines, for systems that read no tables.
+    """Export the hot candidates as ``[cust_id,good_id,rank]`` lines, for systems that want text.
 
     Nothing is escaped, so a row with a line break in an id is left out.
     """
@@ -128,7 +128,7 @@ def hot_recall_backtest(
     cutoff: date = CUTOFF,
     lengths: Sequence[int] = (10, 30, HOT_LIST_SIZE),
 ) -> DataFrame:
-    """Measure how well the hot list as of ``cutoff`` foresaw later purchases, at several lengths."""
+    """Measure how well the hot list as of ``cutoff`` foresaw later purchases, by list length."""
     shop = Shop(spark, data_dir)
     earlier = hot_list(units_sold(orders_before(shop, cutoff).order_items), max(lengths))
     wanted = bought_since(shop, cutoff).join(F.broadcast(earlier), "good_id", "left")
@@ -166,7 +166,8 @@ QUALIFY rank <= {HOT_LIST_SIZE}
 """
 
 HOT_RECALL_UNBOUGHT_SQL = f"""
-WITH {shared_sql.ranking("ranking", "order_items SEMI JOIN (FROM goods WHERE is_sale = 1) USING (good_id)")},
+WITH sellable_lines AS (FROM order_items SEMI JOIN (FROM goods WHERE is_sale = 1) USING (good_id)),
+{shared_sql.ranking("ranking", "sellable_lines")},
 {shared_sql.OWNED},
 depths AS (
     SELECT cust_id, {HOT_LIST_SIZE} + count(good_id) AS depth

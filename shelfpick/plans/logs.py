@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpick.defaults import AS_OF
+from shelfpick.defaults import AS_OF, DAILY_FROM
 from shelfpick.functions.actions import act_weight
 from shelfpick.operators import actions, sketches
 from shelfpick.operators.actions import PAIR, parse_actions, timed_actions
@@ -26,16 +26,12 @@ def log_lines(shop: Shop, log_dir: str | None) -> DataFrame:
     return read_log_files(shop.spark, log_dir or restore_log_files(shop.log))
 
 
-def set_aside_short_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return warehouse.publish(SHORT_LINES_FOLDER, actions.short_lines(lines.select("line")))
-
-
 def parse_action_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
 ) -> DataFrame:
     """Read log files into five-field actions. Shorter lines are set aside and stop nothing."""
     lines = log_lines(Shop(spark, data_dir), log_dir)
-    set_aside_short_lines(lines, Warehouse(spark, output_dir))
+    Warehouse(spark, output_dir).publish(SHORT_LINES_FOLDER, actions.short_lines(lines))
     return parse_actions(lines)
 
 
@@ -49,7 +45,7 @@ def action_log_rejects(
 
 
 def action_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum weighted actions into each customer's interest in each good, with the counts behind it."""
+    """Sum weighted actions into each customer's interest in each good, with the counts by act."""
     return actions.interest_scores(parse_actions(Shop(spark, data_dir).log))
 
 
@@ -83,7 +79,8 @@ def merge_log_days(scores: VersionedTable, log: DataFrame, days: list[date]) ->
         return rows.groupBy(PAIR).agg(F.sum("score").alias("score"), latest)
 
     delivered = parse_actions(log.where(F.col("log_date").isin(due)))
-    gains = summed(delivered.withColumns({"score": act_weight(), "last_log_date": F.col("log_date")}))
+    weighted = delivered.withColumns({"score": act_weight(), "last_log_date": F.col("log_date")})
+    gains = summed(weighted)
     with working_files(scores.spark):
         if applied:
             gains = materialize(gains)
@@ -96,24 +93,24 @@ def action_scores_daily_merge(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    daily_from: date = date(2024, 5, 29),
+    daily_from: date = DAILY_FROM,
 ) -> DataFrame:
     """Keep a stored table of interest scores by merging in each new day, not all history again.
 
-    The days before ``daily_from`` are loaded at once, the later ones one by one. The last is then
-    offered again, as after a lost acknowledgement; the table takes every day only once.
+    The days before ``daily_from`` are loaded at once, the later ones one by one. The table takes
+    every day only once, so the job can be run each night, or again after a failure.
     """
     log, scores = Shop(spark, data_dir).log, score_table(Warehouse(spark, output_dir))
     days = sorted(row.log_date for row in log.select("log_date").distinct().collect())
     daily = [day for day in days if day >= daily_from]
     merge_log_days(scores, log, [day for day in days if day < daily_from])
-    for day in daily + daily[-1:]:
+    for day in daily:
         merge_log_days(scores, log, [day])
     return scores.read()
 
 
 def action_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per good the customers who go from view to cart to purchase, to test the act weights."""
+    """Count per good the customers who go from view to cart to purchase, to test the weights."""
     shop = Shop(spark, data_dir)
     return actions.funnel(timed_actions(shop.log), shop.customers)
 
@@ -126,12 +123,12 @@ def heavy_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.001)
 def good_reach_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the customers who touched each good per week and overall, from stored daily sketches."""
+    """Estimate how many customers touched each good per week and overall, from daily sketches."""
     shop = Shop(spark, data_dir)
     known = shop.customers.select("cust_id")
     touches = lookup_join(parse_actions(shop.log), known, "cust_id", "left_semi")
-    daily = Warehouse(spark, output_dir).publish("daily_reach", sketches.daily_reach_sketches(touches))
-    return sketches.reach_by_period(daily)
+    daily = sketches.daily_reach_sketches(touches)
+    return sketches.reach_by_period(Warehouse(spark, output_dir).publish("daily_reach", daily))
 
 
 PARSE_ACTION_LOG_SQL = f"""

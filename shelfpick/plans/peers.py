@@ -7,17 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpick.defaults import AS_OF, KMEANS_ITERATIONS, LIST_SIZE, PEER_GROUPS, SEED
+from shelfpick.defaults import AS_OF, FIRST_GROUPED, KMEANS_ITERATIONS, LIST_SIZE, PEER_GROUPS, SEED
 from shelfpick.functions.cells import VoronoiCells
 from shelfpick.functions.columns import null_or_before
 from shelfpick.operators import kmeans, peer_groups
 from shelfpick.operators.features import FEATURES
-from shelfpick.operators.joins import spread
 from shelfpick.operators.search import best_matches
 from shelfpick.operators.segments import group_candidates, group_lists
 from shelfpick.plans.catalogue import publish_sellable
 from shelfpick.plans.customers import customer_vectors
 from shelfpick.session import side_by_side
+from shelfpick.sizing import spread
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.shop import Shop
 from shelfpick.sources.versioned import VersionedTable
@@ -129,7 +129,7 @@ def peer_group_migration(
     output_dir: str | None = None,
     as_of: date = AS_OF,
     k: int = PEER_GROUPS,
-    first_grouped: date = date(2024, 3, 1),
+    first_grouped: date = FIRST_GROUPED,
 ) -> DataFrame:
     """Retrain the stored peer groups, keep their numbers as stable as can be, and show who moved.
 

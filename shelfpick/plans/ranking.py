@@ -1,18 +1,23 @@
 """Jobs that train and measure the purchase-probability model, and rank candidates with it."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpick.defaults import AS_OF, CUTOFF, LABEL_DAYS, LIST_SIZE
 from shelfpick.operators.actions import PAIR
-from shelfpick.operators.metrics import classifier_quality
-from shelfpick.operators.purchase_model import History, PurchaseModel, training_table
+from shelfpick.operators.candidates import Candidates, best_sellers_only, most_personal_first
+from shelfpick.operators.catalogue import sellable
+from shelfpick.operators.metrics import classifier_quality, list_quality
+from shelfpick.operators.purchase_model import COUNTS, History, PurchaseModel, training_table
+from shelfpick.operators.purchases import owned_goods
 from shelfpick.operators.ranking import top_per_group
 from shelfpick.plans import shared_sql
-from shelfpick.plans.serving import published_lists, servable_candidates
+from shelfpick.plans.hot import bought_since
+from shelfpick.plans.serving import known_before, published_lists, servable_candidates
 from shelfpick.session import side_by_side
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.shop import Shop
@@ -21,6 +26,23 @@ from shelfpick.sources.warehouse import Warehouse
 MODEL_FOLDER = "purchase_model"
 
 
+def train_model(shop: Shop, as_of: date, label_days: int = LABEL_DAYS) -> PurchaseModel:
+    """The model that learns from the ``label_days`` before ``as_of``."""
+    return PurchaseModel.fit(training_table(shop, as_of - timedelta(days=label_days), label_days))
+
+
+def most_probable_first(
+    shop: Shop, lists: Candidates, model: PurchaseModel, as_of: date, size: int
+) -> DataFrame:
+    """Each customer's ``size`` servable candidates with the highest purchase ``probability``."""
+    history, owned = History.before(shop, as_of), owned_goods(shop.order_items, shop.orders)
+    candidates = lists.servable(history.with_good_lines(sellable(shop.goods)), owned, history.pairs)
+    counted = history.with_buycount(candidates).fillna(0, COUNTS)
+    scored = counted.select(*PAIR, model.probability().alias("probability"))
+    best = top_per_group(scored, ["cust_id"], [F.desc("probability"), "good_id"], size)
+    return best.select("cust_id", "rank", "good_id", "probability")
+
+
 def lr_training_table(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, label_days: int = LABEL_DAYS
 ) -> DataFrame:
@@ -64,21 +86,13 @@ def lr_rank(
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     path = warehouse.path(MODEL_FOLDER)
-
-    def train() -> None:
-        cutoff = as_of - timedelta(days=label_days)
-        PurchaseModel.fit(training_table(shop, cutoff, label_days)).save(path)
-
-    lists, history, _ = side_by_side(
+    lists, _ = side_by_side(
         spark,
         partial(published_lists, shop, warehouse, as_of, reuse),
-        partial(History.before, shop, as_of),
-        train,
+        lambda: train_model(shop, as_of, label_days).save(path),
     )
-    probability = PurchaseModel.load(path).probability().alias("probability")
-    scored = history.describe(servable_candidates(shop, lists)).select(*PAIR, probability)
-    best = top_per_group(scored, ["cust_id"], [F.desc("probability"), "good_id"], size)
-    return warehouse.publish("ranked_lists", best.select("cust_id", "rank", "good_id", "probability"))
+    ranked = most_probable_first(shop, lists, PurchaseModel.load(path), as_of, size)
+    return warehouse.publish("ranked_lists", ranked)
 
 
 def lr_backtest(
@@ -108,6 +122,45 @@ def lr_backtest(
     return on_train.unionByName(on_test)
 
 
+def ranking_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    lengths: Sequence[int] = (10, LIST_SIZE),
+) -> DataFrame:
+    """Compare ways to order the candidates on later purchases, to see what the model is worth.
+
+    Lists and model are built from what was known before ``cutoff``. Each ``ordering`` is published
+    under ``ranking_backtest`` in the output location, and measured at each of the ``lengths`` on
+    the goods that customers ordered for the first time from ``cutoff`` on.
+    """
+    shop, size = Shop(spark, data_dir), max(lengths)
+    warehouse = Warehouse(spark, output_dir).section("ranking_backtest")
+    past = known_before(shop, cutoff)
+    owned = owned_goods(past.order_items, past.orders)
+    lists, model, wanted = side_by_side(
+        spark,
+        partial(published_lists, past, warehouse, cutoff),
+        partial(train_model, past, cutoff),
+        partial(materialize, bought_since(shop, cutoff).join(owned, PAIR, "left_anti")),
+    )
+    servable = servable_candidates(past, lists)
+    orderings = {
+        "best_sellers": best_sellers_only(servable, size),
+        "most_personal": most_personal_first(servable, size),
+        "most_probable": most_probable_first(past, lists, model, cutoff, size),
+    }
+
+    def measure(name: str) -> DataFrame:
+        served = warehouse.publish(name, orderings[name].select(*PAIR, "rank"))
+        quality = list_quality(wanted.join(served, PAIR, "left"), lengths)
+        return quality.select(F.lit(name).alias("ordering"), "*")
+
+    reports = side_by_side(spark, *(partial(measure, name) for name in orderings))
+    return reduce(DataFrame.unionByName, reports)
+
+
 LR_TRAINING_TABLE_SQL = f"""
 WITH {shared_sql.RATED_ACTIONS},
 order_lines AS (SELECT * FROM shop_orders JOIN order_items USING (ord_id))

@@ -1,13 +1,15 @@
 """Jobs that build the ratings, and that show how far a factor model of them can be trusted."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpick.operators import actions, rating_graph
+from shelfpick.operators.als import Numbering
 from shelfpick.operators.catalogue import sellable
-from shelfpick.operators.factors import numbered_ratings
 from shelfpick.plans import shared_sql
 from shelfpick.plans.catalogue import publish_sellable
-from shelfpick.plans.logs import log_lines, set_aside_short_lines
+from shelfpick.plans.logs import SHORT_LINES_FOLDER, log_lines
 from shelfpick.session import side_by_side
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.shop import Shop
@@ -17,22 +19,29 @@ from shelfpick.sources.warehouse import Warehouse
 def shop_ratings(shop: Shop) -> DataFrame:
     """The scores of known customers for sellable goods, with both their ids and their numbers."""
     scores = actions.interest_scores(actions.parse_actions(shop.log))
-    return numbered_ratings(scores, shop.customers, sellable(shop.goods))
+    return Numbering.of(shop.customers, sellable(shop.goods)).ratings(scores)
 
 
 def with_stage_inputs(shop: Shop, warehouse: Warehouse, log_dir: str | None) -> Shop:
     """The shop as the collaborative stage sees it: the published goods, and the log from files."""
     goods, log = side_by_side(
-        shop.spark, lambda: publish_sellable(shop, warehouse), lambda: log_lines(shop, log_dir)
+        shop.spark, partial(publish_sellable, shop, warehouse), partial(log_lines, shop, log_dir)
     )
     return shop.replace(goods=goods, log=log)
 
 
 def ratings_with_rejects(shop: Shop, warehouse: Warehouse) -> DataFrame:
     """The shop's ratings, with the lines too short to read set aside in the warehouse."""
-    return side_by_side(
-        shop.spark, lambda: shop_ratings(shop), lambda: set_aside_short_lines(shop.log, warehouse)
-    )[0]
+
+    def read_log() -> DataFrame:
+        scores, short_lines = actions.scores_and_short_lines(shop.log)
+        warehouse.publish(SHORT_LINES_FOLDER, short_lines)
+        return scores
+
+    scores, numbering = side_by_side(
+        shop.spark, read_log, partial(Numbering.of, shop.customers, sellable(shop.goods))
+    )
+    return numbering.ratings(scores)
 
 
 def _stored_ratings(shop: Shop) -> DataFrame:
@@ -55,13 +64,13 @@ def ratings_core(spark: SparkSession, data_dir: str, minimum: int = 5) -> DataFr
 
 def rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the islands that share no ratings; a prediction across islands means nothing."""
-    return rating_graph.islands(materialize(shop_ratings(Shop(spark, data_dir))))
+    return rating_graph.islands(_stored_ratings(Shop(spark, data_dir)))
 
 
 def rating_bias_baseline(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 10
 ) -> DataFrame:
-    """Separate keen customers and well-liked goods from taste, as a baseline for the factor model."""
+    """Separate keen customers and well-liked goods from taste, as a baseline for the model."""
     return rating_graph.biases(_stored_ratings(Shop(spark, data_dir)), iterations, damping)
 
 

@@ -36,7 +36,8 @@ WITH segments AS (
     FROM customs WHERE active <> 0
 )
 SELECT attribute, code,
-       row_number() OVER (PARTITION BY attribute, code ORDER BY count(*) DESC, good_id)::INT AS rank,
+       row_number() OVER (PARTITION BY attribute, code ORDER BY count(*) DESC, good_id)::INT
+           AS rank,
        good_id, count(*) AS buy_count
 FROM segments JOIN shop_orders USING (cust_id) JOIN order_items USING (ord_id)
 WHERE good_id IS NOT NULL

@@ -71,7 +71,7 @@ hot_candidates AS (
 
 
 def features(is_base: str = "true") -> str:
-    """The subquery ``features`` of all active customers, learned from those who meet ``is_base``."""
+    """The subquery ``features`` of all active customers, learned from those with ``is_base``."""
     return f"""{TOTALS},
 profiles AS (
     SELECT *, {is_base} AS is_base,

@@ -9,14 +9,32 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# What the jobs do best with on large data. Whatever ``spark-submit`` sets goes before these.
+PREFERRED_SETTINGS = {
+    # Split a skewed join even where that costs another shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state is never evicted, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(app_name: str = "shelfpick") -> SparkSession:
     """A session for the command line. Master, memory and folders come from ``spark-submit``."""
-    return (
+    spark = (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.ui.enabled", False)
+        # Recording the Python line behind every column makes building a wide plan slow.
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .getOrCreate()
     )
+    submitted = spark.sparkContext.getConf()
+    for name, value in PREFERRED_SETTINGS.items():
+        if not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:

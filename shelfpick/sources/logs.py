@@ -1,38 +1,48 @@
 """The site's action log as ``*.log`` text files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfpick.functions.columns import place_in_partition
+from shelfpick.sizing import task_count
 from shelfpick.sources import files
 from shelfpick.sources.scratch import fresh_folder
 from shelfpick.sources.shop import MissingInputError
 
+_LINE_SCHEMA = "line string"
 _LOG_FILES = {"pathGlobFilter": "*.log", "recursiveFileLookup": "true"}
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """One ``line`` row per line of the ``*.log`` files in or below ``folder``."""
     if not files.holds_file(spark, folder, ".log"):
         raise MissingInputError(f"The action log is missing: there are no *.log files in {folder}")
-    return spark.read.options(**_LOG_FILES).text(folder).toDF("line")
+    return spark.read.schema(_LINE_SCHEMA).options(**_LOG_FILES).text(folder)
 
 
 def watch_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the ``*.log`` files that appear in or below ``folder``, as a stream."""
-    return spark.readStream.options(**_LOG_FILES).text(folder).toDF("line")
+    return spark.readStream.schema(_LINE_SCHEMA).options(**_LOG_FILES).text(folder)
 
 
 def restore_log_files(archive: DataFrame) -> str:
-    """Write archived lines back out as ``*.log`` files and return their new folder.
-
-    Each task writes its own file, so a server or day with most of the traffic is no bottleneck.
-    """
+    """Write archived lines back out as ``*.log`` files and return their new folder."""
     folder = fresh_folder(archive.sparkSession, "logs")
-    archive.select("line").write.text(folder, compression="none")
-    name_as_logs(archive.sparkSession, folder)
+    write_log_files(archive, folder)
     return folder
 
 
-def name_as_logs(spark: SparkSession, folder: str) -> None:
-    """Give the text files that Spark wrote to ``folder`` the suffix of log files."""
+def write_log_files(lines: DataFrame, folder: str) -> None:
+    """Make ``folder`` hold the ``line`` values as ``*.log`` files.
+
+    Each task writes its own file, so a server or day with most of the traffic is no bottleneck.
+    """
+    spark, line = lines.sparkSession, F.col("line")
+    # Readers drop a byte order mark at the start of a file, so a first line with one gets a spare.
+    loses_mark = (place_in_partition() == 0) & line.startswith(_BYTE_ORDER_MARK)
+    text = F.when(loses_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    writer = lines.coalesce(task_count(lines)).select(text).write
+    writer.mode("overwrite").text(folder, compression="none")
     for path in files.matching(spark, f"{folder}/part-*.txt"):
         files.rename(spark, path, path.removesuffix(".txt") + ".log")

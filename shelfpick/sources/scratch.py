@@ -17,16 +17,21 @@ from shelfpick.sources import files
 _open_folder: ContextVar[str | None] = ContextVar("open_folder", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for checkpoints and working files. Only a local session may leave it unset."""
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make sure that Spark has a checkpoint folder. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfpick-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    if context.getCheckpointDir():
+        return
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfpick-"))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for checkpoints and working files."""
+    enable_checkpoints(spark)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep tables current between batch runs.
 
 Each module offers two things. A ``keep_...`` function takes streams from any source and returns a
-writer, to which the caller adds a checkpoint location and a trigger. A ``stream_...`` job replays
-the shop's archived tables through that writer and returns the table it has built.
+writer, to which the caller adds a checkpoint location and a trigger. A ``stream_...`` job runs that
+writer over what has arrived in ``inbox_dir`` since its last run, and returns the table it keeps.
+Without an ``inbox_dir`` the job replays the shop's archived tables instead.
 
 No job sets a watermark: log lines arrive days late and some clocks are years off, and every row
 counts whenever it comes.

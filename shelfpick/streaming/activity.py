@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfpick.defaults import LIST_SIZE
+from shelfpick.defaults import LIST_SIZE, VISIT_GAP_SECONDS
 from shelfpick.functions.actions import act_weight
+from shelfpick.functions.columns import second_number
 from shelfpick.operators.actions import PAIR, among, timed_actions
 from shelfpick.operators.catalogue import sellable
 from shelfpick.operators.ranking import top_per_group
@@ -15,9 +16,7 @@ from shelfpick.sources.shop import Shop
 from shelfpick.sources.versioned import VersionedTable
 from shelfpick.sources.warehouse import Warehouse
 from shelfpick.streaming.batches import store_each_batch
-from shelfpick.streaming.replay import Replay
-
-VISIT_GAP_SECONDS = 1800
+from shelfpick.streaming.feeds import open_feed
 
 
 def recent_table(warehouse: Warehouse) -> VersionedTable:
@@ -73,7 +72,7 @@ def keep_visits(
     table = visits_table(warehouse)
 
     def summarise(actions: DataFrame) -> DataFrame:
-        slot = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', time) DIV {gap_seconds}")
+        slot = F.floor(second_number("time") / gap_seconds)
         pieces = actions.groupBy("cust_id", slot).agg(
             F.min("time").alias("visit_start"),
             F.max("time").alias("visit_end"),
@@ -157,35 +156,43 @@ def keep_abandoned_carts(lines: DataFrame, shop: Shop, warehouse: Warehouse) ->
 
 
 def stream_recent_goods(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = LIST_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox_dir: str | None = None,
+    size: int = LIST_SIZE,
 ) -> DataFrame:
     """Keep each customer's most recently touched sellable goods, as candidates between batches."""
-    shop, replay = Shop(spark, data_dir), Replay(spark, output_dir, "live_recent_goods")
-    lines = replay.stream("log", shop.log.select("line"))
-    replay.run(keep_recent_goods(lines, shop, replay.warehouse, size))
-    return recent_table(replay.warehouse).read()
+    shop = Shop(spark, data_dir)
+    feed = open_feed(shop, "live_recent_goods", output_dir, inbox_dir)
+    feed.run(keep_recent_goods(feed.log_lines(), shop, feed.warehouse, size))
+    return recent_table(feed.warehouse).read()
 
 
-def stream_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_visits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Cut each customer's live actions into visits, and score the interest shown in each."""
-    shop, replay = Shop(spark, data_dir), Replay(spark, output_dir, "live_visits")
-    replay.run(keep_visits(replay.stream("log", shop.log.select("line")), shop, replay.warehouse))
-    return visits_table(replay.warehouse).read()
+    shop = Shop(spark, data_dir)
+    feed = open_feed(shop, "live_visits", output_dir, inbox_dir)
+    feed.run(keep_visits(feed.log_lines(), shop, feed.warehouse))
+    return visits_table(feed.warehouse).read()
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Keep a list of goods put in the cart but not bought within a day, as reminder candidates."""
-    shop, replay = Shop(spark, data_dir), Replay(spark, output_dir, "live_abandoned_carts")
-    lines = replay.stream("log", shop.log.select("line"))
-    replay.run(keep_abandoned_carts(lines, shop, replay.warehouse))
-    return carts_table(replay.warehouse).read()
+    shop = Shop(spark, data_dir)
+    feed = open_feed(shop, "live_abandoned_carts", output_dir, inbox_dir)
+    feed.run(keep_abandoned_carts(feed.log_lines(), shop, feed.warehouse))
+    return carts_table(feed.warehouse).read()
 
 
 RECENT_GOODS_SQL = f"""
 WITH {shared_sql.RATED_ACTIONS}
-SELECT cust_id, row_number() OVER (PARTITION BY cust_id ORDER BY max(time) DESC, good_id)::INT AS rank,
+SELECT cust_id,
+       row_number() OVER (PARTITION BY cust_id ORDER BY max(time) DESC, good_id)::INT AS rank,
        good_id, max(time) AS last_time
 FROM rated_actions WHERE time IS NOT NULL GROUP BY cust_id, good_id
 QUALIFY rank <= {LIST_SIZE}

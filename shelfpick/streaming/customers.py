@@ -11,17 +11,17 @@ from shelfpick.defaults import AS_OF, KMEANS_ITERATIONS, NEW_SINCE, PEER_GROUPS,
 from shelfpick.functions.columns import doubles, null_or_before
 from shelfpick.operators import kmeans
 from shelfpick.operators.catalogue import active, sellable
-from shelfpick.operators.features import FeatureModel, fit_features
+from shelfpick.operators.features import FeatureModel
 from shelfpick.operators.purchases import MONEY, money_or_zero, order_amounts
 from shelfpick.plans import shared_sql
-from shelfpick.plans.customers import FEATURE_MODEL_FOLDER, shop_totals
+from shelfpick.plans.customers import FEATURE_MODEL_FOLDER, learn_features, shop_totals
 from shelfpick.sources import files
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.shop import Shop
 from shelfpick.sources.versioned import VersionedTable
 from shelfpick.sources.warehouse import Warehouse
 from shelfpick.streaming.batches import store_each_batch
-from shelfpick.streaming.replay import Replay
+from shelfpick.streaming.feeds import open_feed
 
 CENTRES_FILE = "centres.json"
 
@@ -84,13 +84,12 @@ def keep_purchase_totals(
 
 
 def save_group_model(
-    customers: DataFrame, totals: DataFrame, warehouse: Warehouse, as_of: date, k: int = PEER_GROUPS
+    model: FeatureModel, vectors: DataFrame, warehouse: Warehouse, k: int = PEER_GROUPS
 ) -> None:
-    """Learn feature settings and group centres from active ``customers``, and save both."""
-    model, vectors = fit_features(customers, totals, as_of)
+    """Save a feature model, and then the centres of ``k`` groups of its ``vectors``."""
     model.save(warehouse.path(FEATURE_MODEL_FOLDER))
     centres = kmeans.fit_centres(vectors, k, KMEANS_ITERATIONS, SEED)
-    files.write_json(warehouse.spark, warehouse.path(CENTRES_FILE), centres.tolist())
+    files.create_json(warehouse.spark, warehouse.path(CENTRES_FILE), centres.tolist())
 
 
 def keep_placements(
@@ -110,31 +109,39 @@ def keep_placements(
 
 
 def stream_purchase_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Keep each buyer's order count and spending current from streams of orders and of lines."""
-    shop, replay = Shop(spark, data_dir), Replay(spark, output_dir, "live_purchase_totals")
-    orders = replay.stream("orders", shop.orders)
-    order_items = replay.stream("order_items", shop.order_items)
-    replay.run(keep_purchase_totals(orders, order_items, shop, replay.warehouse))
-    return totals_table(replay.warehouse).read()
+    shop = Shop(spark, data_dir)
+    feed = open_feed(shop, "live_purchase_totals", output_dir, inbox_dir)
+    orders, order_items = feed.table("shop_orders"), feed.table("order_items")
+    feed.run(keep_purchase_totals(orders, order_items, shop, feed.warehouse))
+    return totals_table(feed.warehouse).read()
 
 
 def stream_new_customer_groups(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    inbox_dir: str | None = None,
     as_of: date = AS_OF,
     new_since: date = NEW_SINCE,
 ) -> DataFrame:
-    """Place customers into saved peer groups as they register, so they get a group list at once."""
-    shop, replay = Shop(spark, data_dir), Replay(spark, output_dir, "live_customer_groups")
-    totals, is_earlier = materialize(shop_totals(shop)), null_or_before("create_at", new_since)
-    if not files.exists(spark, replay.warehouse.path(CENTRES_FILE)):
-        save_group_model(active(shop.customers).where(is_earlier), totals, replay.warehouse, as_of)
-    newcomers = active(replay.stream("customers", shop.customers)).where(~is_earlier)
-    replay.run(keep_placements(newcomers, totals, replay.warehouse, as_of))
-    return placement_table(replay.warehouse).read()
+    """Place customers into saved peer groups as they register, so they get a group list at once.
+
+    Where no groups are saved yet, they are learned from those registered before ``new_since``.
+    """
+    shop, is_earlier = Shop(spark, data_dir), null_or_before("create_at", new_since)
+    feed = open_feed(shop, "live_customer_groups", output_dir, inbox_dir)
+    if files.exists(spark, feed.warehouse.path(CENTRES_FILE)):
+        totals = materialize(shop_totals(shop))
+    else:
+        base = active(shop.customers).where(is_earlier)
+        model, vectors, totals = learn_features(shop, base, as_of)
+        save_group_model(model, vectors, feed.warehouse)
+    newcomers = active(feed.table("customs")).where(~is_earlier)
+    feed.run(keep_placements(newcomers, totals, feed.warehouse, as_of))
+    return placement_table(feed.warehouse).read()
 
 
 BUYER_TOTALS_SQL = f"""

@@ -9,7 +9,7 @@ from shelfpick.operators.actions import split_lines, with_time
 from shelfpick.plans import shared_sql
 from shelfpick.sources.shop import Shop
 from shelfpick.sources.warehouse import Warehouse
-from shelfpick.streaming.replay import Replay
+from shelfpick.streaming.feeds import open_feed
 
 ACTIONS_FOLDER = "actions"
 QUARANTINE_FOLDER = "quarantine"
@@ -20,7 +20,7 @@ def stored_actions(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(schema).parquet(warehouse.path(ACTIONS_FOLDER))
 
 
-def keep_actions(lines: DataFrame, warehouse: Warehouse) -> tuple[DataStreamWriter, DataStreamWriter]:
+def keep_actions(lines: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
     """Two writers: one appends timed actions under their day, the other all remaining lines.
 
     Spark's file sink logs the files of each batch, so readers see every line exactly once.
@@ -34,17 +34,17 @@ def keep_actions(lines: DataFrame, warehouse: Warehouse) -> tuple[DataStreamWrit
 
     # Rebalancing gives a quiet day one file per batch, and still splits a busy day over many tasks.
     by_day = append(actions.hint("rebalance", "act_date"), ACTIONS_FOLDER).partitionBy("act_date")
-    return by_day, append(parsed.where(~is_timed).select("line"), QUARANTINE_FOLDER)
+    return [by_day, append(parsed.where(~is_timed).select("line"), QUARANTINE_FOLDER)]
 
 
 def stream_log_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Load arriving log files into actions split by day, and summarise what was stored."""
-    replay = Replay(spark, output_dir, "log_ingest")
-    replay.run(*keep_actions(replay.log_files(Shop(spark, data_dir).log), replay.warehouse))
+    feed = open_feed(Shop(spark, data_dir), "log_ingest", output_dir, inbox_dir)
+    feed.run(*keep_actions(feed.log_files(), feed.warehouse))
     return (
-        stored_actions(replay.warehouse)
+        stored_actions(feed.warehouse)
         .groupBy("act_date", "act")
         .agg(F.count("*").alias("actions"), F.count_distinct("cust_id").alias("customers"))
     )

@@ -15,7 +15,7 @@ from shelfpick.sources.shop import Shop
 from shelfpick.sources.versioned import VersionedTable
 from shelfpick.sources.warehouse import Warehouse
 from shelfpick.streaming.batches import store_each_batch
-from shelfpick.streaming.replay import Replay
+from shelfpick.streaming.feeds import open_feed
 
 
 def hot_table(warehouse: Warehouse) -> VersionedTable:
@@ -79,22 +79,30 @@ def keep_trending_goods(
 
 
 def stream_hot_goods(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = HOT_LIST_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox_dir: str | None = None,
+    size: int = HOT_LIST_SIZE,
 ) -> DataFrame:
     """Keep the list of the best-selling goods current as order lines arrive."""
-    shop, replay = Shop(spark, data_dir), Replay(spark, output_dir, "live_hot_goods")
-    replay.run(keep_hot_goods(replay.stream("order_items", shop.order_items), replay.warehouse, size))
-    return hot_table(replay.warehouse).read()
+    feed = open_feed(Shop(spark, data_dir), "live_hot_goods", output_dir, inbox_dir)
+    feed.run(keep_hot_goods(feed.table("order_items"), feed.warehouse, size))
+    return hot_table(feed.warehouse).read()
 
 
 def stream_trending_goods(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = LIST_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox_dir: str | None = None,
+    size: int = LIST_SIZE,
 ) -> DataFrame:
     """Track the sellable goods with the most weighted attention over sliding 24-hour periods."""
-    shop, replay = Shop(spark, data_dir), Replay(spark, output_dir, "live_trending_goods")
-    lines = replay.stream("log", shop.log.select("line"))
-    replay.run(keep_trending_goods(lines, shop, replay.warehouse, size))
-    return trending_table(replay.warehouse).read()
+    shop = Shop(spark, data_dir)
+    feed = open_feed(shop, "live_trending_goods", output_dir, inbox_dir)
+    feed.run(keep_trending_goods(feed.log_lines(), shop, feed.warehouse, size))
+    return trending_table(feed.warehouse).read()
 
 
 TRENDING_GOODS_SQL = f"""
@@ -106,7 +114,8 @@ periods AS (
     WHERE time IS NOT NULL AND good_id IN (SELECT good_id FROM goods WHERE is_sale = 1)
 )
 SELECT period_start,
-       row_number() OVER (PARTITION BY period_start ORDER BY sum(weight) DESC, good_id)::INT AS rank,
+       row_number() OVER (PARTITION BY period_start ORDER BY sum(weight) DESC, good_id)::INT
+           AS rank,
        good_id, sum(weight)::BIGINT AS score
 FROM periods GROUP BY period_start, good_id
 QUALIFY rank <= {LIST_SIZE}

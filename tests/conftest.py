@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfpick.session import side_by_side
+from shelfpick.session import PREFERRED_SETTINGS, side_by_side
 from tests.made_up_shop import odd_tables, write_shop
 from tests.support import Tables
 
@@ -15,6 +15,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # A zone with daylight saving shows up any code that lets shop times pass through one.
@@ -60,7 +61,8 @@ def results(spark, sample, odd, empty) -> Callable:
         def on(tables: Tables):
             return job(spark, tables.path, **options).toArrow().to_pandas()
 
-        *frames, nothing = side_by_side(spark, *(partial(on, shop) for shop in (sample, odd, empty)))
+        runs = (partial(on, tables) for tables in (sample, odd, empty))
+        *frames, nothing = side_by_side(spark, *runs)
         assert nothing.empty
         return list(zip((sample, odd), frames))
 
@@ -85,3 +87,10 @@ def settings(spark) -> Iterator[Callable[[str, object], None]]:
 def no_broadcast(settings) -> None:
     """Make Spark treat every table as too large to broadcast."""
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def preferred_settings(settings) -> None:
+    """Give the session the settings that the command line would, for one test."""
+    for name, value in PREFERRED_SETTINGS.items():
+        settings(name, value)

@@ -150,7 +150,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         )
         for _ in range(1500)
     ]
-    order_items += order_items[:60] + [(ord_ids[1], "no amounts", None), (ord_ids[2], "g2", 2**31 - 1)]
+    order_items += order_items[:60]
+    order_items += [(ord_ids[1], "no amounts", None), (ord_ids[2], "g2", 2**31 - 1)]
 
     buyers = dict(order[:2] for order in shop_orders)
     pairs = [(buyers.get(ord_id), good_id) for ord_id, good_id, _ in order_items[:400]]
@@ -165,7 +166,8 @@ def odd_tables() -> dict[str, list[tuple]]:
             written = max(time.date() + timedelta(draw.choice([0, 0, 3])), date(2024, 4, 20))
             action_log += log_rows([line], min(written, date(2024, 5, 31)))
             time += timedelta(seconds=draw.choice([0, 60, 1800, 1801, 86400, 86401]))
-    action_log += action_log[:80] + log_rows([row[2] for row in action_log[60:120]], date(2024, 5, 30))
+    action_log += action_log[:80]
+    action_log += log_rows([row[2] for row in action_log[60:120]], date(2024, 5, 30))
     return {
         "goods": goods,
         "customs": customs,

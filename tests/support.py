@@ -32,7 +32,8 @@ class Tables:
         return self.frame(f"WITH {shared_sql.RATINGS} FROM ratings")
 
     def vectors(self) -> pd.Series:
-        return self.frame(f"{USER_FEATURES_SCALED_SQL} ORDER BY cust_id").set_index("cust_id").feature
+        rows = self.frame(f"{USER_FEATURES_SCALED_SQL} ORDER BY cust_id")
+        return rows.set_index("cust_id").feature
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
@@ -104,7 +105,8 @@ def excess_loss(
     """The highest ratio of a vector's regularised loss to the least that is possible."""
     worst = 1.0
     for name, rated in ratings.groupby(side):
-        fixed, scores, penalty = matrix(others[rated[other]]), rated.score.to_numpy(), 0.01 * len(rated)
+        fixed, scores = matrix(others[rated[other]]), rated.score.to_numpy()
+        penalty = 0.01 * len(rated)
         best = np.linalg.solve(fixed.T @ fixed + penalty * np.eye(fixed.shape[1]), fixed.T @ scores)
         actual, least = (
             ((fixed @ vector - scores) ** 2).sum() + penalty * (vector**2).sum()

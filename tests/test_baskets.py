@@ -31,7 +31,9 @@ def test_baskets_of_every_tier_count_exactly(spark):
 
 def test_baskets_of_the_whole_catalogue_are_not_spelled_out(spark):
     """Two such baskets hold five billion pairs, which no test could wait for."""
-    items = spark.range(100_000).selectExpr("id % 2 AS ord_id", "string(10000 + id DIV 2) AS good_id")
+    items = spark.range(100_000).selectExpr(
+        "id % 2 AS ord_id", "string(10000 + id DIV 2) AS good_id"
+    )
     partners = top_partners(items, size=2).toPandas()
     assert len(partners) == 100_000
     assert set(partners.shared_orders) == {2}

@@ -96,7 +96,7 @@ def test_resuming_trusts_neither_other_inputs_nor_damaged_records(spark, odd, tm
     assert RecallBatch(shop, warehouse, as_of=date(2024, 6, 2)).run(stages, resume=True) == stages
 
 
-def test_command_line_runs_a_job_with_its_options(spark, odd, tmp_path):
+def test_command_line_runs_a_job_with_its_options(spark, preferred_settings, odd, tmp_path):
     options = f"--data-dir {odd.path} --output-dir {tmp_path} --result-dir {tmp_path}/result"
     main(f"recall_batch_run {options} --stages sellable hot --as-of 2024-06-01".split())
     assert spark.read.parquet(f"{tmp_path}/result").count() == len(odd.sql(HOT_RECALL_SQL))

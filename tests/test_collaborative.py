@@ -4,9 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfpick.operators.factors import AlsSettings, FactorModel
+from shelfpick.operators.als import AlsSettings
+from shelfpick.operators.factors import FactorModel
 from shelfpick.plans import collaborative as jobs
-from shelfpick.plans.ratings import ALS_RATINGS_SQL
+from shelfpick.plans.ratings import ALS_RATINGS_SQL, shop_ratings
+from shelfpick.sources.scratch import materialize
+from shelfpick.sources.shop import Shop
 from shelfpick.sources.warehouse import Warehouse
 from tests.support import assert_ranked, excess_loss, matrix, rows_of
 
@@ -18,7 +21,10 @@ def sides(model: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
 @pytest.fixture(scope="module")
 def models(spark, sample, odd) -> dict:
     """The saved model of each shop. Training is repeatable, so the other jobs learn the same."""
-    return {tables: jobs.als_factors(spark, tables.path).toArrow().to_pandas() for tables in (sample, odd)}
+    return {
+        tables: jobs.als_factors(spark, tables.path).toArrow().to_pandas()
+        for tables in (sample, odd)
+    }
 
 
 def predictions(model: pd.DataFrame) -> pd.DataFrame:
@@ -31,7 +37,7 @@ def picked(table: pd.DataFrame, rows: pd.Series, columns: pd.Series) -> np.ndarr
 
 
 def share_of_best(lists: pd.DataFrame, scores: pd.DataFrame, owner: str, item: str, score="score"):
-    """Check the lists' shape and scores, and return the share of rows that are in the true top 30."""
+    """Check the lists' shape and scores, and return the share of rows in the true top 30."""
     assert len(lists) == 30 * len(scores)
     assert_ranked(lists, owner, item, score)
     np.testing.assert_allclose(lists[score], picked(scores, lists[owner], lists[item]), 1e-3, 1e-3)
@@ -51,6 +57,29 @@ def test_factors_fit_the_ratings(models):
         assert (errors**2).mean() < ratings.score.var(ddof=0)
 
 
+@pytest.mark.parametrize("ratings_per_task", [20, 1000])
+@pytest.mark.parametrize("implicit", [False, True])
+def test_ids_too_large_for_a_task_solve_the_same_equations(spark, odd, implicit, ratings_per_task):
+    settings = AlsSettings(iterations=3, implicit=implicit, ratings_per_task=ratings_per_task)
+    model = FactorModel.fit(materialize(shop_ratings(Shop(spark, odd.path))), settings)
+    customers, goods = sides(model.as_table().toArrow().to_pandas())
+    scores = odd.ratings().pivot(index="cust_id", columns="good_id", values="score")
+    assert (len(customers), len(goods)) == scores.shape
+
+    scores = scores.loc[customers.index, goods.index].fillna(0).to_numpy()
+    weights, targets = (1 + scores, scores > 0) if implicit else (scores > 0, scores)
+    fixed = matrix(goods)
+    for vector, weight, target in zip(customers, weights, targets):
+        penalty = 0.01 * np.count_nonzero(target) * np.eye(10)
+        best = np.linalg.solve(fixed.T * weight @ fixed + penalty, fixed.T @ (weight * target))
+        np.testing.assert_allclose(vector, best, rtol=1e-3, atol=1e-4)
+
+    def loss(prediction) -> float:
+        return (weights * (prediction - targets) ** 2).sum()
+
+    assert loss(matrix(customers) @ fixed.T) < 0.6 * loss(np.average(targets, weights=weights))
+
+
 def test_a_new_model_replaces_the_saved_one(spark, odd, empty, tmp_path):
     assert not jobs.als_factors(spark, odd.path, tmp_path).isEmpty()
     assert jobs.als_factors(spark, empty.path, tmp_path).isEmpty()
@@ -114,9 +143,11 @@ def test_implicit_recall_finds_more_touched_goods_than_popularity_does(results):
 def test_newcomers_get_the_best_vectors_for_the_saved_goods(results):
     for tables, model in results(jobs.als_fold_in):
         ratings, (newcomers, goods) = tables.ratings(), sides(model)
-        is_new = ratings.cust_id.isin(tables.frame("FROM customs WHERE create_at >= '2024-05-18'").cust_id)
+        registered = tables.frame("FROM customs WHERE create_at >= '2024-05-18'")
+        is_new = ratings.cust_id.isin(registered.cust_id)
         usable = ratings[is_new & ratings.good_id.isin(goods.index)]
-        counts = [*ratings[~is_new].good_id.value_counts().items(), *usable.cust_id.value_counts().items()]
+        counts = list(ratings[~is_new].good_id.value_counts().items())
+        counts += usable.cust_id.value_counts().items()
         assert rows_of(model, "id", "ratings") == sorted(counts)
         assert excess_loss(usable, newcomers, goods, "cust_id", "good_id") < 1.001
 
@@ -140,7 +171,8 @@ def test_holdout_errors_follow_from_the_rows(results):
         assert rows.prediction.notna().tolist() == trained.tolist()
         assert training.rmse.max() < training.score.std(ddof=0)
         for _, part in rows.groupby("held_out"):
-            np.testing.assert_allclose(part.rmse, np.sqrt(((part.prediction - part.score) ** 2).mean()))
+            errors = part.prediction - part.score
+            np.testing.assert_allclose(part.rmse, np.sqrt((errors**2).mean()))
 
 
 def test_tuning_compares_all_settings_on_one_split(results):
@@ -151,7 +183,8 @@ def test_tuning_compares_all_settings_on_one_split(results):
         tested = ratings[held_out & ratings.uid.isin(training.uid) & ratings.gid.isin(training.gid)]
 
         assert len(set(rows_of(trials, "factor_count", "regularisation"))) == len(trials) == 6
-        assert set(rows_of(trials, "train_ratings", "test_ratings")) == {(len(training), len(tested))}
+        sizes = set(rows_of(trials, "train_ratings", "test_ratings"))
+        assert sizes == {(len(training), len(tested))}
         baseline = np.sqrt(((tested.score - training.score.mean()) ** 2).mean())
         np.testing.assert_allclose(trials.baseline_rmse, baseline)
         assert (trials.train_rmse < training.score.std(ddof=0)).all()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpick.functions import profile
 from shelfpick.functions.actions import act_weight, valid_time
-from shelfpick.operators.actions import parse_actions, short_lines
+from shelfpick.operators.actions import parse_actions, scores_and_short_lines, short_lines
 
 
 def evaluated(spark, kind: str, values, expression) -> dict:
@@ -73,3 +73,12 @@ def test_every_line_is_either_an_action_or_short(spark):
     lines = spark.range(1).select(F.explode(F.lit([*short, *actions])).alias("line"))
     assert [tuple(row) for row in parse_actions(lines).collect()] == list(actions.values())
     assert [row.line for row in short_lines(lines).collect()] == short
+
+
+def test_one_pass_gives_scores_and_every_copy_of_a_short_line(spark):
+    short = ["", "", "BUY t c g", "BUY t c g"]
+    actions = ["BUY t c g app", "BUY t c g app", "BROWSE t c g app", "BROWSE t c h app"]
+    lines = spark.createDataFrame(zip(short + actions), "line string")
+    scores, rejects = scores_and_short_lines(lines)
+    assert sorted(map(tuple, scores.collect())) == [("c", "g", 17), ("c", "h", 1)]
+    assert sorted(row.line for row in rejects.collect()) == short

@@ -33,7 +33,8 @@ def test_fitted_and_loaded_model_have_the_maximum_likelihood(results):
         both = found.merge(examples)
         assert len(both) == len(found) == len(examples)
         assert found.probability.tolist() == found.loaded_probability.tolist()
-        np.testing.assert_allclose(both.probability, chances(both, most_likely_weights(both)), atol=1e-6)
+        expected = chances(both, most_likely_weights(both))
+        np.testing.assert_allclose(both.probability, expected, atol=1e-6)
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([0, 0], 0.0), ([1, 1], 1.0), ([], 0.0)])

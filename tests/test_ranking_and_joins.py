@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpick.operators.catalogue import dense_ids
-from shelfpick.operators.joins import lookup_join
+from shelfpick.operators.joins import HotKeys, gathered, lookup_join
 from shelfpick.operators.ranking import top_overall, with_position
 from tests.made_up_shop import ODD_IDS
 from tests.support import assert_same_rows
@@ -63,3 +63,21 @@ def test_salted_lookup_gives_no_task_the_hot_key(spark, no_broadcast, facts):
     sizes = joined.select(F.spark_partition_id(), "label").toPandas().iloc[:, 0].value_counts()
     assert sizes.sum() == 24_000
     assert sizes.max() < 24_000 / 5
+
+
+def test_repeated_joins_equal_plain_joins(spark, facts):
+    with HotKeys(facts, "key").repeated_joins() as join:
+        for step in (1, 4):
+            dimension = spark.range(0, 24_000, step).selectExpr("id AS key", f"{step} AS label")
+            assert_same_rows(join(dimension).toArrow(), facts.join(dimension, "key").toArrow())
+
+
+def test_gathering_splits_only_the_hot_key(spark, settings):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "400k")
+    rows = spark.range(0, 180_000, 1, 12).selectExpr(
+        "if(id % 3 = 0, -1, id % 5000) AS key", "xxhash64(id) AS value"
+    )
+    placed = gathered(rows, "key").withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(placed) == 180_000
+    assert placed.task.value_counts().max() < 180_000 / 4
+    assert placed.groupby("key").task.nunique().median() == 1

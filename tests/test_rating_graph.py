@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from shelfpick.operators.rating_graph import component_labels, dense_core
 from shelfpick.plans import ratings as jobs
@@ -25,10 +26,13 @@ def connected(edges) -> set[frozenset]:
     return set(islands.values())
 
 
-def test_core_is_what_peeling_leaves(results):
-    for tables, core in results(jobs.ratings_core):
-        expected = peeled(tables.ratings(), 5)
-        assert 0 < len(expected) < len(tables.ratings())
+@pytest.mark.parametrize("minimum", [3, 5])
+def test_core_is_what_peeling_leaves(results, odd, minimum):
+    for tables, core in results(jobs.ratings_core, minimum=minimum):
+        expected = peeled(tables.ratings(), minimum)
+        # The odd shop is too sparse for a core of 5: it peels away entirely.
+        assert expected.empty == (tables is odd and minimum == 5)
+        assert len(expected) < len(tables.ratings())
         assert rows_of(core, *core.columns) == rows_of(expected, "cust_id", "good_id", "score")
 
 

@@ -33,7 +33,8 @@ def table(spark, name: str, vectors: np.ndarray):
 def test_search_is_exact_and_passes_over_barred_pairs(spark, cells, block_rows):
     queries, targets = odd_vectors(400, 1), odd_vectors(2500, 2)
     scores = ALL_SCORES[cells](queries, targets)
-    barred = [(query, int(target)) for query in range(50) for target in np.argsort(-scores[query])[:9]]
+    nine_best = np.argsort(-scores[:50], axis=1)[:, :9].tolist()
+    barred = [(query, target) for query, best in enumerate(nine_best) for target in best]
     barred += [(50, target) for target in range(2500)] + [(52, target) for target in range(2497)]
     scores[tuple(zip(*barred))] = -np.inf
 

@@ -49,7 +49,9 @@ def test_reach_per_week_and_overall(results):
 
 def test_reach_of_a_good_that_very_many_touch(spark):
     actions = spark.range(400_000).selectExpr(
-        "'g' AS good_id", "DATE '2024-05-06' + int(id % 7) AS log_date", "string(id % 99991) AS cust_id"
+        "'g' AS good_id",
+        "DATE '2024-05-06' + int(id % 7) AS log_date",
+        "string(id % 99991) AS cust_id",
     )
     daily = sketches.daily_reach_sketches(actions)
     assert max(len(row.sketch) for row in daily.collect()) < 20_000

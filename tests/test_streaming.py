@@ -3,7 +3,9 @@
 All log lines here are made up.
 """
 
+import shutil
 from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -14,11 +16,11 @@ from pyspark.sql import functions as F
 from shelfpick.operators.factors import FactorModel
 from shelfpick.plans.collaborative import model_table
 from shelfpick.plans.customers import NEW_CUSTOMER_FEATURES_SQL
-from shelfpick.sources.shop import Shop
+from shelfpick.sources.shop import MissingInputError, Shop
 from shelfpick.sources.versioned import VersionedTable
 from shelfpick.sources.warehouse import Warehouse
 from shelfpick.streaming import activity, customers, ingest, popular, ratings, retraining
-from shelfpick.streaming.replay import Replay
+from shelfpick.streaming.feeds import Replay
 from tests.made_up_shop import write_shop
 from tests.support import (
     assert_ranked,
@@ -38,7 +40,7 @@ def replayed(spark, folder, keep, *deliveries: list[str]) -> Warehouse:
         for number, actions in enumerate(deliveries)
         for action in actions
     ]
-    replay = Replay(spark, folder, "replay", len(deliveries))
+    replay = Replay(Warehouse(spark, folder / "replay"), shop, len(deliveries))
     lines = replay.stream("log", spark.createDataFrame(rows, "line string, nth int"), F.col("nth"))
     replay.run(keep(lines, shop, replay.warehouse))
     return replay.warehouse
@@ -75,11 +77,12 @@ def test_a_purchase_clears_carts_of_the_24_hours_before_whichever_arrives_first(
     ]
 
 
-def test_returns_take_a_good_off_the_hot_list(spark, tmp_path):
+def test_returns_take_a_good_off_the_hot_list(spark, empty, tmp_path):
     lines = [("a", 5, 0), ("b", 3, 0), ("a", -4, 1)]
-    replay = Replay(spark, tmp_path, "replay", deliveries=2)
+    replay = Replay(Warehouse(spark, tmp_path), Shop(spark, empty.path), deliveries=2)
     items = spark.createDataFrame(lines, "good_id string, buy_num int, nth int")
-    replay.run(popular.keep_hot_goods(replay.stream("items", items, F.col("nth")), replay.warehouse, 1))
+    stream = replay.stream("items", items, F.col("nth"))
+    replay.run(popular.keep_hot_goods(stream, replay.warehouse, size=1))
     assert list(map(tuple, popular.hot_table(replay.warehouse).read().collect())) == [(1, "b", 3)]
 
 
@@ -109,10 +112,45 @@ def test_a_crash_just_after_a_commit_neither_loses_nor_doubles_rows(
     assert_same_rows(job(spark, odd.path, tmp_path).toArrow(), odd.sql(statement))
 
 
+def test_each_run_takes_in_only_what_is_new_in_the_inbox(spark, preferred_settings, tmp_path):
+    shop = write_shop(tmp_path / "shop", goods=[("g", None, 1)], customs=[("c",)])
+    logs = tmp_path / "inbox" / "logs"
+
+    def scores() -> list[int]:
+        table = ratings.stream_ratings(spark, shop, tmp_path / "out", tmp_path / "inbox")
+        return [row.score for row in table.collect()]
+
+    with pytest.raises(MissingInputError, match="inbox for 'logs'"):
+        scores()
+    logs.mkdir(parents=True)
+    assert scores() == []
+    (logs / "monday.log").write_text("BROWSE t c g app\ncut short\n")
+    (logs / "tuesday.log.partial").write_text("BUY t c g app\n")
+    assert scores() == [1]
+    (logs / "tuesday.log.partial").rename(logs / "tuesday.log")
+    assert scores() == scores() == [9]
+
+
+def test_lines_in_the_inbox_wait_for_their_order(spark, tmp_path):
+    rows = {"shop_orders": [(1, "c")], "order_items": [(1, "g", 2), (2, "g", 5)]}
+    shop = write_shop(tmp_path / "shop", goods=[("g", Decimal("1.50"), 1)], **rows)
+
+    def totals_after(name: str) -> list[tuple]:
+        shutil.copy(f"{shop}/{name}.parquet", tmp_path / "inbox" / name)
+        table = customers.stream_purchase_totals(spark, shop, tmp_path / "out", tmp_path / "inbox")
+        return list(map(tuple, table.collect()))
+
+    for name in rows:
+        (tmp_path / "inbox" / name).mkdir(parents=True)
+    assert totals_after("order_items") == []
+    assert totals_after("shop_orders") == [("c", 1, Decimal("3.00"))]
+
+
 def test_every_line_is_stored_or_quarantined_once_however_often_ingest_runs(spark, odd, tmp_path):
     for _ in range(2):
-        stored = ingest.stream_log_ingest(spark, odd.path, tmp_path).agg(F.sum("actions")).first()[0]
-    quarantined = Warehouse(spark, tmp_path / "log_ingest").read(ingest.QUARANTINE_FOLDER).toPandas()
+        stored = ingest.stream_log_ingest(spark, odd.path, tmp_path).toPandas().actions.sum()
+    warehouse = Warehouse(spark, tmp_path / "log_ingest")
+    quarantined = warehouse.read(ingest.QUARANTINE_FOLDER).toPandas()
     lines = odd.frame("FROM action_log").line
     assert stored + len(quarantined) == len(lines)
     assert set(quarantined.line) <= set(lines)
@@ -121,7 +159,8 @@ def test_every_line_is_stored_or_quarantined_once_however_often_ingest_runs(spar
 def test_live_lists_rest_on_the_best_vector_for_all_of_a_customers_actions(spark, odd, tmp_path):
     lists = ratings.stream_als_recall(spark, odd.path, tmp_path).toArrow().to_pandas()
     saved = model_table(Warehouse(spark, tmp_path / "live_als_recall")).read()
-    goods = FactorModel.from_table(saved).goods.toArrow().to_pandas().set_index("good_id").good_factors
+    goods = FactorModel.from_table(saved).goods.toArrow().to_pandas()
+    goods = goods.set_index("good_id").good_factors
     rated = odd.ratings()
     rated = rated[rated.good_id.isin(goods.index)]
 
@@ -130,7 +169,8 @@ def test_live_lists_rest_on_the_best_vector_for_all_of_a_customers_actions(spark
     assert excess_loss(rated, vectors, goods, "cust_id", "good_id") < 1.001
     assert_ranked(lists, "cust_id", "good_id", "score")
     best = -np.sort(-matrix(vectors) @ matrix(goods).T, axis=1)[:, :30]
-    np.testing.assert_allclose(lists.sort_values(["cust_id", "rank"]).score, best.ravel(), atol=1e-9)
+    in_order = lists.sort_values(["cust_id", "rank"]).score
+    np.testing.assert_allclose(in_order, best.ravel(), atol=1e-9)
 
 
 def test_live_lists_need_a_trained_model(spark, odd):
