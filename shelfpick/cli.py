@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -71,6 +72,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfpick").setLevel(logging.INFO)
     spark = build_session(f"shelfpick {name}")
     try:
         with working_files(spark):

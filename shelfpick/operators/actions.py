@@ -13,7 +13,7 @@ from shelfpick.functions.actions import (
     valid_time,
 )
 from shelfpick.functions.columns import evaluated_once, midnight
-from shelfpick.operators.joins import lookup_join
+from shelfpick.operators.joins import lookup_each, lookup_join
 from shelfpick.sources.scratch import materialize
 
 PAIR = ["cust_id", "good_id"]
@@ -53,9 +53,8 @@ def rejected_lines(lines: DataFrame, customers: DataFrame, goods: DataFrame) ->
     """The lines that add to no rating, each with the first ``reason`` that applies."""
     known_customers = customers.selectExpr("cust_id", "true AS is_customer")
     known_goods = goods.selectExpr("good_id", "is_sale <=> 1 AS is_sellable")
-    checked = split_lines(lines).select(*lines.columns, *PAIR, "is_action")
-    checked = lookup_join(checked, known_customers, "cust_id", "left")
-    checked = lookup_join(checked, known_goods, "good_id", "left")
+    with_ids = split_lines(lines).select(*lines.columns, *PAIR, "is_action")
+    checked = lookup_each(with_ids, "left", cust_id=known_customers, good_id=known_goods)
     reason = (
         F.when(~F.col("is_action"), "short_line")
         .when(F.isnull("is_customer"), "unknown_customer")

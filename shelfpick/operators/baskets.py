@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.operators.joins import lookup_join
+from shelfpick.operators.joins import HotKeys, lookup_join
 from shelfpick.operators.ranking import top_per_group
 from shelfpick.sizing import spread
 from shelfpick.sources.scratch import materialize
@@ -23,6 +23,7 @@ from shelfpick.sources.scratch import materialize
 PLAIN_BASKET_SIZE = 256
 _TIER_GROWTH = 8
 _ENDS = ["good_id", "other_id"]
+_STAND_INS = ["good_stand_in", "other_stand_in"]
 
 
 class _Tier(NamedTuple):
@@ -41,16 +42,11 @@ def top_partners(
     sizes = members.groupBy("ord_id").count()
     large = materialize(sizes.where(F.col("count") > plain_size).select("ord_id", tier_number))
 
-    pairs = _plain_pairs(lookup_join(members, large, "ord_id", "left_anti"))
-    tiers: list[_Tier] = []
-    for (number,) in sorted(large.select("tier").distinct().collect(), reverse=True):
-        upwards = lookup_join(members, large.where(F.col("tier") >= number), "ord_id")
-        twins = materialize(_twins(upwards))
-        overlap = materialize(_overlap(upwards.where(F.col("tier") == number), twins, plain_size))
-        pairs = pairs.unionByName(_nominees(_plus_tiers(overlap, tiers), twins, size))
-        tiers.append(_Tier(twins, overlap))
-    if tiers:
-        pairs = _plus_tiers(_summed(pairs.where("good_id != other_id")), tiers)
+    hot_orders = HotKeys(members, "ord_id")
+    pairs = _plain_pairs(hot_orders.join(members, large, "left_anti"))
+    if numbers := [row.tier for row in large.select("tier").distinct().collect()]:
+        in_large = materialize(hot_orders.join(members, large))
+        pairs = _with_large_baskets(pairs, in_large, numbers, size, plain_size)
     return _strongest(pairs, size).select("good_id", "rank", "other_id", "shared_orders")
 
 
@@ -94,6 +90,19 @@ def _plain_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def _with_large_baskets(
+    pairs: DataFrame, members: DataFrame, tier_numbers: list[int], size: int, chunk_size: int
+) -> DataFrame:
+    """``pairs`` and those that large baskets could put on a list, with those baskets counted in."""
+    tiers: list[_Tier] = []
+    for number in sorted(tier_numbers, reverse=True):
+        twins = materialize(_twins(members.where(F.col("tier") >= number)))
+        overlap = materialize(_overlap(members.where(F.col("tier") == number), twins, chunk_size))
+        pairs = pairs.unionByName(_nominees(_plus_tiers(overlap, tiers), twins, size))
+        tiers.append(_Tier(twins, overlap))
+    return _plus_tiers(_summed(pairs.where("good_id != other_id")), tiers)
+
+
 def _twins(members: DataFrame) -> DataFrame:
     """Each good's ``stand_in``: the lowest id with the same baskets, told by a 128-bit digest."""
     digests = members.groupBy("good_id").agg(
@@ -126,11 +135,11 @@ def _overlap(members: DataFrame, twins: DataFrame, chunk_size: int) -> DataFrame
 def _plus_tiers(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:
     """Add to each pair the baskets of ``tiers`` that its goods share."""
     for twins, overlap in tiers:
-        pairs = (
-            pairs.join(twins.toDF("good_id", "left"), "good_id", "left")
-            .join(twins.toDF("other_id", "right"), "other_id", "left")
-            .join(overlap.toDF("left", "right", "more"), ["left", "right"], "left")
-            .selectExpr(*_ENDS, "shared_orders + coalesce(more, 0) AS shared_orders")
+        for end, stand_in in zip(_ENDS, _STAND_INS):
+            pairs = pairs.join(twins.toDF(end, stand_in), end, "left")
+        more = overlap.toDF(*_STAND_INS, "more")
+        pairs = lookup_join(materialize(pairs), more, _STAND_INS, "left").selectExpr(
+            *_ENDS, "shared_orders + coalesce(more, 0) AS shared_orders"
         )
     return pairs
 

@@ -3,14 +3,17 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpick.functions.columns import longs
 from shelfpick.sizing import fits_broadcast, shuffle_partitions, task_count
 
 _MOST_HOT_KEYS = 1000
 _LARGEST_COLD_SHARE = 0.05
+_LANES_PER_PARTITION = 16
 
 
 class HotKeys:
@@ -23,14 +26,13 @@ class HotKeys:
     def __init__(self, rows: DataFrame, on: str | Sequence[str]):
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
-        self._lanes = shuffle_partitions(rows.sparkSession)
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """Join many ``facts`` per key to one ``dimension`` row (inner, left, semi or anti).
 
         A dimension within the session's broadcast threshold is left to Spark to broadcast.
-        Otherwise the facts of a hot key are dealt over all shuffle partitions, and only that key's
-        dimension row is copied to meet them.
+        Otherwise the facts of a hot key are dealt into lanes, each a fraction of a partition, and
+        only that key's dimension row is copied to meet them.
         """
         if fits_broadcast(dimension):
             return facts.join(dimension, self._keys, how)
@@ -51,35 +53,43 @@ class HotKeys:
             placed.unpersist()
 
     def _dealt(self, facts: DataFrame) -> DataFrame:
-        if not self._hashes:
+        if not self._lanes:
             return facts
         # The partition id parts identical rows, and unlike a random number it survives a retry.
-        lane = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(self._lanes))
-        return facts.withColumn("_lane", F.when(self._is_hot(), lane).otherwise(0))
+        draw = F.hash(F.spark_partition_id(), *facts.columns)
+        return facts.withColumn("_lane", F.pmod(draw, self._lane_count()))
 
     def _join_dealt(self, dealt: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        if self._hashes:
-            last_lane = F.when(self._is_hot(), self._lanes - 1).otherwise(0)
-            dimension = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        if self._lanes:
+            all_lanes = F.sequence(F.lit(0), self._lane_count() - 1)
+            dimension = dimension.withColumn("_lane", F.explode(all_lanes))
         return dealt.join(dimension, self._dealt_keys(), how).drop("_lane")
 
     def _dealt_keys(self) -> list[str]:
-        return [*self._keys, "_lane"] if self._hashes else self._keys
+        return [*self._keys, "_lane"] if self._lanes else self._keys
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self._keys).isin(self._hashes)
+    def _lane_count(self) -> Column:
+        key, lanes = F.xxhash64(*self._keys), self._lanes
+        by_key = F.map_from_arrays(longs(lanes), longs(lanes.values()))
+        # A map is searched entry by entry, so the many cold keys are ruled out by a set first.
+        return F.when(key.isin(list(lanes)), by_key[key]).otherwise(1)
 
     @cached_property
-    def _hashes(self) -> list[int]:
-        """The hashes of the keys that would fill more than half an average partition."""
-        share = min(max(0.5 / self._lanes, 1 / _MOST_HOT_KEYS), _LARGEST_COLD_SHARE)
-        return (
+    def _lanes(self) -> dict[int, int]:
+        """By hash, the number of lanes for each key that would fill over half a partition."""
+        partitions = shuffle_partitions(self._rows.sparkSession)
+        least_share = min(max(0.5 / partitions, 1 / _MOST_HOT_KEYS), _LARGEST_COLD_SHARE)
+        counts, total = (
             self._rows.select(F.xxhash64(*self._keys).alias("key"))
-            .coalesce(self._lanes)
-            .selectExpr(f"approx_top_k(key, {_MOST_HOT_KEYS}) AS top", "count(*) AS total")
-            .selectExpr(f"filter(top, entry -> entry.count > total * {share}D).item")
-            .first()[0]
+            .coalesce(partitions)
+            .selectExpr(f"approx_top_k(key, {_MOST_HOT_KEYS})", "count(*)")
+            .first()
         )
+        return {
+            key: ceil(_LANES_PER_PARTITION * partitions * count / total)
+            for key, count in counts
+            if count > least_share * total
+        }
 
 
 def lookup_join(

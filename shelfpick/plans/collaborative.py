@@ -1,4 +1,8 @@
-"""Collaborative filtering: jobs that train the factor model, recommend with it and measure it."""
+"""Collaborative filtering: jobs that train the factor model, recommend with it and measure it.
+
+A job that is given a ``model_dir``, the output location of ``als_factors``, uses the model saved
+there instead of training its own.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -19,7 +23,7 @@ from shelfpick.operators.metrics import rmse
 from shelfpick.plans.ratings import ratings_with_rejects, shop_ratings, with_stage_inputs
 from shelfpick.session import side_by_side
 from shelfpick.sources.scratch import materialize
-from shelfpick.sources.shop import Shop
+from shelfpick.sources.shop import MissingInputError, Shop
 from shelfpick.sources.versioned import VersionedTable
 from shelfpick.sources.warehouse import Warehouse
 
@@ -41,10 +45,23 @@ def model_table(warehouse: Warehouse) -> VersionedTable:
     return warehouse.table("factor_model", MODEL_SCHEMA, key=["side", "id"])
 
 
+def load_model(warehouse: Warehouse) -> FactorModel:
+    saved = model_table(warehouse)
+    if not saved.has(0):
+        raise MissingInputError(f"No factor model is saved in {warehouse.root}; run als_factors")
+    return FactorModel.from_table(saved.read())
+
+
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(shop_ratings(Shop(spark, data_dir)))
 
 
+def _model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorModel:
+    if model_dir:
+        return load_model(Warehouse(spark, model_dir))
+    return FactorModel.fit(_ratings(spark, data_dir))
+
+
 def als_recall(
     spark: SparkSession,
     data_dir: str,
@@ -90,27 +107,38 @@ def als_implicit_recall(spark: SparkSession, data_dir: str, size: int = LIST_SIZ
     return FactorModel.fit(_ratings(spark, data_dir), AlsSettings(implicit=True)).recommend(size)
 
 
-def als_recall_unseen(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
+def als_recall_unseen(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, size: int = LIST_SIZE
+) -> DataFrame:
     """Recommend a full list of the best predicted goods that a customer has not touched yet."""
     ratings = _ratings(spark, data_dir)
-    return FactorModel.fit(ratings).recommend(size, barred=ratings, vectors=True)
+    model = load_model(Warehouse(spark, model_dir)) if model_dir else FactorModel.fit(ratings)
+    return model.recommend(size, barred=ratings, vectors=True)
 
 
 def als_recall_approx(
-    spark: SparkSession, data_dir: str, size: int = LIST_SIZE, reach: float = 0.85
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    size: int = LIST_SIZE,
+    reach: float = 0.85,
 ) -> DataFrame:
     """Retrieve nearly all of each customer's best predicted goods, looking at fewer of the rest."""
-    return FactorModel.fit(_ratings(spark, data_dir)).recommend(size, reach=reach, vectors=True)
+    return _model(spark, data_dir, model_dir).recommend(size, reach=reach, vectors=True)
 
 
-def als_good_audience(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
+def als_good_audience(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, size: int = LIST_SIZE
+) -> DataFrame:
     """Pick for each rated good the customers predicted to want it most, for promotions."""
-    return FactorModel.fit(_ratings(spark, data_dir)).audience(size, vectors=True)
+    return _model(spark, data_dir, model_dir).audience(size, vectors=True)
 
 
-def als_similar_goods(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
+def als_similar_goods(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, size: int = LIST_SIZE
+) -> DataFrame:
     """List for each rated good those with the most similar vectors, for product pages."""
-    return FactorModel.fit(_ratings(spark, data_dir)).similar_goods(size)
+    return _model(spark, data_dir, model_dir).similar_goods(size)
 
 
 def als_holdout_rmse(

@@ -125,9 +125,9 @@ def good_reach_approx(
 ) -> DataFrame:
     """Estimate how many customers touched each good per week and overall, from daily sketches."""
     shop = Shop(spark, data_dir)
-    known = shop.customers.select("cust_id")
-    touches = lookup_join(parse_actions(shop.log), known, "cust_id", "left_semi")
-    daily = sketches.daily_reach_sketches(touches)
+    touches = parse_actions(shop.log).select(*PAIR, "log_date")
+    known = lookup_join(touches, shop.customers.select("cust_id"), "cust_id", "left_semi")
+    daily = sketches.daily_reach_sketches(known)
     return sketches.reach_by_period(Warehouse(spark, output_dir).publish("daily_reach", daily))
 
 

@@ -9,7 +9,7 @@ from shelfpick.operators.factors import FactorModel
 from shelfpick.plans import collaborative as jobs
 from shelfpick.plans.ratings import ALS_RATINGS_SQL, shop_ratings
 from shelfpick.sources.scratch import materialize
-from shelfpick.sources.shop import Shop
+from shelfpick.sources.shop import MissingInputError, Shop
 from shelfpick.sources.warehouse import Warehouse
 from tests.support import assert_ranked, excess_loss, matrix, rows_of
 
@@ -85,6 +85,14 @@ def test_a_new_model_replaces_the_saved_one(spark, odd, empty, tmp_path):
     assert jobs.als_factors(spark, empty.path, tmp_path).isEmpty()
 
 
+def test_a_saved_model_serves_without_the_log(spark, odd, empty, tmp_path):
+    with pytest.raises(MissingInputError, match="run als_factors"):
+        jobs.als_good_audience(spark, empty.path, model_dir=tmp_path)
+    model = jobs.als_factors(spark, odd.path, tmp_path).toArrow().to_pandas()
+    lists = jobs.als_good_audience(spark, empty.path, model_dir=tmp_path).toArrow().to_pandas()
+    assert share_of_best(lists, predictions(model).T, "good_id", "cust_id") == 1
+
+
 def test_recall_lists_the_best_predicted_goods(results, models):
     for tables, lists in results(jobs.als_recall):
         assert share_of_best(lists, predictions(models[tables]), "cust_id", "good_id") == 1

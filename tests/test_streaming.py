@@ -189,7 +189,9 @@ def test_new_customers_go_to_the_nearest_saved_centre(results):
 
 
 def test_each_purchase_is_credited_to_the_version_that_was_live(spark, odd, tmp_path):
-    found = retraining.stream_recall_retraining(spark, odd.path, tmp_path).toArrow().to_pandas()
+    pauses = (date(2024, 5, 4), date(2024, 5, 18))
+    credited = retraining.stream_recall_retraining(spark, odd.path, tmp_path, pauses=pauses)
+    found = credited.toArrow().to_pandas()
     expected = odd.frame("""
         SELECT DISTINCT ord_id, good_id, cust_id,
                CASE WHEN ord_time >= '2024-05-18' THEN 2 WHEN ord_time >= '2024-05-04' THEN 1 END
