@@ -38,6 +38,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    """A parser that takes each job's help from its docstring and its options from its signature."""
     parser = argparse.ArgumentParser("shelfpick", description="Run one recommendation job.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in sorted(jobs.items()):

@@ -19,6 +19,7 @@ def line_tokens(line: str = "line") -> Column:
 
 
 def act_weight(act: str = "act") -> Column:
+    """The interest that an act shows. Case matters, and a null act counts like any unknown one."""
     weight = F.lit(OTHER_ACT_WEIGHT)
     for name, value in ACT_WEIGHTS.items():
         weight = F.when(F.col(act) == name, value).otherwise(weight)

@@ -15,6 +15,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column of lists, one per row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 

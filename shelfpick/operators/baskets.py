@@ -10,13 +10,16 @@ Large baskets are taken in tiers of size, the largest first, so that many merely
 not split a giant one into many sets.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpick.operators.actions import PAIR
 from shelfpick.operators.joins import HotKeys, lookup_join
 from shelfpick.operators.ranking import top_per_group
+from shelfpick.session import side_by_side
 from shelfpick.sizing import spread
 from shelfpick.sources.scratch import materialize
 
@@ -56,13 +59,17 @@ def partner_candidates(partners: DataFrame, owned: DataFrame, size: int) -> Data
     Goods that the customer already owns are left out.
     """
     entry = F.struct(F.col("other_id").alias("good_id"), F.col("shared_orders").alias("score"))
-    packed = materialize(partners.groupBy("good_id").agg(F.collect_list(entry).alias("entries")))
+    packed = partners.groupBy("good_id").agg(F.collect_list(entry).alias("entries"))
+    packed, owned = side_by_side(
+        owned.sparkSession, partial(materialize, packed), partial(materialize, owned)
+    )
     scores = (
-        owned.join(packed, "good_id")
+        HotKeys(owned, "good_id")
+        .join(spread(owned, *PAIR), packed)
         .select("cust_id", F.inline("entries"))
-        .groupBy("cust_id", "good_id")
+        .groupBy(PAIR)
         .agg(F.sum("score").alias("score"))
-        .join(owned, ["cust_id", "good_id"], "left_anti")
+        .join(owned, PAIR, "left_anti")
     )
     best = top_per_group(scores, ["cust_id"], [F.desc("score"), "good_id"], size)
     return best.select("cust_id", "rank", "good_id", "score")

@@ -99,25 +99,29 @@ def _spread_out(pool: np.ndarray, k: int, random: np.random.Generator) -> np.nda
     return np.array(chosen)
 
 
+def _whole_numbers(values: np.ndarray) -> np.ndarray:
+    """``values`` as a coarse and a fine layer of whole numbers."""
+    coarse = np.floor(values * _UNIT)
+    return np.stack([coarse, np.rint((values * _UNIT - coarse) * _UNIT)])
+
+
 def _cluster_totals(points: DataFrame, centre_sets: list[np.ndarray]) -> list[np.ndarray]:
     """For each set, one row per centre: its points' count, squared distances and summed vector."""
     ends = np.cumsum([len(centres) for centres in centre_sets])
     shape = (ends[-1], centre_sets[0].shape[1] + 2)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coarse, fine = np.zeros((2, *shape), np.int64)
+        totals = np.zeros((2, *shape), np.int64)
         for batch in batches:
             matrix = as_matrix(batch["feature"])
+            values = _whole_numbers(np.column_stack([np.ones((len(matrix), 2)), matrix]))
             for centres, end in zip(centre_sets, ends):
                 groups, distances = nearest_centre(matrix, centres)
-                values = np.column_stack([np.ones(len(matrix)), distances, matrix]) * _UNIT
-                whole = np.floor(values)
-                members = np.eye(len(centres))[:, groups]
-                rows = slice(end - len(centres), end)
-                coarse[rows] += (members @ whole).astype(np.int64)
-                fine[rows] += (members @ np.rint((values - whole) * _UNIT)).astype(np.int64)
-        columns = {"cell": np.arange(coarse.size), "coarse": coarse.ravel(), "fine": fine.ravel()}
-        yield pa.record_batch(columns)
+                values[:, :, 1] = _whole_numbers(distances)
+                membership = np.eye(len(centres))[:, groups]
+                totals[:, end - len(centres) : end] += (membership @ values).astype(np.int64)
+        coarse, fine = totals.reshape(2, -1)
+        yield pa.record_batch({"cell": np.arange(len(coarse)), "coarse": coarse, "fine": fine})
 
     cells = (
         points.mapInArrow(add_up, "cell bigint, coarse bigint, fine bigint")

@@ -1,5 +1,6 @@
 """The ranking model: the chance that a customer orders a good soon, by logistic regression."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -24,22 +25,23 @@ COUNTS = ("browses", "collects", "carts", "other_acts", "good_lines", "buycount"
 
 @dataclass(frozen=True)
 class History:
-    """What was known at a cutoff: actions per pair, order lines per good and orders per buyer."""
+    """What was known at a ``cutoff``: actions per pair, lines per good and orders per buyer."""
 
+    cutoff: date
     pairs: DataFrame
     goods: DataFrame
     buyers: DataFrame
 
     @classmethod
     def before(cls, shop: Shop, cutoff: date) -> "History":
-        actions = timed_actions(shop.log).where(F.col("time") < midnight(cutoff))
-        orders = shop.orders.where(F.col("ord_time") < midnight(cutoff))
-        lines = ordered_goods(shop.order_items, orders.select("ord_id"))
-        return cls(
-            pairs=actions.groupBy(PAIR).agg(*act_counts()),
-            goods=lines.groupBy("good_id").agg(F.count("*").alias("good_lines")),
-            buyers=orders.groupBy("cust_id").agg(F.count("*").alias("buycount")),
-        )
+        return cls(cutoff, *_tallies(shop, [cutoff]))
+
+    @classmethod
+    def before_each(cls, shop: Shop, *cutoffs: date) -> list["History"]:
+        """The history at each of ``cutoffs``, from one pass over the log and the orders."""
+        storing = (partial(materialize, tally) for tally in _tallies(shop, cutoffs, "known_by"))
+        tallies = side_by_side(shop.spark, *storing)
+        return [cls(day, *(_summed_up_to(day, tally) for tally in tallies)) for day in cutoffs]
 
     def with_good_lines(self, goods: DataFrame) -> DataFrame:
         """The ``good_id`` of each of ``goods`` with its count, stored for lookups."""
@@ -50,15 +52,40 @@ class History:
         return rows.join(self.buyers, "cust_id", "left")
 
 
-def training_table(shop: Shop, cutoff: date, label_days: int) -> DataFrame:
-    """The pairs touched before ``cutoff`` with their counts up to then, and a ``label``.
+def _tallies(shop: Shop, cutoffs: Sequence[date], *split_by: str) -> list[DataFrame]:
+    """The counts per pair, per good and per buyer up to the last of the ``cutoffs``.
+
+    They can be split by ``known_by``, the first cutoff that an action or order precedes.
+    """
+
+    def dated(rows: DataFrame, time: str) -> DataFrame:
+        preceded = (F.when(F.col(time) < midnight(day), day) for day in sorted(cutoffs))
+        in_time = rows.where(F.col(time) < midnight(max(cutoffs)))
+        return in_time.withColumn("known_by", F.coalesce(*preceded))
+
+    actions, orders = dated(timed_actions(shop.log), "time"), dated(shop.orders, "ord_time")
+    lines = ordered_goods(shop.order_items, orders.select("ord_id", *split_by))
+    return [
+        actions.groupBy(*PAIR, *split_by).agg(*act_counts()),
+        lines.groupBy("good_id", *split_by).agg(F.count("*").alias("good_lines")),
+        orders.groupBy("cust_id", *split_by).agg(F.count("*").alias("buycount")),
+    ]
+
+
+def _summed_up_to(cutoff: date, tally: DataFrame) -> DataFrame:
+    keys = [name for name in tally.columns if name in PAIR]
+    sums = [F.sum(name).alias(name) for name in tally.columns if name in COUNTS]
+    return tally.where(F.col("known_by") <= cutoff).groupBy(keys).agg(*sums)
+
+
+def training_table(shop: Shop, history: History, label_days: int) -> DataFrame:
+    """The pairs that were touched in a ``history``, with its counts and a ``label``.
 
-    The label is 1 if the customer orders the good in the ``label_days`` from ``cutoff`` on, so
+    The label is 1 if the customer orders the good in the ``label_days`` from the cutoff on, so
     nothing that the model sees comes from the period it is to predict.
     """
-    history = History.before(shop, cutoff)
-    time, end = F.col("ord_time"), cutoff + timedelta(days=label_days)
-    later = shop.orders.where((time >= midnight(cutoff)) & (time < midnight(end)))
+    time, end = F.col("ord_time"), history.cutoff + timedelta(days=label_days)
+    later = shop.orders.where((time >= midnight(history.cutoff)) & (time < midnight(end)))
     bought = owned_goods(shop.order_items, later).withColumn("label", F.lit(1))
     goods, customers = side_by_side(
         shop.spark,

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfpick.functions.columns import midnight, null_or_before
 from shelfpick.operators.joins import lookup_join
+from shelfpick.sources.scratch import materialize
 
 MONEY = "decimal(38,2)"
 
 
 def money_or_zero(amount: Column | str) -> Column:
+    """An exact sum of money, with 0 for null."""
     return F.coalesce(amount, F.lit(0)).cast(MONEY)
 
 
@@ -80,35 +82,25 @@ def totals_as_of(
     orders: DataFrame,
     order_items: DataFrame,
     goods: DataFrame,
-) -> DataFrame:
-    """The totals of the customers registered by the start of each of ``days``, in one pass."""
+) -> list[DataFrame]:
+    """For each of ``days``, the totals at its start of the customers registered by then.
+
+    One pass over the orders stores a column per day, and each result reads only its own.
+    """
 
     def totals_at(day: date) -> Column:
         earlier = F.col("ord_time") < midnight(day)
         spent = F.sum(F.when(earlier, F.col("amount")))
-        return F.struct(F.count_if(earlier).alias("buycount"), spent.alias("pay"))
-
-    def snapshot(place: int, day: date) -> Column:
-        return F.struct(
-            F.lit(day).alias("as_of"),
-            null_or_before("create_at", day).alias("registered"),
-            F.col("history")[place].alias("totals"),
-        )
+        return F.struct(F.count_if(earlier).alias("buycount"), spent.alias("pay")).alias(str(day))
 
-    history = (
-        _priced_orders(orders, order_items, goods)
-        .groupBy("cust_id")
-        .agg(F.array(*map(totals_at, days)).alias("history"))
-    )
-    snapshots = F.array(*(snapshot(place, day) for place, day in enumerate(days)))
-    return (
-        customers.join(history, "cust_id", "left")
-        .select("cust_id", F.inline(snapshots))
-        .where("registered")
-        .select(
-            "as_of",
+    priced = _priced_orders(orders, order_items, goods)
+    totals = priced.groupBy("cust_id").agg(*map(totals_at, days))
+    history = materialize(customers.select("cust_id", "create_at").join(totals, "cust_id", "left"))
+    return [
+        history.where(null_or_before("create_at", day)).select(
             "cust_id",
-            F.zeroifnull("totals.buycount").alias("buycount"),
-            money_or_zero("totals.pay").alias("pay"),
+            F.zeroifnull(f"`{day}`.buycount").alias("buycount"),
+            money_or_zero(f"`{day}`.pay").alias("pay"),
         )
-    )
+        for day in days
+    ]

@@ -11,17 +11,29 @@ from shelfpick.sources.shop import Shop
 
 
 def source_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the faults in the shop tables that silently change features and best-seller lists."""
+    """Count the faults in the shop tables that silently change features and best-seller lists.
+
+    Each check gives one row, even if nothing fails it, so the report can be compared from day to
+    day. One faulty row can fail several checks.
+    """
     return table_faults(Shop(spark, data_dir))
 
 
 def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per log file the lines that are broken, repeated, late or wrongly weigh as buying."""
+    """Count per log file the lines that are broken, repeated, late or wrongly weigh as buying.
+
+    An act that the site is not known to write weighs as much as a purchase, so ``odd_acts`` inflate
+    ratings. A repeat is charged to the later file, also when the first copy lies in another.
+    """
     return log_faults(Shop(spark, data_dir).log)
 
 
 def purchase_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each day's BUY lines with its orders, to show what purchases the ratings miss."""
+    """Compare each day's BUY lines with its orders, to show what purchases the ratings miss.
+
+    A purchase is a customer, a good and a day, counted once. ``logged_share`` is the share of the
+    ordered ones that the log knows of, and null on a day without any.
+    """
     shop = Shop(spark, data_dir)
     buys = timed_actions(shop.log.where(F.col("line").startswith("BUY ")))
     logged = buys.selectExpr(*PAIR, "date(time) AS day")

@@ -11,12 +11,20 @@ from shelfpick.sources.shop import Shop
 
 
 def bought_together(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
-    """List for each good the goods most often in the same order; orders of every size count."""
+    """List for each good the goods most often in the same order; orders of every size count.
+
+    An order counts once for a pair, whatever its amounts and repeated lines. Goods need not be on
+    sale, so that the page of a delisted good still has something to point to.
+    """
     return top_partners(Shop(spark, data_dir).order_items, size)
 
 
 def bought_together_recall(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
-    """Recommend to each buyer the sellable goods most often ordered with what they already own."""
+    """Recommend to each buyer the sellable goods most often ordered with what they already own.
+
+    Every owned good votes for its ``size`` closest partners with the orders they share, and
+    ``score`` is the sum of those votes. Owned goods are not offered again.
+    """
     shop = Shop(spark, data_dir)
     on_sale = sellable(shop.goods).selectExpr("good_id AS other_id")
     partners = top_partners(shop.order_items, size).join(on_sale, "other_id", "left_semi")

@@ -16,21 +16,31 @@ SELLABLE_FOLDER = "sellable_goods"
 
 
 def publish_sellable(shop: Shop, warehouse: Warehouse) -> DataFrame:
+    """Write the catalogue that the other stages read."""
     return warehouse.publish(SELLABLE_FOLDER, sellable(shop.goods))
 
 
 def sellable_goods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the goods that may be recommended, for the later stages to read."""
+    """Publish the goods that may be recommended, for the later stages to read.
+
+    Only ``is_sale`` decides, so a good without a price stays. All columns are kept as they are.
+    """
     return publish_sellable(Shop(spark, data_dir), Warehouse(spark, output_dir))
 
 
 def dense_ids_goods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Number the published sellable goods from 1, since the factor model takes no text ids."""
+    """Number the published sellable goods from 1, since the factor model takes no text ids.
+
+    Numbers follow the code point order of the ids, so they are the same on every run.
+    """
     return dense_ids(sellable_goods(spark, data_dir, output_dir), "good_id", "gid")
 
 
 def dense_ids_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all customers from 1, since the factor model takes no text ids."""
+    """Number all customers from 1, since the factor model takes no text ids.
+
+    Closed accounts are numbered too. Numbers follow the code point order of the ids.
+    """
     return dense_ids(Shop(spark, data_dir).customers, "cust_id", "uid")
 
 
@@ -49,7 +59,11 @@ def extend_id_map(id_map: VersionedTable, customers: DataFrame) -> None:
 def dense_ids_extend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, new_since: date = NEW_SINCE
 ) -> DataFrame:
-    """Number new customers without renumbering known ones, so that saved factors stay usable."""
+    """Number new customers without renumbering known ones, so that saved factors stay usable.
+
+    Where no map is stored yet, that of the customers registered before ``new_since`` is stored
+    first. Newcomers follow the highest stored number, in the order of their ids.
+    """
     customers = Shop(spark, data_dir).customers
     id_map = customer_id_map(Warehouse(spark, output_dir))
     if not id_map.has(0):

@@ -21,7 +21,7 @@ from shelfpick.operators.factors import MODEL_SCHEMA, FactorModel, as_model_rows
 from shelfpick.operators.joins import HotKeys
 from shelfpick.operators.metrics import rmse
 from shelfpick.plans.ratings import ratings_with_rejects, shop_ratings, with_stage_inputs
-from shelfpick.session import side_by_side
+from shelfpick.session import few_rows, no_rows, side_by_side
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.shop import MissingInputError, Shop
 from shelfpick.sources.versioned import VersionedTable
@@ -36,6 +36,7 @@ _TUNING_SCHEMA = (
 
 
 def publish_als(shop: Shop, warehouse: Warehouse, size: int = LIST_SIZE) -> DataFrame:
+    """Train on the shop's log, and write each rated customer's best predicted goods."""
     model = FactorModel.fit(materialize(ratings_with_rejects(shop, warehouse)))
     return warehouse.publish(ALS_FOLDER, model.recommend(size).select(*PAIR, "score", "rank"))
 
@@ -46,6 +47,7 @@ def model_table(warehouse: Warehouse) -> VersionedTable:
 
 
 def load_model(warehouse: Warehouse) -> FactorModel:
+    """The factor model that is saved in ``warehouse``, which must hold one."""
     saved = model_table(warehouse)
     if not saved.has(0):
         raise MissingInputError(f"No factor model is saved in {warehouse.root}; run als_factors")
@@ -69,14 +71,21 @@ def als_recall(
     log_dir: str | None = None,
     size: int = LIST_SIZE,
 ) -> DataFrame:
-    """Train on the log files and publish each rated customer's best predicted goods."""
+    """Train on the log files and publish each rated customer's best predicted goods.
+
+    ``score`` is the predicted rating and ``rank`` its place in the customer's list. Goods that the
+    customer has touched stay in; ``als_recall_unseen`` leaves them out.
+    """
     warehouse = Warehouse(spark, output_dir)
     shop = with_stage_inputs(Shop(spark, data_dir), warehouse, log_dir)
     return publish_als(shop, warehouse, size)
 
 
 def als_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the factor model and save its vectors under their original ids, for later scoring."""
+    """Train the factor model and save its vectors under their original ids, for later scoring.
+
+    The result is the saved model: one row per rated customer and good, told apart by ``side``.
+    """
     saved = model_table(Warehouse(spark, output_dir))
     saved.replace(saved.next_version(), FactorModel.fit(_ratings(spark, data_dir)).as_table())
     return saved.read()
@@ -103,14 +112,22 @@ def als_fold_in(
 
 
 def als_implicit_recall(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
-    """Recommend with scores read as confidence of interest, and untouched goods as weak noes."""
+    """Recommend with scores read as confidence of interest, and untouched goods as weak noes.
+
+    Clicks are no grades: a low score does not mean dislike. Here ``score`` predicts whether a
+    customer touches a good at all, and lies roughly between 0 and 1.
+    """
     return FactorModel.fit(_ratings(spark, data_dir), AlsSettings(implicit=True)).recommend(size)
 
 
 def als_recall_unseen(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, size: int = LIST_SIZE
 ) -> DataFrame:
-    """Recommend a full list of the best predicted goods that a customer has not touched yet."""
+    """Recommend a full list of the best predicted goods that a customer has not touched yet.
+
+    Touched goods are passed over during the search, so even a very busy customer's list is full.
+    Each row carries the two vectors behind its ``score``.
+    """
     ratings = _ratings(spark, data_dir)
     model = load_model(Warehouse(spark, model_dir)) if model_dir else FactorModel.fit(ratings)
     return model.recommend(size, barred=ratings, vectors=True)
@@ -123,21 +140,33 @@ def als_recall_approx(
     size: int = LIST_SIZE,
     reach: float = 0.85,
 ) -> DataFrame:
-    """Retrieve nearly all of each customer's best predicted goods, looking at fewer of the rest."""
+    """Retrieve nearly all of each customer's best predicted goods, looking at fewer of the rest.
+
+    A good that is missed scores at most the last listed one divided by ``reach``. Each row carries
+    the two vectors behind its ``score``.
+    """
     return _model(spark, data_dir, model_dir).recommend(size, reach=reach, vectors=True)
 
 
 def als_good_audience(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, size: int = LIST_SIZE
 ) -> DataFrame:
-    """Pick for each rated good the customers predicted to want it most, for promotions."""
+    """Pick for each rated good the customers predicted to want it most, for promotions.
+
+    Nobody is left out for having a closed account or for knowing the good already. Each row carries
+    the two vectors behind its ``score``.
+    """
     return _model(spark, data_dir, model_dir).audience(size, vectors=True)
 
 
 def als_similar_goods(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, size: int = LIST_SIZE
 ) -> DataFrame:
-    """List for each rated good those with the most similar vectors, for product pages."""
+    """List for each rated good those with the most similar vectors, for product pages.
+
+    ``similarity`` is the cosine of the two vectors. The search is approximate and finds nearly all
+    of the most similar.
+    """
     return _model(spark, data_dir, model_dir).similar_goods(size)
 
 
@@ -172,7 +201,7 @@ def als_tuning(
     training, held_out = ratings.where("NOT held_out"), F.col("held_out")
     mean = training.agg(F.avg("score")).first()[0]
     if mean is None:
-        return spark.createDataFrame([], _TUNING_SCHEMA)
+        return no_rows(spark, _TUNING_SCHEMA)
 
     def trial(factors: int, regularisation: float) -> Row:
         model = FactorModel.fit(training, AlsSettings(factors, regularisation=regularisation))
@@ -192,4 +221,4 @@ def als_tuning(
     grid = product(factor_counts, regularisations)
     trials = side_by_side(spark, *(partial(trial, *settings) for settings in grid))
     best = min(trials, key=lambda row: (row.test_rmse or 0, row.factor_count, -row.regularisation))
-    return spark.createDataFrame([(*row, row is best) for row in trials], _TUNING_SCHEMA)
+    return few_rows(spark, [(*row, row is best) for row in trials], _TUNING_SCHEMA)

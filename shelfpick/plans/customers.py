@@ -6,7 +6,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfpick.defaults import AS_OF, NEW_SINCE
 from shelfpick.functions.columns import null_or_before
@@ -21,7 +20,7 @@ from shelfpick.operators.features import (
     feature_shifts,
     feature_spreads,
 )
-from shelfpick.operators.purchases import buyer_totals, totals_as_of, with_totals
+from shelfpick.operators.purchases import MONEY, buyer_totals, totals_as_of, with_totals
 from shelfpick.operators.sketches import percentiles
 from shelfpick.plans import shared_sql
 from shelfpick.plans.catalogue import publish_sellable
@@ -33,6 +32,8 @@ from shelfpick.sources.warehouse import Warehouse
 FEATURE_MODEL_FOLDER = "feature_model"
 MONTH_STARTS = tuple(date(AS_OF.year, month, 1) for month in range(1, AS_OF.month + 1))
 
+_SNAPSHOT_SCHEMA = f"as_of date, cust_id string, buycount bigint, pay {MONEY}"
+
 
 def shop_totals(shop: Shop) -> DataFrame:
     """Each buyer's orders, and their spending on the goods that are sellable now."""
@@ -63,7 +64,10 @@ def customer_vectors(shop: Shop, as_of: date) -> DataFrame:
 
 
 def user_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orders of every customer, and total exactly what they spent on sellable goods."""
+    """Count the orders of every customer, and total exactly what they spent on sellable goods.
+
+    Spending is at current prices, less returns. A customer without orders has zeros.
+    """
     shop = Shop(spark, data_dir)
     return with_totals(shop.customers.select("cust_id"), shop_totals(shop))
 
@@ -79,28 +83,30 @@ def purchase_totals_backfill(
     Each day is a partition of its own, and a run replaces only the days it is given. The result is
     every snapshot at the location.
     """
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    days = sorted(set(days))
-    snapshots = materialize(
-        totals_as_of(days, shop.customers, shop.orders, shop.order_items, sellable(shop.goods))
-    )
-
-    def publish(day: date) -> None:
-        rows = snapshots.where(F.col("as_of") == day).drop("as_of")
-        warehouse.publish(f"purchase_totals/as_of={day}", rows)
-
-    side_by_side(spark, *(partial(publish, day) for day in days))
-    stored = spark.read.schema(snapshots.schema).parquet(warehouse.path("purchase_totals"))
-    return stored.select(snapshots.columns)
+    shop, days = Shop(spark, data_dir), sorted(set(days))
+    folder = Warehouse(spark, output_dir).section("purchase_totals")
+    totals = totals_as_of(days, shop.customers, shop.orders, shop.order_items, sellable(shop.goods))
+    writes = (partial(folder.publish, f"as_of={day}", rows) for day, rows in zip(days, totals))
+    side_by_side(spark, *writes)
+    stored = spark.read.schema(_SNAPSHOT_SCHEMA).parquet(folder.root)
+    return stored.select("as_of", "cust_id", "buycount", "pay")
 
 
 def company_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the employers of active customers by frequency, however many there are."""
+    """Number the employers of active customers by frequency, however many there are.
+
+    The most common employer gets 0 and a missing one the last number. Names are not cleaned, so
+    each spelling is an employer of its own.
+    """
     return company_numbers(active(Shop(spark, data_dir).customers))
 
 
 def user_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Derive each active customer's 17 unscaled features: codes, bands, tenure and spending."""
+    """Derive each active customer's 17 unscaled features: codes, bands, tenure and spending.
+
+    Points, logins and age on ``as_of`` become bands from 1. Registration and last login become days
+    since the earliest among active customers. A missing value becomes 0.
+    """
     shop = Shop(spark, data_dir)
     customers = active(shop.customers)
     return ProfileEncoder.fit(customers).transform(customers, shop_totals(shop), as_of)
@@ -109,7 +115,11 @@ def user_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 def user_features_scaled(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Give each active customer their features scaled from 0 to 1, the input of peer grouping."""
+    """Give each active customer their features scaled from 0 to 1, the input of peer grouping.
+
+    ``feature`` holds the values in the order of ``FEATURES``. Scaling keeps large codes and sums of
+    money from drowning out the small bands in a distance.
+    """
     shop = Shop(spark, data_dir)
     shop = shop.replace(goods=publish_sellable(shop, Warehouse(spark, output_dir)))
     return customer_vectors(shop, as_of).select("cust_id", "feature")
@@ -122,7 +132,11 @@ def new_customer_features(
     as_of: date = AS_OF,
     new_since: date = NEW_SINCE,
 ) -> DataFrame:
-    """Give new customers vectors from what was learned, and saved, from the earlier ones."""
+    """Give new customers vectors from what was learned, and saved, from the earlier ones.
+
+    Customers are new if they registered from ``new_since`` on. Their values are not clipped, so
+    they can lie outside 0 to 1, and an unseen employer counts as a missing one.
+    """
     shop, path = Shop(spark, data_dir), Warehouse(spark, output_dir).path(FEATURE_MODEL_FOLDER)
     customers, is_earlier = active(shop.customers), null_or_before("create_at", new_since)
     model, _, totals = learn_features(shop, customers.where(is_earlier), as_of)
@@ -150,12 +164,20 @@ def feature_drift(
 
 
 def feature_ranges(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Report each feature's range and spread, to show which ones dominate customer distances."""
+    """Report each feature's range and spread, to show which ones dominate customer distances.
+
+    ``scaled_spread`` is the standard deviation after scaling. One outlier that stretches a range
+    shrinks it, and with it the feature's say in the grouping.
+    """
     return feature_spreads(user_features(spark, data_dir, as_of))
 
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the percentiles of points, logins, orders and spending, to check band limits."""
+    """Estimate the percentiles of points, logins, orders and spending, to check band limits.
+
+    Active customers take part. Missing points and logins are skipped, while never having ordered
+    counts as 0.
+    """
     shop = Shop(spark, data_dir)
     measures = ["membership_level", "biz_point", "login_count", "buycount", "pay"]
     return percentiles(with_totals(active(shop.customers), shop_totals(shop)), measures)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpick.defaults import CUTOFF, HOT_LIST_SIZE
@@ -22,6 +22,7 @@ HOT_FOLDER = "hot_recall"
 
 
 def publish_hot(shop: Shop, warehouse: Warehouse, size: int = HOT_LIST_SIZE) -> DataFrame:
+    """Write the hot list once for every customer."""
     return warehouse.publish(HOT_FOLDER, hot_candidates(shop.customers, shop.order_items, size))
 
 
@@ -40,30 +41,46 @@ def bought_since(shop: Shop, cutoff: date) -> DataFrame:
 def hot_recall(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = HOT_LIST_SIZE
 ) -> DataFrame:
-    """Publish the best-selling goods as candidates for every customer, active or not."""
+    """Publish the best-selling goods as candidates for every customer, active or not.
+
+    Goods are ranked by units sold less returns, equal sales by id. Delisted goods are not removed
+    here but when the lists are served.
+    """
     return publish_hot(Shop(spark, data_dir), Warehouse(spark, output_dir), size)
 
 
 def hot_goods(spark: SparkSession, data_dir: str, size: int = HOT_LIST_SIZE) -> DataFrame:
-    """The hot list itself with its units sold, for pages shown to visitors without an account."""
+    """The hot list itself with its units sold, for pages shown to visitors without an account.
+
+    Returns count against a good, and equal sales go by id.
+    """
     return hot_list(units_sold(Shop(spark, data_dir).order_items), size)
 
 
 def goods_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every good by units sold, with a running total that shows how much a list covers."""
+    """Rank every good by units sold, with a running total that shows how much a list covers.
+
+    The order is that of the hot list, continued to the last good that is on any order line.
+    """
     return best_sellers.sales_ranking(units_sold(Shop(spark, data_dir).order_items))
 
 
 def hot_goods_rolling(
     spark: SparkSession, data_dir: str, days: int = 7, size: int = HOT_LIST_SIZE
 ) -> DataFrame:
-    """Build each day's hot list from the last few days alone, so that it follows current demand."""
+    """Build each day's hot list from the last few days alone, so that it follows current demand.
+
+    Every day with an order gets a list, made from that day and the ones before it, ``days`` in all.
+    """
     shop = Shop(spark, data_dir)
     return best_sellers.rolling_hot_lists(shop.orders, shop.order_items, days, size)
 
 
 def hot_recall_unbought(spark: SparkSession, data_dir: str, size: int = HOT_LIST_SIZE) -> DataFrame:
-    """Give every customer a full list of the best-selling sellable goods they have not ordered."""
+    """Give every customer a full list of the best-selling sellable goods they have not ordered.
+
+    The list reaches as far down the sales ranking as it has to.
+    """
     shop = Shop(spark, data_dir)
     sales = units_sold(shop.order_items).join(sellable(shop.goods), "good_id", "left_semi")
     owned = owned_goods(shop.order_items, shop.orders)
@@ -78,15 +95,20 @@ def hot_recall_text_export(
     Nothing is escaped, so a row with a line break in an id is left out.
     """
     shop = Shop(spark, data_dir)
+
+    def fits_one_line(column: str) -> Column:
+        return ~F.col(column).contains("\n") & ~F.col(column).contains("\r")
+
     lines = (
         hot_candidates(shop.customers, shop.order_items, size)
+        .where(fits_one_line("cust_id") & fits_one_line("good_id"))
         .selectExpr("concat('[', cust_id, ',', good_id, ',', rank, ']') AS line")
-        .where(~F.col("line").contains("\n") & ~F.col("line").contains("\r"))
     )
     return Warehouse(spark, output_dir).publish_text("hot_recall_text", lines)
 
 
 def served_hot_table(warehouse: Warehouse) -> VersionedTable:
+    """The hot candidates that are kept up to date by change sets."""
     schema = "cust_id string, good_id string, rank int"
     return warehouse.table("hot_recall_served", schema, key=["cust_id", "good_id"])
 
@@ -128,7 +150,11 @@ def hot_recall_backtest(
     cutoff: date = CUTOFF,
     lengths: Sequence[int] = (10, 30, HOT_LIST_SIZE),
 ) -> DataFrame:
-    """Measure how well the hot list as of ``cutoff`` foresaw later purchases, by list length."""
+    """Measure how well the hot list as of ``cutoff`` foresaw later purchases, by list length.
+
+    Each length ``k`` gives one row. Recall and NDCG are averaged over the buyers, so a wholesale
+    account counts no more than anyone else.
+    """
     shop = Shop(spark, data_dir)
     earlier = hot_list(units_sold(orders_before(shop, cutoff).order_items), max(lengths))
     wanted = bought_since(shop, cutoff).join(F.broadcast(earlier), "good_id", "left")

@@ -29,7 +29,10 @@ def log_lines(shop: Shop, log_dir: str | None) -> DataFrame:
 def parse_action_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
 ) -> DataFrame:
-    """Read log files into five-field actions. Shorter lines are set aside and stop nothing."""
+    """Read log files into five-field actions. Shorter lines are set aside and stop nothing.
+
+    Fields are split at single spaces and are not checked; whatever follows the fifth is ignored.
+    """
     lines = log_lines(Shop(spark, data_dir), log_dir)
     Warehouse(spark, output_dir).publish(SHORT_LINES_FOLDER, actions.short_lines(lines))
     return parse_actions(lines)
@@ -38,21 +41,33 @@ def parse_action_log(
 def action_log_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine every log line that adds nothing to the ratings, with the reason."""
+    """Quarantine every log line that adds nothing to the ratings, with the reason.
+
+    The reasons are tried in this order: a short line, an unknown customer, an unknown good, and a
+    good that is not on sale. Lines are kept unchanged, repeats included.
+    """
     shop = Shop(spark, data_dir)
     rejected = actions.rejected_lines(shop.log.drop("log_date"), shop.customers, shop.goods)
     return Warehouse(spark, output_dir).publish("rejected_log_lines", rejected)
 
 
 def action_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum weighted actions into each customer's interest in each good, with the counts by act."""
+    """Sum weighted actions into each customer's interest in each good, with the counts by act.
+
+    A view weighs 1, a bookmark 2, a cart 3 and any other act 8. Ids are taken as they are logged,
+    whether or not the shop knows them.
+    """
     return actions.interest_scores(parse_actions(Shop(spark, data_dir).log))
 
 
 def action_scores_decayed(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, half_life_days: float = 14
 ) -> DataFrame:
-    """Build ratings in which older actions count less, so that lists follow recent interest."""
+    """Build ratings in which older actions count less, so that lists follow recent interest.
+
+    A weight halves every ``half_life_days`` before ``as_of``. Only known customers, sellable goods
+    and valid times before that day take part.
+    """
     shop = Shop(spark, data_dir)
     scores = actions.decayed_scores(timed_actions(shop.log), as_of, half_life_days)
     return actions.among(scores, shop.customers, sellable(shop.goods))
@@ -110,20 +125,31 @@ def action_scores_daily_merge(
 
 
 def action_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per good the customers who go from view to cart to purchase, to test the weights."""
+    """Count per good the customers who go from view to cart to purchase, to test the weights.
+
+    Each step counts only at or after the one before it, however long the wait. Guests and actions
+    without a valid time are left out.
+    """
     shop = Shop(spark, data_dir)
     return actions.funnel(timed_actions(shop.log), shop.customers)
 
 
 def heavy_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Spot the hottest goods and the crawler-like accounts without counting every id."""
+    """Spot the hottest goods and the crawler-like accounts without counting every id.
+
+    Every id on more than ``share`` of the actions is reported, and none on less than half of that.
+    """
     return sketches.heavy_ids(parse_actions(Shop(spark, data_dir).log), share)
 
 
 def good_reach_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how many customers touched each good per week and overall, from daily sketches."""
+    """Estimate how many customers touched each good per week and overall, from daily sketches.
+
+    Distinct counts of days cannot be added up, but their sketches can be merged, so any period can
+    be answered without reading the log again. Only known customers count.
+    """
     shop = Shop(spark, data_dir)
     touches = parse_actions(shop.log).select(*PAIR, "log_date")
     known = lookup_join(touches, shop.customers.select("cust_id"), "cust_id", "left_semi")

@@ -16,7 +16,7 @@ from shelfpick.operators.search import best_matches
 from shelfpick.operators.segments import group_candidates, group_lists
 from shelfpick.plans.catalogue import publish_sellable
 from shelfpick.plans.customers import customer_vectors
-from shelfpick.session import side_by_side
+from shelfpick.session import few_rows, side_by_side
 from shelfpick.sizing import spread
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.shop import Shop
@@ -35,6 +35,7 @@ def grouped_customers(shop: Shop, as_of: date, k: int = PEER_GROUPS) -> DataFram
 def publish_group(
     shop: Shop, warehouse: Warehouse, as_of: date, k: int = PEER_GROUPS, size: int = LIST_SIZE
 ) -> DataFrame:
+    """Group the active customers, and write each one's group list."""
     members = materialize(grouped_customers(shop, as_of, k).select("cust_id", "groups"))
     candidates = group_candidates(members, shop.orders, shop.order_items, size)
     return warehouse.publish(GROUP_FOLDER, candidates)
@@ -48,7 +49,11 @@ def peer_group_recall(
     k: int = PEER_GROUPS,
     size: int = LIST_SIZE,
 ) -> DataFrame:
-    """Publish for each active customer the goods that their peer group orders most often."""
+    """Publish for each active customer the goods that their peer group orders most often.
+
+    ``group_buy_count`` counts order lines, not units, so one bulk order does not make a favourite.
+    Members without orders get the list too.
+    """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     shop = shop.replace(goods=publish_sellable(shop, warehouse))
     return publish_group(shop, warehouse, as_of, k, size)
@@ -61,7 +66,10 @@ def group_top_goods(
     k: int = PEER_GROUPS,
     size: int = LIST_SIZE,
 ) -> DataFrame:
-    """List each peer group's most ordered goods once, for merchandisers to read."""
+    """List each peer group's most ordered goods once, for merchandisers to read.
+
+    These are the lists that ``peer_group_recall`` hands to every member.
+    """
     shop = Shop(spark, data_dir)
     return group_lists(grouped_customers(shop, as_of, k), shop.orders, shop.order_items, size)
 
@@ -69,7 +77,11 @@ def group_top_goods(
 def kmeans_groups(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, k: int = PEER_GROUPS
 ) -> DataFrame:
-    """Assign every active customer to one of ``k`` groups with similar profiles and spending."""
+    """Assign every active customer to one of ``k`` groups with similar profiles and spending.
+
+    ``sq_distance`` is the squared distance to the group's centre. There are fewer groups if there
+    are fewer distinct vectors.
+    """
     members = grouped_customers(Shop(spark, data_dir), as_of, k)
     return members.select("cust_id", "groups", "sq_distance")
 
@@ -80,10 +92,14 @@ def kmeans_elbow(
     as_of: date = AS_OF,
     sizes: Sequence[int] = range(2, PEER_GROUPS + 1),
 ) -> DataFrame:
-    """Report the clustering cost for each number of groups, to choose that number."""
+    """Report the clustering cost for each number of groups, to choose that number.
+
+    ``ssd`` sums the customers' squared distances to their centres. Where it stops falling quickly,
+    further groups add little. All sizes share each pass over the data.
+    """
     vectors = customer_vectors(Shop(spark, data_dir), as_of)
     costs = kmeans.sweep_costs(spread(vectors, "cust_id"), sizes, KMEANS_ITERATIONS, SEED)
-    return spark.createDataFrame(costs, "k int, ssd double")
+    return few_rows(spark, costs, "k int, ssd double")
 
 
 def kmeans_fixed_start(
@@ -104,7 +120,11 @@ def kmeans_fixed_start(
 def peer_group_profiles(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, k: int = PEER_GROUPS
 ) -> DataFrame:
-    """Describe each peer group by size, centre, tightness and spending, so it can be judged."""
+    """Describe each peer group by size, centre, tightness and spending, so it can be judged.
+
+    ``centre`` is the members' mean vector and ``ssd`` their summed squared distances to it;
+    ``buycount`` and ``pay`` are their unscaled totals.
+    """
     members = grouped_customers(Shop(spark, data_dir), as_of, k)
     totals = [F.sum(name).alias(name) for name in ("buycount", "pay")]
     return peer_groups.group_summaries(members, len(FEATURES), *totals)
@@ -113,13 +133,18 @@ def peer_group_profiles(
 def peer_group_silhouette(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, k: int = PEER_GROUPS
 ) -> DataFrame:
-    """Score how well each customer fits their group, and so how far its list can be trusted."""
+    """Score how well each customer fits their group, and so how far its list can be trusted.
+
+    ``silhouette`` is near 1 deep inside a group, near 0 on a border, and negative for a customer
+    who is closer to the members of another group.
+    """
     members = grouped_customers(Shop(spark, data_dir), as_of, k)
     scored = peer_groups.with_silhouette(members, len(FEATURES))
     return scored.select("cust_id", "groups", "silhouette")
 
 
 def group_assignment_table(warehouse: Warehouse) -> VersionedTable:
+    """Each customer's current peer group; every training replaces it whole."""
     return warehouse.table("peer_groups", "cust_id string, groups int")
 
 

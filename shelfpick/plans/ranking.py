@@ -1,6 +1,7 @@
 """Jobs that train and measure the purchase-probability model, and rank candidates with it."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial, reduce
 
@@ -26,28 +27,40 @@ from shelfpick.sources.warehouse import Warehouse
 MODEL_FOLDER = "purchase_model"
 
 
-def train_model(shop: Shop, as_of: date, label_days: int = LABEL_DAYS) -> PurchaseModel:
-    """The model that learns from the ``label_days`` before ``as_of``."""
-    return PurchaseModel.fit(training_table(shop, as_of - timedelta(days=label_days), label_days))
+@dataclass(frozen=True)
+class Ranker:
+    """A purchase model, the history that it scores with, and the sellable goods' line counts."""
 
+    model: PurchaseModel
+    history: History
+    goods: DataFrame
 
-def most_probable_first(
-    shop: Shop, lists: Candidates, model: PurchaseModel, as_of: date, size: int
-) -> DataFrame:
-    """Each customer's ``size`` servable candidates with the highest purchase ``probability``."""
-    history, owned = History.before(shop, as_of), owned_goods(shop.order_items, shop.orders)
-    candidates = lists.servable(history.with_good_lines(sellable(shop.goods)), owned, history.pairs)
-    counted = history.with_buycount(candidates).fillna(0, COUNTS)
-    scored = counted.select(*PAIR, model.probability().alias("probability"))
-    best = top_per_group(scored, ["cust_id"], [F.desc("probability"), "good_id"], size)
-    return best.select("cust_id", "rank", "good_id", "probability")
+    @classmethod
+    def train(cls, shop: Shop, as_of: date, label_days: int, path: str) -> "Ranker":
+        """Learn from the ``label_days`` before ``as_of``, and use the model saved at ``path``."""
+        earlier, history = History.before_each(shop, as_of - timedelta(days=label_days), as_of)
+        PurchaseModel.fit(training_table(shop, earlier, label_days)).save(path)
+        return cls(PurchaseModel.load(path), history, history.with_good_lines(sellable(shop.goods)))
+
+    def most_probable_first(self, lists: Candidates, owned: DataFrame, size: int) -> DataFrame:
+        """Each customer's ``size`` servable candidates with the highest ``probability``."""
+        candidates = lists.servable(self.goods, owned, self.history.pairs)
+        counted = self.history.with_buycount(candidates).fillna(0, COUNTS)
+        scored = counted.select(*PAIR, self.model.probability().alias("probability"))
+        best = top_per_group(scored, ["cust_id"], [F.desc("probability"), "good_id"], size)
+        return best.select("cust_id", "rank", "good_id", "probability")
 
 
 def lr_training_table(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, label_days: int = LABEL_DAYS
 ) -> DataFrame:
-    """Build labelled customer-good examples whose features all precede the label period."""
-    return training_table(Shop(spark, data_dir), cutoff, label_days)
+    """Build labelled customer-good examples whose features all precede the label period.
+
+    An example is a known customer and a sellable good that they touched before ``cutoff``. Its
+    ``label`` is 1 if they order it within ``label_days`` from then.
+    """
+    shop = Shop(spark, data_dir)
+    return training_table(shop, History.before(shop, cutoff), label_days)
 
 
 def lr_model_roundtrip(
@@ -57,7 +70,10 @@ def lr_model_roundtrip(
     cutoff: date = CUTOFF,
     label_days: int = LABEL_DAYS,
 ) -> DataFrame:
-    """Fit and save the model, and score its examples with both it and the copy loaded again."""
+    """Fit and save the model, and score its examples with both it and the copy loaded again.
+
+    ``probability`` and ``loaded_probability`` are equal if the saved model is fit to be served.
+    """
     path = Warehouse(spark, output_dir).path(MODEL_FOLDER)
     examples = materialize(lr_training_table(spark, data_dir, cutoff, label_days))
     model = PurchaseModel.fit(examples)
@@ -85,27 +101,30 @@ def lr_rank(
     ``as_of``.
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    path = warehouse.path(MODEL_FOLDER)
-    lists, _ = side_by_side(
+    lists, ranker = side_by_side(
         spark,
         partial(published_lists, shop, warehouse, as_of, reuse),
-        lambda: train_model(shop, as_of, label_days).save(path),
+        partial(Ranker.train, shop, as_of, label_days, warehouse.path(MODEL_FOLDER)),
     )
-    ranked = most_probable_first(shop, lists, PurchaseModel.load(path), as_of, size)
-    return warehouse.publish("ranked_lists", ranked)
+    owned = owned_goods(shop.order_items, shop.orders)
+    return warehouse.publish("ranked_lists", ranker.most_probable_first(lists, owned, size))
 
 
 def lr_backtest(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, label_days: int = LABEL_DAYS
 ) -> DataFrame:
-    """Train on the label period that ends at ``cutoff``, and measure on it and on the next."""
+    """Train on the label period that ends at ``cutoff``, and measure on it and on the next.
+
+    A much lower ``auc`` or higher ``log_loss`` on the test period means that the model does not
+    carry over in time.
+    """
     shop = Shop(spark, data_dir)
 
-    def examples(start: date) -> DataFrame:
-        return materialize(training_table(shop, start, label_days).drop(*PAIR))
+    def examples(history: History) -> DataFrame:
+        return materialize(training_table(shop, history, label_days).drop(*PAIR))
 
-    starts = (cutoff - timedelta(days=label_days), cutoff)
-    train, test = side_by_side(spark, *(partial(examples, start) for start in starts))
+    histories = History.before_each(shop, cutoff - timedelta(days=label_days), cutoff)
+    train, test = side_by_side(spark, *(partial(examples, history) for history in histories))
     probability, is_trained = PurchaseModel.fit(train).probability(), not train.isEmpty()
 
     def measure(period: str, rows: DataFrame) -> DataFrame:
@@ -139,17 +158,17 @@ def ranking_backtest(
     warehouse = Warehouse(spark, output_dir).section("ranking_backtest")
     past = known_before(shop, cutoff)
     owned = owned_goods(past.order_items, past.orders)
-    lists, model, wanted = side_by_side(
+    lists, ranker, wanted = side_by_side(
         spark,
         partial(published_lists, past, warehouse, cutoff),
-        partial(train_model, past, cutoff),
+        partial(Ranker.train, past, cutoff, LABEL_DAYS, warehouse.path(MODEL_FOLDER)),
         partial(materialize, bought_since(shop, cutoff).join(owned, PAIR, "left_anti")),
     )
     servable = servable_candidates(past, lists)
     orderings = {
         "best_sellers": best_sellers_only(servable, size),
         "most_personal": most_personal_first(servable, size),
-        "most_probable": most_probable_first(past, lists, model, cutoff, size),
+        "most_probable": ranker.most_probable_first(lists, owned, size),
     }
 
     def measure(name: str) -> DataFrame:

@@ -51,26 +51,39 @@ def _stored_ratings(shop: Shop) -> DataFrame:
 def als_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
 ) -> DataFrame:
-    """Turn raw log files into the numbered customer-by-good ratings that the model trains on."""
+    """Turn raw log files into the numbered customer-by-good ratings that the model trains on.
+
+    Only known customers and published sellable goods have a number, so other actions drop out here.
+    """
     warehouse = Warehouse(spark, output_dir)
     shop = with_stage_inputs(Shop(spark, data_dir), warehouse, log_dir)
     return ratings_with_rejects(shop, warehouse).selectExpr("uid", "gid", "double(score) AS score")
 
 
 def ratings_core(spark: SparkSession, data_dir: str, minimum: int = 5) -> DataFrame:
-    """Keep the ratings among customers and goods that have enough of them with each other."""
+    """Keep the ratings among customers and goods that have enough of them with each other.
+
+    Each needs ``minimum`` ratings among those kept. Dropping one can drop others, which is followed
+    to its end; nothing may be left.
+    """
     return rating_graph.dense_core(_stored_ratings(Shop(spark, data_dir)), minimum)
 
 
 def rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the islands that share no ratings; a prediction across islands means nothing."""
+    """Find the islands that share no ratings; a prediction across islands means nothing.
+
+    Every rated customer and good gets a row with its island's name and size.
+    """
     return rating_graph.islands(_stored_ratings(Shop(spark, data_dir)))
 
 
 def rating_bias_baseline(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 10
 ) -> DataFrame:
-    """Separate keen customers and well-liked goods from taste, as a baseline for the model."""
+    """Separate keen customers and well-liked goods from taste, as a baseline for the model.
+
+    ``mean_score`` plus the two biases predicts a rating without any factors.
+    """
     return rating_graph.biases(_stored_ratings(Shop(spark, data_dir)), iterations, damping)
 
 

@@ -18,13 +18,20 @@ def segment_top_goods(
     attributes: Sequence[str] = SEGMENT_ATTRIBUTES,
     size: int = LIST_SIZE,
 ) -> DataFrame:
-    """Find the goods most often ordered by the active customers who share a profile code."""
+    """Find the goods most often ordered by the active customers who share a profile code.
+
+    A customer is in one segment for each of the ``attributes``. ``buy_count`` counts order lines.
+    """
     shop = Shop(spark, data_dir)
     return attribute_lists(active(shop.customers), shop.orders, shop.order_items, attributes, size)
 
 
 def area_recall(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
-    """Recommend what a customer's district orders, filled up from their city and province."""
+    """Recommend what a customer's district orders, filled up from their city and province.
+
+    Goods go by their order lines in the district; those in the city, then the province, break ties.
+    Only active customers take part, and a missing area code counts as 0.
+    """
     shop = Shop(spark, data_dir)
     return area_candidates(active(shop.customers), shop.orders, shop.order_items, size)
 

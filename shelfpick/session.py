@@ -1,10 +1,11 @@
 """The Spark session, and running independent jobs side by side in it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,6 +43,14 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A short report as a DataFrame. Unlike a list, an Arrow table needs no Python workers."""
+    if not rows:
+        return no_rows(spark, schema)
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), fields.fieldNames()), fields)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run ``jobs`` at the same time and return their results in order.
 

@@ -30,7 +30,7 @@ class VersionedTable:
     are left for the location's retention rules.
 
     ``key`` names the unit that is replaced. It may cover several rows, such as a customer's list.
-    Without a key, rows are only ever added.
+    Without a key, rows are only ever added, so there is nothing to merge and nothing to rewrite.
     """
 
     def __init__(
@@ -79,7 +79,7 @@ class VersionedTable:
 
     def replace(self, version: int, rows: DataFrame, note: Any = None) -> None:
         """Make ``rows`` the whole table."""
-        if not self.has(version):
+        if not self._is_repeat(version):
             self._commit(version, _SNAPSHOT, self._live(rows), note)
 
     def upsert(
@@ -89,16 +89,26 @@ class VersionedTable:
 
         A key that is in both keeps its new rows.
         """
-        if self.has(version):
+        if self._is_repeat(version):
             return
         changes = self._live(rows)
         if delete is not None:
             tombstones = delete.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._commit(version, _CHANGES, changes, note)
-        if len(self._needed_commits()) > self.snapshot_every:
+        if self.key and len(self._needed_commits()) > self.snapshot_every:
             self._commit(version, _SNAPSHOT, self._live(self.read()), note)
 
+    def _is_repeat(self, version: int) -> bool:
+        """Only the latest version can come again; an older one would be dropped unnoticed."""
+        latest = self.next_version() - 1
+        if version < latest:
+            raise ValueError(
+                f"Cannot commit version {version} to {self.path}, which is at version {latest}; "
+                "has the stream lost its checkpoint?"
+            )
+        return version == latest
+
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, F.lit(False).alias("_deleted"))
 

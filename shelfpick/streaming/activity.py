@@ -9,6 +9,7 @@ from shelfpick.functions.actions import act_weight
 from shelfpick.functions.columns import second_number
 from shelfpick.operators.actions import PAIR, among, timed_actions
 from shelfpick.operators.catalogue import sellable
+from shelfpick.operators.joins import lookup_each
 from shelfpick.operators.ranking import top_per_group
 from shelfpick.plans import shared_sql
 from shelfpick.sources.scratch import materialize
@@ -133,18 +134,22 @@ def keep_abandoned_carts(lines: DataFrame, shop: Shop, warehouse: Warehouse) ->
                 "if(back = 1, time, NULL) AS next_buy",
             )
         )
-        summary = events.groupBy(*day_key, "cart_time").agg(*deciding)
-        return among(summary, shop.customers, sellable(shop.goods))
+        return events.groupBy(*day_key, "cart_time").agg(*deciding)
 
     def store(news: DataFrame, number: int) -> None:
         new_buys = news.where("cart_time IS NULL").drop("cart_time")
         all_buys = new_buys.unionByName(buys.read(new_buys.select(day_key)))
         buys.upsert(number, all_buys.groupBy(day_key).agg(*deciding))
 
+        # Carts keep their times, so a hot customer or good has not shrunk and needs salting.
+        new_carts = lookup_each(
+            news.where("cart_time IS NOT NULL").select(carts.columns),
+            "left_semi",
+            cust_id=shop.customers.select("cust_id"),
+            good_id=sellable(shop.goods).select("good_id"),
+        )
         at_stake = (
-            news.where("cart_time IS NOT NULL")
-            .select(carts.columns)
-            .unionByName(carts.read(new_buys.select(PAIR)))
+            new_carts.unionByName(carts.read(new_buys.select(PAIR)))
             .distinct()
             .withColumn("day", F.col("cart_time").cast("date"))
         )
@@ -162,7 +167,10 @@ def stream_recent_goods(
     inbox_dir: str | None = None,
     size: int = LIST_SIZE,
 ) -> DataFrame:
-    """Keep each customer's most recently touched sellable goods, as candidates between batches."""
+    """Keep each customer's most recently touched sellable goods, as candidates between batches.
+
+    Goods go by the time of the action, not of its arrival, so a late line lands in its right place.
+    """
     shop = Shop(spark, data_dir)
     feed = open_feed(shop, "live_recent_goods", output_dir, inbox_dir)
     feed.run(keep_recent_goods(feed.log_lines(), shop, feed.warehouse, size))
@@ -172,7 +180,11 @@ def stream_recent_goods(
 def stream_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Cut each customer's live actions into visits, and score the interest shown in each."""
+    """Cut each customer's live actions into visits, and score the interest shown in each.
+
+    A pause of more than half an hour ends a visit. A late action can extend a stored visit or join
+    two into one.
+    """
     shop = Shop(spark, data_dir)
     feed = open_feed(shop, "live_visits", output_dir, inbox_dir)
     feed.run(keep_visits(feed.log_lines(), shop, feed.warehouse))
@@ -182,7 +194,11 @@ def stream_visits(
 def stream_abandoned_carts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Keep a list of goods put in the cart but not bought within a day, as reminder candidates."""
+    """Keep a list of goods put in the cart but not bought within a day, as reminder candidates.
+
+    A cart is listed at once and withdrawn when its purchase arrives, so send reminders only for
+    carts that are older than a day.
+    """
     shop = Shop(spark, data_dir)
     feed = open_feed(shop, "live_abandoned_carts", output_dir, inbox_dir)
     feed.run(keep_abandoned_carts(feed.log_lines(), shop, feed.warehouse))

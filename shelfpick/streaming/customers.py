@@ -111,7 +111,10 @@ def keep_placements(
 def stream_purchase_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Keep each buyer's order count and spending current from streams of orders and of lines."""
+    """Keep each buyer's order count and spending current from streams of orders and of lines.
+
+    A line counts once its order is there, whichever of the two came first.
+    """
     shop = Shop(spark, data_dir)
     feed = open_feed(shop, "live_purchase_totals", output_dir, inbox_dir)
     orders, order_items = feed.table("shop_orders"), feed.table("order_items")

@@ -16,6 +16,7 @@ QUARANTINE_FOLDER = "quarantine"
 
 
 def stored_actions(warehouse: Warehouse) -> DataFrame:
+    """The actions of all batches that were committed."""
     schema = ", ".join([*(f"{name} string" for name in ACTION_FIELDS), "act_date date"])
     return warehouse.spark.read.schema(schema).parquet(warehouse.path(ACTIONS_FOLDER))
 
@@ -40,7 +41,11 @@ def keep_actions(lines: DataFrame, warehouse: Warehouse) -> list[DataStreamWrite
 def stream_log_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Load arriving log files into actions split by day, and summarise what was stored."""
+    """Load arriving log files into actions split by day, and summarise what was stored.
+
+    An action is stored under the day of its own time. Lines without five fields or a valid time go
+    to a quarantine, unchanged.
+    """
     feed = open_feed(Shop(spark, data_dir), "log_ingest", output_dir, inbox_dir)
     feed.run(*keep_actions(feed.log_files(), feed.warehouse))
     return (

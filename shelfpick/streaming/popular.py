@@ -85,7 +85,10 @@ def stream_hot_goods(
     inbox_dir: str | None = None,
     size: int = HOT_LIST_SIZE,
 ) -> DataFrame:
-    """Keep the list of the best-selling goods current as order lines arrive."""
+    """Keep the list of the best-selling goods current as order lines arrive.
+
+    Once all lines have arrived, this is the list of ``hot_goods``.
+    """
     feed = open_feed(Shop(spark, data_dir), "live_hot_goods", output_dir, inbox_dir)
     feed.run(keep_hot_goods(feed.table("order_items"), feed.warehouse, size))
     return hot_table(feed.warehouse).read()
@@ -98,7 +101,10 @@ def stream_trending_goods(
     inbox_dir: str | None = None,
     size: int = LIST_SIZE,
 ) -> DataFrame:
-    """Track the sellable goods with the most weighted attention over sliding 24-hour periods."""
+    """Track the sellable goods with the most weighted attention over sliding 24-hour periods.
+
+    A period starts every six hours. Late lines correct the lists of the periods they belong to.
+    """
     shop = Shop(spark, data_dir)
     feed = open_feed(shop, "live_trending_goods", output_dir, inbox_dir)
     feed.run(keep_trending_goods(feed.log_lines(), shop, feed.warehouse, size))

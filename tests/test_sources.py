@@ -91,6 +91,8 @@ def test_a_repeated_or_broken_commit_changes_nothing(spark, table):
     assert contents(table) == [("a", 1)]
 
     table.upsert(1, first.withColumn("value", F.lit(3)))
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        table.upsert(0, first)
     assert contents(table) == [("a", 3)]
 
 
