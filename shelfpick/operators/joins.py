@@ -36,7 +36,8 @@ class HotKeys:
         """
         if fits_broadcast(dimension):
             return facts.join(dimension, self._keys, how)
-        return self._join_dealt(self._dealt(facts), dimension, how)
+        joined = self._dealt(facts).join(self._copied(dimension), self._dealt_keys(), how)
+        return joined.drop("_lane")
 
     @contextmanager
     def repeated_joins(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
@@ -45,10 +46,15 @@ class HotKeys:
         The shuffled rows are cached until the block ends. Hashing the dimension spares each join
         a sort of them.
         """
-        dealt = self._dealt(self._rows)
-        placed = dealt.repartition(task_count(self._rows), *self._dealt_keys()).persist()
+        partitions, keys = task_count(self._rows), self._dealt_keys()
+        placed = self._dealt(self._rows).repartition(partitions, *keys).persist()
+
+        def join(dimension: DataFrame) -> DataFrame:
+            aligned = self._copied(dimension).repartition(partitions, *keys)
+            return placed.join(aligned.hint("shuffle_hash"), keys).drop("_lane")
+
         try:
-            yield lambda dimension: self._join_dealt(placed, dimension.hint("shuffle_hash"))
+            yield join
         finally:
             placed.unpersist()
 
@@ -59,11 +65,11 @@ class HotKeys:
         draw = F.hash(F.spark_partition_id(), *facts.columns)
         return facts.withColumn("_lane", F.pmod(draw, self._lane_count()))
 
-    def _join_dealt(self, dealt: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        if self._lanes:
-            all_lanes = F.sequence(F.lit(0), self._lane_count() - 1)
-            dimension = dimension.withColumn("_lane", F.explode(all_lanes))
-        return dealt.join(dimension, self._dealt_keys(), how).drop("_lane")
+    def _copied(self, dimension: DataFrame) -> DataFrame:
+        if not self._lanes:
+            return dimension
+        all_lanes = F.sequence(F.lit(0), self._lane_count() - 1)
+        return dimension.withColumn("_lane", F.explode(all_lanes))
 
     def _dealt_keys(self) -> list[str]:
         return [*self._keys, "_lane"] if self._lanes else self._keys
