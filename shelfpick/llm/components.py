@@ -1,0 +1,44 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfpick.operators.joins import lookup_each, lookup_join
+from shelfpick.session import no_rows
+from shelfpick.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Give each ``node`` of the links (``a``, ``b``) a ``component``, named after one of its nodes.
+
+    In each step every node takes the name of whichever hashes least of itself and its neighbours,
+    and links inside a name vanish. The hash changes from step to step, so even a long chain shrinks
+    by a constant factor. Steps are stored, and they go on until no link is left.
+    """
+    links = materialize(links.where("a != b").select("a", "b"))
+    steps = []
+    while not links.isEmpty():
+        steps.append(names := materialize(_least_neighbours(links, seed=len(steps))))
+        renamed = lookup_each(links, a=names.toDF("a", "new_a"), b=names.toDF("b", "new_b"))
+        links = materialize(
+            renamed.where("new_a != new_b")
+            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+            .distinct()
+        )
+    components = steps.pop() if steps else no_rows(links.sparkSession, "node long, component long")
+    for names in reversed(steps):
+        followed = lookup_join(names, components.toDF("component", "last"), "component", "left")
+        components = materialize(
+            followed.selectExpr("node", "coalesce(last, component) AS component")
+        )
+    return components
+
+
+def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    a_is_less = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
+    return (
+        links.withColumn("lesser", F.when(a_is_less, F.col("a")).otherwise(F.col("b")))
+        .withColumn("node", F.explode(F.array("a", "b")))
+        .groupBy("node")
+        .agg(F.min_by("lesser", F.xxhash64(F.lit(seed), "lesser")).alias("component"))
+    )
