@@ -1,8 +1,9 @@
 """Alternating least squares: the vectors of customers and goods are fitted to each other in turn.
 
-MLlib does this fastest, but it keeps all the ratings of an id, and the vectors of everyone they
-involve, in one task. Where an id has more ratings than a task should hold, the same equations are
-solved by joins and sums instead, which split that id like any other hot key.
+The ratings are shuffled once per side, into blocks that then stay where they are. An id with more
+ratings than a block should hold is split over several. From then on only vectors move, each once to
+every block that needs it. The start is a hash of the id, so the number of blocks changes no more
+than the last digits of the model.
 """
 
 from dataclasses import dataclass
@@ -11,16 +12,22 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfpick import defaults
+from shelfpick.functions.als_blocks import (
+    BLOCK_SCHEMA,
+    MESSAGE_SCHEMA,
+    BlockSolver,
+    NormalEquations,
+)
 from shelfpick.functions.vectors import as_lists, as_matrix
 from shelfpick.operators.catalogue import dense_ids
-from shelfpick.operators.joins import HotKeys, gathered
+from shelfpick.operators.joins import gathered
 from shelfpick.session import no_rows, side_by_side
-from shelfpick.sources.scratch import enable_checkpoints, materialize
+from shelfpick.sizing import shuffle_partitions
+from shelfpick.sources.scratch import LatestTable, materialize
 
 _FEWEST_RATINGS_PER_BLOCK = 50_000
 
@@ -50,7 +57,11 @@ class AlsSettings:
     implicit: bool = False
     seed: int = defaults.SEED
     checkpoint_interval: int = 5
-    ratings_per_task: int = 5_000_000
+    ratings_per_task: int = 2_000_000
+
+    @property
+    def equations(self) -> NormalEquations:
+        return NormalEquations(self.factors, self.regularisation, self.implicit)
 
 
 @dataclass(frozen=True)
@@ -84,20 +95,83 @@ def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
 
     ``ratings`` are numbered and are read several times.
     """
+    if settings.iterations < 1:
+        raise ValueError("The factor model needs at least one iteration")
     spark, total = ratings.sparkSession, ratings.count()
     if not total:
         layout = "{0.id} string, ratings bigint, {0.factors} array<float>"
         return [no_rows(spark, layout.format(side)) for side in SIDES]
+    slots = spark.sparkContext.defaultParallelism
+    busy_slots = min(slots, ceil(total / _FEWEST_RATINGS_PER_BLOCK))
+    blocks = max(busy_slots, ceil(total / settings.ratings_per_task))
+    solver = BlockSolver(settings.equations, blocks)
+    partitions = min(blocks, max(slots, shuffle_partitions(spark)))
+    placed = _with_blocks(ratings, total, blocks, settings.ratings_per_task)
+
+    def delivered(messages: DataFrame) -> GroupedData:
+        return messages.repartitionById(partitions, "receiver").groupBy("receiver")
+
+    def packed(side: Side, other: Side) -> DataFrame:
+        rows = placed.selectExpr(
+            f"{side.name}_block AS block",
+            f"{other.name}_block AS partner_block",
+            f"{side.name}_lanes > 1 AS is_split",
+            f"{side.number} AS own",
+            f"{other.number} AS partner",
+            f"xxhash64({settings.seed}, {side.id}) AS draw",
+            "double(score) AS score",
+        )
+        rows = rows.repartitionById(partitions, "block").groupBy("block")
+        stored = materialize(rows.applyInArrow(lambda block: solver.pack(block), BLOCK_SCHEMA))
+        return stored.repartitionById(partitions, "block").persist()
 
-    def has_oversized_id(side: Side) -> bool:
-        counts = ratings.groupBy(side.number).count()
-        return not counts.where(F.col("count") > settings.ratings_per_task).isEmpty()
+    def solved(own_blocks: DataFrame, messages: DataFrame) -> DataFrame:
+        meeting = own_blocks.groupBy("block").cogroup(delivered(messages))
+        return meeting.applyInArrow(lambda block, sent: solver.step(block, sent), MESSAGE_SCHEMA)
 
-    if total > settings.ratings_per_task and any(map(has_oversized_id, SIDES)):
-        return _fit_by_joins(ratings.select(CUSTOMER.id, GOOD.id, "score"), settings)
-    busy_slots = min(spark.sparkContext.defaultParallelism, ceil(total / _FEWEST_RATINGS_PER_BLOCK))
-    blocks = max(busy_slots, ceil(total / settings.ratings_per_task))
-    return _fit_in_blocks(ratings, settings, blocks)
+    def named(side: Side, messages: DataFrame) -> DataFrame:
+        vectors = delivered(messages).applyInArrow(
+            lambda sent: solver.unpack(sent), "number int, factors array<float>"
+        )
+        vectors = vectors.toDF(side.number, side.factors).distinct()
+        ids = ratings.groupBy(side.id, side.number).agg(F.count("*").alias("ratings"))
+        return materialize(ids.join(vectors, side.number).drop(side.number))
+
+    customers, goods = side_by_side(
+        spark, partial(packed, CUSTOMER, GOOD), partial(packed, GOOD, CUSTOMER)
+    )
+    try:
+        checkpoint = LatestTable()
+        of_customers = customers.groupBy("block").applyInArrow(
+            lambda block: solver.start(block), MESSAGE_SCHEMA
+        )
+        for remaining in reversed(range(settings.iterations)):
+            of_goods = solved(goods, of_customers)
+            if remaining % settings.checkpoint_interval == 0:
+                of_goods = checkpoint.store(of_goods)
+            of_customers = solved(customers, of_goods)
+        return side_by_side(
+            spark, partial(named, CUSTOMER, of_customers), partial(named, GOOD, of_goods)
+        )
+    finally:
+        customers.unpersist()
+        goods.unpersist()
+
+
+def _with_blocks(ratings: DataFrame, total: int, blocks: int, ratings_per_task: int) -> DataFrame:
+    """Add for each side the lanes that a rating's id is split over, and the rating's block."""
+    placed = ratings
+    for side, other in (SIDES, SIDES[::-1]):
+        lanes = F.lit(1)
+        if total > ratings_per_task:
+            # Each of these ids fills a block, so there are fewer of them than blocks.
+            split = ratings.groupBy(side.number).count().where(F.col("count") > ratings_per_task)
+            placed = placed.join(F.broadcast(materialize(split)), side.number, "left")
+            lanes = F.ceil(F.coalesce("count", lanes) / ratings_per_task)
+        block = F.pmod(F.hash(side.number) + F.pmod(F.xxhash64(other.number), lanes), F.lit(blocks))
+        columns = {f"{side.name}_lanes": lanes, f"{side.name}_block": block.cast("int")}
+        placed = placed.withColumns(columns).drop("count")
+    return placed
 
 
 def least_squares(
@@ -109,89 +183,28 @@ def least_squares(
     several tasks can add up those of a hot id, and it reaches the solver as one row like any other.
     Ratings are gathered by id first, because a row of sums is several times as large as a rating.
     """
-    width, regularisation = settings.factors, settings.regularisation
-    rows, columns = np.triu_indices(width)
+    equations, places = settings.equations, range(settings.factors)
     y = F.col(other.factors).cast("array<double>").alias("y")
+    weight, target = ("score", "(1 + score)") if settings.implicit else ("1", "score")
 
-    def gram(weight: str) -> Column:
-        sums = (f"sum({weight} * y[{row}] * y[{column}])" for row, column in zip(rows, columns))
-        return F.expr(f"array({', '.join(sums)})")
+    def summed(terms: list[str]) -> Column:
+        return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
 
+    gram = np.zeros((len(places), len(places)))
     if settings.implicit:
-        # Every pair, rated or not, pulls towards 0 with weight 1; that part is the same for all.
-        everyone = np.array(fixed.select(y).agg(gram("1")).first()[0], float)
-        weight, target = "score", "(1 + score)"
-    else:
-        everyone, weight, target = 0.0, "1", "score"
-    moments = ", ".join(f"sum({target} * y[{place}])" for place in range(width))
+        products = [f"y[{row}] * y[{column}]" for row in places for column in places]
+        gram.flat = np.array(fixed.select(y).agg(summed(products)).first()[0], float)
 
     @F.arrow_udf("array<float>")
-    def solve(gram: pa.Array, moments: pa.Array, count: pa.Array) -> pa.Array:
-        systems = np.empty((len(count), width, width))
-        systems[:, rows, columns] = systems[:, columns, rows] = as_matrix(gram) + everyone
-        systems += regularisation * count.to_numpy()[:, None, None] * np.eye(width)
-        solutions = np.linalg.solve(systems, as_matrix(moments)[..., None])
-        return as_lists(solutions[..., 0].astype(np.float32))
+    def solve(sums: pa.Array) -> pa.Array:
+        return as_lists(equations.solve(as_matrix(sums), gram))
 
+    triangle = [f"{weight} * y[{row}] * y[{column}]" for row in places for column in places[row:]]
+    sums = summed(["1D", *triangle, *(f"{target} * y[{place}]" for place in places)])
     return (
         gathered(rated.select(side.id, "score", other.factors), side.id)
         .select(side.id, "score", y)
         .groupBy(side.id)
-        .agg(
-            F.count("*").alias("ratings"),
-            gram(weight).alias("gram"),
-            F.expr(f"array({moments})").alias("moments"),
-        )
-        .select(side.id, "ratings", solve("gram", "moments", "ratings").alias(side.factors))
+        .agg(F.count("*").alias("ratings"), sums.alias("sums"))
+        .select(side.id, "ratings", solve("sums").alias(side.factors))
     )
-
-
-def _fit_in_blocks(ratings: DataFrame, settings: AlsSettings, blocks: int) -> list[DataFrame]:
-    spark = ratings.sparkSession
-    enable_checkpoints(spark)
-    als = ALS(
-        rank=settings.factors,
-        maxIter=settings.iterations,
-        regParam=settings.regularisation,
-        implicitPrefs=settings.implicit,
-        seed=settings.seed,
-        checkpointInterval=settings.checkpoint_interval,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        userCol=CUSTOMER.number,
-        itemCol=GOOD.number,
-        ratingCol="score",
-    )
-
-    def rated(side: Side) -> DataFrame:
-        return materialize(ratings.groupBy(side.id, side.number).agg(F.count("*").alias("ratings")))
-
-    def named(side: Side, ids: DataFrame, vectors: DataFrame) -> DataFrame:
-        vectors = vectors.toDF(side.number, side.factors).join(ids, side.number)
-        return materialize(vectors.select(side.id, "ratings", side.factors))
-
-    counting = (partial(rated, side) for side in SIDES)
-    fitted, customer_ids, good_ids = side_by_side(spark, partial(als.fit, ratings), *counting)
-    return side_by_side(
-        spark,
-        partial(named, CUSTOMER, customer_ids, fitted.userFactors),
-        partial(named, GOOD, good_ids, fitted.itemFactors),
-    )
-
-
-def _fit_by_joins(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
-    # The random start is a hash of the id, so a task that runs again draws the same.
-    seed = F.lit(settings.seed)
-    draws = (F.xxhash64(seed, F.lit(place), CUSTOMER.id) for place in range(settings.factors))
-    start = F.array(*(draw / 2.0**64 for draw in draws)).cast("array<float>")
-    customers = ratings.select(CUSTOMER.id).distinct().withColumn(CUSTOMER.factors, start)
-    with (
-        HotKeys(ratings, CUSTOMER.id).repeated_joins() as with_customers,
-        HotKeys(ratings, GOOD.id).repeated_joins() as with_goods,
-    ):
-        for _ in range(settings.iterations):
-            rated = with_customers(customers)
-            goods = materialize(least_squares(rated, GOOD, CUSTOMER, customers, settings))
-            rated = with_goods(goods)
-            customers = materialize(least_squares(rated, CUSTOMER, GOOD, goods, settings))
-    return [customers, goods]

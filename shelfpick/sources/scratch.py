@@ -4,6 +4,7 @@ A result that is read several times, or that ends an iteration, is written there
 a cache it outlives any executor, and it tells the planner its true size.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,21 +18,15 @@ from shelfpick.sources import files
 _open_folder: ContextVar[str | None] = ContextVar("open_folder", default=None)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Make sure that Spark has a checkpoint folder. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    if context.getCheckpointDir():
-        return
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder and not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfpick-"))
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for checkpoints and working files."""
-    enable_checkpoints(spark)
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The folder for working files. Only a local session may leave it unset, and then gets one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfpick-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -44,9 +39,22 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a working table, and read it in ``spark`` or their own session."""
     spark = spark or rows.sparkSession
-    folder = fresh_folder(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, spark, fresh_folder(spark, "table"))
+
+
+class LatestTable:
+    """The state of a loop as a working table. Storing a new state removes the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = fresh_folder(spark, "state")
+        stored = _stored(rows, spark, self._folder)
+        if previous:
+            _remove(spark, previous)
+        return stored
 
 
 @contextmanager
@@ -61,5 +69,14 @@ def working_files(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _open_folder.reset(token)
-        file_system, location = files.locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
+
+
+def _stored(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.locate(spark, own_folder)
+    file_system.delete(location, True)
