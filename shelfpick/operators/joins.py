@@ -1,5 +1,6 @@
 """Joins and shuffles that stay even when one key holds much of a table."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
@@ -14,6 +15,40 @@ from shelfpick.sizing import fits_broadcast, shuffle_partitions, task_count
 _MOST_HOT_KEYS = 1000
 _LARGEST_COLD_SHARE = 0.05
 _LANES_PER_PARTITION = 16
+_SKETCH_MERGERS = 64
+
+
+class _Census:
+    """The hot values of several keys of one table, found together in one pass when first needed."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[tuple[str, ...]]):
+        self._rows = rows
+        self._keys = keys
+
+    @cached_property
+    def lanes(self) -> dict[tuple[str, ...], dict[int, int]]:
+        """Per key and by hash, the lanes for each value that would fill over half a partition."""
+        partitions = shuffle_partitions(self._rows.sparkSession)
+        least_share = min(max(0.5 / partitions, 1 / _MOST_HOT_KEYS), _LARGEST_COLD_SHARE)
+        hashes = self._rows.select(F.array(*(F.xxhash64(*key) for key in self._keys)).alias("of"))
+        sketches = (f"approx_top_k(of[{n}], {_MOST_HOT_KEYS})" for n in range(len(self._keys)))
+        summaries = (
+            hashes.coalesce(partitions)
+            .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+            .agg(F.count("*").alias("rows"), F.expr(f"array({', '.join(sketches)}) AS tops"))
+            .toArrow()
+        )
+        total, lanes = sum(summaries["rows"].to_pylist()), {key: {} for key in self._keys}
+        for key, tops in zip(self._keys, zip(*summaries["tops"].to_pylist())):
+            counts = Counter()
+            for top in tops:
+                counts.update({entry["item"]: entry["count"] for entry in top})
+            lanes[key] = {
+                value: ceil(_LANES_PER_PARTITION * partitions * count / total)
+                for value, count in counts.items()
+                if count > least_share * total
+            }
+        return lanes
 
 
 class HotKeys:
@@ -23,9 +58,10 @@ class HotKeys:
     ``rows`` should be cheap to read. The same keys then serve any number of joins.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], census: _Census | None = None):
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
+        self._census = census or _Census(rows, [tuple(self._keys)])
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """Join many ``facts`` per key to one ``dimension`` row (inner, left, semi or anti).
@@ -62,7 +98,8 @@ class HotKeys:
         if not self._lanes:
             return facts
         # The partition id parts identical rows, and unlike a random number it survives a retry.
-        draw = F.hash(F.spark_partition_id(), *facts.columns)
+        hashable = (name for name, kind in facts.dtypes if "map<" not in kind)
+        draw = F.hash(F.spark_partition_id(), *hashable)
         return facts.withColumn("_lane", F.pmod(draw, self._lane_count()))
 
     def _copied(self, dimension: DataFrame) -> DataFrame:
@@ -80,22 +117,9 @@ class HotKeys:
         # A map is searched entry by entry, so the many cold keys are ruled out by a set first.
         return F.when(key.isin(list(lanes)), by_key[key]).otherwise(1)
 
-    @cached_property
+    @property
     def _lanes(self) -> dict[int, int]:
-        """By hash, the number of lanes for each key that would fill over half a partition."""
-        partitions = shuffle_partitions(self._rows.sparkSession)
-        least_share = min(max(0.5 / partitions, 1 / _MOST_HOT_KEYS), _LARGEST_COLD_SHARE)
-        counts, total = (
-            self._rows.select(F.xxhash64(*self._keys).alias("key"))
-            .coalesce(partitions)
-            .selectExpr(f"approx_top_k(key, {_MOST_HOT_KEYS})", "count(*)")
-            .first()
-        )
-        return {
-            key: ceil(_LANES_PER_PARTITION * partitions * count / total)
-            for key, count in counts
-            if count > least_share * total
-        }
+        return self._census.lanes[tuple(self._keys)]
 
 
 def lookup_join(
@@ -106,10 +130,13 @@ def lookup_join(
 
 
 def lookup_each(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> DataFrame:
-    """One ``lookup_join`` after the other, each on the column that its dimension is passed as."""
-    joined = facts
+    """One ``lookup_join`` after the other, each on the column that its dimension is passed as.
+
+    A single pass over ``facts`` finds the hot keys for all of them.
+    """
+    joined, census = facts, _Census(facts, [(key,) for key in dimensions])
     for key, dimension in dimensions.items():
-        joined = HotKeys(facts, key).join(joined, dimension, how)
+        joined = HotKeys(facts, key, census).join(joined, dimension, how)
     return joined
 
 

@@ -5,20 +5,19 @@ working tables, so a lost executor costs a few iterations at most. ``ratings`` i
 and should be a stored table.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpick.operators.als import CUSTOMER, GOOD, Side
+from shelfpick.operators.components import component_labels
 from shelfpick.operators.joins import HotKeys, lookup_each, lookup_join
-from shelfpick.sources.scratch import materialize
+from shelfpick.sources.scratch import LatestTable, materialize
 
 _MEMBER = ["side", "id"]
 # A node's number holds the order of magnitude of its degree above this many bits.
 _SERIAL_BITS = 56
-_HUB_ITERATIONS = 4
 _BIAS_ITERATIONS_PER_TABLE = 2
+_SHRINKAGE_WORTH_STORING = 0.75
 
 
 def _links(ratings: DataFrame) -> DataFrame:
@@ -41,23 +40,35 @@ def _of_side(members: DataFrame, side: Side, *columns: str) -> DataFrame:
 def dense_core(ratings: DataFrame, minimum: int) -> DataFrame:
     """The largest subset of ``ratings`` in which every customer and good has at least ``minimum``.
 
-    Only the table of counts is rewritten: each iteration takes the ratings of those who have just
-    dropped out off the counts of their partners, until nobody drops out. Soon so few do that they
-    are broadcast, and the ratings are no longer shuffled.
+    Each iteration takes the ratings of those who have just dropped out off the counts of their
+    partners, until nobody drops out. Soon so few do that they are broadcast, and the ratings are no
+    longer shuffled. Whenever a quarter of them has gone, the rest are stored, so scans shrink too.
     """
-    links, members = _links(ratings), materialize(_members(ratings))
-    hot_members, has_enough = HotKeys(links, _MEMBER), F.col("ratings") >= minimum
-    while not (dropping := materialize(members.where(~has_enough).select(_MEMBER))).isEmpty():
-        lost_links = hot_members.join(links, dropping, "left_semi")
+
+    def among(members: DataFrame) -> DataFrame:
+        goods, customers = _of_side(members, GOOD), _of_side(members, CUSTOMER)
+        kept = lookup_each(ratings, "left_semi", good_id=goods, cust_id=customers)
+        return kept.select(ratings.columns)
+
+    counts, leavers, survivors = LatestTable(), LatestTable(), LatestTable()
+    members, has_enough = counts.store(_members(ratings)), F.col("ratings") >= minimum
+    hot_members, stored_links = HotKeys(_links(ratings), _MEMBER), None
+    while True:
+        leaving, live_links = members.agg(F.count_if(~has_enough), F.sum("ratings")).first()
+        if not leaving:
+            return among(members)
+        stored_links = stored_links or live_links
+        if live_links < _SHRINKAGE_WORTH_STORING * stored_links:
+            ratings, stored_links = survivors.store(among(members)), live_links
+            hot_members = HotKeys(_links(ratings), _MEMBER)
+        dropping = leavers.store(members.where(~has_enough).select(_MEMBER))
+        lost_links = hot_members.join(_links(ratings), dropping, "left_semi")
         losses = lost_links.groupBy("partner_side", "partner").count().toDF(*_MEMBER, "lost")
-        members = materialize(
+        members = counts.store(
             members.where(has_enough)
             .join(losses, _MEMBER, "left")
             .selectExpr(*_MEMBER, "ratings - coalesce(lost, 0) AS ratings")
         )
-    goods, customers = _of_side(members, GOOD), _of_side(members, CUSTOMER)
-    core = lookup_each(ratings, "left_semi", good_id=goods, cust_id=customers)
-    return core.select(ratings.columns)
 
 
 def islands(ratings: DataFrame) -> DataFrame:
@@ -84,40 +95,6 @@ def islands(ratings: DataFrame) -> DataFrame:
     return lookup_join(members, materialize(components), "label").drop("label")
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the edges (``a``, ``b``), a ``label`` that its component shares.
-
-    Every node merges into one member of its neighbourhood, and the edges that are left form a
-    smaller graph. At first that member is the lowest, which folds most of a graph into its hubs if
-    they have the low numbers. Later it is the one with the lowest hash, a fresh one each time. That
-    shrinks even a long chain by a constant factor, so iterations grow with the logarithm of the
-    graph, not with its diameter (randomised contraction: Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
-    """
-    merges = []
-    for iteration in count():
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        if iteration < _HUB_ITERATIONS:
-            chosen = F.min("neighbour")
-        else:
-            chosen = F.min_by("neighbour", F.xxhash64(F.lit(iteration), "neighbour"))
-        merge = materialize(neighbours.groupBy("node").agg(chosen.alias("label")))
-        merges.append(merge)
-        edges = materialize(
-            lookup_each(edges, a=merge.toDF("a", "new_a"), b=merge.toDF("b", "new_b"))
-            .where("new_a != new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        followed = lookup_join(earlier, labels.toDF("label", "later"), "label", "left")
-        labels = materialize(followed.selectExpr("node", "coalesce(later, label) AS label"))
-    return labels
-
-
 def biases(ratings: DataFrame, iterations: int, damping: float) -> DataFrame:
     """How far each customer's and good's ratings lie from the ``mean_score``, the other side aside.
 
@@ -135,11 +112,11 @@ def biases(ratings: DataFrame, iterations: int, damping: float) -> DataFrame:
         HotKeys(ratings, GOOD.id).repeated_joins() as with_goods,
         HotKeys(ratings, CUSTOMER.id).repeated_joins() as with_customers,
     ):
-        rows = ratings.withColumn("bias", F.lit(0.0))
+        rows, checkpoint = ratings.withColumn("bias", F.lit(0.0)), LatestTable()
         for remaining in reversed(range(iterations)):
             goods = rows.groupBy(GOOD.id).agg(*fitted)
             if remaining % _BIAS_ITERATIONS_PER_TABLE == 0:
-                goods = materialize(goods)
+                goods = checkpoint.store(goods)
             customers = with_goods(goods).groupBy(CUSTOMER.id).agg(*fitted)
             rows = with_customers(customers)
         customers = materialize(customers)

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfpick.operators.rating_graph import component_labels, dense_core
+from shelfpick.operators.components import component_labels
+from shelfpick.operators.rating_graph import dense_core
 from shelfpick.plans import ratings as jobs
 from tests.support import rows_of
 
