@@ -8,38 +8,45 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from shelfpick import plans, streaming
 from shelfpick.session import build_session
+from shelfpick.sources.files import MissingInputError
 from shelfpick.sources.scratch import working_files
-from shelfpick.sources.shop import MissingInputError
 
 Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """The public functions of ``plans`` and ``streaming`` that take a session and return rows."""
+    """The jobs in all modules of ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                signature = inspect.signature(function)
-                if (
-                    function.__module__ == found.name
-                    and not name.startswith("_")
-                    and next(iter(signature.parameters), None) == "spark"
-                    and signature.return_annotation is DataFrame
-                ):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
+    return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take a session and return rows."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        if (
+            function.__module__ == module.__name__
+            and not name.startswith("_")
+            and next(iter(signature.parameters), None) == "spark"
+            and signature.return_annotation is DataFrame
+        ):
+            jobs[name] = function
     return jobs
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     """A parser that takes each job's help from its docstring and its options from its signature."""
-    parser = argparse.ArgumentParser("shelfpick", description="Run one recommendation job.")
+    parser = argparse.ArgumentParser("shelfpick", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job).replace("``", "")
@@ -69,8 +76,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run the one of ``jobs``, by default the shop's, that the command line names."""
+    jobs = jobs or find_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -19,6 +19,7 @@ from shelfpick.sources.versioned import VersionedTable
 from shelfpick.sources.warehouse import Warehouse
 
 HOT_FOLDER = "hot_recall"
+CHANGES_FOLDER = "hot_recall_changes"
 
 
 def publish_hot(shop: Shop, warehouse: Warehouse, size: int = HOT_LIST_SIZE) -> DataFrame:
@@ -129,7 +130,9 @@ def recall_delta_publish(
 ) -> DataFrame:
     """Bring the served hot candidates up to date, and hand on only what changed.
 
-    Where nothing is served yet, the list as of ``first_published`` is stored first.
+    Where nothing is served yet, the list as of ``first_published`` is stored first. A change set is
+    kept in ``hot_recall_changes`` under the number of the served version that it leads to, so a
+    consumer applies them in order, and a repeated run takes none away.
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     served = served_hot_table(warehouse)
@@ -139,7 +142,7 @@ def recall_delta_publish(
         served.replace(0, hot_candidates(customers, lines, size))
     current = hot_list(units_sold(shop.order_items), size)
     changes = best_sellers.hot_candidate_changes(served.read(), shop.customers, current)
-    changes = warehouse.publish("hot_recall_changes", changes)
+    changes = warehouse.section(CHANGES_FOLDER).publish(f"{served.next_version():010d}", changes)
     apply_changes(served, changes)
     return changes
 

@@ -10,20 +10,39 @@ from shelfpick.functions.actions import act_weight
 from shelfpick.operators import actions, sketches
 from shelfpick.operators.actions import PAIR, parse_actions, timed_actions
 from shelfpick.operators.catalogue import sellable
-from shelfpick.operators.joins import lookup_join
 from shelfpick.plans import shared_sql
-from shelfpick.sources.logs import read_log_files, restore_log_files
+from shelfpick.session import few_rows
+from shelfpick.sources.logs import load_log_files, loaded_log, read_log_files, restore_log_files
 from shelfpick.sources.scratch import materialize, working_files
-from shelfpick.sources.shop import Shop
-from shelfpick.sources.versioned import VersionedTable
+from shelfpick.sources.shop import LOG_FOLDER, Shop
+from shelfpick.sources.versioned import VersionedTable, by_hash
 from shelfpick.sources.warehouse import Warehouse
 
 SHORT_LINES_FOLDER = "short_log_lines"
+UNDATED_FILES_FOLDER = "undated_log_files"
 
 
 def log_lines(shop: Shop, log_dir: str | None) -> DataFrame:
-    """The lines of the ``*.log`` files in ``log_dir``, or of files restored from the archive."""
-    return read_log_files(shop.spark, log_dir or restore_log_files(shop.log))
+    """The lines of the ``*.log`` files in ``log_dir``, or else of the shop's own log.
+
+    An archive is restored to such files first.
+    """
+    if not log_dir and not shop.holds("action_log"):
+        return shop.log.select("line")
+    return read_log_files(shop.spark, log_dir or restore_log_files(shop.log)).select("line")
+
+
+def action_log_load(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Load new and changed ``*.log`` files into the table of lines that the other jobs read.
+
+    The table is kept in ``data_dir``, and the files lie in ``log_dir``, by default ``logs`` there.
+    A file's name must end in its date; the others are listed in ``undated_log_files``.
+    """
+    table = loaded_log(spark, data_dir)
+    undated = load_log_files(table, str(log_dir or f"{data_dir}/{LOG_FOLDER}"))
+    report = few_rows(spark, [(name,) for name in undated], "log_file string")
+    Warehouse(spark, data_dir).publish(UNDATED_FILES_FOLDER, report)
+    return table.read()
 
 
 def parse_action_log(
@@ -76,7 +95,7 @@ def action_scores_decayed(
 def score_table(warehouse: Warehouse) -> VersionedTable:
     """The stored interest scores. Each commit notes all the log days that it includes."""
     schema = "cust_id string, good_id string, score bigint, last_log_date date"
-    return warehouse.table("action_scores", schema, key=PAIR)
+    return warehouse.table("action_scores", schema, PAIR, by_hash(warehouse.spark, "cust_id"))
 
 
 def merge_log_days(scores: VersionedTable, log: DataFrame, days: list[date]) -> None:
@@ -151,8 +170,8 @@ def good_reach_approx(
     be answered without reading the log again. Only known customers count.
     """
     shop = Shop(spark, data_dir)
-    touches = parse_actions(shop.log).select(*PAIR, "log_date")
-    known = lookup_join(touches, shop.customers.select("cust_id"), "cust_id", "left_semi")
+    touches = parse_actions(shop.log).select(*PAIR, "log_date").distinct()
+    known = touches.join(shop.customers.select("cust_id"), "cust_id", "left_semi")
     daily = sketches.daily_reach_sketches(known)
     return sketches.reach_by_period(Warehouse(spark, output_dir).publish("daily_reach", daily))
 

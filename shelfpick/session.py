@@ -1,6 +1,6 @@
 """The Spark session, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -10,16 +10,19 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# What the jobs do best with on large data. Whatever ``spark-submit`` sets goes before these.
-PREFERRED_SETTINGS = {
-    # Split a skewed join even where that costs another shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state is never evicted, so it must not live on the heap.
+# Streaming state is never evicted, so it must not live on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# What the jobs do best with on large data. Whatever ``spark-submit`` sets goes before these.
+PREFERRED_SETTINGS = {
+    # Split a skewed join even where that costs another shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **STATE_SETTINGS,
+}
 
 
 def build_session(app_name: str = "shelfpick") -> SparkSession:
@@ -31,13 +34,17 @@ def build_session(app_name: str = "shelfpick") -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .getOrCreate()
     )
-    submitted = spark.sparkContext.getConf()
-    for name, value in PREFERRED_SETTINGS.items():
-        if not submitted.contains(name):
-            spark.conf.set(name, value)
+    prefer(spark, PREFERRED_SETTINGS)
     return spark
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those of ``settings`` that its owner has not chosen."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

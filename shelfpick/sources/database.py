@@ -1,13 +1,22 @@
 """Tables in a relational database, over JDBC."""
 
+import uuid
+from bisect import bisect_right
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from math import ceil
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 SETTINGS_PREFIX = "spark.shelfpick.jdbc."
 _WRITE_ATTEMPTS = 3
+# Text keys are counted by ever longer prefixes, until none holds over this share of a slice.
+_PREFIX_LENGTHS = (2, 4, 6, 8, 12, 16, 24, 32)
+_LARGEST_PREFIX_SHARE = 0.01
+_MOST_PREFIXES = 1 << 17
 
 
 def database_setting(spark: SparkSession, name: str) -> str:
@@ -27,6 +36,10 @@ class Database:
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @staticmethod
+    def is_configured(spark: SparkSession) -> bool:
+        return bool(spark.conf.get(SETTINGS_PREFIX + "url", None))
+
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
         """The database named by the session's ``spark.shelfpick.jdbc.*`` settings."""
@@ -44,46 +57,114 @@ class Database:
         A row belongs to the first bound that it lies below, or to the last slice. That places each
         row exactly once, null or not, however the database orders text.
         """
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(slice_by)
+        key = {each.name.lower(): each for each in self._open(table).schema}[slice_by.lower()]
+        column = self._dialect.quoteIdentifier(key.name)
+        find_bounds = self._steps if isinstance(key.dataType, NumericType) else self._prefixes
         slices, passed = [], ["1 = 1"]
-        for bound in map(dialect.compileValue, self._bounds(table, column)):
+        for bound in dict.fromkeys(find_bounds(table, column) if self.connections > 1 else []):
             slices.append(" AND ".join([*passed, f"{column} < {bound}"]))
             passed.append(f"{column} >= {bound}")
         slices.append(f"{' AND '.join(passed)} OR {column} IS NULL")
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         return self.spark.read.jdbc(self.url, table, predicates=slices, properties=options)
 
+    def create(self, table: str, rows: DataFrame, column_types: str | None = None) -> None:
+        """Make a new table of ``rows``. ``column_types`` overrides the types of some columns."""
+        self._write(table, rows, "errorifexists", column_types)
+
     def overwrite(self, table: str, rows: DataFrame, column_types: str | None = None) -> None:
-        """Replace a table's rows. ``column_types`` overrides types if the table is created anew.
+        """Replace a table's rows at one stroke, or leave them as they are. A missing one is made.
 
-        Each task commits on its own, so one that is lost after its commit and run again inserts
-        its rows twice. The rows are therefore counted afterwards, and written again if need be.
+        The rows are loaded into a staging table, and one transaction then moves them over. Each
+        loading task commits on its own, so one that is lost after its commit and run again inserts
+        its rows twice. The staged rows are therefore counted, and loaded again if need be.
         """
-        options = {"numPartitions": self.connections, "batchsize": 10000, "truncate": True}
-        if column_types:
-            options["createTableColumnTypes"] = column_types
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            rows.write.options(**options).jdbc(self.url, table, "overwrite", self.properties)
-            if self.count(table) == expected:
-                return
-        raise RuntimeError(f"Table {table} does not hold the {expected} rows written to it")
+            with self._staging_table(rows, column_types) as staging:
+                self._write(staging, rows, "append")
+                if self.count(staging) == expected:
+                    self._write(table, rows.limit(0), "ignore", column_types)
+                    target, source = (self._columns(name, rows) for name in (table, staging))
+                    self._transact(
+                        f"DELETE FROM {table}",
+                        f"INSERT INTO {table} ({target}) SELECT {source} FROM {staging}",
+                    )
+                    return
+        raise RuntimeError(f"Could not stage {expected} rows for {table}, which is unchanged")
 
     def count(self, table: str) -> int:
-        return int(self._ask(f"SELECT COUNT(*) AS total FROM {table}")[0])
-
-    def _bounds(self, table: str, column: str) -> list[Any]:
-        """Fewer than ``connections`` evenly spaced values of a column, picked by the database."""
-        if self.connections < 2:
-            return []
-        step = ceil((self.count(table) + 1) / self.connections)
-        ordered = f"SELECT {column} AS cut FROM {table} WHERE {column} IS NOT NULL ORDER BY 1"
-        numbered = f"SELECT cut, ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered"
-        bounds = self._ask(f"SELECT cut FROM ({numbered}) numbered WHERE MOD(place, {step}) = 0")
+        return int(self._ask(f"SELECT COUNT(*) AS total FROM {table}").first()[0])
+
+    def _steps(self, table: str, column: str) -> list[str]:
+        """Bounds at equal steps between a number column's extremes."""
+        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
+        low, high = (int(value or 0) for value in self._ask(query).first())
+        shares = range(1, self.connections)
+        return [str(low + (high + 1 - low) * share // self.connections) for share in shares]
+
+    def _prefixes(self, table: str, column: str) -> list[str]:
+        """Bounds that even out a text column, from counts by prefix, which any database can give."""
+        counts = []
+        for length in _PREFIX_LENGTHS:
+            cuts = f"SELECT CAST({column} AS CHAR({length})) AS cut FROM {table}"
+            query = f"SELECT cut, COUNT(*) AS total FROM ({cuts}) cuts GROUP BY cut"
+            finer = self._ask(query).dropna().take(_MOST_PREFIXES + 1)
+            if not finer or len(finer) > _MOST_PREFIXES:
+                break
+            counts = sorted((cut.rstrip(" "), int(total)) for cut, total in finer)
+            sizes = [total for _, total in counts]
+            if max(sizes) <= max(_LARGEST_PREFIX_SHARE * sum(sizes) / self.connections, 1):
+                break
+        ends = list(accumulate(total for _, total in counts))
+        shares = range(1, self.connections if counts else 0)
+        bounds = (counts[bisect_right(ends, ends[-1] * n // self.connections)][0] for n in shares)
         # Databases disagree on what a backslash in a literal means, so such values cut nothing.
-        return [bound for bound in dict.fromkeys(bounds) if "\\" not in str(bound)]
-
-    def _ask(self, query: str) -> list[Any]:
-        answer = self.spark.read.jdbc(self.url, f"({query}) answer", properties=self.properties)
-        return [row[0] for row in answer.take(self.connections)]
+        return [self._dialect.compileValue(bound) for bound in bounds if "\\" not in bound]
+
+    @contextmanager
+    def _staging_table(self, rows: DataFrame, column_types: str | None) -> Iterator[str]:
+        name = f"staging_{uuid.uuid4().hex[:16]}"
+        self.create(name, rows.limit(0), column_types)
+        try:
+            yield name
+        finally:
+            self._transact(f"DROP TABLE {name}")
+
+    def _columns(self, table: str, rows: DataFrame) -> str:
+        """The columns of ``rows`` as ``table`` spells them."""
+        spelled = {name.lower(): name for name in self._open(table).columns}
+        return ", ".join(self._dialect.quoteIdentifier(spelled[n.lower()]) for n in rows.columns)
+
+    def _write(self, table: str, rows: DataFrame, mode: str, types: str | None = None) -> None:
+        options = {"numPartitions": self.connections, "batchsize": 10000}
+        if types:
+            options["createTableColumnTypes"] = types
+        rows.write.options(**options).jdbc(self.url, table, mode, self.properties)
+
+    def _transact(self, *statements: str) -> None:
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        for name in self.properties.keys() - {"driver"}:
+            login.setProperty(name, self.properties[name])
+        connection = java.sql.DriverManager.getConnection(self.url, login)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    @property
+    def _dialect(self) -> Any:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _open(self, table: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, table, properties=self.properties)
+
+    def _ask(self, query: str) -> DataFrame:
+        return self._open(f"({query}) answer")

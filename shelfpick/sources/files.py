@@ -2,11 +2,16 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+class MissingInputError(FileNotFoundError):
+    """A job's input is not where it should be."""
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,15 +29,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def listing(spark: SparkSession, folder: str, suffix: str) -> Iterator[Any]:
+    """The Hadoop status of each file in or below ``folder`` whose name ends in ``suffix``."""
+    file_system, location = locate(spark, folder)
+    pending = [location] if file_system.exists(location) else []
+    while pending:
+        for status in file_system.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            elif status.getPath().getName().endswith(suffix):
+                yield status
+
+
 def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
-    """Whether any file in or below ``folder`` has a name that ends in ``suffix``."""
+    return next(listing(spark, folder, suffix), None) is not None
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values in the names of the ``<column>=<value>`` subfolders of ``folder``."""
     file_system, location = locate(spark, folder)
-    if file_system.exists(location):
-        listing = file_system.listFiles(location, True)
-        while listing.hasNext():
-            if listing.next().getPath().getName().endswith(suffix):
-                return True
-    return False
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

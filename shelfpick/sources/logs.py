@@ -1,29 +1,83 @@
-"""The site's action log as ``*.log`` text files."""
+"""The site's action log as ``*.log`` text files, and as a table that is loaded from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import re
+from collections import defaultdict
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfpick.functions.columns import place_in_partition
 from shelfpick.sizing import task_count
 from shelfpick.sources import files
+from shelfpick.sources.files import MissingInputError
 from shelfpick.sources.scratch import fresh_folder
-from shelfpick.sources.shop import MissingInputError
+from shelfpick.sources.versioned import VersionedTable
+
+LOG_SCHEMA = "log_file string, log_date date, line string"
 
 _LINE_SCHEMA = "line string"
 _LOG_FILES = {"pathGlobFilter": "*.log", "recursiveFileLookup": "true"}
-_BYTE_ORDER_MARK = "\ufeff"
+_DATED_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.log$"
+_BYTE_ORDER_MARK = "﻿"
+
+logger = logging.getLogger(__name__)
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``line`` row per line of the ``*.log`` files in or below ``folder``."""
+    """Each ``line`` of the ``*.log`` files in or below ``folder``, with its file's name and date.
+
+    ``log_date`` is null unless the name ends in a valid date, as in ``web1-2024-05-31.log``.
+    """
     if not files.holds_file(spark, folder, ".log"):
         raise MissingInputError(f"The action log is missing: there are no *.log files in {folder}")
-    return spark.read.schema(_LINE_SCHEMA).options(**_LOG_FILES).text(folder)
+    return _with_origin(spark.read.schema(_LINE_SCHEMA).options(**_LOG_FILES).text(folder))
 
 
-def watch_log_files(spark: SparkSession, folder: str) -> DataFrame:
+def watch_log_files(reader: DataStreamReader, folder: str) -> DataFrame:
     """The lines of the ``*.log`` files that appear in or below ``folder``, as a stream."""
-    return spark.readStream.schema(_LINE_SCHEMA).options(**_LOG_FILES).text(folder)
+    return reader.schema(_LINE_SCHEMA).options(**_LOG_FILES).text(folder)
+
+
+def date_in_name(log_file: Column | str) -> Column:
+    return F.regexp_extract(log_file, _DATED_NAME, 1).try_cast("date")
+
+
+def loaded_log(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """The table that ``load_log_files`` keeps among a shop's tables, with a partition per day."""
+    path = f"{data_dir}/action_log"
+    return VersionedTable(spark, path, LOG_SCHEMA, partition_by="unix_date(log_date)")
+
+
+def load_log_files(table: VersionedTable, folder: str) -> list[str]:
+    """Bring ``table`` up to date with the dated files in ``folder``, and name those without a date.
+
+    Each commit notes the sizes and times of the files that it holds, so only new and changed files
+    are read, and only their days are rewritten. The rows of a file that has gone stay.
+    """
+    spark, stamps, paths = table.spark, defaultdict(list), defaultdict(list)
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"The action log is missing: there is no {folder}")
+    for status in files.listing(spark, folder, ".log"):
+        name = status.getPath().getName()
+        stamps[name] = sorted([*stamps[name], [status.getLen(), status.getModificationTime()]])
+        paths[name].append(re.sub(r"([*?\[\]{}\\])", r"\\\1", status.getPath().toString()))
+    days, known = {name: _day_of(name) for name in stamps}, table.note() or {}
+    if changed := [name for name in stamps if days[name] and stamps[name] != known.get(name)]:
+        changed_days = sorted({days[name] for name in changed})
+        lines = spark.read.schema(_LINE_SCHEMA).text([p for name in changed for p in paths[name]])
+        same_days = table.read(spark.range(1).select(F.explode(F.lit(changed_days)).alias("log_date")))
+        table.replace(
+            table.next_version(),
+            _with_origin(lines).union(same_days.where(~F.col("log_file").isin(changed))),
+            note=known | {name: stamps[name] for name in changed},
+            only=[(day - date(1970, 1, 1)).days for day in changed_days],
+        )
+    if undated := sorted(name for name in stamps if not days[name]):
+        logger.warning("%d log files have no valid date, such as %s", len(undated), undated[0])
+    return undated
 
 
 def restore_log_files(archive: DataFrame) -> str:
@@ -46,3 +100,17 @@ def write_log_files(lines: DataFrame, folder: str) -> None:
     writer.mode("overwrite").text(folder, compression="none")
     for path in files.matching(spark, f"{folder}/part-*.txt"):
         files.rename(spark, path, path.removesuffix(".txt") + ".log")
+
+
+def _with_origin(lines: DataFrame) -> DataFrame:
+    # Spark gives the name as in a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return lines.select(name.alias("log_file"), date_in_name(name).alias("log_date"), "line")
+
+
+def _day_of(name: str) -> date | None:
+    match = re.search(_DATED_NAME, name)
+    try:
+        return match and date.fromisoformat(match[1])
+    except ValueError:
+        return None

@@ -6,7 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpick.sources import files
+from shelfpick.sources.files import MissingInputError
+from shelfpick.sources.logs import LOG_SCHEMA, loaded_log, read_log_files
 
+LOG_FOLDER = "logs"
 SCHEMAS = {
     "goods": "good_id string, price decimal(12,2), is_sale int, good_name string",
     "customs": (
@@ -17,14 +20,14 @@ SCHEMAS = {
     ),
     "shop_orders": "ord_id bigint, cust_id string, ord_time timestamp_ntz",
     "order_items": "ord_id bigint, good_id string, buy_num int",
-    "action_log": "log_file string, log_date date, line string",
+    "action_log": LOG_SCHEMA,
+    "impressions": (
+        "imp_id bigint, cust_id string, good_id string, source string, rank int, "
+        "shown_at timestamp_ntz"
+    ),
 }
 
 
-class MissingInputError(FileNotFoundError):
-    """A job's input is not where it should be."""
-
-
 class Shop:
     """The tables under ``data_dir``, each a Parquet file or folder called ``<table>.parquet``.
 
@@ -33,9 +36,10 @@ class Shop:
     null, and an id can point at nothing.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, log_dir: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.log_dir = log_dir and str(log_dir)
 
     @cached_property
     def goods(self) -> DataFrame:
@@ -55,12 +59,26 @@ class Shop:
 
     @cached_property
     def log(self) -> DataFrame:
-        """The archive of raw log lines, with the file and day each was written to."""
+        """The raw log lines, with the file and day each was written to.
+
+        They come from the files in ``log_dir`` if that is given. Otherwise they come from the first
+        that ``data_dir`` has of: the table loaded from log files, the archive, and ``logs``.
+        """
+        if self.log_dir:
+            return read_log_files(self.spark, self.log_dir)
+        if (loaded := loaded_log(self.spark, self.data_dir)).has(0):
+            return loaded.read()
+        raw = f"{self.data_dir}/{LOG_FOLDER}"
+        if not self.holds("action_log") and files.exists(self.spark, raw):
+            return read_log_files(self.spark, raw)
         return self.table("action_log")
 
+    def holds(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.data_dir}/{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         path = f"{self.data_dir}/{name}.parquet"
-        if not files.exists(self.spark, path):
+        if not self.holds(name):
             raise MissingInputError(f"The table '{name}' is missing: there is nothing at {path}")
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 

@@ -1,6 +1,9 @@
 """Upserts into a plain Parquet folder, safe to repeat and to interrupt."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,27 +13,46 @@ from pyspark.sql.types import StructType
 from shelfpick.session import no_rows
 from shelfpick.sources import files
 
-_MARKER = "_COMMITTED"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+BUCKETS_SETTING = "spark.shelfpick.table.buckets"
+UNPARTITIONED = "0"
+_CHANGES, _MERGED = "changes", "merged"
+
+
+def by_week(time: str) -> str:
+    """Partitions for keys that hold a time: a live batch touches the last one or two."""
+    return f"unix_date(date({time})) div 7"
+
+
+def by_hash(spark: SparkSession, key: str) -> str:
+    """As many partitions as ``spark.shelfpick.table.buckets`` says when the table is made."""
+    return f"pmod(xxhash64({key}), {int(spark.conf.get(BUCKETS_SETTING, '8'))})"
+
+
+def by_id_run(spark: SparkSession, key: str) -> str:
+    """Partitions for numbers that are issued in sequence, which keep neighbours together."""
+    return by_hash(spark, f"shiftright({key}, 20)")
 
 
 class _Commit(NamedTuple):
+    """A state of the table. ``pieces`` names, per partition, the subfolders that hold its rows."""
+
     version: int
-    kind: str
-    folder: str
+    partition_by: str
+    pieces: dict[str, list[str]]
+    note: Any = None
 
 
 class VersionedTable:
-    """A table stored as numbered subfolders, each a whole snapshot or the changes since.
+    """A table of partitions, each stored as one merged piece and the changes since.
 
-    A subfolder counts once its marker file is there, so a stopped write changes nothing. A version
-    that is already committed is not written again, so a replayed micro-batch changes nothing
-    either. An upsert writes only the changed rows; after ``snapshot_every`` of them the table is
-    written whole, which bounds what a read has to merge. Subfolders older than the newest snapshot
-    are left for the location's retention rules.
+    A version counts once its commit file is there, so a stopped write changes nothing. One that is
+    already committed is not written again, so a replayed micro-batch changes nothing either. An
+    upsert writes only the changed rows, and merges only the partitions that then have more than
+    ``merge_after`` pieces. Replaced pieces are left for the location's retention rules.
 
     ``key`` names the unit that is replaced. It may cover several rows, such as a customer's list.
-    Without a key, rows are only ever added, so there is nothing to merge and nothing to rewrite.
+    Without a key, an upsert only adds rows. ``partition_by`` is a whole-number SQL expression over
+    the key.
     """
 
     def __init__(
@@ -39,48 +61,49 @@ class VersionedTable:
         path: str,
         schema: str,
         key: Sequence[str] = (),
-        snapshot_every: int = 24,
+        partition_by: str = UNPARTITIONED,
+        merge_after: int = 24,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.snapshot_every = snapshot_every
+        self.merge_after = merge_after
+        self._unwritten = _Commit(-1, partition_by, {})
         self._stored = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean")
         self.columns = self._stored.fieldNames()[:-2]
 
     def next_version(self) -> int:
-        commits = self._commits()
-        return commits[-1].version + 1 if commits else 0
+        return self._latest().version + 1
 
     def has(self, version: int) -> bool:
         return version < self.next_version()
 
     def note(self) -> Any:
         """What the latest commit recorded along with its rows, or None."""
-        commits = self._commits()
-        return files.read_json(self.spark, f"{commits[-1].folder}/{_MARKER}") if commits else None
+        return self._latest().note
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` on all its columns.
 
-        ``matching`` holds key columns. It is applied before versions are merged, so only the
-        wanted rows are sorted.
+        ``matching`` holds key columns, among them those that the table is partitioned by, and
+        should be cheap to read. Only its partitions are opened, and only its rows are merged.
         """
-        commits = self._needed_commits()
-        if not commits:
-            return no_rows(self.spark, self._stored).select(self.columns)
-        rows = self.spark.read.schema(self._stored).parquet(*(commit.folder for commit in commits))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if self.key and len(commits) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.where("NOT _deleted").select(self.columns)
-
-    def replace(self, version: int, rows: DataFrame, note: Any = None) -> None:
-        """Make ``rows`` the whole table."""
-        if not self._is_repeat(version):
-            self._commit(version, _SNAPSHOT, self._live(rows), note)
+        latest = self._latest()
+        pieces = latest.pieces
+        if matching is not None and len(pieces) > 1:
+            touched = matching.selectExpr(_partition(latest)).distinct().collect()
+            pieces = {part: pieces[part] for (part,) in touched if part in pieces}
+        return self._rows(pieces, matching)
+
+    def replace(
+        self, version: int, rows: DataFrame, note: Any = None, only: Iterable[int] | None = None
+    ) -> None:
+        """Make ``rows`` the whole table, or the whole of the partitions in ``only``."""
+        if latest := self._before(version):
+            dropped = latest.pieces if only is None else set(map(str, only))
+            kept = {part: names for part, names in latest.pieces.items() if part not in dropped}
+            state = _Commit(version, latest.partition_by, kept, note)
+            self._commit(self._with_piece(state, self._live(rows), _MERGED), latest)
 
     def upsert(
         self, version: int, rows: DataFrame, delete: DataFrame | None = None, note: Any = None
@@ -89,45 +112,83 @@ class VersionedTable:
 
         A key that is in both keeps its new rows.
         """
-        if self._is_repeat(version):
-            return
-        changes = self._live(rows)
-        if delete is not None:
-            tombstones = delete.select(*self.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._commit(version, _CHANGES, changes, note)
-        if self.key and len(self._needed_commits()) > self.snapshot_every:
-            self._commit(version, _SNAPSHOT, self._live(self.read()), note)
-
-    def _is_repeat(self, version: int) -> bool:
-        """Only the latest version can come again; an older one would be dropped unnoticed."""
-        latest = self.next_version() - 1
-        if version < latest:
-            raise ValueError(
-                f"Cannot commit version {version} to {self.path}, which is at version {latest}; "
-                "has the stream lost its checkpoint?"
-            )
-        return version == latest
+        if latest := self._before(version):
+            changes = self._live(rows)
+            if delete is not None:
+                tombstones = delete.select(*self.key, F.lit(True).alias("_deleted"))
+                changes = changes.unionByName(tombstones, allowMissingColumns=True)
+            state = self._with_piece(latest._replace(version=version, note=note), changes, _CHANGES)
+            self._commit(self._compacted(state), latest)
+
+    def _compacted(self, state: _Commit) -> _Commit:
+        """Merge the crowded partitions. Rows without a key are merged once and then left alone."""
+        crowded, kept = {}, dict(state.pieces)
+        for part, names in state.pieces.items():
+            loose = [name for name in names if self.key or name.endswith(_CHANGES)]
+            if len(loose) > self.merge_after:
+                crowded[part], kept[part] = loose, [name for name in names if name not in loose]
+        if not crowded:
+            return state
+        return self._with_piece(state._replace(pieces=kept), self._live(self._rows(crowded)), _MERGED)
+
+    def _rows(self, pieces: dict[str, list[str]], matching: DataFrame | None = None) -> DataFrame:
+        folders = [f"{self.path}/{name}/part={part}" for part in pieces for name in pieces[part]]
+        if not folders:
+            return no_rows(self.spark, self._stored).select(self.columns)
+        rows = self.spark.read.schema(self._stored).parquet(*folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if self.key and max(map(len, pieces.values())) > 1:
+            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
+            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return rows.where("NOT _deleted").select(self.columns)
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, F.lit(False).alias("_deleted"))
 
-    def _commit(self, version: int, kind: str, rows: DataFrame, note: Any) -> None:
-        folder = f"{self.path}/{version:010d}.{kind}"
-        stored = rows.withColumn("_version", F.lit(version)).to(self._stored)
-        stored.write.mode("overwrite").parquet(folder)
-        files.create_json(self.spark, f"{folder}/{_MARKER}", note)
-
-    def _commits(self) -> list[_Commit]:
-        """All commits, oldest first; a snapshot follows the changes of the same version."""
-        commits = []
-        for marker in files.matching(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            version, kind = folder.rsplit("/", 1)[1].split(".")
-            commits.append(_Commit(int(version), kind, folder))
-        return sorted(commits)
-
-    def _needed_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+    def _with_piece(self, state: _Commit, rows: DataFrame, kind: str) -> _Commit:
+        """Write ``rows`` to a new subfolder, and add it to the partitions that it has rows of."""
+        name = f"{state.version:010d}-{uuid.uuid4().hex[:8]}.{kind}"
+        stored = rows.withColumn("_version", F.lit(state.version)).to(self._stored)
+        stored = stored.withColumn("part", F.expr(_partition(state)))
+        if state.partition_by != UNPARTITIONED:
+            stored = stored.hint("rebalance", "part")
+        stored.write.partitionBy("part").parquet(f"{self.path}/{name}")
+        pieces = dict(state.pieces)
+        for part in files.partition_values(self.spark, f"{self.path}/{name}", "part"):
+            pieces[part] = [*pieces.get(part, []), name]
+        return state._replace(pieces=pieces)
+
+    def _before(self, version: int) -> _Commit | None:
+        """The commit that ``version`` follows; None if it is the latest and so a repeat."""
+        latest = self._latest()
+        if version < latest.version:
+            raise ValueError(
+                f"Cannot commit version {version} to {self.path}, which is at version "
+                f"{latest.version}; has the stream lost its checkpoint?"
+            )
+        return latest if version > latest.version else None
+
+    def _commit(self, state: _Commit, previous: _Commit) -> None:
+        files.write_json(self.spark, f"{self.path}/_latest.json", [state.version, previous.version])
+        files.create_json(self.spark, self._commit_path(state.version), state._asdict())
+
+    def _latest(self) -> _Commit:
+        for path in self._newest_commit_paths():
+            if files.exists(self.spark, path):
+                return _Commit(**files.read_json(self.spark, path))
+        return self._unwritten
+
+    def _newest_commit_paths(self) -> list[str]:
+        """A hint that is written ahead of each commit spares listing them all, unless it is torn."""
+        if files.exists(self.spark, hint := f"{self.path}/_latest.json"):
+            with suppress(json.JSONDecodeError):
+                return [self._commit_path(version) for version in files.read_json(self.spark, hint)]
+        return files.matching(self.spark, f"{self.path}/commits/*.json")[-1:]
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
+
+
+def _partition(state: _Commit) -> str:
+    return f"string(coalesce(bigint({state.partition_by}), 0))"

@@ -1,19 +1,25 @@
 """The output location, with one folder for each thing that is published."""
 
-from collections.abc import Sequence
+import time
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpick.sources import files
 from shelfpick.sources.scratch import fresh_folder
-from shelfpick.sources.versioned import VersionedTable
+from shelfpick.sources.versioned import UNPARTITIONED, VersionedTable
 
 # A finished folder is told by its _SUCCESS file, which some clusters turn off by default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Warehouse:
-    """Named folders under ``root``, or under a fresh shared folder if there is no ``root``."""
+    """Named folders under ``root``, or under a fresh shared folder if there is no ``root``.
+
+    A folder is written under ``_staging`` and takes the served one's place only when it is whole.
+    What it replaces is kept under ``_replaced``, to roll back to.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -26,23 +32,44 @@ class Warehouse:
         """A location of its own inside this one."""
         return Warehouse(self.spark, self.path(name))
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
-        """A folder that is changed by commits rather than overwritten."""
-        return VersionedTable(self.spark, self.path(name), schema, key)
+    def table(
+        self, name: str, schema: str, key: Sequence[str] = (), partition_by: str = UNPARTITIONED
+    ) -> VersionedTable:
+        """A folder that is changed by commits rather than replaced."""
+        return VersionedTable(self.spark, self.path(name), schema, key, partition_by)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite a Parquet folder with ``rows`` and return them as read back from it."""
-        rows.write.options(**MARK_SUCCESS).mode("overwrite").parquet(self.path(name))
+        """Replace a Parquet folder with ``rows`` and return them as read back from it."""
+        self.swap_in(name, rows.write.options(**MARK_SUCCESS).parquet)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def publish_text(self, name: str, lines: DataFrame) -> DataFrame:
-        """Overwrite a folder of UTF-8 text files with ``line`` values and read them back."""
-        lines.select("line").write.mode("overwrite").text(self.path(name))
+        """Replace a folder of UTF-8 text files with ``line`` values and read them back."""
+        self.swap_in(name, lines.select("line").write.text)
         return self.spark.read.text(self.path(name)).toDF("line")
 
+    def swap_in(self, name: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new folder, and serve that as ``name``. A failure changes nothing."""
+        staged, served = self.path(f"_staging/{name}-{uuid.uuid4().hex}"), self.path(name)
+        write(staged)
+        if files.exists(self.spark, served):
+            files.make_folder(self.spark, self.path(f"_replaced/{name}"))
+            files.rename(self.spark, served, self.path(f"_replaced/{name}/{time.time_ns()}"))
+        try:
+            files.rename(self.spark, staged, served)
+        finally:
+            if (current := self._current(name)) != served:
+                files.rename(self.spark, current, served)
+
     def holds(self, name: str) -> bool:
         """Whether the folder was written to the end."""
-        return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return files.exists(self.spark, f"{self._current(name)}/_SUCCESS")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self._current(name))
+
+    def _current(self, name: str) -> str:
+        """The served folder; between the two renames of a swap, the one that was just moved."""
+        if files.exists(self.spark, served := self.path(name)):
+            return served
+        return max(files.matching(self.spark, self.path(f"_replaced/{name}/*")), default=served)

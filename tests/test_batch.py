@@ -8,7 +8,8 @@ import pytest
 from shelfpick.cli import find_jobs, main
 from shelfpick.plans.batch import FOLDERS, RecallBatch, recall_batch_resume, recall_batch_run
 from shelfpick.plans.hot import HOT_RECALL_SQL
-from shelfpick.sources.shop import MissingInputError, Shop
+from shelfpick.sources.files import MissingInputError
+from shelfpick.sources.shop import Shop
 from shelfpick.sources.warehouse import Warehouse
 from tests.support import assert_ranked, expected_group_lists, rows_of
 

@@ -8,8 +8,9 @@ from shelfpick.operators.als import AlsSettings
 from shelfpick.operators.factors import FactorModel
 from shelfpick.plans import collaborative as jobs
 from shelfpick.plans.ratings import ALS_RATINGS_SQL, shop_ratings
+from shelfpick.sources.files import MissingInputError
 from shelfpick.sources.scratch import materialize
-from shelfpick.sources.shop import MissingInputError, Shop
+from shelfpick.sources.shop import Shop
 from shelfpick.sources.warehouse import Warehouse
 from tests.support import assert_ranked, excess_loss, matrix, rows_of
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shelfpick.operators.factors import FactorModel
 from shelfpick.plans.collaborative import model_table
 from shelfpick.plans.customers import NEW_CUSTOMER_FEATURES_SQL
-from shelfpick.sources.shop import MissingInputError, Shop
+from shelfpick.sources.files import MissingInputError
+from shelfpick.sources.shop import Shop
 from shelfpick.sources.versioned import VersionedTable
 from shelfpick.sources.warehouse import Warehouse
 from shelfpick.streaming import activity, customers, ingest, popular, ratings, retraining
