@@ -3,10 +3,6 @@
 Both classes offer the same methods. ``assign`` gives each vector's cell; ``ceilings`` gives, per
 query and cell, a score that nothing in the cell beats; ``scores`` compares a few queries with a few
 targets, and ``pair_scores`` compares them row by row at full precision.
-
-``reach`` is the highest cosine that the ceilings reckon with between two directions they know
-nothing about. At 1 they are true bounds and a search is exact. In ten or more dimensions such
-cosines are nearly always far lower, so a lower ``reach`` skips many more cells and misses little.
 """
 
 from collections.abc import Callable
@@ -22,16 +18,15 @@ _CENTRE_MOVES = 4
 class LengthBands:
     """For the largest dot product: a cell is a band of lengths, the longest vectors first."""
 
-    def __init__(self, sample: np.ndarray, cells: int, reach: float = 1.0):
+    def __init__(self, sample: np.ndarray, cells: int):
         lengths = np.sort(np.linalg.norm(sample, axis=1))[::-1]
         self.longest = lengths[np.arange(1, cells) * len(lengths) // cells]
-        self.reach = reach
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         return np.searchsorted(-self.longest, -np.linalg.norm(vectors, axis=1), side="right")
 
     def ceilings(self, queries: np.ndarray) -> np.ndarray:
-        bounded = np.outer(np.linalg.norm(queries, axis=1), self.longest * self.reach)
+        bounded = np.outer(np.linalg.norm(queries, axis=1), self.longest)
         return np.column_stack([np.full(len(queries), np.inf), bounded])
 
     @staticmethod
@@ -46,9 +41,8 @@ class LengthBands:
 class VoronoiCells:
     """For the least distance, scored as minus its square: a cell is what lies nearest a centre."""
 
-    def __init__(self, sample: np.ndarray, cells: int, reach: float = 1.0):
+    def __init__(self, sample: np.ndarray, cells: int):
         self.centres = np.unique(np.random.default_rng(0).permutation(sample)[:cells], axis=0)
-        self.reach = reach
         for _ in range(_CENTRE_MOVES):
             nearest = self.assign(sample)
             sizes = np.bincount(nearest)
@@ -64,7 +58,7 @@ class VoronoiCells:
         distances = squared_distances(queries, self.centres)
         apart = squared_distances(self.centres[distances.argmin(axis=1)], self.centres)
         extra = distances - distances.min(axis=1, keepdims=True)
-        return -np.square(extra / (2 * self.reach)) / np.maximum(apart, 1e-12)
+        return -np.square(extra / 2) / np.maximum(apart, 1e-12)
 
     @staticmethod
     def scores(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -1,7 +1,6 @@
 """The factor model: a vector per customer and good, whose dot product predicts a rating."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +8,13 @@ from pyspark.sql import functions as F
 from shelfpick.functions.cells import LengthBands, VoronoiCells
 from shelfpick.operators.als import CUSTOMER, GOOD, AlsSettings, Side, fit_vectors, least_squares
 from shelfpick.operators.joins import lookup_each
+from shelfpick.operators.probing import PROBES, probed_matches
 from shelfpick.operators.search import best_matches
 from shelfpick.sources.scratch import materialize
 
 # The layout of a saved model: one row per customer and one per good.
 MODEL_SCHEMA = "side string, id string, ratings bigint, factors array<float>"
 
-_SIMILARITY_REACH = 0.6
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -56,22 +54,30 @@ class FactorModel:
         return with_vectors.select(*pairs.columns, F.expr(" + ".join(products)).alias("prediction"))
 
     def recommend(
-        self, size: int, barred: DataFrame | None = None, reach: float = 1.0, vectors: bool = False
+        self, size: int, barred: DataFrame | None = None, vectors: bool = False
     ) -> DataFrame:
         """Each customer's ``size`` goods with the highest predicted ``score``, and their ``rank``.
 
-        ``barred`` pairs are passed over. With ``reach`` below 1 the search stops sooner, and a good
-        that it misses scores at most the last listed one divided by ``reach``. ``vectors`` adds
-        both factor vectors to each row.
+        ``barred`` pairs are passed over. ``vectors`` adds both factor vectors to each row.
         """
-        return self._best(CUSTOMER, GOOD, size, barred, reach, vectors)
+        if barred is not None:
+            barred = barred.select(CUSTOMER.id, GOOD.id)
+        sides = (self._searchable(side, vectors) for side in (CUSTOMER, GOOD))
+        return _as_lists(best_matches(*sides, size, LengthBands, barred), CUSTOMER, GOOD, vectors)
+
+    def recommend_nearly(self, size: int, probes: int = PROBES) -> DataFrame:
+        """Like ``recommend`` with vectors, but only from each customer's best ``probes`` cells."""
+        sides = (self._searchable(side, vectors=True) for side in (CUSTOMER, GOOD))
+        matches = probed_matches(*sides, size, LengthBands, probes)
+        return _as_lists(matches, CUSTOMER, GOOD, vectors=True)
 
     def audience(self, size: int, vectors: bool = False) -> DataFrame:
         """Each good's ``size`` customers with the highest predicted ``score``, ranked."""
-        return self._best(GOOD, CUSTOMER, size, None, 1.0, vectors)
+        sides = (self._searchable(side, vectors) for side in (GOOD, CUSTOMER))
+        return _as_lists(best_matches(*sides, size, LengthBands), GOOD, CUSTOMER, vectors)
 
-    def similar_goods(self, size: int, reach: float = _SIMILARITY_REACH) -> DataFrame:
-        """Each good's ``size`` others with the highest cosine ``similarity``; exact at reach 1."""
+    def similar_goods(self, size: int, probes: int = PROBES) -> DataFrame:
+        """Each good's ``size`` others with the highest cosine ``similarity`` in ``probes`` cells."""
 
         def on_sphere(spare_axes: str, *columns: str) -> DataFrame:
             # Between unit vectors the nearest has the highest cosine. A zero vector is put on a
@@ -84,12 +90,13 @@ class FactorModel:
                 f" || if(length = 0, array({spare_axes}), array(0D, 0D)) AS vector",
             )
 
-        matches = best_matches(
+        matches = probed_matches(
             on_sphere("1D, 0D", "good_id", "good_factors AS factors"),
             on_sphere("0D, 1D", "good_id AS other_id"),
             size,
-            partial(VoronoiCells, reach=reach),
-            barred=self.goods.selectExpr("good_id", "good_id AS other_id"),
+            VoronoiCells,
+            probes,
+            others_only=True,
         )
         similarity = "greatest(1 + score / 2, -1) AS similarity"
         return matches.selectExpr("good_id", "rank", "other_id", similarity, "factors")
@@ -100,27 +107,14 @@ class FactorModel:
         customers = least_squares(rated, CUSTOMER, GOOD, self.goods, self.settings)
         return FactorModel(materialize(customers), self.goods, self.settings)
 
-    def _best(
-        self,
-        asking: Side,
-        offered: Side,
-        size: int,
-        barred: DataFrame | None,
-        reach: float,
-        vectors: bool,
-    ) -> DataFrame:
-        tables = {CUSTOMER: self.customers, GOOD: self.goods}
-        queries, targets = (
-            tables[side].select(
-                side.id, F.col(side.factors).alias("vector"), *([side.factors] if vectors else [])
-            )
-            for side in (asking, offered)
-        )
-        if barred is not None:
-            barred = barred.select(CUSTOMER.id, GOOD.id)
-        matches = best_matches(queries, targets, size, partial(LengthBands, reach=reach), barred)
-        shown = [CUSTOMER.factors, GOOD.factors] if vectors else []
-        return matches.select(asking.id, "rank", offered.id, "score", *shown)
+    def _searchable(self, side: Side, vectors: bool) -> DataFrame:
+        rows, shown = self.goods if side is GOOD else self.customers, [side.factors] * vectors
+        return rows.select(side.id, F.col(side.factors).alias("vector"), *shown)
+
+
+def _as_lists(matches: DataFrame, asking: Side, offered: Side, vectors: bool) -> DataFrame:
+    shown = [CUSTOMER.factors, GOOD.factors] if vectors else []
+    return matches.select(asking.id, "rank", offered.id, "score", *shown)
 
 
 def as_model_rows(vectors: DataFrame, side: Side) -> DataFrame:

@@ -1,11 +1,13 @@
-"""k-means over the ``feature`` vectors of a DataFrame. Only sums per centre leave the tasks."""
+"""k-means over the customers' ``feature`` vectors. Only sums per centre leave the tasks.
+
+Draws are hashes of ``cust_id`` and sums are exact, so the groups do not depend on the rows' layout.
+"""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +16,15 @@ from shelfpick.functions.vectors import as_matrix, nearest_centre, squared_lengt
 # Values are added up as two whole numbers, in units of 1/_UNIT and 1/_UNIT squared. Unlike sums of
 # doubles, such sums do not depend on the order of the rows.
 _UNIT = float(1 << 26)
-_START_POOL = 2048
+_SEEDING_PASSES = 3
+_SEEDS_PER_CENTRE = 3
 
 
 def fit_centres(vectors: DataFrame, k: int, iterations: int, seed: int) -> np.ndarray:
     """At most ``k`` centres, one per row; fewer if there are fewer distinct vectors."""
-    if vectors.isEmpty():
-        return np.empty((0, 0))
-    points = vectors.select(array_to_vector("feature").alias("features"))
-    # The default block solver fails when the start finds fewer than k distinct centres.
-    model = KMeans(k=k, maxIter=iterations, seed=seed, solver="row").fit(points)
-    return np.array(model.clusterCenters())
+    with _cached(vectors.select("cust_id", "feature")) as points:
+        centres, _ = _refine(points, _starts(points, [k], seed), iterations)
+    return centres[0] if centres else np.empty((0, 0))
 
 
 def assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -53,49 +53,76 @@ def refine_centres(
     All sets share each pass over the data, and a set that has stopped moving drops out. The
     result does not depend on how the rows are ordered or partitioned. Values must be scaled.
     """
-    centres, costs = list(starts), [0.0] * len(starts)
-    moving = list(range(len(starts)))
-    points = vectors.select("feature").persist()
-    try:
-        for iteration in range(iterations + 1):
-            if not moving:
-                break
-            totals = _cluster_totals(points, [centres[number] for number in moving])
-            for number, total in zip(list(moving), totals):
-                counts, sums = total[:, :1], total[:, 2:]
-                costs[number] = float(total[:, 1].sum())
-                means = np.divide(sums, counts, out=centres[number].copy(), where=counts > 0)
-                if iteration == iterations or np.array_equal(means, centres[number]):
-                    moving.remove(number)
-                else:
-                    centres[number] = means
-    finally:
-        points.unpersist()
-    return centres, costs
+    with _cached(vectors.select("feature")) as points:
+        return _refine(points, starts, iterations)
 
 
 def sweep_costs(
     vectors: DataFrame, sizes: Sequence[int], iterations: int, seed: int
 ) -> list[tuple[int, float]]:
-    """The clustering cost for each number of centres in ``sizes``.
-
-    Starts are drawn by k-means++ from a random pool of fixed size; all rows then refine them.
-    """
-    pool = first_vectors(vectors, [F.xxhash64("cust_id", F.lit(seed))], _START_POOL)
-    if not len(pool):
-        return []
-    random = np.random.default_rng(seed)
-    _, costs = refine_centres(vectors, [_spread_out(pool, k, random) for k in sizes], iterations)
+    """The clustering cost for each number of centres in ``sizes``; none without vectors."""
+    with _cached(vectors.select("cust_id", "feature")) as points:
+        _, costs = _refine(points, _starts(points, sizes, seed), iterations)
     return list(zip(sizes, costs))
 
 
-def _spread_out(pool: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` points, each drawn in proportion to its squared distance from those before."""
-    chosen = [pool[random.integers(len(pool))]]
-    gaps = squared_lengths(pool - chosen[0])
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _refine(
+    points: DataFrame, starts: Sequence[np.ndarray], iterations: int
+) -> tuple[list[np.ndarray], list[float]]:
+    centres, costs = list(starts), [0.0] * len(starts)
+    moving = list(range(len(starts)))
+    for iteration in range(iterations + 1):
+        if not moving:
+            break
+        totals = _cluster_totals(points, [centres[number] for number in moving])
+        for number, total in zip(list(moving), totals):
+            counts, sums = total[:, :1], total[:, 2:]
+            costs[number] = float(total[:, 1].sum())
+            means = np.divide(sums, counts, out=centres[number].copy(), where=counts > 0)
+            if iteration == iterations or np.array_equal(means, centres[number]):
+                moving.remove(number)
+            else:
+                centres[number] = means
+    return centres, costs
+
+
+def _starts(points: DataFrame, sizes: Sequence[int], seed: int) -> list[np.ndarray]:
+    """Start centres for each of ``sizes``, by scalable k-means++ (Bahmani et al., 2012).
+
+    In each of a few passes, every row can be drawn in proportion to its squared distance from those
+    drawn before. These candidates, weighted by the rows nearest to them, stand for the whole table.
+    """
+    candidates = first_vectors(points, [F.xxhash64(F.lit(seed), "cust_id"), "cust_id"], 1)
+    if not len(candidates):
+        return []
+    for number in range(_SEEDING_PASSES):
+        draw = F.xxhash64(F.lit(seed), F.lit(number), "cust_id") / 2.0**64 + 0.5
+        # The earliest of exponential waits are a weighted sample without replacement.
+        wait = F.try_divide(-F.log(draw), "sq_distance")
+        apart = assign(points, candidates).where("sq_distance > 0")
+        drawn = first_vectors(apart, [wait, "cust_id"], _SEEDS_PER_CENTRE * max(sizes))
+        candidates = np.unique([*candidates, *drawn], axis=0)
+    weights, random = _cluster_totals(points, [candidates])[0][:, 0], np.random.default_rng(seed)
+    return [_spread_out(candidates, weights, k, random) for k in sizes]
+
+
+def _spread_out(
+    pool: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Up to ``k`` points, each drawn by its weight and its squared distance from those before."""
+    chosen = [random.choice(pool, p=weights / weights.sum())]
+    gaps = weights * squared_lengths(pool - chosen[0])
     while len(chosen) < k and gaps.any():
-        chosen.append(pool[random.choice(len(pool), p=gaps / gaps.sum())])
-        gaps = np.minimum(gaps, squared_lengths(pool - chosen[-1]))
+        chosen.append(random.choice(pool, p=gaps / gaps.sum()))
+        gaps = np.minimum(gaps, weights * squared_lengths(pool - chosen[-1]))
     return np.array(chosen)
 
 

@@ -38,8 +38,8 @@ def best_matches(
     """One row per query and each of its ``size`` best targets, with ``score`` and ``rank``.
 
     Each side has its id first, a ``vector``, and any further columns; all but the vectors are
-    carried into the result. ``make_cells`` (see ``functions.cells``) decides what is best and
-    whether the search is exact. ``barred`` holds pairs of ids that must not be matched.
+    carried into the result. ``make_cells`` (see ``functions.cells``) decides what is best.
+    ``barred`` holds pairs of ids that must not be matched. The search is exact by either route.
 
     Up to ``block_rows`` targets are broadcast, and the queries stay where they are. More are cut
     into cells and blocks of that size. Each query then goes to its most promising block first,
@@ -50,6 +50,12 @@ def best_matches(
     return search.by_broadcast() if count <= block_rows else search.by_cells(count)
 
 
+def scored_pair_schema(queries: DataFrame, targets: DataFrame) -> StructType:
+    """The columns of both sides but their vectors, and a ``score``."""
+    fields = [field for field in (*queries.schema, *targets.schema) if field.name != "vector"]
+    return StructType(fields).toNullable().add("score", "double")
+
+
 def _routing(cells: Cells, filled: list[int]) -> tuple[Callable, Callable]:
     """Two column functions over the ``filled`` cells.
 
@@ -90,9 +96,7 @@ class _Search:
     def __post_init__(self) -> None:
         self.query_id, self.target_id = self.queries.columns[0], self.targets.columns[0]
         self.carried = [name for name in self.queries.columns if name != "vector"]
-        fields = [*self.queries.schema, *self.targets.schema]
-        self.schema = StructType([field for field in fields if field.name != "vector"])
-        self.schema = self.schema.toNullable().add("score", "double").add("rank", "integer")
+        self.schema = scored_pair_schema(self.queries, self.targets).add("rank", "integer")
 
     def by_broadcast(self) -> DataFrame:
         size, carried, targets = self.size, self.carried, self.targets.toArrow()

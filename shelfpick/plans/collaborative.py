@@ -20,10 +20,12 @@ from shelfpick.operators.als import CUSTOMER, AlsSettings
 from shelfpick.operators.factors import MODEL_SCHEMA, FactorModel, as_model_rows
 from shelfpick.operators.joins import HotKeys
 from shelfpick.operators.metrics import rmse
+from shelfpick.operators.probing import PROBES
 from shelfpick.plans.ratings import ratings_with_rejects, shop_ratings, with_stage_inputs
 from shelfpick.session import few_rows, no_rows, side_by_side
+from shelfpick.sources.files import MissingInputError
 from shelfpick.sources.scratch import materialize
-from shelfpick.sources.shop import MissingInputError, Shop
+from shelfpick.sources.shop import Shop
 from shelfpick.sources.versioned import VersionedTable
 from shelfpick.sources.warehouse import Warehouse
 
@@ -54,8 +56,8 @@ def load_model(warehouse: Warehouse) -> FactorModel:
     return FactorModel.from_table(saved.read())
 
 
-def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(shop_ratings(Shop(spark, data_dir)))
+def _ratings(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    return materialize(shop_ratings(Shop(spark, data_dir, log_dir)))
 
 
 def _model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorModel:
@@ -81,13 +83,16 @@ def als_recall(
     return publish_als(shop, warehouse, size)
 
 
-def als_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def als_factors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Train the factor model and save its vectors under their original ids, for later scoring.
 
     The result is the saved model: one row per rated customer and good, told apart by ``side``.
     """
     saved = model_table(Warehouse(spark, output_dir))
-    saved.replace(saved.next_version(), FactorModel.fit(_ratings(spark, data_dir)).as_table())
+    model = FactorModel.fit(_ratings(spark, data_dir, log_dir))
+    saved.replace(saved.next_version(), model.as_table())
     return saved.read()
 
 
@@ -138,14 +143,14 @@ def als_recall_approx(
     data_dir: str,
     model_dir: str | None = None,
     size: int = LIST_SIZE,
-    reach: float = 0.85,
+    probes: int = PROBES,
 ) -> DataFrame:
     """Retrieve nearly all of each customer's best predicted goods, looking at fewer of the rest.
 
-    A good that is missed scores at most the last listed one divided by ``reach``. Each row carries
-    the two vectors behind its ``score``.
+    The goods fall into cells, and a customer is scored against the most promising ``probes`` of
+    them. Each row carries the two vectors behind its ``score``.
     """
-    return _model(spark, data_dir, model_dir).recommend(size, reach=reach, vectors=True)
+    return _model(spark, data_dir, model_dir).recommend_nearly(size, probes)
 
 
 def als_good_audience(

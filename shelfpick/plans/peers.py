@@ -1,8 +1,11 @@
-"""Jobs that group similar customers by k-means and recommend what a customer's group orders."""
+"""Jobs that group similar customers by k-means and recommend what a customer's group orders.
+
+The same tables and date always give the same groups. A report that is given a ``groups_dir``, the
+output location of a batch, describes the groups saved there, however the tables have changed since.
+"""
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +15,21 @@ from shelfpick.functions.cells import VoronoiCells
 from shelfpick.functions.columns import null_or_before
 from shelfpick.operators import kmeans, peer_groups
 from shelfpick.operators.features import FEATURES
+from shelfpick.operators.probing import probed_matches
 from shelfpick.operators.search import best_matches
 from shelfpick.operators.segments import group_candidates, group_lists
 from shelfpick.plans.catalogue import publish_sellable
 from shelfpick.plans.customers import customer_vectors
 from shelfpick.session import few_rows, side_by_side
 from shelfpick.sizing import spread
+from shelfpick.sources.files import MissingInputError
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.shop import Shop
 from shelfpick.sources.versioned import VersionedTable
 from shelfpick.sources.warehouse import Warehouse
 
 GROUP_FOLDER = "peer_group_recall"
+MEMBERS_FOLDER = "peer_group_members"
 
 
 def grouped_customers(shop: Shop, as_of: date, k: int = PEER_GROUPS) -> DataFrame:
@@ -32,11 +38,21 @@ def grouped_customers(shop: Shop, as_of: date, k: int = PEER_GROUPS) -> DataFram
     return kmeans.assign(vectors, kmeans.fit_centres(vectors, k, KMEANS_ITERATIONS, SEED))
 
 
+def _members(shop: Shop, groups_dir: str | None, as_of: date, k: int) -> DataFrame:
+    if not groups_dir:
+        return grouped_customers(shop, as_of, k)
+    saved = Warehouse(shop.spark, groups_dir)
+    if not saved.holds(MEMBERS_FOLDER):
+        raise MissingInputError(f"No peer groups are saved in {saved.root}; run the batch first")
+    return saved.read(MEMBERS_FOLDER)
+
+
 def publish_group(
     shop: Shop, warehouse: Warehouse, as_of: date, k: int = PEER_GROUPS, size: int = LIST_SIZE
 ) -> DataFrame:
-    """Group the active customers, and write each one's group list."""
-    members = materialize(grouped_customers(shop, as_of, k).select("cust_id", "groups"))
+    """Group the active customers, save them with their features, and write each one's list."""
+    saved = warehouse.publish(MEMBERS_FOLDER, grouped_customers(shop, as_of, k))
+    members = saved.select("cust_id", "groups")
     candidates = group_candidates(members, shop.orders, shop.order_items, size)
     return warehouse.publish(GROUP_FOLDER, candidates)
 
@@ -65,13 +81,14 @@ def group_top_goods(
     as_of: date = AS_OF,
     k: int = PEER_GROUPS,
     size: int = LIST_SIZE,
+    groups_dir: str | None = None,
 ) -> DataFrame:
     """List each peer group's most ordered goods once, for merchandisers to read.
 
     These are the lists that ``peer_group_recall`` hands to every member.
     """
     shop = Shop(spark, data_dir)
-    return group_lists(grouped_customers(shop, as_of, k), shop.orders, shop.order_items, size)
+    return group_lists(_members(shop, groups_dir, as_of, k), shop.orders, shop.order_items, size)
 
 
 def kmeans_groups(
@@ -118,27 +135,35 @@ def kmeans_fixed_start(
 
 
 def peer_group_profiles(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, k: int = PEER_GROUPS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    k: int = PEER_GROUPS,
+    groups_dir: str | None = None,
 ) -> DataFrame:
     """Describe each peer group by size, centre, tightness and spending, so it can be judged.
 
     ``centre`` is the members' mean vector and ``ssd`` their summed squared distances to it;
     ``buycount`` and ``pay`` are their unscaled totals.
     """
-    members = grouped_customers(Shop(spark, data_dir), as_of, k)
+    members = _members(Shop(spark, data_dir), groups_dir, as_of, k)
     totals = [F.sum(name).alias(name) for name in ("buycount", "pay")]
     return peer_groups.group_summaries(members, len(FEATURES), *totals)
 
 
 def peer_group_silhouette(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, k: int = PEER_GROUPS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    k: int = PEER_GROUPS,
+    groups_dir: str | None = None,
 ) -> DataFrame:
     """Score how well each customer fits their group, and so how far its list can be trusted.
 
     ``silhouette`` is near 1 deep inside a group, near 0 on a border, and negative for a customer
     who is closer to the members of another group.
     """
-    members = grouped_customers(Shop(spark, data_dir), as_of, k)
+    members = _members(Shop(spark, data_dir), groups_dir, as_of, k)
     scored = peer_groups.with_silhouette(members, len(FEATURES))
     return scored.select("cust_id", "groups", "silhouette")
 
@@ -181,18 +206,18 @@ def peer_group_migration(
 
 
 def lookalike_customers(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, size: int = 10, reach: float = 0.6
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, size: int = 10, exact: bool = False
 ) -> DataFrame:
     """Find each active customer's closest peers, a finer neighbourhood than their group.
 
-    The default ``reach`` finds nearly all of the true nearest; 1 finds them all, with more work.
+    Probing a few cells finds nearly all of the true nearest; ``exact`` finds all, with more work.
     """
     vectors = customer_vectors(Shop(spark, data_dir), as_of)
-    matches = best_matches(
-        vectors.selectExpr("cust_id", "feature AS vector"),
-        vectors.selectExpr("cust_id AS peer_id", "feature AS vector"),
-        size,
-        partial(VoronoiCells, reach=reach),
-        barred=vectors.selectExpr("cust_id", "cust_id AS peer_id"),
-    )
+    customers = vectors.selectExpr("cust_id", "feature AS vector")
+    peers = customers.withColumnRenamed("cust_id", "peer_id")
+    if exact:
+        themselves = vectors.selectExpr("cust_id", "cust_id AS peer_id")
+        matches = best_matches(customers, peers, size, VoronoiCells, barred=themselves)
+    else:
+        matches = probed_matches(customers, peers, size, VoronoiCells, others_only=True)
     return matches.selectExpr("cust_id", "rank", "peer_id", "sqrt(abs(score)) AS distance")
