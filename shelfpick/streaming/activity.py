@@ -1,6 +1,6 @@
 """What each customer is doing now: recent goods, visits and abandoned carts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +14,7 @@ from shelfpick.operators.ranking import top_per_group
 from shelfpick.plans import shared_sql
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.shop import Shop
-from shelfpick.sources.versioned import VersionedTable
+from shelfpick.sources.versioned import VersionedTable, by_hash, by_week
 from shelfpick.sources.warehouse import Warehouse
 from shelfpick.streaming.batches import store_each_batch
 from shelfpick.streaming.feeds import open_feed
@@ -22,20 +22,26 @@ from shelfpick.streaming.feeds import open_feed
 
 def recent_table(warehouse: Warehouse) -> VersionedTable:
     schema = "cust_id string, rank int, good_id string, last_time timestamp_ntz"
-    return warehouse.table("recent_goods", schema, key=["cust_id"])
+    return warehouse.table("recent_goods", schema, ["cust_id"], by_hash(warehouse.spark, "cust_id"))
 
 
 def visits_table(warehouse: Warehouse) -> VersionedTable:
+    """Each visit under every ``week`` that it reaches into, which is nearly always just one."""
     schema = (
         "cust_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, "
-        "actions bigint, score bigint"
+        "actions bigint, score bigint, week bigint"
     )
-    return warehouse.table("visits", schema, key=["cust_id", "visit_start"])
+    return warehouse.table("visits", schema, ["cust_id", "visit_start", "week"], "week")
+
+
+def stored_visits(warehouse: Warehouse) -> DataFrame:
+    """Every visit once."""
+    return visits_table(warehouse).read().where(f"week = {by_week('visit_start')}").drop("week")
 
 
 def carts_table(warehouse: Warehouse) -> VersionedTable:
-    schema = "cust_id string, good_id string, cart_time timestamp_ntz"
-    return warehouse.table("abandoned_carts", schema, key=[*PAIR, "cart_time"])
+    schema = "cust_id string, good_id string, cart_time timestamp_ntz, day date"
+    return warehouse.table("abandoned_carts", schema, [*PAIR, "day", "cart_time"], by_week("day"))
 
 
 def keep_recent_goods(
@@ -68,25 +74,30 @@ def keep_visits(
     """Add new visits, and replace the stored ones that a batch extends or joins together.
 
     Actions in one time slot as long as the gap always belong to one visit, so they are summed
-    before the shuffle. Even a crawler then has only one piece per slot to be put in order.
+    before the shuffle. Even a crawler then has only one piece per slot to be put in order, along
+    with its stored visits of the weeks that those pieces touch.
     """
-    table = visits_table(warehouse)
+    table, gap = visits_table(warehouse), f"INTERVAL {gap_seconds} SECONDS"
+
+    def weeks(start: str = "visit_start", end: str = "visit_end") -> Column:
+        return F.expr(f"explode(sequence({by_week(start)}, {by_week(end)})) AS week")
 
     def summarise(actions: DataFrame) -> DataFrame:
         slot = F.floor(second_number("time") / gap_seconds)
-        pieces = actions.groupBy("cust_id", slot).agg(
+        pieces = actions.groupBy("cust_id", slot.alias("slot")).agg(
             F.min("time").alias("visit_start"),
             F.max("time").alias("visit_end"),
             F.count("*").alias("actions"),
             F.sum(act_weight()).alias("score"),
         )
-        return pieces.join(shop.customers, "cust_id", "left_semi").select(table.columns)
+        return pieces.join(shop.customers, "cust_id", "left_semi").drop("slot")
 
     def store(pieces: DataFrame, number: int) -> None:
-        stored = table.read(pieces.select("cust_id").distinct())
+        touched = pieces.select("cust_id", weeks(f"visit_start - {gap}", f"visit_end + {gap}"))
+        stored = table.read(touched.distinct()).drop("week").distinct()
         in_order = Window.partitionBy("cust_id").orderBy("visit_start")
         reached = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        goes_on = F.col("visit_start") <= reached + F.expr(f"INTERVAL {gap_seconds} SECONDS")
+        goes_on = F.col("visit_start") <= reached + F.expr(gap)
         changed = materialize(
             stored.withColumn("stored_start", F.col("visit_start"))
             .unionByName(pieces, allowMissingColumns=True)
@@ -103,7 +114,8 @@ def keep_visits(
             )
             .where("has_news")
         )
-        replaced = changed.select("cust_id", F.explode("replaces").alias("visit_start"))
+        changed = changed.select("*", weeks())
+        replaced = changed.select("cust_id", "week", F.explode("replaces").alias("visit_start"))
         table.upsert(number, changed, delete=replaced)
 
     return store_each_batch(timed_actions(lines), store, summarise)
@@ -119,7 +131,7 @@ def keep_abandoned_carts(lines: DataFrame, shop: Shop, warehouse: Warehouse) ->
     buys_schema = (
         "cust_id string, good_id string, day date, last_buy timestamp_ntz, next_buy timestamp_ntz"
     )
-    buys = warehouse.table("daily_purchases", buys_schema, key=day_key)
+    buys = warehouse.table("daily_purchases", buys_schema, day_key, by_week("day"))
     deciding = [F.max("last_buy").alias("last_buy"), F.min("next_buy").alias("next_buy")]
 
     def summarise(actions: DataFrame) -> DataFrame:
@@ -148,11 +160,7 @@ def keep_abandoned_carts(lines: DataFrame, shop: Shop, warehouse: Warehouse) ->
             cust_id=shop.customers.select("cust_id"),
             good_id=sellable(shop.goods).select("good_id"),
         )
-        at_stake = (
-            new_carts.unionByName(carts.read(new_buys.select(PAIR)))
-            .distinct()
-            .withColumn("day", F.col("cart_time").cast("date"))
-        )
+        at_stake = new_carts.unionByName(carts.read(new_buys.select(day_key))).distinct()
         judged = materialize(at_stake.join(buys.read(news.select(day_key)), day_key, "left"))
         bought = F.expr("(cart_time <= last_buy OR cart_time + INTERVAL 1 DAY >= next_buy) IS TRUE")
         carts.upsert(number, judged.where(~bought), delete=judged.where(bought))
@@ -188,7 +196,7 @@ def stream_visits(
     shop = Shop(spark, data_dir)
     feed = open_feed(shop, "live_visits", output_dir, inbox_dir)
     feed.run(keep_visits(feed.log_lines(), shop, feed.warehouse))
-    return visits_table(feed.warehouse).read()
+    return stored_visits(feed.warehouse)
 
 
 def stream_abandoned_carts(
@@ -202,7 +210,7 @@ def stream_abandoned_carts(
     shop = Shop(spark, data_dir)
     feed = open_feed(shop, "live_abandoned_carts", output_dir, inbox_dir)
     feed.run(keep_abandoned_carts(feed.log_lines(), shop, feed.warehouse))
-    return carts_table(feed.warehouse).read()
+    return carts_table(feed.warehouse).read().drop("day")
 
 
 RECENT_GOODS_SQL = f"""

@@ -18,7 +18,7 @@ from shelfpick.plans.customers import FEATURE_MODEL_FOLDER, learn_features, shop
 from shelfpick.sources import files
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.shop import Shop
-from shelfpick.sources.versioned import VersionedTable
+from shelfpick.sources.versioned import VersionedTable, by_hash, by_id_run
 from shelfpick.sources.warehouse import Warehouse
 from shelfpick.streaming.batches import store_each_batch
 from shelfpick.streaming.feeds import open_feed
@@ -28,7 +28,8 @@ CENTRES_FILE = "centres.json"
 
 def totals_table(warehouse: Warehouse) -> VersionedTable:
     schema = f"cust_id string, buycount bigint, pay {MONEY}"
-    return warehouse.table("purchase_totals", schema, key=["cust_id"])
+    by_buyer = by_hash(warehouse.spark, "cust_id")
+    return warehouse.table("purchase_totals", schema, ["cust_id"], by_buyer)
 
 
 def placement_table(warehouse: Warehouse) -> VersionedTable:
@@ -47,7 +48,8 @@ def keep_purchase_totals(
     """
     totals = totals_table(warehouse)
     ledger_schema = f"ord_id bigint, cust_id string, amount {MONEY}"
-    ledger = warehouse.table("order_ledger", ledger_schema, key=["ord_id"])
+    by_order = by_id_run(warehouse.spark, "ord_id")
+    ledger = warehouse.table("order_ledger", ledger_schema, ["ord_id"], by_order)
 
     def per_order(arrivals: DataFrame) -> DataFrame:
         heads = arrivals.where("cust_id IS NOT NULL").select("ord_id", "cust_id")

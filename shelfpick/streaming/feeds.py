@@ -1,22 +1,22 @@
 """Where a streaming job's rows come from: a watched inbox, or a replay of the archived tables."""
 
-from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from shelfpick.functions.columns import midnight
 from shelfpick.operators.joins import lookup_join
-from shelfpick.session import side_by_side
+from shelfpick.session import STATE_SETTINGS, prefer, side_by_side
 from shelfpick.sources import files
 from shelfpick.sources.logs import watch_log_files, write_log_files
 from shelfpick.sources.shop import SCHEMAS, MissingInputError, Shop
 from shelfpick.sources.warehouse import Warehouse
 
 DELIVERIES = 3
+BATCH_BYTES_SETTING = "spark.shelfpick.stream.batchBytes"
+_BATCH_BYTES = 64 << 30
 _LOGS = "logs"
 
 
@@ -24,7 +24,8 @@ class Inbox:
     """A folder in which new rows arrive as whole files.
 
     A table's rows come as Parquet files below ``<folder>/<table>``, and raw log lines as ``*.log``
-    files below ``<folder>/logs``. The job's tables and checkpoints are kept in ``warehouse``.
+    files below ``<folder>/logs``. The job's tables and checkpoints are kept in ``warehouse``. A
+    backlog is taken in batches of ``spark.shelfpick.stream.batchBytes`` per source, 64 GB unless set.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str):
@@ -38,7 +39,7 @@ class Inbox:
 
     def log_files(self) -> DataFrame:
         """The ``line`` values of the arriving log files."""
-        return watch_log_files(self.spark, self._watched(_LOGS))
+        return watch_log_files(self._reader(), self._watched(_LOGS))
 
     def log_lines(self) -> DataFrame:
         """The arriving ``line`` values, for a job that does not mind how they are stored."""
@@ -46,6 +47,7 @@ class Inbox:
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Resume the writers from their checkpoints, take in all that has arrived, and stop."""
+        prefer(self.spark, STATE_SETTINGS)
         queries = []
         try:
             for place, writer in enumerate(writers):
@@ -58,8 +60,12 @@ class Inbox:
             for query in queries:
                 query.stop()
 
+    def _reader(self) -> DataStreamReader:
+        most_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+        return self.spark.readStream.option("maxBytesPerTrigger", most_bytes)
+
     def _watch_parquet(self, name: str, schema: str) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        reader = self._reader().schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(self._watched(name))
 
     def _watched(self, name: str) -> str:
@@ -119,7 +125,9 @@ class Replay(Inbox):
             super().run(*writers)
 
     def _scattered(self, rows: DataFrame) -> Column:
-        return F.pmod(F.xxhash64(*rows.columns), F.lit(self.deliveries))
+        """A row's place in the archive enters the draw, so repeats can come in later deliveries."""
+        draw = F.xxhash64(F.monotonically_increasing_id(), *rows.columns)
+        return F.pmod(draw, F.lit(self.deliveries))
 
     def _waiting(self, name: str) -> str:
         return self.warehouse.path(f"waiting/{name}")
@@ -134,14 +142,23 @@ class Replay(Inbox):
 
 
 class ReplayInTimeOrder(Replay):
-    """A replay of the log, the orders and their lines as they happened, cut at the ``pauses``."""
+    """A replay of the log, the orders and their lines as they happened.
+
+    The deliveries are equal spans of the log's days. Each is one batch, as its files are not in
+    order of time.
+    """
+
+    def __init__(self, warehouse: Warehouse, shop: Shop, deliveries: int = DELIVERIES):
+        super().__init__(warehouse, shop, deliveries)
+        first, last = shop.log.agg(F.min("log_date"), F.max("log_date")).first()
+        shares = range(1, deliveries if first else 0)
+        self.pauses = [first + (last - first) * share / deliveries for share in shares]
 
-    def __init__(self, warehouse: Warehouse, shop: Shop, pauses: Sequence[date]):
-        super().__init__(warehouse, shop, deliveries=len(pauses) + 1)
-        self.pauses = pauses
+    def _reader(self) -> DataStreamReader:
+        return self.spark.readStream
 
     def table(self, name: str) -> DataFrame:
-        rows = self.shop.table(name)
+        rows = self.shop.log if name == "action_log" else self.shop.table(name)
         if name == "order_items":
             rows = lookup_join(rows, self.shop.orders.drop("cust_id"), "ord_id", "left")
         time = F.col("log_date" if name == "action_log" else "ord_time")

@@ -12,7 +12,7 @@ from shelfpick.operators.catalogue import sellable
 from shelfpick.operators.ranking import top_per_group
 from shelfpick.plans import shared_sql
 from shelfpick.sources.shop import Shop
-from shelfpick.sources.versioned import VersionedTable
+from shelfpick.sources.versioned import VersionedTable, by_week
 from shelfpick.sources.warehouse import Warehouse
 from shelfpick.streaming.batches import store_each_batch
 from shelfpick.streaming.feeds import open_feed
@@ -24,7 +24,7 @@ def hot_table(warehouse: Warehouse) -> VersionedTable:
 
 def trending_table(warehouse: Warehouse) -> VersionedTable:
     schema = "period_start timestamp_ntz, rank int, good_id string, score bigint"
-    return warehouse.table("trending_goods", schema, key=["period_start"])
+    return warehouse.table("trending_goods", schema, ["period_start"], by_week("period_start"))
 
 
 def keep_hot_goods(
