@@ -10,6 +10,9 @@ ACTION_FIELDS = ("act", "act_time", "cust_id", "good_id", "browse")
 ACT_WEIGHTS = {"BROWSE": 1, "COLLECT": 2, "BUYCAR": 3}
 OTHER_ACT_WEIGHT = 8
 
+# What the log has for the customer where a visitor has no account.
+GUEST = "-"
+
 _TIME_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
 

@@ -31,9 +31,12 @@ def owned_goods(order_items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def daily_purchases(order_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """``cust_id``, ``good_id`` and ``day`` of each line whose order has a buyer and a time."""
-    dated = orders.dropna().selectExpr("ord_id", "cust_id", "date(ord_time) AS day")
-    return ordered_goods(order_items, dated).select("cust_id", "good_id", "day")
+    """``cust_id``, ``good_id`` and ``day`` of each line that buys something, on a timed order.
+
+    Returns and lines without an amount buy nothing. Guests have a null ``cust_id``.
+    """
+    dated = orders.selectExpr("ord_id", "cust_id", "date(ord_time) AS day").dropna(subset="day")
+    return ordered_goods(order_items.where("buy_num > 0"), dated).select("cust_id", "good_id", "day")
 
 
 def orders_of(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What follows what in time: the next good in a visit, and the next order of the same good."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,11 +53,13 @@ def top_successors(
     return best.select("good_id", "rank", "next_id", "customers")
 
 
-def due_again(purchases: DataFrame, as_of: date) -> DataFrame:
-    """The pairs among ``purchases`` whose usual time between orders has run out by ``as_of``.
+def due_again(
+    purchases: DataFrame, as_of: date, least_order_days: int, expiry_days: int
+) -> DataFrame:
+    """The pairs whose usual time between orders ran out in the ``expiry_days`` up to ``as_of``.
 
-    ``purchases`` have a ``day``. A pair needs orders on two days to have a ``usual_gap``: the mean
-    number of days between them, rounded up.
+    ``purchases`` have a ``day``. A pair needs ``least_order_days`` of them, two at the very least.
+    Its ``usual_gap`` is the mean number of days between them, rounded up.
     """
     usual_gap = F.ceil(F.try_divide(F.datediff("last_day", "first_day"), F.col("order_days") - 1))
     return (
@@ -67,9 +69,9 @@ def due_again(purchases: DataFrame, as_of: date) -> DataFrame:
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
         )
-        .where("order_days > 1")
+        .where(F.col("order_days") >= least_order_days)
         .withColumn("usual_gap", usual_gap.cast("int"))
         .withColumn("due_day", F.date_add("last_day", "usual_gap"))
-        .where(F.col("due_day") <= as_of)
+        .where(F.col("due_day").between(as_of - timedelta(expiry_days), as_of))
         .select(*PAIR, "order_days", "usual_gap", "due_day")
     )

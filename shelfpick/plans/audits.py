@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpick.operators.actions import PAIR, timed_actions
+from shelfpick.functions.actions import GUEST
+from shelfpick.operators.actions import PAIR, parse_actions, with_time
 from shelfpick.operators.audits import log_faults, purchase_agreement, table_faults
+from shelfpick.operators.catalogue import sellable
 from shelfpick.operators.purchases import daily_purchases
 from shelfpick.plans import shared_sql
 from shelfpick.sources.shop import Shop
@@ -31,13 +33,16 @@ def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each day's BUY lines with its orders, to show what purchases the ratings miss.
 
-    A purchase is a customer, a good and a day, counted once. ``logged_share`` is the share of the
-    ordered ones that the log knows of, and null on a day without any.
+    A purchase is a customer, a good and a day, counted once; a return is none, and all guests are
+    one customer on both sides. A BUY line goes by its own time, or by its file's day if that is not
+    valid. An ordered purchase is ``rated``, or ``logged_unrated`` because its customer is unknown or
+    its good not on sale, or ``only_ordered``. ``rated_share`` is null on a day without orders.
     """
     shop = Shop(spark, data_dir)
-    buys = timed_actions(shop.log.where(F.col("line").startswith("BUY ")))
-    logged = buys.selectExpr(*PAIR, "date(time) AS day")
-    return purchase_agreement(daily_purchases(shop.order_items, shop.orders), logged)
+    buys = with_time(parse_actions(shop.log.where(F.col("line").startswith("BUY "))))
+    logged = buys.selectExpr(*PAIR, "coalesce(date(time), log_date) AS day")
+    ordered = daily_purchases(shop.order_items, shop.orders).fillna({"cust_id": GUEST})
+    return purchase_agreement(ordered, logged, shop.customers, sellable(shop.goods))
 
 
 SOURCE_TABLE_AUDIT_SQL = """
@@ -84,19 +89,22 @@ GROUP BY log_file
 """
 
 PURCHASE_LOG_AUDIT_SQL = f"""
-WITH {shared_sql.ACTIONS},
+WITH {shared_sql.RATINGS},
 ordered AS (
-    SELECT DISTINCT cust_id, good_id, ord_time::DATE AS day, 1 AS in_orders
+    SELECT DISTINCT coalesce(cust_id, '{GUEST}') AS cust_id, good_id, ord_time::DATE AS day,
+           1 AS in_orders
     FROM shop_orders JOIN order_items USING (ord_id)
-    WHERE cust_id IS NOT NULL AND good_id IS NOT NULL AND ord_time IS NOT NULL
+    WHERE buy_num > 0 AND good_id IS NOT NULL AND ord_time IS NOT NULL
 ),
 logged AS (
-    SELECT DISTINCT cust_id, good_id, time::DATE AS day, 1 AS in_log
-    FROM actions WHERE act = 'BUY' AND time IS NOT NULL
+    SELECT DISTINCT cust_id, good_id, coalesce(time::DATE, log_date) AS day, 1 AS in_log
+    FROM actions WHERE act = 'BUY'
 )
-SELECT day, count(in_orders + in_log) AS in_both, count(*) - count(in_log) AS only_ordered,
-       count(*) - count(in_orders) AS only_logged,
-       count(in_orders + in_log) / nullif(count(in_orders), 0) AS logged_share
+SELECT day, count(in_orders + in_log + score) AS rated,
+       count(in_orders + in_log) - rated AS logged_unrated,
+       count(*) - count(in_log) AS only_ordered, count(*) - count(in_orders) AS only_logged,
+       rated / nullif(count(in_orders), 0) AS rated_share
 FROM ordered FULL JOIN logged USING (cust_id, good_id, day)
+LEFT JOIN ratings USING (cust_id, good_id)
 GROUP BY day
 """

@@ -15,6 +15,9 @@ from shelfpick.operators.sequences import due_again, top_successors, visit_moves
 from shelfpick.plans import shared_sql
 from shelfpick.sources.shop import Shop
 
+LEAST_ORDER_DAYS = 3
+REMINDER_DAYS = 30
+
 
 def viewed_next(
     spark: SparkSession, data_dir: str, gap_seconds: int = VISIT_GAP_SECONDS, size: int = LIST_SIZE
@@ -29,16 +32,24 @@ def viewed_next(
 
 
 def repurchase_recall(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, size: int = LIST_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    size: int = LIST_SIZE,
+    least_order_days: int = LEAST_ORDER_DAYS,
+    expiry_days: int = REMINDER_DAYS,
 ) -> DataFrame:
     """Remind active customers of the sellable goods they order regularly and are due to need.
 
     The served lists leave out all that a customer has ordered; this one brings back the goods that
-    get used up. Those ordered on the most days come first, then those that fell due last.
+    get used up. A habit takes ``least_order_days`` days with a purchase, returns not counted, and a
+    reminder lapses ``expiry_days`` after it fell due. Goods bought on the most days come first, then
+    those that fell due last.
     """
     shop = Shop(spark, data_dir)
-    orders = shop.orders.where(F.col("ord_time") < midnight(as_of))
-    due = due_again(daily_purchases(shop.order_items, orders), as_of)
+    orders = shop.orders.where(F.isnotnull("cust_id") & (F.col("ord_time") < midnight(as_of)))
+    purchases = daily_purchases(shop.order_items, orders)
+    due = due_again(purchases, as_of, least_order_days, expiry_days)
     offered = among(due, active(shop.customers), sellable(shop.goods))
     habits_first = [F.desc("order_days"), F.desc("due_day"), "good_id"]
     best = top_per_group(offered, ["cust_id"], habits_first, size)
@@ -70,7 +81,7 @@ WITH days AS (
     SELECT DISTINCT cust_id, good_id, ord_time::DATE AS day
     FROM shop_orders JOIN order_items USING (ord_id) JOIN customs USING (cust_id)
     JOIN goods USING (good_id)
-    WHERE ord_time < '{AS_OF}' AND active <> 0 AND is_sale = 1
+    WHERE ord_time < '{AS_OF}' AND active <> 0 AND is_sale = 1 AND buy_num > 0
 ),
 gaps AS (
     SELECT *, day - lag(day) OVER (PARTITION BY cust_id, good_id ORDER BY day) AS gap FROM days
@@ -85,5 +96,7 @@ SELECT cust_id,
            PARTITION BY cust_id ORDER BY order_days DESC, due_day DESC, good_id
        )::INT AS rank,
        good_id, order_days, usual_gap, due_day
-FROM habits WHERE due_day <= '{AS_OF}' QUALIFY rank <= {LIST_SIZE}
+FROM habits
+WHERE order_days >= {LEAST_ORDER_DAYS} AND DATE '{AS_OF}' - due_day BETWEEN 0 AND {REMINDER_DAYS}
+QUALIFY rank <= {LIST_SIZE}
 """
