@@ -102,44 +102,45 @@ def training_table(shop: Shop, history: History, label_days: int) -> DataFrame:
     )
 
 
-def distinct_examples(examples: DataFrame) -> DataFrame:
+def distinct_examples(examples: DataFrame, counts: Sequence[str] = COUNTS) -> DataFrame:
     """Each combination of counts and label once, with the number of examples as its ``weight``."""
-    return examples.groupBy(*COUNTS, "label").agg(F.count("*").alias("weight"))
+    return examples.groupBy(*counts, "label").agg(F.count("*").alias("weight"))
 
 
 @dataclass(frozen=True)
 class PurchaseModel:
-    """A fitted logistic regression with an intercept and no penalty."""
+    """A fitted logistic regression on some ``counts``, with an intercept and no penalty."""
 
     regression: LogisticRegressionModel
+    counts: Sequence[str] = COUNTS
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "PurchaseModel":
+    def fit(cls, examples: DataFrame, counts: Sequence[str] = COUNTS) -> "PurchaseModel":
         """Fit by maximum likelihood. With one label only, that is the prediction; with none, 0.
 
         Equal examples are merged and weighted first, which leaves the likelihood as it is and
         spares every iteration most of the rows.
         """
-        weighted = materialize(distinct_examples(examples))
+        weighted = materialize(distinct_examples(examples, counts))
         if weighted.isEmpty():
-            nothing_bought = [f"0 AS {name}" for name in (*COUNTS, "label")]
+            nothing_bought = [f"0 AS {name}" for name in (*counts, "label")]
             weighted = examples.sparkSession.range(1).selectExpr(*nothing_bought, "1 AS weight")
-        inputs = array_to_vector(F.array(*map(F.log1p, COUNTS)))
+        inputs = array_to_vector(F.array(*map(F.log1p, counts)))
         regression = LogisticRegression(
             family="binomial", weightCol="weight", maxIter=200, tol=1e-12
         )
-        return cls(regression.fit(weighted.withColumn("features", inputs)))
+        return cls(regression.fit(weighted.withColumn("features", inputs)), counts)
 
     @classmethod
-    def load(cls, path: str) -> "PurchaseModel":
-        return cls(LogisticRegressionModel.load(path))
+    def load(cls, path: str, counts: Sequence[str] = COUNTS) -> "PurchaseModel":
+        return cls(LogisticRegressionModel.load(path), counts)
 
     def save(self, path: str) -> None:
         self.regression.write().overwrite().save(path)
 
     def probability(self) -> Column:
-        """The chance of label 1, as a plain expression over the six counts."""
+        """The chance of label 1, as a plain expression over the counts."""
         margin = F.lit(self.regression.intercept)
-        for name, weight in zip(COUNTS, self.regression.coefficients.toArray()):
+        for name, weight in zip(self.counts, self.regression.coefficients.toArray()):
             margin += F.log1p(name) * float(weight)
         return 1 / (1 + F.exp(-margin))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfpick.defaults import AS_OF, CUTOFF, LABEL_DAYS, LIST_SIZE
 from shelfpick.operators.actions import PAIR
-from shelfpick.operators.candidates import Candidates, best_sellers_only, most_personal_first
+from shelfpick.operators.candidates import RANKS, Candidates, best_sellers_only, most_personal_first
 from shelfpick.operators.catalogue import sellable
 from shelfpick.operators.metrics import classifier_quality, list_quality
 from shelfpick.operators.purchase_model import COUNTS, History, PurchaseModel, training_table
@@ -36,19 +36,33 @@ class Ranker:
     goods: DataFrame
 
     @classmethod
-    def train(cls, shop: Shop, as_of: date, label_days: int, path: str) -> "Ranker":
-        """Learn from the ``label_days`` before ``as_of``, and use the model saved at ``path``."""
+    def train(cls, shop: Shop, as_of: date, label_days: int, warehouse: Warehouse) -> "Ranker":
+        """Learn from the ``label_days`` before ``as_of``, and use the model as it is saved."""
         earlier, history = History.before_each(shop, as_of - timedelta(days=label_days), as_of)
-        PurchaseModel.fit(training_table(shop, earlier, label_days)).save(path)
-        return cls(PurchaseModel.load(path), history, history.with_good_lines(sellable(shop.goods)))
+        fitted = PurchaseModel.fit(training_table(shop, earlier, label_days))
+        warehouse.swap_in(MODEL_FOLDER, fitted.save)
+        model = PurchaseModel.load(warehouse.path(MODEL_FOLDER))
+        return cls(model, history, history.with_good_lines(sellable(shop.goods)))
 
     def most_probable_first(self, lists: Candidates, owned: DataFrame, size: int) -> DataFrame:
         """Each customer's ``size`` servable candidates with the highest ``probability``."""
-        candidates = lists.servable(self.goods, owned, self.history.pairs)
-        counted = self.history.with_buycount(candidates).fillna(0, COUNTS)
-        scored = counted.select(*PAIR, self.model.probability().alias("probability"))
+        candidates = lists.servable(self.goods, owned, self.history.pairs, self.history.buyers)
+        probability = self.model.probability().alias("probability")
+        scored = candidates.fillna(0, COUNTS).select(*PAIR, probability, *RANKS)
         best = top_per_group(scored, ["cust_id"], [F.desc("probability"), "good_id"], size)
-        return best.select("cust_id", "rank", "good_id", "probability")
+        return best.select("cust_id", "rank", "good_id", "probability", *RANKS)
+
+
+def ranked_lists(
+    shop: Shop, warehouse: Warehouse, as_of: date, label_days: int, size: int, reuse: bool = False
+) -> DataFrame:
+    """Publish or ``reuse`` the three lists, train the model beside them, and rank what they offer."""
+    lists, ranker = side_by_side(
+        shop.spark,
+        partial(published_lists, shop, warehouse, as_of, reuse),
+        partial(Ranker.train, shop, as_of, label_days, warehouse),
+    )
+    return ranker.most_probable_first(lists, owned_goods(shop.order_items, shop.orders), size)
 
 
 def lr_training_table(
@@ -74,15 +88,15 @@ def lr_model_roundtrip(
 
     ``probability`` and ``loaded_probability`` are equal if the saved model is fit to be served.
     """
-    path = Warehouse(spark, output_dir).path(MODEL_FOLDER)
+    warehouse = Warehouse(spark, output_dir)
     examples = materialize(lr_training_table(spark, data_dir, cutoff, label_days))
     model = PurchaseModel.fit(examples)
-    model.save(path)
+    warehouse.swap_in(MODEL_FOLDER, model.save)
     return examples.select(
         *PAIR,
         "label",
         model.probability().alias("probability"),
-        PurchaseModel.load(path).probability().alias("loaded_probability"),
+        PurchaseModel.load(warehouse.path(MODEL_FOLDER)).probability().alias("loaded_probability"),
     )
 
 
@@ -94,20 +108,16 @@ def lr_rank(
     reuse: bool = False,
     label_days: int = LABEL_DAYS,
     size: int = LIST_SIZE,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Publish each customer's merged, filtered candidates that they are most likely to order.
 
     The model learns from the ``label_days`` before ``as_of``, and scores with all that is known by
     ``as_of``.
     """
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    lists, ranker = side_by_side(
-        spark,
-        partial(published_lists, shop, warehouse, as_of, reuse),
-        partial(Ranker.train, shop, as_of, label_days, warehouse.path(MODEL_FOLDER)),
-    )
-    owned = owned_goods(shop.order_items, shop.orders)
-    return warehouse.publish("ranked_lists", ranker.most_probable_first(lists, owned, size))
+    shop, warehouse = Shop(spark, data_dir, log_dir), Warehouse(spark, output_dir)
+    lists = ranked_lists(shop, warehouse, as_of, label_days, size, reuse)
+    return warehouse.publish("ranked_lists", lists.drop(*RANKS))
 
 
 def lr_backtest(
@@ -161,7 +171,7 @@ def ranking_backtest(
     lists, ranker, wanted = side_by_side(
         spark,
         partial(published_lists, past, warehouse, cutoff),
-        partial(Ranker.train, past, cutoff, LABEL_DAYS, warehouse.path(MODEL_FOLDER)),
+        partial(Ranker.train, past, cutoff, LABEL_DAYS, warehouse),
         partial(materialize, bought_since(shop, cutoff).join(owned, PAIR, "left_anti")),
     )
     servable = servable_candidates(past, lists)
