@@ -31,6 +31,8 @@ _CLOSES = {
     "tr": {"p", "td", "th", "tr"},
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The standard parser raises an error on these, and on marked sections that it does not know.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # As in browsers, elements nested deeper than this join their ancestor. Their text is kept.
 _DEEPEST = 128
 
@@ -68,7 +70,7 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     is white space, and two in a row end a block. Broken markup is repaired, never refused.
     """
     builder = _TreeBuilder()
-    builder.feed(html.replace("<![", "<!"))
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<!"))
     builder.close()
     builder.end_block()
     return builder.elements, builder.blocks

@@ -79,7 +79,8 @@ def main_texts(htmls: Sequence[str]) -> list[str]:
     slots = induce(parsed)
     pages = [_Page(elements, blocks) for elements, blocks in parsed]
     varying = _varying_text(pages, slots)
-    articles = [page.article(slots, varying) for page in pages]
+    lists = {slots[element] for element in slots if _holds_records(element)}
+    articles = [page.article(slots, varying, lists) for page in pages]
     template = _template(articles, slots)
     return [
         "\n\n".join(b.text for b in article if (slots[b.element], b.text) not in template)
@@ -130,7 +131,7 @@ class _Page:
         weight = _LANDMARK_WEIGHT if self._landmarks[box] else 1
         return weight * _HEADLINE_WEIGHT if box in self._headed else weight
 
-    def article(self, slots: dict[Element, Slot], varying: Counter) -> list[Block]:
+    def article(self, slots: dict[Element, Slot], varying: Counter, lists: set[Slot]) -> list[Block]:
         """The blocks of the box whose slot varies most, of its sections, and its headline."""
         main = max(self.boxes.values(), key=lambda box: varying[slots[box]])
         parts = {main}
@@ -139,15 +140,15 @@ class _Page:
         if (landmark := self._landmarks[main]) and landmark.tag == "article":
             parts = {landmark}
         inside = [b for b in self.blocks if not parts.isdisjoint(b.element.lineage())]
-        asides = self._asides(main, inside)
+        asides = self._asides(main, inside, {e for e in self.boxes if slots[e] in lists})
         inside = [block for block in inside if asides.isdisjoint(block.element.lineage())]
         if inside and all(block.element.tag != "h1" for block in inside):
             before = takewhile(lambda block: block is not inside[0], self.blocks)
             return [b for b in before if b.element.tag == "h1" and not b.linked][-1:] + inside
         return inside
 
-    def _asides(self, main: Element, inside: list[Block]) -> set[Element]:
-        """What an article holds besides itself: lists of links, and records after its last word."""
+    def _asides(self, main: Element, inside: list[Block], lists: set[Element]) -> set[Element]:
+        """What an article holds besides itself: boxes of links, and ``lists`` after its end."""
         unlinked, is_trailing, last_word_passed = Counter(), {}, True
         for block in reversed(inside):
             box = self.boxes[block.element]
@@ -155,16 +156,17 @@ class _Page:
             for element in block.element.lineage():
                 unlinked[element] += len(block.text) - 2 * block.linked
                 is_trailing[element] = last_word_passed
-
-        def holds_records(element: Element) -> bool:
-            records = Counter(c.label for c in element.children if c.label and c.tag != "p")
-            return max(records.values(), default=0) > 1
-
         containers = (e for e in unlinked if e.tag in ("div", "section", "ul", "ol"))
-        asides = {e for e in containers if unlinked[e] < 0 or is_trailing[e] and holds_records(e)}
+        asides = {e for e in containers if unlinked[e] < 0 or is_trailing[e] and e in lists}
         return asides - set(main.lineage())
 
 
+def _holds_records(element: Element) -> bool:
+    """Whether an element repeats a box of one class, as a list of comments does."""
+    labels = [c.label for c in element.children if c.label and c.tag in ("article", "div", "li")]
+    return len(set(labels)) < len(labels)
+
+
 def _frames(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """Elements around the article, such as ``<div class="has-sidebar">``, whatever they are called."""
     sizes = Counter()

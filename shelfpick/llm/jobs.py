@@ -162,7 +162,7 @@ WITH texts AS (
 ), windows AS (
     SELECT is_item, id, size, unnest(range(1, len(words) - size + 2)) AS start,
         unnest(list_transform(range(1, len(words) - size + 2),
-            place -> array_to_string(words[place:place + size - 1], ' '))) AS passage
+            lambda place: array_to_string(words[place:place + size - 1], ' '))) AS passage
     FROM worded JOIN sizes ON NOT is_item OR size = least(len(words), 10)
 ), hit_words AS (
     SELECT doc.id AS doc_id, item.id::VARCHAR AS item,

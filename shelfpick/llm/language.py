@@ -8,6 +8,7 @@ that some language knows.
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import cache, partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ UNDETERMINED = "und"
 _WHOLE_WORD = 0
 # What a language has not kept counts as this many times rarer than the rarest it could keep.
 _UNSEEN_DISCOUNT = 10
+_FEATURE_COUNTS = "lang string, order long, feature string, count long"
 
 
 class LanguageModel:
@@ -133,8 +135,12 @@ def train_language_model(
         .groupBy("lang", "word")
         .agg(F.sum("count").alias("count"))
     )
-    whole = words.select("lang", F.lit(_WHOLE_WORD), "word", "count")
-    counts = materialize(_count_grams(spread(words, "word"), longest_gram).union(whole))
+    counts = materialize(
+        spread(words, "word")
+        .mapInArrow(partial(_count_features, longest_gram), _FEATURE_COUNTS)
+        .groupBy("lang", "order", "feature")
+        .agg(F.sum("count").alias("count"))
+    )
     totals = materialize(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
     by_size = totals.where(F.col("order") == _WHOLE_WORD).select(-F.col("total"), "lang")
     languages = [lang for _, lang in sorted(by_size.collect())]
@@ -217,20 +223,21 @@ def _count_words(letters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
     for batch in batches:
         for part in portions(batch["text"]):
             words, owners = _words(letters, batch["text"][part])
-            found = {"lang": batch["lang"][part].take(owners), "word": words.cast(pa.string())}
-            groups = pa.table(found).group_by(list(found), use_threads=False)
-            counts = groups.aggregate([([], "count_all")])
-            yield from counts.rename_columns({"count_all": "count"}).to_batches()
-
-
-def _count_grams(words: DataFrame, longest_gram: int) -> DataFrame:
-    """Count n-grams once per distinct word, weighted by how often the word occurs."""
-    # Slicing an array of characters costs the same anywhere in a word, unlike ``substring``.
-    grams = f"""flatten(transform(sequence(1, least({longest_gram}, size(chars))), n ->
-        transform(sequence(1, size(chars) - n + 1), at -> array_join(slice(chars, at, n), ''))))"""
-    return (
-        words.withColumn("chars", F.expr("regexp_extract_all(' ' || word || ' ', '.', 0)"))
-        .select("lang", "count", F.explode(F.expr(grams)).alias("feature"))
-        .groupBy("lang", F.length("feature").alias("order"), "feature")
-        .agg(F.sum("count").alias("count"))
-    )
+            once = np.ones(len(words), np.int64)
+            yield from _summed(once, lang=batch["lang"][part].take(owners), word=words)
+
+
+def _count_features(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each distinct word into n-grams once, weighted by how often the word occurs."""
+    for batch in batches:
+        for part, order in product(portions(batch["word"]), range(longest + 1)):
+            features, owners = _features(batch["word"][part], order)
+            langs, counts = (batch[name][part].take(owners) for name in ("lang", "count"))
+            orders = pa.repeat(order, len(features))
+            yield from _summed(counts, lang=langs, order=orders, feature=features)
+
+
+def _summed(counts: np.ndarray | pa.Array, **keys: pa.Array) -> list[pa.RecordBatch]:
+    columns = {n: k.cast(pa.string()) if k.type == pa.large_string() else k for n, k in keys.items()}
+    groups = pa.table(columns | {"count": counts}).group_by(list(keys), use_threads=False)
+    return groups.aggregate([("count", "sum")]).rename_columns([*keys, "count"]).to_batches()

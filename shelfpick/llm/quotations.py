@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfpick.llm.rows import text_of
 from shelfpick.operators.ranking import with_position
-from shelfpick.sources.scratch import materialize
+from shelfpick.sources.scratch import LatestTable, materialize
 
 # One message in ChatML, from its role and its words.
 CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -203,7 +203,8 @@ def _chain_places(links: DataFrame) -> DataFrame:
     Pointers double their reach in every step. Chains do not fork, so no two of those still on their
     way point at the same message, and the joins have no hot key.
     """
-    steps = materialize(
+    state = LatestTable()
+    steps = state.store(
         links.groupBy(F.col("parent").alias("head"))
         .agg(F.min("number").alias("number"))
         .selectExpr("number", "head", "1L AS distance", "false AS arrived")
@@ -216,5 +217,5 @@ def _chain_places(links: DataFrame) -> DataFrame:
             "distance + coalesce(next_distance, 0) AS distance",
             "coalesce(next_arrived, true) AS arrived",
         )
-        steps = materialize(moved.union(steps.where("arrived")))
+        steps = state.store(moved.union(steps.where("arrived")))
     return steps.drop("arrived")

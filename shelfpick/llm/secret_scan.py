@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfpick.llm.rows import text_of, uniform
 from shelfpick.llm.texts import buffers, map_texts
+from shelfpick.sizing import spread
 from shelfpick.sources.scratch import materialize
 
 # The kinds that are known by their form: a pattern, one of its groups and that group's least length.
@@ -40,6 +41,8 @@ _CLASS_OF = np.repeat(np.arange(len(_CLASSES)), [len(members) for members in _CL
 _PRIOR_WEIGHT = 30
 # This much of each step goes by character class alone, which spares words of unseen languages.
 _CLASS_SHARE = 0.3
+# A longer sample is learned as several.
+_LONGEST_SAMPLE = 256
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -66,7 +69,7 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     Rows with a null are skipped. The counts are bounded by the alphabet, so they are collected.
     Without samples of both kinds, the model finds every string as likely either way.
     """
-    runs = F.regexp_extract_all("value", F.lit(f"{_KEY_CHARACTER}+"), 0)
+    runs = F.regexp_extract_all("value", F.lit(f"{_KEY_CHARACTER}{{1,{_LONGEST_SAMPLE}}}"), 0)
     trigrams = (
         samples.where(F.isnotnull("is_secret"))
         .select(F.col("is_secret").cast("boolean").cast("int"), F.explode(runs).alias("run"))
@@ -81,11 +84,11 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(secret_counts=counts[1], ordinary_counts=counts[0])
 
 
-def labelled_samples(docs: DataFrame, sample_docs: int = 1000, text_col: str = "text") -> DataFrame:
+def labelled_samples(docs: DataFrame, sample_docs: int = 300, text_col: str = "text") -> DataFrame:
     """Training samples for a corpus that has no labels, from about ``sample_docs`` texts at most.
 
-    The texts' words, alone and joined in the usual styles of identifiers, are the ordinary ones.
-    Their digests, in the usual encodings of keys, are the random ones.
+    The texts' words, alone and joined in the usual styles of identifiers, are the ordinary ones, and
+    so are placeholders. Digests of the words, in the usual encodings of keys, are the random ones.
     """
     texts = docs.select(text_of(docs[text_col]).alias("text"))
     sample = materialize(texts.where(uniform(0, "text") * docs.count() < sample_docs).distinct())
@@ -94,6 +97,7 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 1000, text_col: str = "
     ordinary = """concat(words, array(
         lower(words[0]) || initcap(words[1]) || initcap(words[2]),
         array_join(words, ''),
+        repeat(substring('xX0-_', 1 + number % 40, 1), 12),
         upper(array_join(words, '_')),
         lower(array_join(words, substring('_-/', 1 + number % 3, 1))),
         initcap(words[0]) || words[1] || substring('_-', 1 + number % 3, 1) || number % 100000))"""
@@ -101,7 +105,7 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 1000, text_col: str = "
         left(hex(digest), 20), lower(right(hex(digest), 20)),
         left(base64(digest), 42), translate(left(base64(unhex(sha1(digest))), 26), '+/', '-_'),
         translate(upper(left(base64(digest), 20)), '+/', ''))"""
-    phrases = sample.select(F.explode(phrases).alias("phrase")).distinct()
+    phrases = spread(sample, "text").select(F.explode(phrases).alias("phrase"))
     return (
         phrases.select(
             F.split("phrase", gap).alias("words"),

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfpick.functions.columns import longs
-from shelfpick.llm.components import connected_components
 from shelfpick.llm.rows import document_key
 from shelfpick.llm.texts import map_texts
+from shelfpick.operators.components import component_labels
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.ranking import top_per_group
 from shelfpick.sizing import spread
@@ -53,11 +53,10 @@ def near_duplicates(
     )
     seniority = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key")
     distinct = materialize(signed.groupBy("node").agg(F.min(seniority).alias("first")))
-    components = connected_components(close_links(distinct.select("node"), max_distance))
-    firsts = distinct.join(components, "node").groupBy("component").agg(F.min("first").alias("head"))
-    heads = (
-        distinct.join(lookup_join(components, firsts, "component"), "node", "left")
-        .select("node", F.coalesce("head", "first")["key"].alias("head"))
+    labels = component_labels(materialize(close_links(distinct.select("node"), max_distance)))
+    firsts = distinct.join(labels, "node").groupBy("label").agg(F.min("first").alias("head"))
+    heads = distinct.join(lookup_join(labels, firsts, "label"), "node", "left").select(
+        "node", F.coalesce("head", "first")["key"].alias("head")
     )
     return lookup_join(signed, heads, "node").select(
         "key.*",
