@@ -65,7 +65,7 @@ def piece_counts(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 yield pa.record_batch({"pre_token": found.cast(pa.string()), "count": counts})
 
     def pieces(pre_tokens: pa.Array) -> pa.Array:
-        return pa.array(map(len, tokenizer.encode_pre_tokens(pre_tokens.to_pylist())), pa.int32())
+        return tokenizer.encode_pre_tokens(pre_tokens).value_lengths()
 
     return (
         texts.select(text_of("text"))

@@ -7,18 +7,17 @@ A shard holds whole documents, each closed by an end id, cut into rows of one le
 - ``documents``: the ``doc_id`` and exclusive ``end`` of each document that ends in the row. The end
   id cannot tell that, as texts may encode to it too.
 
-The Parquet table ``manifest`` beside the shards lists them in order. It is written last, so a folder
-that has one is complete.
+The Parquet table ``manifest`` beside the shards lists them in order. It is written last, so a
+folder that has one is complete.
 """
 
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -30,16 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpick.llm.rows import text_of
-from shelfpick.llm.texts import buffers, grouped, portions, record
+from shelfpick.llm.texts import grouped, portions, record
 from shelfpick.llm.tokenizer import Tokenizer
 from shelfpick.operators.ranking import with_position
 from shelfpick.sizing import shuffle_partitions
 from shelfpick.sources import files
 from shelfpick.sources.scratch import materialize
 
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_OVERHEAD = 130
-_ENCODED_AT_ONCE = 4096
+_CACHE_BYTES = 24 << 20
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _SHARDS = "origin string, file string, n_tokens long, n_sequences long"
 
 
@@ -110,7 +108,7 @@ def read_documents(spark: SparkSession, folder: str, with_ids: bool = True) -> D
     """
     folder = files.qualified(spark, folder)
     manifest = spark.read.parquet(f"{folder}/manifest").select("shard", "file", "first_token")
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = f"{_DOCUMENTS}, ids array<int>" if with_ids else _DOCUMENTS
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch.to_pylist()):
@@ -213,29 +211,32 @@ class _Encoder:
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
         self._tokenizer, self._end_id = tokenizer, end_id
-        self._type = "H" if max(tokenizer.vocabulary_size - 1, end_id) < 1 << 16 else "I"
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        largest_id = max(tokenizer.vocabulary_size - 1, end_id)
+        self._type = np.uint16 if largest_id < 1 << 16 else np.uint32
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = tokenizer.encode_pre_tokens(self._known)
 
     def encode(self, rows: pa.RecordBatch) -> _Run:
         pre_tokens, owners = self._tokenizer.pre_tokenize(rows["text"])
         coded = pre_tokens.dictionary_encode()
-        data, offsets = buffers(self._packed_ids(coded.dictionary.to_pylist()).take(coded.indices))
-        ids = data.view(self._type)
+        lists = self._ids_of(coded.dictionary).take(coded.indices)
         counted = np.arange(1, len(rows) + 1)
-        ends = offsets[np.searchsorted(owners, counted)] // ids.itemsize
-        return _Run(np.insert(ids, ends, self._end_id), rows["doc_id"], ends + counted)
-
-    def _packed_ids(self, pre_tokens: list[str]) -> pa.Array:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        cache = self._cache
-        for new in batched((each for each in pre_tokens if each not in cache), _ENCODED_AT_ONCE):
-            encoded = self._tokenizer.encode_pre_tokens(new)
-            packed = [array(self._type, ids).tobytes() for ids in encoded]
-            cache.update(zip(new, packed))
-            self._cached_bytes += sum(map(len, [*new, *packed])) + _CACHE_ENTRY_OVERHEAD * len(new)
-        return pa.array([cache[each] for each in pre_tokens], pa.large_binary())
+        ends = lists.offsets.to_numpy()[np.searchsorted(owners, counted)]
+        ids = np.insert(lists.values.to_numpy().astype(self._type), ends, self._end_id)
+        return _Run(ids, rows["doc_id"], ends + counted)
+
+    def _ids_of(self, pre_tokens: pa.Array) -> pa.Array:
+        while self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            # What was met first is what is met most often.
+            kept = len(self._known) // 2
+            self._known, self._known_ids = self._known[:kept], self._known_ids[:kept]
+        places = pc.index_in(pre_tokens, self._known).fill_null(-1).to_numpy()
+        new = pre_tokens.filter(places < 0)
+        places = np.where(places < 0, len(self._known) + np.cumsum(places < 0) - 1, places)
+        new_ids = self._tokenizer.encode_pre_tokens(new)
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(places)
 
 
 def _write_partition(
@@ -272,11 +273,13 @@ def _record_batches(runs: Iterable[_Run], layout: ShardFormat) -> Iterator[pa.Re
 def _write_shard(path: str, batches: Iterator[pa.RecordBatch]) -> int:
     """Write a stream file that appears whole or not at all, and count its ids."""
     file_system, location = _locate(path)
-    draft, n_tokens, batch = f"{location}.{uuid.uuid4().hex}.draft", 0, next(batches)
-    with file_system.open_output_stream(draft) as file, pa.ipc.new_stream(file, batch.schema) as out:
-        while batch is not None:
-            out.write_batch(batch)
+    draft, n_tokens, first = f"{location}.{uuid.uuid4().hex}.draft", 0, next(batches)
+    with (
+        file_system.open_output_stream(draft) as file,
+        pa.ipc.new_stream(file, first.schema) as stream,
+    ):
+        for batch in chain([first], batches):
+            stream.write_batch(batch)
             n_tokens += batch["mask"].flatten().true_count
-            batch = next(batches, None)
     file_system.move(draft, location)
     return n_tokens

@@ -7,7 +7,7 @@ of a text's pre-tokens, one after the other, are the ids that the library gives
 import os
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain, product
+from itertools import batched, chain, product
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from shelfpick.llm.texts import Texts
+from shelfpick.llm.texts import Texts, grouped
 
 _OTHER, _LETTER, _VISIBLE, _STOP, _SPACE, _NEWLINE = range(6)
 # Places that most tokenizers never join over: the classes of character before, and the one after.
@@ -28,6 +28,7 @@ _CUTS = (
 # Tokenizers treat the start of a text specially. A first pre-token is therefore marked, and any
 # other is encoded behind a stand-in for what preceded it.
 _FIRST, _STAND_IN = "^", "a"
+_ENCODED_AT_ONCE, _CHAIN_LENGTH = 4096, 64
 _PROBES = [
     "".join(parts)
     for parts in product(
@@ -45,6 +46,8 @@ class Tokenizer:
         self._model, self._is_sentencepiece = model, is_sentencepiece
         pieces = self._pieces()
         self.vocabulary_size = len(pieces)
+        self._stand_in_ids = len(self.encode([_STAND_IN])[0])
+        self._divider, self._divider_id = self._rare_word(pieces)
         self._cuts = np.zeros((6, 6), bool)
         for before, after in _CUTS:
             self._cuts[before, after] = True
@@ -53,7 +56,7 @@ class Tokenizer:
     @staticmethod
     def load(name: str, folder: str | None = None) -> "Tokenizer":
         """Read a ``.json`` or ``.model`` file from ``folder``, by default ``$TOKENIZER_DIR``."""
-        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
+        path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix not in (".json", ".model"):
             raise ValueError(f"{name} is neither a tokenizers nor a sentencepiece file")
         return Tokenizer(path.read_bytes(), path.suffix == ".model")
@@ -81,18 +84,46 @@ class Tokenizer:
         borders = np.flatnonzero(is_start)
         return texts.cut_at(borders), texts.owners(borders[:-1])
 
-    def encode_pre_tokens(self, pre_tokens: Sequence[str]) -> list[list[int]]:
-        """The ids that each pre-token has inside its text."""
-        skip = len(self.encode([_STAND_IN])[0])
+    def encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.Array:
+        """For each pre-token, the list of ids that it has inside its text."""
+        strings = pre_tokens.to_numpy(zero_copy_only=False)
+        last = np.fromiter((ord(each[-1]) for each in strings), np.int32, len(strings))
+        is_first = pc.starts_with(pre_tokens, _FIRST).to_numpy(zero_copy_only=False)
+        can_chain = self._cuts[self._classes[last], _SPACE] & ~is_first
+        chained = map(self._encode_chained, batched(strings[can_chain], _ENCODED_AT_ONCE))
+        encoded = pa.concat_arrays([self._encode_each(strings[~can_chain]), *chained])
+        return encoded.take(np.argsort(np.argsort(can_chain, kind="stable")))
+
+    def _encode_each(self, pre_tokens: Sequence[str]) -> pa.Array:
         encoded = self.encode([p[1:] if p[0] == _FIRST else _STAND_IN + p for p in pre_tokens])
-        return [ids if p[0] == _FIRST else ids[skip:] for p, ids in zip(pre_tokens, encoded)]
+        skips = (0 if p[0] == _FIRST else self._stand_in_ids for p in pre_tokens)
+        return pa.array([ids[skip:] for ids, skip in zip(encoded, skips)], pa.list_(pa.uint32()))
+
+    def _encode_chained(self, pre_tokens: Sequence[str]) -> pa.Array:
+        """Encode many as one text, a rare word after each: a call costs more than a word does."""
+        chains = (self._divider.join([*some, ""]) for some in batched(pre_tokens, _CHAIN_LENGTH))
+        encoded = self.encode([_STAND_IN + text for text in chains])
+        ids = np.fromiter(chain(*(ids[self._stand_in_ids :] for ids in encoded)), np.uint32)
+        divides = ids == self._divider_id
+        if divides.sum() != len(pre_tokens):
+            return self._encode_each(pre_tokens)
+        return grouped(pa.array(ids[~divides]), np.cumsum(divides)[~divides], len(pre_tokens))
+
+    def _rare_word(self, pieces: list[str]) -> tuple[str, int]:
+        """The last word of the vocabulary that is a single token after a space, and its id."""
+        for word in map(str.strip, reversed(pieces)):
+            if word.isascii() and word.isalpha() and len(word) > 3:
+                ids = self.encode([f"{_STAND_IN} {word}"])[0][self._stand_in_ids :]
+                if len(ids) == 1:
+                    return f" {word}", ids[0]
+        return "", -1
 
     def _cuts_are_safe(self, pieces: list[str]) -> bool:
         """Whether no piece of the vocabulary spans a cut, and cutting changes no probe's ids."""
         if len(self.pre_tokenize(pa.array(pieces))[0]) > len(pieces):
             return False
-        in_parts = self.encode_pre_tokens(self.pre_tokenize(pa.array(_PROBES))[0].to_pylist())
-        return list(chain(*in_parts)) == list(chain(*self.encode(_PROBES)))
+        in_parts = self.encode_pre_tokens(self.pre_tokenize(pa.array(_PROBES))[0])
+        return in_parts.flatten().to_pylist() == list(chain(*self.encode(_PROBES)))
 
     def _pieces(self) -> list[str]:
         library = self._library
