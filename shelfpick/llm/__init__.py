@@ -1,5 +1,5 @@
 """Preparing text corpora for training language models: cleaning, mixing, tokenizing, searching.
 
-Each operator is a module that takes DataFrames; ``jobs`` applies them to a folder of tables. Nothing
-else in shelfpick depends on this package.
+Each operator is a module that takes DataFrames; ``jobs`` applies them to a folder of tables.
+Nothing else in shelfpick depends on this package.
 """

@@ -92,7 +92,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` hits no word."""
     report = find_contamination(docs, benchmark, window, id_col=id_col, text_col=text_col)
-    hit = materialize(report.where("n_hit > 0").select(F.struct("doc_id", "text_hash").alias("key")))
+    hit = materialize(report.where("n_hit > 0").selectExpr("struct(doc_id, text_hash) AS key"))
     return docs.join(hit, document_key(docs[id_col], docs[text_col]) == hit["key"], "left_anti")
 
 
@@ -120,10 +120,8 @@ def _merged(spans: Column) -> Column:
     """Join the spans that touch. Sorted on their own, starts and ends show where the gaps are."""
     starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
     others = F.size(spans) - 1
-    gaps = F.filter(
-        F.arrays_zip(F.slice(ends, 1, others).alias("end"), F.slice(starts, 2, others).alias("next")),
-        lambda gap: gap["end"] < gap["next"],
-    )
+    neighbours = F.slice(ends, 1, others).alias("end"), F.slice(starts, 2, others).alias("next")
+    gaps = F.filter(F.arrays_zip(*neighbours), lambda gap: gap["end"] < gap["next"])
     return F.arrays_zip(
         F.concat(F.slice(starts, 1, 1), gaps["next"]).alias("start"),
         F.concat(gaps["end"], F.slice(ends, -1, 1)).alias("end"),

@@ -39,7 +39,7 @@ _DEEPEST = 128
 
 @dataclass(eq=False)
 class Element:
-    """A block element. ``label`` is its first class without digits; ``names`` is all it is called."""
+    """A block element, with its first class or id as ``label`` and all its ``names``."""
 
     tag: str
     parent: "Element | None" = None
@@ -47,6 +47,10 @@ class Element:
     names: str = ""
     children: list["Element"] = field(default_factory=list)
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        return self.tag, self.label
+
     def lineage(self) -> Iterator["Element"]:
         """This element and its ancestors, inside out."""
         element = self
@@ -134,7 +138,9 @@ class _TreeBuilder(HTMLParser):
         while self._open[-1].element.tag in _CLOSES.get(tag, {"p"}):
             self._open.pop()
         inside = self._open[-1]
-        label = re.sub(r"\d+", "", next(iter(values.get("class", "").split()), values.get("id", "")))
+        # Digits in an id, or set off in a class, number the instances of one thing.
+        first_class = re.sub(r"[-_]\d+", "", "".join(values.get("class", "").split()[:1]))
+        label = first_class or re.sub(r"\d+", "", values.get("id", ""))
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         element = Element(tag, inside.element, label, names)
         if self._push(_Open(tag, element, is_hidden, inside.is_link)):

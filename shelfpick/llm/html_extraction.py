@@ -1,42 +1,26 @@
 """The main text of web pages, by wrapper induction over pages of the same host.
 
-Aligned pages show which slots are constant, and so template, and which vary. Adverts, menus and
-comments vary too, so the article is the slot where the most text varies outside links, less what
-the markup itself declares to be something else.
+This module brings such pages together. ``dom`` parses them, ``wrappers`` aligns their trees, and
+``articles`` tells the content from the template.
 """
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from itertools import batched, groupby, takewhile
-from math import sqrt
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfpick.llm.dom import PROSE_TAGS, Block, Element, parse
+from shelfpick.llm.articles import main_texts
 from shelfpick.llm.rows import text_of
 from shelfpick.llm.texts import portions
-from shelfpick.llm.wrappers import Slot, induce
 from shelfpick.operators.joins import lookup_join
 from shelfpick.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-# The tags, and the words in classes, ids and roles, by which pages name what surrounds an article.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
-)
-# How much more text counts inside <article> or <main>, and in the box that follows the headline.
-_LANDMARK_WEIGHT, _HEADLINE_WEIGHT = 4, 3
-# An article's own paragraph is template only if this many, and this share, of the articles have it.
-_LEAST_ARTICLES, _LEAST_SHARE = 4, 0.9
 
 
 def extract_main_text(
@@ -46,7 +30,7 @@ def extract_main_text(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Give each row its ``page_id``, ``url`` and ``text``: the article's blocks, a blank line apart.
+    """Give each row its ``page_id``, ``url`` and ``text``: its article, in paragraphs.
 
     A host's pages are dealt by hash into groups of about ``group_size``, and each group induces its
     own wrapper. So every page takes part, in one shuffle, and a large host fills many tasks.
@@ -63,168 +47,25 @@ def extract_main_text(
     hosted = rows.withColumn("host", F.lower(F.regexp_extract(text_of("url"), _HOST, 1)))
     large_hosts = materialize(hosted.groupBy("host").count().where(F.col("count") > group_size))
     groups = F.ceil(F.coalesce("count", F.lit(1)) / group_size)
+    extract = partial(_extract_groups, 4 * group_size, to_arrow_schema(rows.schema))
     return (
         lookup_join(hosted, large_hosts, "host", "left")
         .withColumn("draw", F.xxhash64(*rows.columns))
         .select(*rows.columns, "host", F.pmod("draw", groups).alias("group"), "draw")
         .repartition("host", "group")
         .sortWithinPartitions("host", "group", "draw")
-        .mapInArrow(partial(_extract_groups, 4 * group_size), rows.schema)
+        .mapInArrow(extract, rows.schema)
     )
 
 
-def main_texts(htmls: Sequence[str]) -> list[str]:
-    """The main text of each of some pages of one site."""
-    parsed = [parse(html) for html in htmls]
-    slots = induce(parsed)
-    pages = [_Page(elements, blocks) for elements, blocks in parsed]
-    varying = _varying_text(pages, slots)
-    lists = {slots[element] for element in slots if _holds_records(element)}
-    articles = [page.article(slots, varying, lists) for page in pages]
-    template = _template(articles, slots)
-    return [
-        "\n\n".join(b.text for b in article if (slots[b.element], b.text) not in template)
-        for article in articles
-    ]
-
-
-def _extract_groups(most_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        (batch.schema, row)
-        for batch in batches
-        for part in portions(batch["text"])
-        for row in batch[part].to_pylist()
-    )
-    for (schema, host, _), members in groupby(rows, lambda r: (r[0], r[1]["host"], r[1]["group"])):
-        for group in batched(map(itemgetter(1), members), most_pages if host else 1):
+def _extract_groups(
+    most_pages: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hold one group at a time. Only repeats of a row can overfill one, and then it is split."""
+    parts = (batch[part] for batch in batches for part in portions(batch["text"]))
+    rows = (row for part in parts for row in part.to_pylist())
+    for (host, _), members in groupby(rows, itemgetter("host", "group")):
+        for group in batched(members, most_pages if host else 1):
             texts = main_texts([row["text"] for row in group])
             done = [row | {"text": text} for row, text in zip(group, texts)]
-            yield pa.RecordBatch.from_pylist(done, schema).select(["page_id", "url", "text"])
-
-
-class _Page:
-    """A page's blocks outside declared furniture, and the box that each element's text belongs to.
-
-    A box is the nearest element that lays text out rather than being a paragraph of it.
-    """
-
-    def __init__(self, elements: list[Element], blocks: list[Block]):
-        self.boxes, self._landmarks = {elements[0]: elements[0]}, {elements[0]: None}
-        frames = _frames(elements, blocks)
-        leaves = Counter((e.parent, e.tag, e.label) for e in elements if not e.children)
-        for element in (e for e in elements[1:] if e.parent in self.boxes):
-            landmark = self._landmarks[element.parent]
-            if element.tag in _FURNITURE_TAGS or element not in frames and _is_named(element, landmark):
-                continue
-            is_paragraph = element.tag in PROSE_TAGS or (
-                element.tag == "div"
-                and not element.children
-                and leaves[element.parent, "div", element.label] > 1
-            )
-            self.boxes[element] = self.boxes[element.parent] if is_paragraph else element
-            self._landmarks[element] = element if element.tag in ("article", "main") else landmark
-        self.blocks = [block for block in blocks if block.element in self.boxes]
-        heads = (n for n, block in enumerate(self.blocks) if block.element.tag == "h1")
-        self._headed = {self.boxes[b.element] for n in heads for b in self.blocks[n : n + 2]}
-
-    def weight(self, box: Element) -> int:
-        weight = _LANDMARK_WEIGHT if self._landmarks[box] else 1
-        return weight * _HEADLINE_WEIGHT if box in self._headed else weight
-
-    def article(self, slots: dict[Element, Slot], varying: Counter, lists: set[Slot]) -> list[Block]:
-        """The blocks of the box whose slot varies most, of its sections, and its headline."""
-        main = max(self.boxes.values(), key=lambda box: varying[slots[box]])
-        parts = {main}
-        if main.parent and (main.label or main.tag == "section"):
-            parts = {e for e in main.parent.children if (e.tag, e.label) == (main.tag, main.label)}
-        if (landmark := self._landmarks[main]) and landmark.tag == "article":
-            parts = {landmark}
-        inside = [b for b in self.blocks if not parts.isdisjoint(b.element.lineage())]
-        asides = self._asides(main, inside, {e for e in self.boxes if slots[e] in lists})
-        inside = [block for block in inside if asides.isdisjoint(block.element.lineage())]
-        if inside and all(block.element.tag != "h1" for block in inside):
-            before = takewhile(lambda block: block is not inside[0], self.blocks)
-            return [b for b in before if b.element.tag == "h1" and not b.linked][-1:] + inside
-        return inside
-
-    def _asides(self, main: Element, inside: list[Block], lists: set[Element]) -> set[Element]:
-        """What an article holds besides itself: boxes of links, and ``lists`` after its end."""
-        unlinked, is_trailing, last_word_passed = Counter(), {}, True
-        for block in reversed(inside):
-            box = self.boxes[block.element]
-            last_word_passed &= (box.tag, box.label) != (main.tag, main.label)
-            for element in block.element.lineage():
-                unlinked[element] += len(block.text) - 2 * block.linked
-                is_trailing[element] = last_word_passed
-        containers = (e for e in unlinked if e.tag in ("div", "section", "ul", "ol"))
-        asides = {e for e in containers if unlinked[e] < 0 or is_trailing[e] and e in lists}
-        return asides - set(main.lineage())
-
-
-def _holds_records(element: Element) -> bool:
-    """Whether an element repeats a box of one class, as a list of comments does."""
-    labels = [c.label for c in element.children if c.label and c.tag in ("article", "div", "li")]
-    return len(set(labels)) < len(labels)
-
-
-def _frames(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Elements around the article, such as ``<div class="has-sidebar">``, whatever they are called."""
-    sizes = Counter()
-    for block in blocks:
-        sizes[block.element] += len(block.text) - block.linked
-    for element in reversed(elements[1:]):
-        sizes[element.parent] += sizes[element]
-    return {
-        frame
-        for element in elements
-        if element.tag in ("main", "h1")
-        for frame in element.lineage()
-        if element.tag == "main" or 2 * sizes[frame] > sizes[elements[0]]
-    }
-
-
-def _is_named(element: Element, landmark: Element | None) -> bool:
-    """Whether an element calls itself furniture. An article's own header is not."""
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", element.names)}
-    is_header = element.tag == "header" or "header" in words and words <= {"header", "site", "page"}
-    return bool(element.tag == "form" or words & _FURNITURE_WORDS or is_header and not landmark)
-
-
-def _varying_text(pages: list[_Page], slots: dict[Element, Slot]) -> Counter:
-    """For the slots of boxes, how much text outside links differs from page to page."""
-    distinct = {tuple(block.text for block in page.blocks): page for page in pages}.values()
-    seen = Counter(key for page in distinct for key in _contents(page.blocks, slots))
-    filled = Counter(slot for page in distinct for slot in {slots[b] for b in page.boxes.values()})
-    varying = Counter()
-    for page in distinct:
-        for block in page.blocks:
-            box, repeats = page.boxes[block.element], seen[slots[block.element], block.text]
-            size = (len(block.text) - block.linked) / (1 if repeats == 1 else 10 * repeats)
-            # Between the sum and the mean: neither a rare layout nor one long page should decide.
-            varying[slots[box]] += size * page.weight(box) / sqrt(filled[slots[box]])
-    return varying
-
-
-def _template(articles: list[list[Block]], slots: dict[Element, Slot]) -> set[tuple[Slot, str]]:
-    """The slots and texts inside articles that are constant across different articles."""
-    seen, paragraph_slots, different = Counter(), set(), 0
-    for article in filter(None, articles):
-        own = [b for b in article if b.element.tag in PROSE_TAGS and not b.element.label] or article
-        own = _contents(own, slots)
-        paragraph_slots.update(slot for slot, _ in own)
-        if sum(-len(text) if (slot, text) in seen else len(text) for slot, text in own) > 0:
-            seen.update(_contents(article, slots))
-            different += 1
-    repeated = defaultdict(int)
-    for (slot, _), count in seen.items():
-        repeated[slot] += count if count > 1 else -1
-    return {
-        (slot, text)
-        for (slot, text), count in seen.items()
-        if count >= max(_LEAST_ARTICLES, _LEAST_SHARE * different)
-        or (repeated[slot] > 0 and slot not in paragraph_slots)
-    }
-
-
-def _contents(blocks: list[Block], slots: dict[Element, Slot]) -> set[tuple[Slot, str]]:
-    return {(slots[block.element], block.text) for block in blocks}
+            yield pa.RecordBatch.from_pylist(done, schema)

@@ -119,7 +119,7 @@ def token_export(
     tokenizer_dir: str | None = None,
     end_id: int = END_ID,
 ) -> DataFrame:
-    """Write the documents' token ids as Arrow shards in id order, and verify them by reading back."""
+    """Write the documents' token ids as Arrow shards in id order, and read them back."""
     folder = output_dir or fresh_folder(spark, "tokens")
     docs, layout = read_table(spark, data_dir, "documents"), token_shards.ShardFormat(end_id)
     token_shards.write_token_shards(docs, Tokenizer.load(tokenizer, tokenizer_dir), folder, layout)

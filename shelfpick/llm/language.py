@@ -219,12 +219,14 @@ def _features(words: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
     return grams.take(in_order), owners[firsts[in_order]]
 
 
-def _count_words(letters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(
+    letters: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(batch["text"]):
             words, owners = _words(letters, batch["text"][part])
-            once = np.ones(len(words), np.int64)
-            yield from _summed(once, lang=batch["lang"][part].take(owners), word=words)
+            langs, once = batch["lang"][part].take(owners), np.ones(len(words), np.int64)
+            yield from _summed(once, lang=langs, word=words.cast(pa.string()))
 
 
 def _count_features(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,10 +236,9 @@ def _count_features(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             features, owners = _features(batch["word"][part], order)
             langs, counts = (batch[name][part].take(owners) for name in ("lang", "count"))
             orders = pa.repeat(order, len(features))
-            yield from _summed(counts, lang=langs, order=orders, feature=features)
+            yield from _summed(counts, lang=langs, order=orders, feature=features.cast(pa.string()))
 
 
 def _summed(counts: np.ndarray | pa.Array, **keys: pa.Array) -> list[pa.RecordBatch]:
-    columns = {n: k.cast(pa.string()) if k.type == pa.large_string() else k for n, k in keys.items()}
-    groups = pa.table(columns | {"count": counts}).group_by(list(keys), use_threads=False)
+    groups = pa.table(keys | {"count": counts}).group_by(list(keys), use_threads=False)
     return groups.aggregate([("count", "sum")]).rename_columns([*keys, "count"]).to_batches()

@@ -63,8 +63,8 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat each document a Poisson number of times and shuffle all copies, in one exchange.
 
-    The mean is the ``rate`` of its ``source`` in ``rates``. Rows keep their columns. If they
-    ``annotate``, they gain ``copy`` (from 0) and the ``shuffle_key`` that they are ordered by, which
+    The mean is the ``rate`` of its ``source`` in ``rates``. Rows keep their columns. With
+    ``annotate`` they gain ``copy`` (from 0) and the ``shuffle_key`` that they are ordered by, which
     replace columns so named. Draws are hashes of ``seed``, id and text, so neither layout nor
     retries change the mix.
 

@@ -50,11 +50,16 @@ class Codebooks:
         rows, columns = nearest_centre(front, self.first)[0], nearest_centre(back, self.second)[0]
         return rows * len(self.second) + columns
 
+    def distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From each half of a query to the centroids of that half."""
+        front, back = np.split(-query, [self.first.shape[1]])
+        return self.first @ front, self.second @ back
+
     def walk(self, query: np.ndarray) -> Iterator[int]:
         """All cells, nearest first, by the multi-sequence algorithm: lazily, from a heap."""
-        front, back = np.split(-query, [self.first.shape[1]])
-        down, rows = zip(*sorted(zip((self.first @ front).tolist(), range(len(self.first)))))
-        across, columns = zip(*sorted(zip((self.second @ back).tolist(), range(len(self.second)))))
+        halves = self.distances(query)
+        rows, columns = (np.argsort(half, kind="stable").tolist() for half in halves)
+        down, across = (np.sort(half).tolist() for half in halves)
         heap = [(down[0] + across[0], 0, 0)]
         while heap:
             _, i, j = heapq.heappop(heap)
@@ -69,7 +74,7 @@ class MultiIndex:
     """Every one of some ``vectors``, stored with its cell. Only cell sizes are kept in memory."""
 
     def __init__(self, vectors: DataFrame, sample_size: int = 32_768, seed: int = 0):
-        """Index stored ``usable_vectors``, at least one. About ``sample_size`` fit the codebooks."""
+        """Index stored ``usable_vectors``, at least one. ``sample_size`` fit the codebooks."""
         count = vectors.count()
         sample = as_matrix(_sample(vectors, count, sample_size, seed)["vector"])
         centroids = min(ceil(sqrt(count / _ENTRIES_PER_CELL)), _MOST_CENTROIDS)
@@ -98,8 +103,7 @@ class MultiIndex:
         owners, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
         filled, needed = np.flatnonzero(self.sizes), [np.zeros(0, np.int64)]
         for query_id, query in zip(sample["vec_id"].to_numpy(), as_matrix(sample["vector"])):
-            front, back = np.split(-query, [self.codebooks.first.shape[1]])
-            summed = np.add.outer(self.codebooks.first @ front, self.codebooks.second @ back).ravel()
+            summed = np.add.outer(*self.codebooks.distances(query)).ravel()
             own = summed[cells[owners == query_id]]
             needed.append(np.searchsorted(np.sort(summed[filled]), own, side="right"))
         needed = np.concatenate(needed)
@@ -224,10 +228,7 @@ class _Tiling:
 
     def __init__(self, sizes: np.ndarray, tile_size: int):
         self.count = np.maximum(-(-sizes // tile_size), 1)
-        is_crowded = self.count > 1
-        shared = np.cumsum(sizes * ~is_crowded) // tile_size
-        own = shared[-1] + 1 + np.cumsum(self.count * is_crowded) - self.count
-        self.first = np.where(is_crowded, own, shared)
+        self.first = (np.cumsum(sizes) - sizes) // tile_size
 
     def tile_of(self, cells: np.ndarray, draws: np.ndarray) -> np.ndarray:
         return self.first[cells] + draws % self.count[cells]
@@ -245,7 +246,7 @@ def _kmeans(points: np.ndarray, size: int) -> np.ndarray:
     centres = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[:size]]
     for _ in range(_KMEANS_STEPS):
         parts = np.array_split(points, ceil(len(points) * len(centres) / _SCORES_AT_ONCE))
-        nearest = np.concatenate([squared_distances(part, centres).argmin(axis=1) for part in parts])
+        nearest = np.concatenate([squared_distances(part, centres).argmin(1) for part in parts])
         sums = np.column_stack([np.bincount(nearest, axis, len(centres)) for axis in points.T])
         members = np.bincount(nearest, minlength=len(centres))[:, None]
         centres = np.where(members > 0, sums / np.maximum(members, 1), centres)
@@ -295,7 +296,7 @@ def _rerank(visitors: pa.Table, entries: pa.Table, k: int) -> pa.Table:
 def _visited_scores(
     queries: np.ndarray, visits: pa.ListArray, held: np.ndarray, held_cells: np.ndarray
 ) -> np.ndarray:
-    """One product for each cell, of its visitors and its entries. Other pairs get minus infinity."""
+    """One product per cell, of its visitors and its entries. Other pairs get minus infinity."""
     scores = np.full((len(queries), len(held)), -np.inf)
     visited = visits.flatten().to_numpy()
     order = np.argsort(visited, kind="stable")

@@ -34,8 +34,8 @@ def link_replies(
     A quoted passage is credited to the latest earlier message of the thread that wrote it. The
     ``parent`` is the message with the most text at the shallowest quote level that matches at all,
     so deeper quotes bridge a lost message. With ``follow_on``, a message that quotes nothing known
-    answers the one before it. A chain follows each message's first reply; later replies start chains
-    of their own. Returns ``thread``, ``sent``, ``role``, ``content`` without quotes, the message's
+    answers the one before it. A chain follows each message's first reply; later replies start
+    their own. Returns ``thread``, ``sent``, ``role``, ``content`` without quotes, the message's
     ``number``, ``parent``, ``conversation`` (the number of its chain's first) and ``position``.
 
     Null is a thread like any other, a null time is the earliest, a null role is ``unknown`` and a
@@ -88,7 +88,7 @@ def format_conversations(
         "messages", lambda each: F.format_string(template, each["role"], each["content"])
     )
     return (
-        linked.groupBy("thread", "conversation", F.expr(f"position div {part_size:d}").alias("part"))
+        linked.groupBy("thread", "conversation", F.expr(f"position div {part_size:d} AS part"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
         .withColumn("text", F.array_join(rendered, ""))
     )
@@ -112,7 +112,8 @@ def _without_attributions(lines: Column) -> Column:
     """Drop lines such as "Ann wrote:" that a deeper quote follows, at once or after a blank."""
 
     def stays(near: Column) -> Column:
-        line, following = near["0"], F.when(near["1"]["words"] == "", near["2"]).otherwise(near["1"])
+        line, second, third = near["0"], near["1"], near["2"]
+        following = F.when(second["words"] == "", third).otherwise(second)
         is_before_quote = F.zeroifnull(following["level"]) > line["level"]
         return ~(is_before_quote & line["text"].rlike(_ATTRIBUTION))
 
@@ -175,7 +176,9 @@ def _credited_quotes(passages: DataFrame) -> DataFrame:
     """
     passage = ["thread", "hash"]
     passages = passages.selectExpr(
-        "*", f"number div {_MESSAGES_PER_STRETCH} AS stretch", "if(level = 0, number, null) AS writer"
+        "*",
+        f"number div {_MESSAGES_PER_STRETCH} AS stretch",
+        "if(level = 0, number, null) AS writer",
     )
 
     def latest_writer(keys: list[str], before: str) -> Column:

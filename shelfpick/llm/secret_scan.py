@@ -1,7 +1,7 @@
 """Finding credentials in texts, by known patterns and by how random a string looks.
 
-Two character Markov models, of random strings and of ordinary identifiers, are trained from labelled
-samples. A long run of key characters is a secret if the first explains it far better.
+Two character Markov models, of random strings and of ordinary identifiers, are trained from
+labelled samples. A long run of key characters is a secret if the first explains it far better.
 """
 
 import re
@@ -19,7 +19,7 @@ from shelfpick.llm.texts import buffers, map_texts
 from shelfpick.sizing import spread
 from shelfpick.sources.scratch import materialize
 
-# The kinds that are known by their form: a pattern, one of its groups and that group's least length.
+# The kinds known by their form: a pattern, one of its groups and that group's least length.
 PATTERNS = {
     "assign": (
         r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -87,8 +87,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 def labelled_samples(docs: DataFrame, sample_docs: int = 300, text_col: str = "text") -> DataFrame:
     """Training samples for a corpus that has no labels, from about ``sample_docs`` texts at most.
 
-    The texts' words, alone and joined in the usual styles of identifiers, are the ordinary ones, and
-    so are placeholders. Digests of the words, in the usual encodings of keys, are the random ones.
+    The texts' words, alone and joined in the usual styles of identifiers, are ordinary, and so are
+    placeholders. Digests of the words, in the usual encodings of keys, are random.
     """
     texts = docs.select(text_of(docs[text_col]).alias("text"))
     sample = materialize(texts.where(uniform(0, "text") * docs.count() < sample_docs).distinct())

@@ -70,7 +70,8 @@ def _outline(elements: list[Element], texts: dict[Element, str]) -> Slot:
     alike = {}
     for child in children:
         repeats = child.tag in PROSE_TAGS or width > _MOST_PARTS or len(elements) > 1
-        alike.setdefault((child.tag, by_label and child.label) if repeats else child, []).append(child)
+        kind = child.kind if by_label else child.tag
+        alike.setdefault(kind if repeats else child, []).append(child)
     return Slot(
         elements[0].tag,
         elements[0].label,
