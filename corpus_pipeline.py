@@ -7,6 +7,7 @@ all give no rows for no rows. The operators that they call define the other odd
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpick.cli import main
 from shelfpick.llm.decontamination import drop_contaminated
 from shelfpick.llm.jobs import END_ID, SHARD_TOKENIZER
 from shelfpick.llm.language import keep_identified, train_language_model
@@ -34,7 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh sources, null among them, by the root of their size, and shuffle. Copies keep the id."""
+    """Weigh sources, null among them, by the root of their size, and shuffle the copies."""
     return mix_sources(docs, repetition_rates(docs), annotate=False)
 
 
@@ -64,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
