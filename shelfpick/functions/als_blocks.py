@@ -122,15 +122,16 @@ class BlockSolver:
         self, block: dict, vectors: np.ndarray, split_sums: np.ndarray, fixed_gram: np.ndarray
     ) -> pa.Table:
         is_split = block["is_split"]
-        routes = [ids[~is_split[ids]] for ids in np.split(block["routed_ids"], block["routed_ends"])]
+        routes = np.split(block["routed_ids"], block["routed_ends"][:-1])
+        routes = [places[~is_split[places]] for places in routes]
         solved = vectors[~is_split].astype(np.float64)
         grams = np.append(solved.T @ solved, fixed_gram) if self.equations.implicit else np.zeros(0)
         return pa.table(
             {
                 "receiver": np.arange(self.blocks, dtype=np.int32),
                 "sender": np.repeat(block["block"], self.blocks),
-                "whole_ids": [block["ids"][places] for places in routes[:-1]],
-                "vectors": [vectors[places].ravel() for places in routes[:-1]],
+                "whole_ids": [block["ids"][places] for places in routes],
+                "vectors": [vectors[places].ravel() for places in routes],
                 "split_ids": [block["ids"][is_split]] * self.blocks,
                 "split_sums": [split_sums.ravel()] * self.blocks,
                 "grams": [grams] * self.blocks,

@@ -25,7 +25,7 @@ from shelfpick.functions.als_blocks import (
 from shelfpick.functions.vectors import as_lists, as_matrix
 from shelfpick.operators.catalogue import dense_ids
 from shelfpick.operators.joins import gathered
-from shelfpick.session import no_rows, side_by_side
+from shelfpick.session import no_rows, side_by_side, variant_of
 from shelfpick.sizing import shuffle_partitions
 from shelfpick.sources.scratch import LatestTable, materialize
 
@@ -105,7 +105,10 @@ def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
     busy_slots = min(slots, ceil(total / _FEWEST_RATINGS_PER_BLOCK))
     blocks = max(busy_slots, ceil(total / settings.ratings_per_task))
     solver = BlockSolver(settings.equations, blocks)
-    partitions = min(blocks, max(slots, shuffle_partitions(spark)))
+    # The planner does not take two single partitions to be aligned.
+    partitions = max(min(blocks, max(slots, shuffle_partitions(spark))), 2)
+    # Every stage has a known shape, so planning again after each would only cost time.
+    steady = variant_of(spark, {"spark.sql.adaptive.enabled": "false"})
     placed = _with_blocks(ratings, total, blocks, settings.ratings_per_task)
 
     def delivered(messages: DataFrame) -> GroupedData:
@@ -122,8 +125,8 @@ def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
             "double(score) AS score",
         )
         rows = rows.repartitionById(partitions, "block").groupBy("block")
-        stored = materialize(rows.applyInArrow(lambda block: solver.pack(block), BLOCK_SCHEMA))
-        return stored.repartitionById(partitions, "block").persist()
+        rows = rows.applyInArrow(lambda block: solver.pack(block), BLOCK_SCHEMA)
+        return materialize(rows, steady).repartitionById(partitions, "block").persist()
 
     def solved(own_blocks: DataFrame, messages: DataFrame) -> DataFrame:
         meeting = own_blocks.groupBy("block").cogroup(delivered(messages))
@@ -133,7 +136,7 @@ def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
         vectors = delivered(messages).applyInArrow(
             lambda sent: solver.unpack(sent), "number int, factors array<float>"
         )
-        vectors = vectors.toDF(side.number, side.factors).distinct()
+        vectors = materialize(vectors, spark).toDF(side.number, side.factors).distinct()
         ids = ratings.groupBy(side.id, side.number).agg(F.count("*").alias("ratings"))
         return materialize(ids.join(vectors, side.number).drop(side.number))
 

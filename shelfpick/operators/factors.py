@@ -77,7 +77,7 @@ class FactorModel:
         return _as_lists(best_matches(*sides, size, LengthBands), GOOD, CUSTOMER, vectors)
 
     def similar_goods(self, size: int, probes: int = PROBES) -> DataFrame:
-        """Each good's ``size`` others with the highest cosine ``similarity`` in ``probes`` cells."""
+        """Each good's ``size`` others of highest cosine ``similarity`` in ``probes`` cells."""
 
         def on_sphere(spare_axes: str, *columns: str) -> DataFrame:
             # Between unit vectors the nearest has the highest cosine. A zero vector is put on a

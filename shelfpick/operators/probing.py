@@ -24,9 +24,10 @@ from shelfpick.session import no_rows
 from shelfpick.sizing import task_count
 from shelfpick.sources.scratch import materialize
 
-PROBES = 20
+PROBES = 80
+_CELLS_PER_ROOT = 8
 _MOST_CELLS = 1 << 14
-_SAMPLE_PER_CELL = 32
+_SAMPLE_PER_CELL = 16
 # However small its cells are, a query is scored against this many targets per place on its list.
 _TARGETS_PER_PLACE = 10
 _VISITS_PER_TASK = 2048
@@ -45,7 +46,7 @@ def probed_matches(
     """Like ``best_matches``, but only among the targets in each query's best ``probes`` cells.
 
     ``measure`` names the score. With ``others_only``, a query does not match its own id. The
-    centres are fitted to a hashed sample of 32 targets per cell, for at most 16,384 cells, and
+    centres are fitted to a hashed sample of 16 targets per cell, for at most 16,384 cells, and
     every target falls in one. Neither ``block_rows`` nor the layout of the rows changes the result.
     """
     query_id, target_id = queries.columns[0], targets.columns[0]
@@ -111,7 +112,7 @@ def probed_matches(
 
 
 def _learn_cells(targets: DataFrame, count: int) -> VoronoiCells:
-    wanted = min(ceil(2 * sqrt(count)), _MOST_CELLS)
+    wanted = min(ceil(_CELLS_PER_ROOT * sqrt(count)), _MOST_CELLS)
     draw = F.xxhash64(targets.columns[0]) / 2.0**64 + 0.5
     sample = targets.where(draw * count <= wanted * _SAMPLE_PER_CELL)
     in_order = sample.select(draw.alias("draw"), "vector").toArrow().sort_by("draw")

@@ -36,7 +36,8 @@ def daily_purchases(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     Returns and lines without an amount buy nothing. Guests have a null ``cust_id``.
     """
     dated = orders.selectExpr("ord_id", "cust_id", "date(ord_time) AS day").dropna(subset="day")
-    return ordered_goods(order_items.where("buy_num > 0"), dated).select("cust_id", "good_id", "day")
+    bought = order_items.where("buy_num > 0")
+    return ordered_goods(bought, dated).select("cust_id", "good_id", "day")
 
 
 def orders_of(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def purchase_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A purchase is a customer, a good and a day, counted once; a return is none, and all guests are
     one customer on both sides. A BUY line goes by its own time, or by its file's day if that is not
-    valid. An ordered purchase is ``rated``, or ``logged_unrated`` because its customer is unknown or
-    its good not on sale, or ``only_ordered``. ``rated_share`` is null on a day without orders.
+    valid. An ordered purchase is ``rated``, or ``logged_unrated`` as its customer is unknown or its
+    good not on sale, or ``only_ordered``. ``rated_share`` is null on a day without orders.
     """
     shop = Shop(spark, data_dir)
     buys = with_time(parse_actions(shop.log.where(F.col("line").startswith("BUY "))))

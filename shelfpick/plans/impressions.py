@@ -56,9 +56,8 @@ def impression_response_model(
         impressions.with_responses(*inputs)
         .join(impressions.counts_when_shown(*inputs), "imp_id")
         .withColumn("held_out", F.col("shown_at") >= midnight(cutoff))
-        .selectExpr(
-            "imp_id", *COUNTS, "int(viewed OR bought) AS label", "held_out", "rank - 1 AS ranked_above"
-        )
+        .withColumn("ranked_above", F.col("rank") - 1)
+        .selectExpr("imp_id", *RESPONSE_INPUTS, "int(viewed OR bought) AS label", "held_out")
     )
     training = examples.where("NOT held_out")
     warehouse.swap_in(RESPONSE_MODEL_FOLDER, PurchaseModel.fit(training, RESPONSE_INPUTS).save)

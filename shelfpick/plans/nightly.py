@@ -25,9 +25,10 @@ def nightly_recommendations(
 ) -> DataFrame:
     """From the shop's tables and raw log files alone, build and safely replace the served lists.
 
-    The tables come from the database if ``spark.shelfpick.jdbc.url`` is set, else from ``data_dir``.
-    The log comes from ``log_dir``, by default ``logs`` in ``data_dir``. Each row has the good's
-    ``probability`` and its rank in each candidate list. A failed run leaves the served lists whole.
+    The tables come from the database if ``spark.shelfpick.jdbc.url`` is set, else from
+    ``data_dir``. The log comes from ``log_dir``, by default ``logs`` in ``data_dir``. Each row has
+    the good's ``probability`` and its rank in each candidate list. A failed run leaves the served
+    lists whole.
     """
     warehouse, log_dir = Warehouse(spark, output_dir), log_dir or f"{data_dir}/{LOG_FOLDER}"
     with working_files(spark):

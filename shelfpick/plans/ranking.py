@@ -56,7 +56,7 @@ class Ranker:
 def ranked_lists(
     shop: Shop, warehouse: Warehouse, as_of: date, label_days: int, size: int, reuse: bool = False
 ) -> DataFrame:
-    """Publish or ``reuse`` the three lists, train the model beside them, and rank what they offer."""
+    """Publish or ``reuse`` the three lists, train the model beside them, and rank."""
     lists, ranker = side_by_side(
         shop.spark,
         partial(published_lists, shop, warehouse, as_of, reuse),

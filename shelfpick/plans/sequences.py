@@ -43,8 +43,8 @@ def repurchase_recall(
 
     The served lists leave out all that a customer has ordered; this one brings back the goods that
     get used up. A habit takes ``least_order_days`` days with a purchase, returns not counted, and a
-    reminder lapses ``expiry_days`` after it fell due. Goods bought on the most days come first, then
-    those that fell due last.
+    reminder lapses ``expiry_days`` after it fell due. Goods bought on the most days come first,
+    then those that fell due last.
     """
     shop = Shop(spark, data_dir)
     orders = shop.orders.where(F.isnotnull("cust_id") & (F.col("ord_time") < midnight(as_of)))

@@ -104,7 +104,7 @@ class Database:
         return [str(low + (high + 1 - low) * share // self.connections) for share in shares]
 
     def _prefixes(self, table: str, column: str) -> list[str]:
-        """Bounds that even out a text column, from counts by prefix, which any database can give."""
+        """Bounds that even out a text column, from counts by prefix, which any database gives."""
         counts = []
         for length in _PREFIX_LENGTHS:
             cuts = f"SELECT CAST({column} AS CHAR({length})) AS cut FROM {table}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfpick.functions.columns import place_in_partition
+from shelfpick.session import few_rows
 from shelfpick.sizing import task_count
 from shelfpick.sources import files
 from shelfpick.sources.files import MissingInputError
@@ -21,7 +22,7 @@ LOG_SCHEMA = "log_file string, log_date date, line string"
 _LINE_SCHEMA = "line string"
 _LOG_FILES = {"pathGlobFilter": "*.log", "recursiveFileLookup": "true"}
 _DATED_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.log$"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +69,7 @@ def load_log_files(table: VersionedTable, folder: str) -> list[str]:
     if changed := [name for name in stamps if days[name] and stamps[name] != known.get(name)]:
         changed_days = sorted({days[name] for name in changed})
         lines = spark.read.schema(_LINE_SCHEMA).text([p for name in changed for p in paths[name]])
-        same_days = table.read(spark.range(1).select(F.explode(F.lit(changed_days)).alias("log_date")))
+        same_days = table.read(few_rows(spark, list(zip(changed_days)), "log_date date"))
         table.replace(
             table.next_version(),
             _with_origin(lines).union(same_days.where(~F.col("log_file").isin(changed))),

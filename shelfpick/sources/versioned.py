@@ -129,7 +129,8 @@ class VersionedTable:
                 crowded[part], kept[part] = loose, [name for name in names if name not in loose]
         if not crowded:
             return state
-        return self._with_piece(state._replace(pieces=kept), self._live(self._rows(crowded)), _MERGED)
+        merged = self._live(self._rows(crowded))
+        return self._with_piece(state._replace(pieces=kept), merged, _MERGED)
 
     def _rows(self, pieces: dict[str, list[str]], matching: DataFrame | None = None) -> DataFrame:
         folders = [f"{self.path}/{name}/part={part}" for part in pieces for name in pieces[part]]
@@ -180,7 +181,7 @@ class VersionedTable:
         return self._unwritten
 
     def _newest_commit_paths(self) -> list[str]:
-        """A hint that is written ahead of each commit spares listing them all, unless it is torn."""
+        """A hint written ahead of each commit spares listing them all, unless it is torn."""
         if files.exists(self.spark, hint := f"{self.path}/_latest.json"):
             with suppress(json.JSONDecodeError):
                 return [self._commit_path(version) for version in files.read_json(self.spark, hint)]

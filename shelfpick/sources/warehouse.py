@@ -49,7 +49,7 @@ class Warehouse:
         return self.spark.read.text(self.path(name)).toDF("line")
 
     def swap_in(self, name: str, write: Callable[[str], None]) -> None:
-        """Have ``write`` fill a new folder, and serve that as ``name``. A failure changes nothing."""
+        """Have ``write`` fill a new folder, and serve that as ``name`` unless it fails."""
         staged, served = self.path(f"_staging/{name}-{uuid.uuid4().hex}"), self.path(name)
         write(staged)
         if files.exists(self.spark, served):

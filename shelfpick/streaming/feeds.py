@@ -25,7 +25,7 @@ class Inbox:
 
     A table's rows come as Parquet files below ``<folder>/<table>``, and raw log lines as ``*.log``
     files below ``<folder>/logs``. The job's tables and checkpoints are kept in ``warehouse``. A
-    backlog is taken in batches of ``spark.shelfpick.stream.batchBytes`` per source, 64 GB unless set.
+    backlog is taken in batches of ``spark.shelfpick.stream.batchBytes`` per source, or 64 GB.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str):

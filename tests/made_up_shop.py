@@ -156,7 +156,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     buyers = dict(order[:2] for order in shop_orders)
     pairs = [(buyers.get(ord_id), good_id) for ord_id, good_id, _ in order_items[:400]]
     pairs += [(skewed([*cust_ids, "C1"]), skewed([*good_ids, "null"])) for _ in range(900)]
-    action_log = log_rows(ODD_LINES)
+    action_log, touches = log_rows(ODD_LINES), []
     for cust_id, good_id in pairs:
         time = moment(datetime(2024, 4, 20))
         for _ in range(draw.randrange(1, 5)):
@@ -165,10 +165,25 @@ def odd_tables() -> dict[str, list[tuple]]:
             line = f"{act} {text} {cust_id} {good_id} app".replace("\n", "")
             written = max(time.date() + timedelta(draw.choice([0, 0, 3])), date(2024, 4, 20))
             action_log += log_rows([line], min(written, date(2024, 5, 31)))
+            touches.append((cust_id, good_id, time))
             time += timedelta(seconds=draw.choice([0, 60, 1800, 1801, 86400, 86401]))
     action_log += action_log[:80]
     action_log += log_rows([row[2] for row in action_log[60:120]], date(2024, 5, 30))
+
+    ordered_at = {ord_id: time for ord_id, _, time in shop_orders}
+    occasions = [(buyers.get(o), good_id, ordered_at.get(o)) for o, good_id, _ in order_items[:300]]
+    occasions += touches[::5] + touches[:1] * 250
+    impressions = [
+        (
+            9_000_000_000 + number,
+            *map(sometimes_null, (cust_id, good_id, skewed(["hot", "group", "als", "ALS", ""]))),
+            sometimes_null(draw.randint(-1, 12)),
+            time and time - timedelta(seconds=draw.choice([-1e-6, 0, 1800, 1800.5, 86400, 86401])),
+        )
+        for number, (cust_id, good_id, time) in enumerate(occasions)
+    ]
     return {
+        "impressions": impressions,
         "goods": goods,
         "customs": customs,
         "shop_orders": shop_orders,

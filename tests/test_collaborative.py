@@ -1,5 +1,7 @@
 """The factor model against its own optimality laws, and its lists against scoring all pairs."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,7 @@ from shelfpick.operators.factors import FactorModel
 from shelfpick.plans import collaborative as jobs
 from shelfpick.plans.ratings import ALS_RATINGS_SQL, shop_ratings
 from shelfpick.sources.files import MissingInputError
-from shelfpick.sources.scratch import materialize
+from shelfpick.sources.scratch import LatestTable, materialize
 from shelfpick.sources.shop import Shop
 from shelfpick.sources.warehouse import Warehouse
 from tests.support import assert_ranked, excess_loss, matrix, rows_of
@@ -81,6 +83,21 @@ def test_ids_too_large_for_a_task_solve_the_same_equations(spark, odd, implicit,
     assert loss(matrix(customers) @ fixed.T) < 0.6 * loss(np.average(targets, weights=weights))
 
 
+def test_the_model_is_the_same_in_any_number_of_blocks_and_ratings_stay_in_place(
+    spark, odd, models, monkeypatch, capsys
+):
+    store = LatestTable.store
+    monkeypatch.setattr(LatestTable, "store", lambda to, rows: rows.explain() or store(to, rows))
+    ratings = materialize(shop_ratings(Shop(spark, odd.path)))
+    assert odd.ratings().cust_id.value_counts().max() > 80
+    model = FactorModel.fit(ratings.repartition(5), AlsSettings(ratings_per_task=80))
+    for found, usual in zip(sides(model.as_table().toArrow().to_pandas()), sides(models[odd])):
+        np.testing.assert_allclose(matrix(found[usual.index]), matrix(usual), atol=1e-4)
+
+    outside_cache = re.sub(r"InMemoryRelation(.*\n)+?.*FileScan.*", "", capsys.readouterr().out)
+    assert set(re.findall(r"Exchange \w+\(\w+\((\w+)#", outside_cache)) == {"receiver"}
+
+
 def test_a_new_model_replaces_the_saved_one(spark, odd, empty, tmp_path):
     assert not jobs.als_factors(spark, odd.path, tmp_path).isEmpty()
     assert jobs.als_factors(spark, empty.path, tmp_path).isEmpty()

@@ -44,6 +44,8 @@ def test_changes_turn_the_served_list_into_the_new_one_however_often_applied(spa
     hot.apply_changes(served, changes)
     assert_same_rows(served.read().toArrow(), odd.sql(hot.HOT_RECALL_SQL))
     assert hot.recall_delta_publish(spark, odd.path, tmp_path).isEmpty()
+    kept = Warehouse(spark, tmp_path).read(f"{hot.CHANGES_FOLDER}/0000000001")
+    assert_same_rows(kept.toArrow(), odd.sql(hot.RECALL_DELTA_PUBLISH_SQL))
 
 
 def test_a_customer_who_left_loses_their_served_list(spark, tmp_path):

@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 
 from shelfpick.operators.purchase_model import COUNTS, PurchaseModel
-from shelfpick.plans import ranking
+from shelfpick.plans import impressions, ranking
+from tests.support import rows_of
 
 
 def design(examples: pd.DataFrame) -> np.ndarray:
-    return np.column_stack([np.ones(len(examples)), np.log1p(examples[list(COUNTS)])])
+    counts = examples.filter(impressions.RESPONSE_INPUTS)
+    return np.column_stack([np.ones(len(examples)), np.log1p(counts)])
 
 
 def chances(examples: pd.DataFrame, weights: np.ndarray) -> np.ndarray:
@@ -19,7 +21,8 @@ def chances(examples: pd.DataFrame, weights: np.ndarray) -> np.ndarray:
 
 
 def most_likely_weights(examples: pd.DataFrame) -> np.ndarray:
-    inputs, weights = design(examples), np.zeros(len(COUNTS) + 1)
+    inputs = design(examples)
+    weights = np.zeros(inputs.shape[1])
     for _ in range(30):
         chance = chances(examples, weights)
         curvature = inputs.T @ (inputs * (chance * (1 - chance))[:, None])
@@ -63,3 +66,13 @@ def test_backtest_without_examples_has_no_measures(spark, empty):
         ("test", 0, 0, None, None, None),
         ("train", 0, 0, None, None, None),
     ]
+
+
+def test_the_response_model_has_the_maximum_likelihood_on_the_earlier_impressions(results):
+    for tables, found in results(impressions.impression_response_model):
+        examples = tables.frame(impressions.RESPONSE_EXAMPLES_SQL)
+        assert rows_of(found, *examples) == rows_of(examples, *examples)
+        ranks = tables.frame("SELECT imp_id, rank - 1 AS ranked_above FROM impressions")
+        found = found.merge(ranks)
+        expected = chances(found, most_likely_weights(found[~found.held_out]))
+        np.testing.assert_allclose(found.probability, expected, atol=1e-6)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpick.operators.catalogue import dense_ids
-from shelfpick.operators.joins import HotKeys, gathered, lookup_join
+from shelfpick.operators.joins import HotKeys, gathered, lookup_each, lookup_join
 from shelfpick.operators.ranking import top_overall, with_position
 from tests.made_up_shop import ODD_IDS
 from tests.support import assert_same_rows
@@ -65,6 +65,21 @@ def test_salted_lookup_gives_no_task_the_hot_key(spark, no_broadcast, facts):
     assert sizes.max() < 24_000 / 5
 
 
+def test_one_pass_finds_the_hot_keys_of_several_lookups(spark, no_broadcast):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    facts = spark.range(100).selectExpr("id % 2 AS a", "id % 3 AS b")
+    sides = {name: spark.range(2).toDF(name) for name in facts.columns}
+    joined = lookup_each(facts.mapInArrow(counted, facts.schema), **sides)
+    assert read.value == 100
+    assert joined.count() == 67
+
+
 def test_repeated_joins_equal_plain_joins(spark, facts):
     with HotKeys(facts, "key").repeated_joins() as join:
         for step in (1, 4):

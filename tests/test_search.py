@@ -1,11 +1,10 @@
 """The vector search against scoring all pairs, with the targets broadcast and in cells."""
 
-from functools import partial
-
 import numpy as np
 import pytest
 
 from shelfpick.functions.cells import LengthBands, VoronoiCells
+from shelfpick.operators.probing import probed_matches
 from shelfpick.operators.search import BLOCK_ROWS, best_matches
 from tests.support import assert_ranked, squared_distances
 
@@ -54,22 +53,34 @@ def test_search_is_exact_and_passes_over_barred_pairs(spark, cells, block_rows):
     np.testing.assert_allclose(in_order, best[np.isfinite(best)], atol=1e-9)
 
 
-@pytest.mark.parametrize("block_rows", [BLOCK_ROWS, 1000])
-@pytest.mark.parametrize(("cells", "reach"), [(LengthBands, 0.85), (VoronoiCells, 0.6)])
-def test_a_lower_reach_misses_little(spark, cells, reach, block_rows):
-    random = np.random.default_rng(3)
+@pytest.mark.parametrize("measure", ALL_SCORES)
+def test_probing_misses_little_and_scores_few_pairs(spark, measure):
+    random, scored = np.random.default_rng(3), spark.sparkContext.accumulator(0)
     queries, targets = random.normal(size=(300, 10)), random.normal(size=(6000, 10))
-    found = best_matches(
-        table(spark, "query", queries),
-        table(spark, "target", targets),
-        10,
-        partial(cells, reach=reach),
-        block_rows=block_rows,
-    ).toPandas()
 
-    tenth = np.sort(ALL_SCORES[cells](queries, targets), axis=1)[:, -10]
+    class Counted(measure):
+        @staticmethod
+        def pair_scores(left, right):
+            scored.add(len(left) * len(right))
+            return measure.pair_scores(left, right)
+
+    sides = table(spark, "query", queries), table(spark, "target", targets)
+    found = probed_matches(*sides, 10, Counted).toPandas()
+    tenth = np.sort(ALL_SCORES[measure](queries, targets), axis=1)[:, -10]
     assert len(found) == 3000
     assert (found.score >= tenth[found["query"]] - 1e-9).mean() > 0.97
+    assert scored.value / len(queries) < 15 * np.sqrt(len(targets))
+
+
+@pytest.mark.parametrize("measure", ALL_SCORES)
+def test_probing_gives_the_same_lists_in_any_layout(spark, settings, measure):
+    queries, targets = (table(spark, name, odd_vectors(2000, 2)) for name in ("query", "target"))
+    found = sorted(probed_matches(queries, targets, 5, measure, others_only=True).collect())
+    assert len(found) == 10_000 and all(row.query != row.target for row in found)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    sides = queries.repartition(3), targets.repartition(5)
+    again = probed_matches(*sides, 5, measure, others_only=True, block_rows=300)
+    assert sorted(again.collect()) == found
 
 
 @pytest.mark.parametrize("block_rows", [BLOCK_ROWS, 2])

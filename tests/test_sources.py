@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfpick.plans import catalogue, customers, logs
 from shelfpick.session import side_by_side
+from shelfpick.sources import files
 from shelfpick.sources.logs import read_log_files, restore_log_files
 from shelfpick.sources.scratch import materialize, shared_folder, working_files
 from shelfpick.sources.shop import Shop
@@ -55,14 +56,57 @@ def test_working_files_lie_in_the_shared_folder_and_go_with_their_block(spark):
 
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
-    return VersionedTable(spark, str(tmp_path), SCHEMA, key=["key"], snapshot_every=2)
+    return VersionedTable(spark, str(tmp_path), SCHEMA, key=["key"], merge_after=2)
 
 
 def contents(table: VersionedTable, matching=None) -> list[tuple]:
     return sorted(map(tuple, table.read(matching).collect()))
 
 
-def test_upserts_replace_whole_keys_also_across_snapshots(spark, table, tmp_path):
+def folders_of(rows) -> set[Path]:
+    return {Path(file).parent for file in rows.inputFiles()}
+
+
+def test_a_small_batch_reads_and_merges_only_its_own_partition(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], "length(key)", merge_after=2)
+    table.upsert(0, spark.createDataFrame([("k" * size, 0) for size in range(1, 6)], SCHEMA))
+    untouched = {folder for folder in folders_of(table.read()) if folder.name != "part=2"}
+    for version in (1, 2):
+        batch = spark.createDataFrame([("kk", version)], SCHEMA)
+        assert {folder.name for folder in folders_of(table.read(batch.select("key")))} == {"part=2"}
+        table.upsert(version, batch)
+    assert len(untouched) == 4 and len(folders_of(table.read()) - untouched) == 1
+    assert contents(table)[:3] == [("k", 0), ("kk", 2), ("kkk", 0)]
+
+
+def test_appended_rows_are_merged_once_and_a_torn_hint_loses_nothing(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, merge_after=1)
+    for version in range(4):
+        table.upsert(version, spark.sql("SELECT 'same' AS key, 1 AS value"))
+    (tmp_path / "_latest.json").write_bytes(b"")
+    assert contents(table) == [("same", 1)] * 4
+    assert len(folders_of(table.read())) == 2
+
+
+def test_a_failed_publish_leaves_the_served_folder_whole(spark, tmp_path, monkeypatch):
+    warehouse, rename = Warehouse(spark, tmp_path), files.rename
+
+    def fail_to_swap(session, source, target):
+        if "_staging" in source:
+            raise ConnectionError
+        rename(session, source, target)
+
+    warehouse.publish("list", spark.range(3))
+    with pytest.raises(PySparkException):
+        warehouse.publish("list", spark.range(9).where("assert_true(id < 8) IS NULL"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "rename", fail_to_swap)
+        warehouse.publish("list", spark.range(9))
+    assert spark.read.parquet(warehouse.path("list")).count() == 3
+    assert warehouse.publish("list", spark.range(5)).count() == 5
+
+
+def test_upserts_replace_whole_keys_also_across_merges(spark, table):
     def rows(*pairs):
         return spark.createDataFrame(pairs, SCHEMA)
 
@@ -72,7 +116,7 @@ def test_upserts_replace_whole_keys_also_across_snapshots(spark, table, tmp_path
     assert contents(table) == [("a", 3), ("c", 2)]
 
     table.upsert(2, rows(("d", 1)), note="third")
-    assert (tmp_path / "0000000002.snapshot").exists()
+    assert len(folders_of(table.read())) == 1
     assert table.note() == "third"
     table.upsert(3, rows(("b", 5)), delete=rows(("d", 0)))
     assert contents(table) == [("a", 3), ("b", 5), ("c", 2)]

@@ -4,7 +4,7 @@ All log lines here are made up.
 """
 
 import shutil
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -21,7 +21,7 @@ from shelfpick.sources.shop import Shop
 from shelfpick.sources.versioned import VersionedTable
 from shelfpick.sources.warehouse import Warehouse
 from shelfpick.streaming import activity, customers, ingest, popular, ratings, retraining
-from shelfpick.streaming.feeds import Replay
+from shelfpick.streaming.feeds import BATCH_BYTES_SETTING, Replay
 from tests.made_up_shop import write_shop
 from tests.support import (
     assert_ranked,
@@ -55,13 +55,21 @@ def test_a_late_action_joins_two_visits(spark, tmp_path):
         ["BROWSE 01 10:00:00", "BROWSE 01 11:00:00", "BROWSE 01 11:30:01"],
         ["BUY 01 10:30:00", "COLLECT 01 09:45:00"],
     )
-    visits = sorted(activity.visits_table(warehouse).read().drop("cust_id").collect())
+    visits = sorted(activity.stored_visits(warehouse).drop("cust_id").collect())
     assert list(map(tuple, visits)) == [
         (datetime(2024, 5, 1, 9, 45), datetime(2024, 5, 1, 11), 4, 12),
         (datetime(2024, 5, 1, 11, 30, 1), datetime(2024, 5, 1, 11, 30, 1), 1, 1),
     ]
 
 
+def test_a_visit_grows_across_the_partitions_of_two_weeks(spark, tmp_path):
+    deliveries = ["BROWSE 02 00:10:00"], ["BROWSE 01 23:50:00"], ["BROWSE 02 00:40:00"]
+    warehouse = replayed(spark, tmp_path, activity.keep_visits, *deliveries)
+    visit = ("c", datetime(2024, 5, 1, 23, 50), datetime(2024, 5, 2, 0, 40), 3, 3)
+    assert activity.stored_visits(warehouse).collect() == [visit]
+    assert activity.visits_table(warehouse).read().drop("week").collect() == [visit] * 2
+
+
 def test_a_purchase_clears_carts_of_the_24_hours_before_whichever_arrives_first(spark, tmp_path):
     warehouse = replayed(
         spark,
@@ -132,6 +140,19 @@ def test_each_run_takes_in_only_what_is_new_in_the_inbox(spark, preferred_settin
     assert scores() == scores() == [9]
 
 
+def test_a_backlog_runs_as_several_batches_with_its_state_off_the_heap(spark, settings, tmp_path):
+    shop = write_shop(tmp_path / "shop", goods=[("g", None, 1)], customs=[("c",)])
+    (tmp_path / "logs").mkdir()
+    for number in range(3):
+        (tmp_path / "logs" / f"{number}.log").write_text("COLLECT t c g app\n")
+    settings(BATCH_BYTES_SETTING, 20)
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    assert ratings.stream_ratings(spark, shop, tmp_path, tmp_path).collect() == [("c", "g", 6)]
+    checkpoint = tmp_path / "live_ratings" / "checkpoints" / "0"
+    assert len(list((checkpoint / "commits").glob("[0-9]"))) == 3
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
+
+
 def test_lines_in_the_inbox_wait_for_their_order(spark, tmp_path):
     rows = {"shop_orders": [(1, "c")], "order_items": [(1, "g", 2), (2, "g", 5)]}
     shop = write_shop(tmp_path / "shop", goods=[("g", Decimal("1.50"), 1)], **rows)
@@ -189,23 +210,50 @@ def test_new_customers_go_to_the_nearest_saved_centre(results):
         assert placed.groups.nunique() == len(np.unique(matrix(placed.centre), axis=0))
 
 
-def test_each_purchase_is_credited_to_the_version_that_was_live(spark, odd, tmp_path):
-    pauses = (date(2024, 5, 4), date(2024, 5, 18))
-    credited = retraining.stream_recall_retraining(spark, odd.path, tmp_path, pauses=pauses)
-    found = credited.toArrow().to_pandas()
-    expected = odd.frame("""
+def weekly_versions(tables) -> pd.DataFrame:
+    """Each purchase with its version, for a log that begins on the 20th of April."""
+    return tables.frame("""
         SELECT DISTINCT ord_id, good_id, cust_id,
-               CASE WHEN ord_time >= '2024-05-18' THEN 2 WHEN ord_time >= '2024-05-04' THEN 1 END
-                   AS list_version
+               CASE WHEN ord_time >= '2024-04-21'
+                    THEN (ord_time::DATE - DATE '2024-04-21') // 7 + 1 END AS list_version,
+               DATE '2024-04-14' + 7 * list_version::INT AS live_from
         FROM shop_orders JOIN order_items USING (ord_id)
         WHERE cust_id IS NOT NULL AND good_id IS NOT NULL""")
-    location = tmp_path / "live_lists"
-    lists = pd.concat(pd.read_parquet(location / f"versions/{number}/lists") for number in (1, 2))
+
+
+def test_versions_fall_due_by_the_logs_own_days():
+    def due(*days: int, first: int | None = None) -> list[int]:
+        start = date(2024, 1, 1)
+        log_days = [start + timedelta(day) for day in days]
+        found = retraining.due_dates(log_days, 7, first and start + timedelta(first))
+        return [(day - start).days for day in found]
+
+    assert due() == due(0) == []
+    assert due(*range(15)) == [1, 8] and due(*range(16)) == [1, 8, 15]
+    assert due(0, 700, 701) == [1, 701]
+    assert due(0, 3, 12, first=4) == [4]
+
+
+@pytest.mark.parametrize("deliveries", [1, 4])
+def test_versions_do_not_depend_on_the_deliveries(spark, odd, monkeypatch, deliveries):
+    def train_nothing(live, version, live_from):
+        live.warehouse.section(f"versions/{version}").publish("lists", spark.range(0))
+
+    monkeypatch.setattr(retraining.LiveLists, "train", train_nothing)
+    credited = retraining.stream_recall_retraining(spark, odd.path, deliveries=deliveries)
+    found, expected = credited.toArrow().to_pandas(), weekly_versions(odd).fillna(0)
+    assert rows_of(found[expected.columns].fillna(0), *expected) == rows_of(expected, *expected)
+
+
+def test_each_purchase_is_credited_to_the_version_that_was_live(spark, odd, tmp_path):
+    found = retraining.stream_recall_retraining(spark, odd.path, tmp_path).toArrow().to_pandas()
+    expected, location = weekly_versions(odd), tmp_path / "live_lists"
+    lists = pd.concat(pd.read_parquet(location / f"versions/{n}/lists") for n in range(1, 7))
     expected = expected.merge(lists, how="left").fillna(0)
     assert rows_of(found[expected.columns].fillna(0), *expected) == rows_of(expected, *expected)
     assert found["rank"].notna().any()
 
     live = retraining.LiveLists(Shop(spark, odd.path), Warehouse(spark, location))
     served = live.served().toPandas()
-    assert set(served.list_version) == {3}
+    assert set(served.list_version) == {6}
     assert served.merge(found, on=["cust_id", "good_id"]).empty
