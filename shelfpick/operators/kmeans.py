@@ -16,6 +16,8 @@ from shelfpick.functions.vectors import as_matrix, nearest_centre, squared_lengt
 # Values are added up as two whole numbers, in units of 1/_UNIT and 1/_UNIT squared. Unlike sums of
 # doubles, such sums do not depend on the order of the rows.
 _UNIT = float(1 << 26)
+# The sums of more tasks than this are added up in a shuffle first.
+_MOST_TASKS_COLLECTED = 64
 _SEEDING_PASSES = 3
 _SEEDS_PER_CENTRE = 3
 
@@ -150,11 +152,11 @@ def _cluster_totals(points: DataFrame, centre_sets: list[np.ndarray]) -> list[np
         coarse, fine = totals.reshape(2, -1)
         yield pa.record_batch({"cell": np.arange(len(coarse)), "coarse": coarse, "fine": fine})
 
-    cells = (
-        points.mapInArrow(add_up, "cell bigint, coarse bigint, fine bigint")
-        .groupBy("cell")
-        .agg(F.expr(f"(sum(coarse) + sum(fine) / {_UNIT}D) / {_UNIT}D AS total"))
-        .toArrow()
-        .sort_by("cell")
-    )
-    return np.split(cells["total"].to_numpy().reshape(shape), ends[:-1])
+    sums = points.select("feature").mapInArrow(add_up, "cell bigint, coarse bigint, fine bigint")
+    if points.rdd.getNumPartitions() > _MOST_TASKS_COLLECTED:
+        sums = sums.groupBy("cell").sum("coarse", "fine")
+    cell, *layers = (column.to_numpy() for column in sums.toArrow().columns)
+    coarse, fine = totals = np.zeros((2, np.prod(shape)), np.int64)
+    for total, layer in zip(totals, layers):
+        np.add.at(total, cell, layer)
+    return np.split(((coarse + fine / _UNIT) / _UNIT).reshape(shape), ends[:-1])

@@ -17,7 +17,7 @@ from shelfpick.sources.shop import Shop
 @pytest.fixture(autouse=True)
 def low_thresholds(settings, no_broadcast):
     settings("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
-    settings("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1.3)
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
