@@ -36,7 +36,7 @@ from shelfpick.sizing import shuffle_partitions
 from shelfpick.sources import files
 from shelfpick.sources.scratch import materialize
 
-_CACHE_BYTES = 24 << 20
+_CACHE_BYTES = 40 << 20
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _SHARDS = "origin string, file string, n_tokens long, n_sequences long"
 
@@ -86,8 +86,15 @@ def write_token_shards(
         origin = F.format_string("%05d %s %020d", F.length(name), name, start)
     else:
         rows, origin = rows.orderBy("doc_id", F.xxhash64("text")), F.lit("")
-    write = partial(_write_partition, tokenizer, layout, folder)
+    # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
+    per_worker = spark.sparkContext.broadcast({})
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = per_worker.value.setdefault("encoder", _Encoder(tokenizer, layout.end_id))
+        return _write_partition(encoder, layout, folder, batches)
+
     shards = materialize(rows.withColumn("origin", origin).mapInArrow(write, _SHARDS))
+    per_worker.destroy()
     ends = {"token_end": "n_tokens", "sequence_end": "n_sequences"}
     with_position(shards, ["origin", "file"], ends).selectExpr(
         "position - 1 AS shard",
@@ -214,7 +221,7 @@ class _Encoder:
         largest_id = max(tokenizer.vocabulary_size - 1, end_id)
         self._type = np.uint16 if largest_id < 1 << 16 else np.uint32
         self._known = pa.array([], pa.large_string())
-        self._known_ids = tokenizer.encode_pre_tokens(self._known)
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, rows: pa.RecordBatch) -> _Run:
         pre_tokens, owners = self._tokenizer.pre_tokenize(rows["text"])
@@ -230,7 +237,10 @@ class _Encoder:
             # What was met first is what is met most often.
             kept = len(self._known) // 2
             self._known, self._known_ids = self._known[:kept], self._known_ids[:kept]
-        places = pc.index_in(pre_tokens, self._known).fill_null(-1).to_numpy()
+        # Looking the cache up in the batch hashes the smaller of the two.
+        found = pc.index_in(self._known, pre_tokens)
+        places = np.full(len(pre_tokens), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new = pre_tokens.filter(places < 0)
         places = np.where(places < 0, len(self._known) + np.cumsum(places < 0) - 1, places)
         new_ids = self._tokenizer.encode_pre_tokens(new)
@@ -240,10 +250,9 @@ class _Encoder:
 
 
 def _write_partition(
-    tokenizer: Tokenizer, layout: ShardFormat, folder: str, batches: Iterator[pa.RecordBatch]
+    encoder: _Encoder, layout: ShardFormat, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one shard for each stretch of rows with the same ``origin``, and describe it."""
-    encoder = _Encoder(tokenizer, layout.end_id)
     for number, (origin, parts) in enumerate(groupby(_by_origin(batches), itemgetter(0))):
         file = f"shard-{TaskContext.get().partitionId():07d}-{number:04d}.arrows"
         runs = (encoder.encode(rows) for _, rows in parts)
