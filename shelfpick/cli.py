@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 
 from shelfpick import plans, streaming
 from shelfpick.session import build_session
+from shelfpick.sources import files
 from shelfpick.sources.files import MissingInputError
 from shelfpick.sources.scratch import working_files
+from shelfpick.sources.warehouse import Warehouse
 
 Job = Callable[..., DataFrame]
 
@@ -88,7 +90,8 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = N
         with working_files(spark):
             result = jobs[name](spark, **options)
             if result_dir:
-                result.write.mode("overwrite").parquet(result_dir)
+                folder, _, leaf = files.qualified(spark, result_dir).rpartition("/")
+                Warehouse(spark, folder).publish(leaf, result)
             else:
                 result.show()
     except MissingInputError as missing:

@@ -13,6 +13,7 @@ from shelfpick.operators.purchases import with_totals
 from shelfpick.operators.ranking import with_position
 from shelfpick.session import side_by_side
 from shelfpick.sources import files
+from shelfpick.sources.warehouse import Warehouse
 
 # Profile codes that enter the vector as they are.
 CODES = (
@@ -137,7 +138,7 @@ class FeatureModel:
     def save(self, path: str) -> None:
         constants = dict(vars(self.encoder))
         companies = constants.pop("companies")
-        companies.write.mode("overwrite").parquet(f"{path}/companies")
+        Warehouse(companies.sparkSession, path).publish("companies", companies)
         settings = {"encoder": constants, "scaler": vars(self.scaler)}
         files.write_json(companies.sparkSession, f"{path}/settings.json", settings)
 

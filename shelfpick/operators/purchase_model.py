@@ -136,7 +136,8 @@ class PurchaseModel:
         return cls(LogisticRegressionModel.load(path), counts)
 
     def save(self, path: str) -> None:
-        self.regression.write().overwrite().save(path)
+        """Write the model to a new folder; ``Warehouse.swap_in`` replaces an earlier one."""
+        self.regression.save(path)
 
     def probability(self) -> Column:
         """The chance of label 1, as a plain expression over the counts."""

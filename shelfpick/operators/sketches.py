@@ -42,10 +42,13 @@ def heavy_ids(actions: DataFrame, share: float) -> DataFrame:
     )
 
 
-def daily_reach_sketches(actions: DataFrame) -> DataFrame:
-    """Per good and ``log_date``: its ``actions``, and a HyperLogLog ``sketch`` of its customers."""
+def daily_reach_sketches(actions: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per good and ``log_date``: its ``actions``, and a HyperLogLog ``sketch`` of its customers.
+
+    A row stands for as many actions as its ``weight`` column says, or for one.
+    """
     return actions.groupBy("good_id", "log_date").agg(
-        F.count("*").alias("actions"),
+        F.sum(weight or F.lit(1)).alias("actions"),
         F.hll_sketch_agg(F.xxhash64("cust_id"), _REACH_PRECISION).alias("sketch"),
     )
 

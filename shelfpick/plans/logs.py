@@ -170,9 +170,9 @@ def good_reach_approx(
     be answered without reading the log again. Only known customers count.
     """
     shop = Shop(spark, data_dir)
-    touches = parse_actions(shop.log).select(*PAIR, "log_date").distinct()
+    touches = parse_actions(shop.log).groupBy(*PAIR, "log_date").count()
     known = touches.join(shop.customers.select("cust_id"), "cust_id", "left_semi")
-    daily = sketches.daily_reach_sketches(known)
+    daily = sketches.daily_reach_sketches(known, weight="count")
     return sketches.reach_by_period(Warehouse(spark, output_dir).publish("daily_reach", daily))
 
 

@@ -89,7 +89,7 @@ def restore_log_files(archive: DataFrame) -> str:
 
 
 def write_log_files(lines: DataFrame, folder: str) -> None:
-    """Make ``folder`` hold the ``line`` values as ``*.log`` files.
+    """Make a new ``folder`` hold the ``line`` values as ``*.log`` files.
 
     Each task writes its own file, so a server or day with most of the traffic is no bottleneck.
     """
@@ -98,7 +98,7 @@ def write_log_files(lines: DataFrame, folder: str) -> None:
     loses_mark = (place_in_partition() == 0) & line.startswith(_BYTE_ORDER_MARK)
     text = F.when(loses_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
     writer = lines.coalesce(task_count(lines)).select(text).write
-    writer.mode("overwrite").text(folder, compression="none")
+    writer.text(folder, compression="none")
     for path in files.matching(spark, f"{folder}/part-*.txt"):
         files.rename(spark, path, path.removesuffix(".txt") + ".log")
 

@@ -1,5 +1,6 @@
 """Where a streaming job's rows come from: a watched inbox, or a replay of the archived tables."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -87,6 +88,7 @@ class Replay(Inbox):
         super().__init__(warehouse, warehouse.path("inbox"))
         self.shop = shop
         self.deliveries = deliveries
+        self._waiting = warehouse.section("waiting")
         self._names: list[str] = []
 
     def table(self, name: str) -> DataFrame:
@@ -98,28 +100,28 @@ class Replay(Inbox):
     def log_files(self) -> DataFrame:
         lines = self.shop.log.select("line")
 
-        def write(number: int) -> None:
+        def write_one(folder: str, number: int) -> None:
             delivery = lines.where(self._scattered(lines) == number)
-            write_log_files(delivery, f"{self._waiting(_LOGS)}/delivery={number}")
+            write_log_files(delivery, f"{folder}/delivery={number}")
 
-        if not self._is_staged(_LOGS):
-            side_by_side(self.spark, *(partial(write, number) for number in range(self.deliveries)))
-        self._open(_LOGS)
+        def write_all(folder: str) -> None:
+            writes = (partial(write_one, folder, number) for number in range(self.deliveries))
+            side_by_side(self.spark, *writes)
+
+        self._stage(_LOGS, write_all)
         return super().log_files()
 
     def stream(self, name: str, rows: DataFrame, delivery: Column | None = None) -> DataFrame:
         """The stream of ``rows``. Unless ``delivery`` numbers them, they arrive in no order."""
-        if not self._is_staged(name):
-            delivery = self._scattered(rows) if delivery is None else delivery
-            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer.mode("overwrite").parquet(self._waiting(name))
-        self._open(name)
+        delivery = self._scattered(rows) if delivery is None else delivery
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        self._stage(name, writer.parquet)
         return self._watch_parquet(name, rows.schema.toDDL())
 
     def run(self, *writers: DataStreamWriter) -> None:
         for number in range(self.deliveries):
             for name in self._names:
-                waiting = f"{self._waiting(name)}/delivery={number}"
+                waiting = self._waiting.path(f"{name}/delivery={number}")
                 if files.exists(self.spark, waiting):
                     files.rename(self.spark, waiting, f"{self.folder}/{name}/{number}")
             super().run(*writers)
@@ -129,14 +131,10 @@ class Replay(Inbox):
         draw = F.xxhash64(F.monotonically_increasing_id(), *rows.columns)
         return F.pmod(draw, F.lit(self.deliveries))
 
-    def _waiting(self, name: str) -> str:
-        return self.warehouse.path(f"waiting/{name}")
-
-    def _is_staged(self, name: str) -> bool:
-        """Whether all deliveries were written; only then is their inbox made."""
-        return files.exists(self.spark, f"{self.folder}/{name}")
-
-    def _open(self, name: str) -> None:
+    def _stage(self, name: str, write: Callable[[str], None]) -> None:
+        """Write all deliveries and only then make their inbox, unless an earlier run has."""
+        if not files.exists(self.spark, f"{self.folder}/{name}"):
+            self._waiting.swap_in(name, write)
         files.make_folder(self.spark, f"{self.folder}/{name}")
         self._names.append(name)
 

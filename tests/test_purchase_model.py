@@ -44,9 +44,9 @@ def test_fitted_and_loaded_model_have_the_maximum_likelihood(results):
 def test_without_both_labels_the_model_is_a_constant(spark, tmp_path, labels, expected):
     schema = ", ".join(f"{name} int" for name in (*COUNTS, "label"))
     examples = spark.createDataFrame([(*[n] * 6, label) for n, label in enumerate(labels)], schema)
-    PurchaseModel.fit(examples).save(str(tmp_path))
+    PurchaseModel.fit(examples).save(f"{tmp_path}/m")
     unseen = spark.createDataFrame([(0, 1, 2, 3, 4, 5, 0)], schema)
-    assert unseen.select(PurchaseModel.load(str(tmp_path)).probability()).first()[0] == expected
+    assert unseen.select(PurchaseModel.load(f"{tmp_path}/m").probability()).first()[0] == expected
 
 
 def test_backtest_measures_both_periods_with_the_earlier_model(spark, odd):
