@@ -16,7 +16,6 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
