@@ -29,8 +29,8 @@ _CONSTANT_WEIGHT = 0.1
 # An article's own paragraph is template only if this many, and this share, of the articles have it.
 _LEAST_ARTICLES, _LEAST_SHARE = 5, 0.9
 
-type Slots = dict[Element, Slot]
-type Content = tuple[Slot, str]
+Slots = dict[Element, Slot]
+Content = tuple[Slot, str]
 
 
 def main_texts(htmls: Sequence[str]) -> list[str]:

@@ -12,7 +12,8 @@ from shelfpick.llm.dom import PROSE_TAGS, Block, Element
 # More sibling elements than this are a list of records rather than parts of a layout.
 _MOST_PARTS = 12
 
-type Pairs = tuple[tuple[int, int, Pairs], ...]
+# The places of two matched children, each pair with the pairs below it.
+Pairs = tuple[tuple[int, int, "Pairs"], ...]
 
 
 @dataclass(eq=False)
