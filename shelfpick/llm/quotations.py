@@ -50,7 +50,8 @@ def link_replies(
         role.alias("role"),
         _levelled_lines(text_of(messages[text_col])).alias("lines"),
     ).withColumn("lines", _without_attributions(F.col("lines")))
-    hashed = parsed.select(*_KEY, _passages(F.col("lines")).alias("passages")).distinct()
+    normal = parsed.select(*_KEY, F.transform("lines", _normalised).alias("lines"))
+    hashed = normal.select(*_KEY, _passages(F.col("lines")).alias("passages")).distinct()
     numbered = with_position(hashed, _KEY).withColumnRenamed("position", "number")
     links = materialize(_parents(numbered, follow_on))
     places = (
@@ -95,14 +96,14 @@ def format_conversations(
 
 
 def _levelled_lines(text: Column) -> Column:
-    """Each line as it stands, with its quote level and its words without case or white space."""
+    """Each line as it stands, its quote level, and whether it has nothing but quote marks."""
 
     def levelled(line: Column) -> Column:
         marks = F.regexp_extract(line, r"^[ \t>]*", 0)
         return F.struct(
             line.alias("text"),
             F.regexp_count(marks, F.lit(">")).alias("level"),
-            F.lower(F.regexp_replace(line, r"(?U)^[ \t>]+|\s+", "")).alias("words"),
+            (F.octet_length(marks) == F.octet_length(line)).alias("is_blank"),
         )
 
     return F.transform(F.split(text, r"\r\n|\r|\n"), levelled)
@@ -113,7 +114,7 @@ def _without_attributions(lines: Column) -> Column:
 
     def stays(near: Column) -> Column:
         line, second, third = near["0"], near["1"], near["2"]
-        following = F.when(second["words"] == "", third).otherwise(second)
+        following = F.when(second["is_blank"], third).otherwise(second)
         is_before_quote = F.zeroifnull(following["level"]) > line["level"]
         return ~(is_before_quote & line["text"].rlike(_ATTRIBUTION))
 
@@ -126,6 +127,12 @@ def _own_words(lines: Column) -> Column:
     return F.btrim(F.array_join(unquoted["text"], "\n"), F.lit("\n"))
 
 
+def _normalised(line: Column) -> Column:
+    """A line's level, and its ``words`` without quote marks, white space or case."""
+    words = F.lower(F.regexp_replace(line["text"], r"(?U)^[ \t>]+|\s+", ""))
+    return F.struct(line["level"].alias("level"), words.alias("words"))
+
+
 def _passages(lines: Column) -> Column:
     """The level, hash and size of every line, for partial quotes, and paragraph, for rewrapped."""
 
