@@ -12,8 +12,13 @@ def text_of(text: Column | str) -> Column:
 
 
 def document_key(doc_id: Column, text: Column) -> Column:
-    """A join key that tells documents apart even where ids are null or shared."""
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+    """A join key that tells documents apart even where ids are null or shared.
+
+    A null text has a null hash. The key then keeps its type when it is stored, so a join with a
+    stored copy needs no cast, which would cost the rows their partitioning.
+    """
+    text_hash = F.when(text.isNotNull(), F.xxhash64(text))
+    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def uniform(seed: int, *keys: Column | str) -> Column:

@@ -83,7 +83,7 @@ def drop_near_duplicates(
         document_key(docs[id_col], docs[text_col]).alias("key"), F.struct("*").alias("row")
     )
     once = top_per_group(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1)
-    return once.join(firsts.distinct(), "key", "left_semi").select("row.*")
+    return once.join(firsts.distinct(), "key").select("row.*")
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:

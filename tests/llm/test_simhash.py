@@ -88,7 +88,7 @@ def test_groups_of_odd_rows(spark, no_broadcast, rows):
     assert len({value for _, value, component in expected if component == 0}) > 3
 
 
-def test_exactly_one_row_of_each_group_stays(spark, rows):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle(spark, no_broadcast, rows, capsys):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     groups = plain_groups((plain_fingerprint(text) for _, text in rows), 2)
@@ -96,6 +96,9 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     stayed = tally(kept, "doc_id", "text").elements()
     assert Counter((i, groups[plain_fingerprint(text)]) for i, text in stayed) == Counter(firsts)
     assert_columns_untouched(kept, docs)
+    kept.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("row#" in columns or "text#" in columns for columns in shuffled) == 1
 
 
 def test_no_documents_give_no_groups(spark):
