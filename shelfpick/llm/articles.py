@@ -7,11 +7,12 @@ the slot where the most text varies outside links, less what the markup declares
 import re
 from collections import Counter
 from collections.abc import Sequence
-from itertools import takewhile
+from functools import lru_cache
+from itertools import pairwise, takewhile
 from math import sqrt
 from typing import NamedTuple
 
-from shelfpick.llm.dom import PROSE_TAGS, Block, Element, parse
+from shelfpick.llm.dom import PROSE_TAGS, Block, Element, Tree, parse
 from shelfpick.llm.wrappers import Slot, induce
 
 # The tags, and the words in classes, ids and roles, by which pages name what surrounds an article.
@@ -22,7 +23,13 @@ _FURNITURE_WORDS = set(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
-# How much more text counts inside <article> or <main>, and in the box that follows the headline.
+# The words that name the summary between a headline and its article.
+_LEAD_WORDS = {"abstract", "intro", "introduction", "lead", "lede", "standfirst", "summary"}
+# Classes that tell what an element is about or lies beside, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(category|has|no|tag|topic|with|without)[-_]\S*")
+_LANDMARKS = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3"}
+# How much more text counts inside <article> or <main>, and in the box after a headline or lead.
 _LANDMARK_WEIGHT, _HEADLINE_WEIGHT = 4, 3
 # Text that pages share still counts a little, as they may be copies of one article.
 _CONSTANT_WEIGHT = 0.1
@@ -35,9 +42,10 @@ Content = tuple[Slot, str]
 
 def main_texts(htmls: Sequence[str]) -> list[str]:
     """The main text of each of some pages of one site."""
-    parsed = [parse(html) for html in htmls]
-    slots = induce(parsed)
-    pages = [_Page(elements, blocks, slots) for elements, blocks in parsed]
+    trees = [parse(html) for html in htmls]
+    slots = induce(trees)
+    frames = _site_frames(trees, slots)
+    pages = [_Page(tree, slots, frames) for tree in trees]
     varying = _varying_text(pages)
     record_lists = {slot for element, slot in slots.items() if _holds_records(element)}
     articles = [page.article(varying, record_lists) for page in pages]
@@ -61,19 +69,25 @@ class _Page:
     A box is the nearest element that lays text out rather than being a paragraph of it.
     """
 
-    def __init__(self, elements: list[Element], blocks: list[Block], slots: Slots):
-        root, *inner = elements
+    def __init__(self, tree: Tree, slots: Slots, frames: set[Element]):
+        root, *inner = tree.elements
         self.slots, self.boxes, self._landmarks = slots, {root: root}, {root: None}
-        frames, paragraphs = _frames(elements, blocks), _paragraphs(elements)
-        for element in (each for each in inner if each.parent in self.boxes):
-            landmark = self._landmarks[element.parent]
-            if not _is_furniture(element, element in frames, landmark):
-                is_box, is_landmark = element not in paragraphs, element.tag in ("article", "main")
-                self.boxes[element] = element if is_box else self.boxes[element.parent]
-                self._landmarks[element] = element if is_landmark else landmark
-        self.blocks = [block for block in blocks if block.element in self.boxes]
-        heads = (place for place, block in enumerate(self.blocks) if block.element.tag == "h1")
-        self._headed = {self.boxes[b.element] for n in heads for b in self.blocks[n : n + 2]}
+        self._tree, self._in_header, paragraphs = tree, set(), _paragraphs(tree.elements)
+        for element in (each for each in inner if not _is_furniture(each, each in frames)):
+            if element.parent in self._in_header:
+                self._in_header.add(element)
+            elif element.parent in self.boxes:
+                landmark, is_box = self._landmarks[element.parent], element not in paragraphs
+                if _is_header(element) and not landmark and element not in frames:
+                    self._in_header.add(element)
+                else:
+                    self.boxes[element] = element if is_box else self.boxes[element.parent]
+                    self._landmarks[element] = element if _is_landmark(element) else landmark
+        self.blocks = [block for block in tree.blocks if block.element in self.boxes]
+        self._headed = {self.boxes[block.element] for block in self.blocks if _is_head(tree, block)}
+        for block, following in pairwise(self.blocks):
+            if (_is_head(tree, block) or self._is_lead(block)) and not self._is_lead(following):
+                self._headed.add(self.boxes[following.element])
 
     def content(self, block: Block) -> Content:
         return self.slots[block.element], block.text
@@ -89,9 +103,8 @@ class _Page:
         inside = [block for block in self.blocks if not parts.isdisjoint(block.element.lineage())]
         asides = self._asides(main, inside, record_lists)
         inside = [block for block in inside if asides.isdisjoint(block.element.lineage())]
-        if inside and all(block.element.tag != "h1" for block in inside):
-            before = takewhile(lambda block: block is not inside[0], self.blocks)
-            inside = [b for b in before if b.element.tag == "h1" and not b.linked][-1:] + inside
+        is_headless = inside and not any(_is_head(self._tree, block) for block in inside)
+        opening = self._opening(main, inside[0]) if is_headless else []
         labels = Counter(block.element.label for block in inside if self._is_in(block, main))
         usual = {"", max(labels, key=labels.get, default="")}
         body = (
@@ -100,14 +113,43 @@ class _Page:
             if block.element.tag in ("h1", "td", "th")
             or (self._is_in(block, main) and block.element.label in usual)
         )
-        return _Article(list(map(self.content, inside)), set(map(self.content, body)))
+        return _Article(list(map(self.content, opening + inside)), set(map(self.content, body)))
+
+    def _opening(self, main: Element, first: Block) -> list[Block]:
+        """The headline before an article's ``first`` block, and any lead between the two."""
+        before = list(takewhile(lambda block: block is not first, self._tree.blocks))
+        claims = [(self._claim_to_head(block, main), place) for place, block in enumerate(before)]
+        claim, place = max(claims, default=((), 0))
+        if not any(claim):
+            return []
+        headline, *between = before[place:]
+        return [headline, *filter(self._is_lead, between)]
+
+    def _claim_to_head(self, block: Block, main: Element) -> tuple[bool, ...]:
+        """The signs that a block is the headline, the surest first. A site's name never varies."""
+        element, is_heading = block.element, block.element.tag in _HEADINGS
+        if element not in self.boxes and not (is_heading and element in self._in_header):
+            return ()
+        slot = self.slots[element]
+        varies = len(slot.texts) > 1 and 2 * len(slot.texts) > len(slot.elements)
+        return (
+            varies and self._tree.is_title(block),
+            varies and element.tag == "h1",
+            varies and is_heading and element.parent is main.parent,
+            self._tree.is_title(block),
+            element.tag == "h1" and element in self.boxes and not block.linked,
+        )
+
+    def _is_lead(self, block: Block) -> bool:
+        box = self.boxes.get(block.element)
+        return bool(box and _LEAD_WORDS & _words(f"{block.element.names} {box.names}"))
 
     def _is_in(self, block: Block, main: Element) -> bool:
         """Whether a block lies directly in the main box, or in one of its kind."""
         return self.boxes[block.element].kind == main.kind
 
     def _parts(self, main: Element) -> set[Element]:
-        if (landmark := self._landmarks[main]) and landmark.tag == "article":
+        if (landmark := self._landmarks[main]) and "article" in (landmark.tag, landmark.role):
             return {landmark}
         if main.parent and (main.label or main.tag == "section"):
             return {sibling for sibling in main.parent.children if sibling.kind == main.kind}
@@ -141,30 +183,51 @@ def _holds_records(element: Element) -> bool:
     return len(set(labels)) < len(labels)
 
 
-def _frames(elements: list[Element], blocks: list[Block]) -> set[Element]:
+def _frames(tree: Tree) -> set[Element]:
     """The elements around ``<main>``, and those with a headline and most of the page's text."""
-    sizes = Counter()
-    for block in blocks:
+    sizes, (root, *inner) = Counter(), tree.elements
+    for block in tree.blocks:
         sizes[block.element] += len(block.text) - block.linked
-    for element in reversed(elements[1:]):
+    for element in reversed(inner):
         sizes[element.parent] += sizes[element]
-    return {
-        frame
-        for element in elements
-        if element.tag in ("main", "h1")
-        for frame in element.lineage()
-        if element.tag == "main" or 2 * sizes[frame] > sizes[elements[0]]
+    mains = (element for element in inner if "main" in (element.tag, element.role))
+    heads = (block.element for block in tree.blocks if _is_head(tree, block))
+    return {frame for main in mains for frame in main.lineage()} | {
+        frame for head in heads for frame in head.lineage() if 2 * sizes[frame] > sizes[root]
     }
 
 
-def _is_furniture(element: Element, is_frame: bool, landmark: Element | None) -> bool:
-    """Whether an element says so. An article's header is none, nor a frame like ``has-sidebar``."""
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", element.names)}
-    is_header = element.tag == "header" or words - {"site", "page"} == {"header"}
-    is_named = element.tag == "form" or words & _FURNITURE_WORDS or (is_header and not landmark)
+def _site_frames(trees: list[Tree], slots: Slots) -> set[Element]:
+    """The frames of all pages. A slot that frames most articles frames the short ones too."""
+    frames = set().union(*map(_frames, trees))
+    votes = Counter(slots[frame] for frame in frames)
+    return frames.union(*(s.elements for s, count in votes.items() if 2 * count > len(s.elements)))
+
+
+@lru_cache(maxsize=1024)
+def _words(names: str) -> frozenset[str]:
+    telling = _DESCRIPTIVE_CLASS.sub("", names)
+    return frozenset(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)))
+
+
+def _is_furniture(element: Element, is_frame: bool) -> bool:
+    """Whether an element says so. A frame around the article is none, whatever it is called."""
+    is_named = element.tag == "form" or _words(element.names) & _FURNITURE_WORDS
     return element.tag in _FURNITURE_TAGS or bool(is_named and not is_frame)
 
 
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or _words(element.names) - {"site", "page"} == {"header"}
+
+
+def _is_landmark(element: Element) -> bool:
+    return element.tag in _LANDMARKS or element.role in _LANDMARKS
+
+
+def _is_head(tree: Tree, block: Block) -> bool:
+    return block.element.tag == "h1" or tree.is_title(block)
+
+
 def _varying_text(pages: list[_Page]) -> Counter[Slot]:
     """For the slots of boxes, how much text outside links differs from page to page."""
     distinct = {tuple(block.text for block in page.blocks): page for page in pages}.values()

@@ -31,6 +31,8 @@ _CLOSES = {
     "tr": {"p", "td", "th", "tr"},
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The classes by which inline elements declare themselves adverts.
+_INLINE_ADVERT = re.compile(r"(?<!\S)(ads?|adsby\w+|advert\w*|sponsored)\b", re.IGNORECASE)
 # The standard parser raises an error on these, and on marked sections that it does not know.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # As in browsers, elements nested deeper than this join their ancestor. Their text is kept.
@@ -39,12 +41,16 @@ _DEEPEST = 128
 
 @dataclass(eq=False)
 class Element:
-    """A block element, with its first class or id as ``label`` and all its ``names``."""
+    """A block element, with its first class or id as ``label`` and all its ``names``.
+
+    Its ``role`` is the one that it declares, or else its tag.
+    """
 
     tag: str
     parent: "Element | None" = None
     label: str = ""
     names: str = ""
+    role: str = ""
     children: list["Element"] = field(default_factory=list)
 
     @property
@@ -67,8 +73,20 @@ class Block(NamedTuple):
     linked: int
 
 
-def parse(html: str) -> tuple[list[Element], list[Block]]:
-    """A page's elements, the root first, and its blocks of text, both in page order.
+class Tree(NamedTuple):
+    """A page's elements, the root first, and its blocks, both in page order, and its title."""
+
+    elements: list[Element]
+    blocks: list[Block]
+    title: str
+
+    def is_title(self, block: Block) -> bool:
+        """Whether a block is most of the title, which often adds the name of the site."""
+        return 2 * len(block.text) > len(self.title) and block.text in self.title
+
+
+def parse(html: str) -> Tree:
+    """Read a whole page into its tree.
 
     Character references are decoded, and white space in a block becomes one space. One line break
     is white space, and two in a row end a block. Broken markup is repaired, never refused.
@@ -77,7 +95,7 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<!"))
     builder.close()
     builder.end_block()
-    return builder.elements, builder.blocks
+    return Tree(builder.elements, builder.blocks, " ".join("".join(builder.title).split()))
 
 
 class _Open(NamedTuple):
@@ -90,7 +108,7 @@ class _Open(NamedTuple):
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.elements, self.blocks = [Element("body")], []
+        self.elements, self.blocks, self.title = [Element("body")], [], []
         self._open = [_Open("", self.elements[0])]
         self._pieces, self._linked, self._after_break = [], 0, False
 
@@ -105,8 +123,10 @@ class _TreeBuilder(HTMLParser):
             self._push(inside._replace(tag=tag, is_unread=True))
         elif tag in PROSE_TAGS or tag in _LAYOUT_TAGS:
             self._open_block(tag, values, is_hidden)
-        elif tag == "a" or is_hidden and tag not in ("html", "body"):
-            self._push(_Open(tag, inside.element, is_hidden, "href" in values))
+        elif tag not in ("html", "body"):
+            is_unread = is_hidden or bool(_INLINE_ADVERT.search(values.get("class", "")))
+            if tag == "a" or is_unread:
+                self._push(_Open(tag, inside.element, is_unread, "href" in values))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -121,6 +141,8 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data.strip()) * self._open[-1].is_link
             self._after_break &= data.isspace()
+        elif len(self._open) == 2 and self._open[-1].tag == "title":
+            self.title.append(data)
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -142,7 +164,7 @@ class _TreeBuilder(HTMLParser):
         first_class = re.sub(r"[-_]\d+", "", "".join(values.get("class", "").split()[:1]))
         label = first_class or re.sub(r"\d+", "", values.get("id", ""))
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        element = Element(tag, inside.element, label, names)
+        element = Element(tag, inside.element, label, names, values.get("role") or tag)
         if self._push(_Open(tag, element, is_hidden, inside.is_link)):
             inside.element.children.append(element)
             self.elements.append(element)

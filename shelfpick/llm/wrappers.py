@@ -7,7 +7,7 @@ to it, as in partial tree alignment (Zhai and Liu, 2005).
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from shelfpick.llm.dom import PROSE_TAGS, Block, Element
+from shelfpick.llm.dom import PROSE_TAGS, Element, Tree
 
 # More sibling elements than this are a list of records rather than parts of a layout.
 _MOST_PARTS = 12
@@ -32,10 +32,10 @@ class Slot:
             yield from child.walk()
 
 
-def induce(pages: Sequence[tuple[list[Element], list[Block]]]) -> dict[Element, Slot]:
+def induce(pages: Sequence[Tree]) -> dict[Element, Slot]:
     """Align parsed pages of one site, and tell the slot of each of their elements."""
     wrapper = Slot("body", "", [], set(), [])
-    for elements, blocks in pages:
+    for elements, blocks, _ in pages:
         outline = _outline(elements[:1], {block.element: block.text for block in blocks})
         _absorb(wrapper, outline, match(wrapper, outline)[1])
     return {element: slot for slot in wrapper.walk() for element in slot.elements}
