@@ -4,6 +4,7 @@ All log lines here are made up.
 """
 
 import shutil
+import time
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -257,3 +258,17 @@ def test_each_purchase_is_credited_to_the_version_that_was_live(spark, odd, tmp_
     served = live.served().toPandas()
     assert set(served.list_version) == {6}
     assert served.merge(found, on=["cust_id", "good_id"]).empty
+
+
+def test_versions_that_fall_due_together_are_trained_one_at_a_time(spark, odd, monkeypatch):
+    steps = []
+
+    def train_nothing(live, version, live_from):
+        steps.append(version)
+        time.sleep(0.2)
+        live.warehouse.section(f"versions/{version}").publish("lists", spark.range(0))
+        steps.append(version)
+
+    monkeypatch.setattr(retraining.LiveLists, "train", train_nothing)
+    retraining.stream_recall_retraining(spark, odd.path, deliveries=1)
+    assert steps == sorted([*range(1, 7)] * 2)
