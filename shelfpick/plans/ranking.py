@@ -20,7 +20,7 @@ from shelfpick.plans import shared_sql
 from shelfpick.plans.hot import bought_since
 from shelfpick.plans.serving import known_before, published_lists, servable_candidates
 from shelfpick.session import side_by_side
-from shelfpick.sources.scratch import materialize
+from shelfpick.sources.scratch import in_turn, materialize
 from shelfpick.sources.shop import Shop
 from shelfpick.sources.warehouse import Warehouse
 
@@ -167,8 +167,8 @@ def ranking_backtest(
     shop, size = Shop(spark, data_dir), max(lengths)
     warehouse = Warehouse(spark, output_dir).section("ranking_backtest")
     past = known_before(shop, cutoff)
-    owned = owned_goods(past.order_items, past.orders)
-    lists, ranker, wanted = side_by_side(
+    owned = materialize(owned_goods(past.order_items, past.orders))
+    lists, ranker, wanted = in_turn(
         spark,
         partial(published_lists, past, warehouse, cutoff),
         partial(Ranker.train, past, cutoff, LABEL_DAYS, warehouse),
@@ -184,9 +184,9 @@ def ranking_backtest(
     def measure(name: str) -> DataFrame:
         served = warehouse.publish(name, orderings[name].select(*PAIR, "rank"))
         quality = list_quality(wanted.join(served, PAIR, "left"), lengths)
-        return quality.select(F.lit(name).alias("ordering"), "*")
+        return materialize(quality.select(F.lit(name).alias("ordering"), "*"))
 
-    reports = side_by_side(spark, *(partial(measure, name) for name in orderings))
+    reports = in_turn(spark, *(partial(measure, name) for name in orderings))
     return reduce(DataFrame.unionByName, reports)
 
 
