@@ -2,7 +2,8 @@
 
 Both classes offer the same methods. ``assign`` gives each vector's cell; ``ceilings`` gives, per
 query and cell, a score that nothing in the cell beats; ``scores`` compares a few queries with a few
-targets, and ``pair_scores`` compares them row by row at full precision.
+targets, and ``pair_scores`` compares them row by row at full precision. ``layout`` orders points so
+that those which score well for the same queries lie together.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ import numpy as np
 from shelfpick.functions.vectors import squared_distances, squared_lengths
 
 _ROWS_AT_ONCE = 4096
+_DISTANCES_AT_ONCE = 1 << 19
 _CENTRE_MOVES = 4
 
 
@@ -37,6 +39,11 @@ class LengthBands:
     def pair_scores(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
         return (queries * targets).sum(axis=-1)
 
+    @staticmethod
+    def layout(points: np.ndarray, weights: np.ndarray, runs: int) -> np.ndarray:
+        """The longest first, as they score best in any direction."""
+        return np.argsort(-squared_lengths(points), kind="stable")
+
 
 class VoronoiCells:
     """For the least distance, scored as minus its square: a cell is what lies nearest a centre."""
@@ -50,7 +57,8 @@ class VoronoiCells:
             self.centres = sums[sizes > 0] / sizes[sizes > 0, None]
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
-        chunks = np.array_split(vectors, len(vectors) // _ROWS_AT_ONCE + 1)
+        at_once = min(_ROWS_AT_ONCE, _DISTANCES_AT_ONCE // len(self.centres) + 1)
+        chunks = np.array_split(vectors, len(vectors) // at_once + 1)
         return np.concatenate([squared_distances(rows, self.centres).argmin(1) for rows in chunks])
 
     def ceilings(self, queries: np.ndarray) -> np.ndarray:
@@ -69,6 +77,17 @@ class VoronoiCells:
         # Going through the root makes scores tie exactly when the reported distances do.
         return -np.square(np.sqrt(squared_lengths(queries - targets)))
 
+    @classmethod
+    def layout(cls, points: np.ndarray, weights: np.ndarray, runs: int) -> np.ndarray:
+        """So many compact ``runs`` of equal weight, by cutting across the widest axis in turn."""
+        if runs < 2 or len(points) < 2:
+            return np.arange(len(points))
+        centred = points - points.mean(axis=0)
+        order = np.argsort(centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1])
+        cut = np.searchsorted(weights[order].cumsum(), weights.sum() * (runs // 2) / runs)
+        halves = zip(np.split(order, [cut]), (runs // 2, runs - runs // 2))
+        return np.concatenate([at[cls.layout(points[at], weights[at], n)] for at, n in halves])
+
 
 Cells = LengthBands | VoronoiCells
 # Makes cells from a sample of vectors and the number of cells wanted.

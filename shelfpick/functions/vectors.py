@@ -20,6 +20,15 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def as_matches(targets: pa.Table, found: np.ndarray, scores: np.ndarray) -> pa.ListArray:
+    """Per row of ``found``, the ``targets`` at its positions, each with its score; -1 is none."""
+    is_filled = found >= 0
+    entries = targets.take(found[is_filled]).append_column("score", pa.array(scores[is_filled]))
+    fields = [column.combine_chunks() for column in entries.columns]
+    ends = np.append(0, is_filled.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, entries.column_names))
+
+
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors).sum(axis=-1)
 

@@ -2,26 +2,32 @@
 
 The targets fall into cells whose number grows with the root of theirs, and a query is scored only
 against the cells whose centres score best for it. Its work therefore grows with that root too.
+
+Cells that are probed together are stored in the same block, so a query travels to few blocks. It
+goes to that of its best cell first, and the others return only what can still enter its list.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfpick.functions.cell_search import CellBlock
 from shelfpick.functions.cells import Cells, VoronoiCells
 from shelfpick.functions.vectors import as_matrix
-from shelfpick.operators.joins import lookup_join
-from shelfpick.operators.ranking import top_per_group
-from shelfpick.operators.search import scored_pair_schema
+from shelfpick.operators.visits import (
+    list_schema,
+    merged_lists,
+    ranked_pairs,
+    score_to_beat,
+    visit_blocks,
+)
 from shelfpick.session import no_rows
-from shelfpick.sizing import task_count
+from shelfpick.sizing import spread
 from shelfpick.sources.scratch import materialize
 
 PROBES = 80
@@ -30,8 +36,8 @@ _MOST_CELLS = 1 << 14
 _SAMPLE_PER_CELL = 16
 # However small its cells are, a query is scored against this many targets per place on its list.
 _TARGETS_PER_PLACE = 10
-_VISITS_PER_TASK = 2048
 _SCORES_AT_ONCE = 1 << 18
+_ROUTED_AT_ONCE = 2048
 
 
 def probed_matches(
@@ -41,7 +47,7 @@ def probed_matches(
     measure: type[Cells],
     probes: int = PROBES,
     others_only: bool = False,
-    block_rows: int = 1 << 14,
+    block_rows: int = 1 << 18,
 ) -> DataFrame:
     """Like ``best_matches``, but only among the targets in each query's best ``probes`` cells.
 
@@ -50,65 +56,49 @@ def probed_matches(
     every target falls in one. Neither ``block_rows`` nor the layout of the rows changes the result.
     """
     query_id, target_id = queries.columns[0], targets.columns[0]
-    schema = scored_pair_schema(queries, targets)
+    carried = queries.drop("vector").columns
     if not (count := targets.count()):
-        return no_rows(queries.sparkSession, schema.add("rank", "integer"))
+        schema = list_schema(queries.select(carried), targets)
+        return ranked_pairs(no_rows(queries.sparkSession, schema))
     cells = _learn_cells(targets, count)
 
     @F.arrow_udf("bigint")
     def cell_of(vector: pa.Array) -> pa.Array:
         return pa.array(cells.assign(as_matrix(vector)))
 
-    located = materialize(targets.withColumn("cell", cell_of("vector")))
+    located = materialize(spread(targets, target_id).withColumn("cell", cell_of("vector")))
     counted = located.groupBy("cell").count().toArrow()
     sizes = np.bincount(counted["cell"], counted["count"], len(cells.centres)).astype(np.int64)
-    atlas = _Atlas(cells.centres, sizes, block_rows)
-
-    @F.arrow_udf("bigint")
-    def block_of(cell: pa.Array, draw: pa.Array) -> pa.Array:
-        return pa.array(atlas.blocks(cell.to_numpy(), draw.to_numpy()))
+    atlas = _Atlas(cells.centres, sizes, measure, block_rows)
+    block = F.col("_first_block") + F.pmod(F.xxhash64(target_id), "_span").cast("int")
+    places = F.broadcast(queries.sparkSession.createDataFrame(atlas.places()))
+    members = located.join(places, "cell").select(*located.columns, block.alias("block"))
 
-    @F.arrow_udf("cells array<bigint>, blocks array<bigint>")
+    @F.arrow_udf("array<struct<block: int, cells: array<smallint>>>")
     def route(vector: pa.Array) -> pa.Array:
-        chosen = list(atlas.probed(as_matrix(vector), measure, probes, _TARGETS_PER_PLACE * size))
-        fields = [pa.array(chosen), pa.array(map(atlas.all_blocks, chosen))]
-        return pa.StructArray.from_arrays(fields, ["cells", "blocks"])
+        return atlas.routes(as_matrix(vector), probes, _TARGETS_PER_PLACE * size)
 
-    visits = materialize(
-        queries.withColumn("route", route("vector")).select(
-            *queries.columns, "route.cells", F.explode("route.blocks").alias("block")
-        )
-    )
-    # A busy block is copied to several lanes, which share its visitors.
-    lanes = materialize(
-        visits.groupBy("block").agg(F.ceil(F.count("*") / _VISITS_PER_TASK).alias("lanes"))
-    )
-    visitors = lookup_join(visits, lanes, "block").withColumn(
-        "lane", F.pmod(F.xxhash64(query_id), "lanes")
-    )
-    copies = (
-        located.withColumn("block", block_of("cell", F.xxhash64(target_id)))
-        .join(lanes.toDF("block", "copies"), "block")
-        .withColumn("lane", F.expr("explode(sequence(0, copies - 1))"))
-    )
-    layout, tasks = to_arrow_schema(schema), task_count(visits)
-
-    def match(visiting: pa.Table, members: pa.Table) -> pa.Table:
-        if not len(visiting) or not len(members):
-            return layout.empty_table()
-        members = members.sort_by(target_id)
-        own = pc.index_in(visiting[query_id], members[target_id]) if others_only else None
-        rows, places, scores = _best_in_cells(visiting, members, own, size, measure)
-        left, right = visiting.take(rows), members.take(places)
-        found = zip([*left.column_names, *right.column_names], [*left.columns, *right.columns])
-        return pa.table(dict(found, score=scores)).select(layout.names)
-
-    left, right = (
-        side.repartition(tasks, "block", "lane").groupBy("block", "lane")
-        for side in (visitors, copies)
+    def visit(visits: DataFrame, kept: list[str]) -> DataFrame:
+        def host(held: pa.Table) -> Callable:
+            searched = CellBlock(held.drop_columns("block"), measure)
+            return lambda visitors: searched.matches(visitors, size, kept, others_only)
+
+        schema = list_schema(visits.select(kept), targets)
+        return visit_blocks(visits, members, ["block"], host, schema)
+
+    routed = materialize(spread(queries, query_id).withColumn("route", route("vector"))).select(
+        *queries.columns,
+        *(F.col("route")[0][name].alias(name) for name in ("block", "cells")),
+        F.lit(-np.inf).alias("floor"),
+        F.slice("route", 2, F.size("route")).alias("onward"),
     )
-    found = left.cogroup(right).applyInArrow(match, schema)
-    return top_per_group(found, [query_id], [F.desc("score"), target_id], size)
+    goes_on = F.size("onward") > 0
+    final = visit(routed.where(~goes_on).drop("onward"), carried)
+    first = materialize(visit(routed.where(goes_on), [*queries.columns, "onward"]))
+    onward = first.withColumn("floor", score_to_beat(size))
+    further = visit(onward.select(query_id, "vector", "floor", F.inline("onward")), [query_id])
+    merged = merged_lists(first.select(*carried, "matches"), further, size)
+    return ranked_pairs(final.unionByName(merged))
 
 
 def _learn_cells(targets: DataFrame, count: int) -> VoronoiCells:
@@ -125,50 +115,55 @@ class _Atlas:
 
     centres: np.ndarray
     sizes: np.ndarray
+    measure: type[Cells]
     block_rows: int
 
     def __post_init__(self) -> None:
-        self.first_block = (np.cumsum(self.sizes) - self.sizes) // self.block_rows
-        self.spans = -(-self.sizes // self.block_rows)
-
-    def blocks(self, cells: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        return self.first_block[cells] + draws % self.spans[cells]
-
-    def all_blocks(self, cells: np.ndarray) -> np.ndarray:
-        repeated = np.repeat(cells, self.spans[cells])
-        return np.unique(self.blocks(repeated, np.arange(len(repeated))))
+        total = self.sizes.sum()
+        blocks = ceil(total / self.block_rows)
+        order = self.measure.layout(self.centres, self.sizes, blocks)
+        starts = np.empty_like(self.sizes)
+        starts[order] = np.cumsum(self.sizes[order]) - self.sizes[order]
+        self.first_block = (starts * blocks // total).astype(np.int32)
+        self.spans = (-(-self.sizes // self.block_rows)).astype(np.int32)
+
+    def places(self) -> pa.Table:
+        numbers = np.arange(len(self.sizes))
+        return pa.table({"cell": numbers, "_first_block": self.first_block, "_span": self.spans})
+
+    def routes(self, queries: np.ndarray, probes: int, least_targets: int) -> pa.Array:
+        """Per query, each ``block`` to visit with its ``cells`` there; the best cell's is first."""
+        chunks = np.array_split(queries, ceil(len(queries) / _ROUTED_AT_ONCE))
+        return pa.concat_arrays(
+            [self._by_block(list(self._probed(some, probes, least_targets))) for some in chunks]
+        )
 
-    def probed(
-        self, queries: np.ndarray, measure: type[Cells], probes: int, least_targets: int
-    ) -> Iterator[np.ndarray]:
+    def _probed(self, queries: np.ndarray, probes: int, least_targets: int) -> Iterator[np.ndarray]:
         """Each query's best filled cells: ``probes`` of them, or more to hold ``least_targets``."""
         filled = np.flatnonzero(self.sizes)
+        centres, sizes = self.centres[filled], self.sizes[filled]
+        last = min(probes, len(filled)) - 1
         for some in np.array_split(queries, ceil(len(queries) * len(filled) / _SCORES_AT_ONCE)):
-            scores = measure.scores(some, self.centres[filled]).astype(np.float32)
-            best_first = filled[np.argsort(-scores, axis=1, kind="stable")]
-            too_few = (np.cumsum(self.sizes[best_first], axis=1) < least_targets).sum(axis=1)
-            for cells, count in zip(best_first, np.maximum(too_few + 1, probes)):
-                yield cells[:count].copy()
-
-
-def _best_in_cells(
-    visitors: pa.Table, members: pa.Table, own: pa.Array | None, size: int, measure: type[Cells]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of a visitor and one of its best members, bar its ``own``, and their exact scores."""
-    queries, targets = as_matrix(visitors["vector"]), as_matrix(members["vector"])
-    own = np.full(len(queries), -1) if own is None else own.fill_null(-1).to_numpy()
-    lists, cell_of = visitors["cells"].combine_chunks(), members["cell"].to_numpy()
-    visited, visitor = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-    best, found = np.full((len(queries), size), -np.inf), np.full((len(queries), size), -1)
-    for cell in np.intersect1d(cell_of, visited):
-        places, visiting = np.flatnonzero(cell_of == cell), visitor[visited == cell]
-        for rows in np.array_split(visiting, ceil(len(visiting) * len(places) / _SCORES_AT_ONCE)):
-            scores = measure.pair_scores(queries[rows, None], targets[places])
-            scores[own[rows, None] == places] = -np.inf
-            pooled = np.hstack([best[rows], scores])
-            positions = np.hstack([found[rows], np.broadcast_to(places, scores.shape)])
-            kept = np.lexsort((positions, -pooled))[:, :size]
-            best[rows] = np.take_along_axis(pooled, kept, axis=1)
-            found[rows] = np.take_along_axis(positions, kept, axis=1)
-    is_filled = best > -np.inf
-    return is_filled.nonzero()[0], found[is_filled], best[is_filled]
+            all_costs = -self.measure.scores(some, centres).astype(np.float32)
+            for costs, bar in zip(all_costs, np.partition(all_costs, last, axis=1)[:, last]):
+                best = np.flatnonzero(costs <= bar)
+                if sizes[best].sum() < least_targets:
+                    best = np.arange(len(filled))
+                best = best[np.argsort(costs[best], kind="stable")]
+                too_few = sizes[best].cumsum().searchsorted(least_targets)
+                yield filled[best[: max(too_few + 1, probes)]]
+
+    def _by_block(self, probed: list[np.ndarray]) -> pa.ListArray:
+        lengths, cells = [len(each) for each in probed], np.concatenate(probed)
+        owners, spans = np.repeat(np.arange(len(probed)), lengths), self.spans[cells]
+        owners, cells = np.repeat(owners, spans), np.repeat(cells, spans)
+        parts = np.arange(len(cells)) - np.repeat(spans.cumsum() - spans, spans)
+        blocks = (self.first_block[cells] + parts).astype(np.int32)
+        homes = self.first_block[[each[0] for each in probed]]
+        order = np.lexsort((blocks, blocks != homes[owners], owners))
+        cells, blocks = cells[order].astype(np.int16), blocks[order]
+        starts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(blocks, prepend=-1))
+        lists = pa.ListArray.from_arrays(np.append(starts, len(cells)).astype(np.int32), cells)
+        visits = pa.StructArray.from_arrays([blocks[starts], lists], ["block", "cells"])
+        ends = owners[starts].searchsorted(np.arange(len(probed) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, visits)

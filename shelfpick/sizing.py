@@ -30,6 +30,11 @@ def task_count(rows: DataFrame) -> int:
     return max(needed, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """A number of partitions that fills every task slot, and grows so that no task has to spill."""
+    return max(ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small table over all task slots before work that multiplies or dwells on its rows.
 
