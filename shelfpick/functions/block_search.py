@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfpick.functions.cells import CellMaker
-from shelfpick.functions.vectors import as_matrix
+from shelfpick.functions.vectors import as_matches, as_matrix
 
 _LEAF_ROWS = 192
 _QUERIES_AT_ONCE = 4096
+_CEILINGS_AT_ONCE = 1 << 20
 _NOISE = 1e-12
 
 
@@ -39,23 +40,20 @@ class Block:
         self.leaf_cells = cell_of[[members[0] for members in self.leaves]]
 
     def matches(self, queries: pa.Table, size: int, carried: list[str]) -> Iterator[pa.RecordBatch]:
-        """Each query's ``carried`` columns with its best targets' columns, ``score`` and ``rank``.
+        """Each query's ``carried`` columns, with its best targets as an array of ``matches``.
 
         A query gets only targets that score above its ``floor`` and are not in its ``barred`` ids.
         """
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            batch = queries.slice(start, _QUERIES_AT_ONCE).combine_chunks()
+        at_once = min(_QUERIES_AT_ONCE, ceil(_CEILINGS_AT_ONCE / len(self.leaves)))
+        for start in range(0, len(queries), at_once):
+            batch = queries.slice(start, at_once).combine_chunks()
             vectors = as_matrix(batch["vector"])
             found = self._search(vectors, batch["floor"].to_numpy(), self._barred(batch), size)
             scores = self.cells.pair_scores(vectors[:, None], self.vectors[found])
             order = np.lexsort((found, -scores, found < 0))
             found, scores = (np.take_along_axis(each, order, axis=1) for each in (found, scores))
-            query, place = np.nonzero(found >= 0)
-            left, right = batch.select(carried).take(query), self.rows.take(found[query, place])
-            yield from pa.table(
-                [*left.columns, *right.columns, scores[query, place], (place + 1).astype(np.int32)],
-                [*carried, *right.column_names, "score", "rank"],
-            ).to_batches()
+            matches = as_matches(self.rows, found, scores)
+            yield from batch.select(carried).append_column("matches", matches).to_batches()
 
     def _barred(self, queries: pa.Table) -> _Pairs:
         lists = queries["barred"].combine_chunks()

@@ -8,14 +8,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from shelfpick.functions.block_search import Block
 from shelfpick.functions.cells import CellMaker, Cells
 from shelfpick.functions.vectors import as_matrix
 from shelfpick.operators.joins import lookup_join
-from shelfpick.operators.ranking import top_per_group
+from shelfpick.operators.visits import (
+    list_schema,
+    merged_lists,
+    ranked_pairs,
+    score_to_beat,
+    visit_blocks,
+)
 from shelfpick.sizing import spread
 from shelfpick.sources.scratch import materialize
 
@@ -23,7 +28,6 @@ BLOCK_ROWS = 1 << 17
 _MAX_CELLS = 4096
 _SAMPLE_PER_CELL = 64
 _ROUTED_AT_ONCE = 512
-_LANES_PER_BLOCK_OF_VISITS = 4
 _BLOCK = ["cell", "part"]
 
 
@@ -45,43 +49,57 @@ def best_matches(
     into cells and blocks of that size. Each query then goes to its most promising block first,
     and afterwards only to the blocks that could still beat what it found there.
     """
+    return ranked_pairs(best_lists(queries, targets, size, make_cells, barred, block_rows))
+
+
+def best_lists(
+    queries: DataFrame,
+    targets: DataFrame,
+    size: int,
+    make_cells: CellMaker,
+    barred: DataFrame | None = None,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Like ``best_matches``, but one row per query, with an array of ``matches``, best first."""
     search = _Search(queries, targets, size, make_cells, barred, block_rows)
     count = targets.count()
     return search.by_broadcast() if count <= block_rows else search.by_cells(count)
 
 
-def scored_pair_schema(queries: DataFrame, targets: DataFrame) -> StructType:
-    """The columns of both sides but their vectors, and a ``score``."""
-    fields = [field for field in (*queries.schema, *targets.schema) if field.name != "vector"]
-    return StructType(fields).toNullable().add("score", "double")
-
-
-def _routing(cells: Cells, filled: list[int]) -> tuple[Callable, Callable]:
-    """Two column functions over the ``filled`` cells.
+@dataclass
+class _Routing:
+    """Tells queries which of the ``filled`` cells to visit. The ``split`` have several parts."""
 
-    The first gives a vector's most promising cell, the second all that could beat a given score.
-    """
-    numbers = np.array(filled, np.int32)
+    cells: Cells
+    filled: np.ndarray
+    split: list[int]
+    size: int
 
-    def ceilings(vector: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+    def best_cell(self, vector: pa.Array) -> pa.Array:
+        best = [bounds.argmax(axis=1) for _, bounds in self._ceilings(vector)]
+        return pa.array(self.filled[np.concatenate(best)])
+
+    def open_cells(self, found: pa.RecordBatch) -> pa.Array:
+        """The cells whose unseen targets could beat the ``matches`` from a query's ``home``."""
+        matches, floors = found["matches"], np.full(len(found), -np.inf)
+        is_full = matches.value_lengths().to_numpy() == self.size
+        last = matches.offsets.to_numpy()[1:][is_full] - 1
+        floors[is_full] = matches.values.field("score").to_numpy()[last]
+        homes, is_split = found["home"].to_numpy(), np.isin(self.filled, self.split)
+        counts, numbers = [[0]], []
+        for rows, bounds in self._ceilings(found["vector"]):
+            has_unseen = is_split | (self.filled != homes[rows, None])
+            is_open = has_unseen & (bounds > floors[rows, None])
+            counts.append(is_open.sum(axis=1))
+            numbers.append(self.filled[np.nonzero(is_open)[1]])
+        ends = np.concatenate(counts).cumsum(dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(numbers))
+
+    def _ceilings(self, vector: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         queries = as_matrix(vector)
         for start in range(0, len(queries), _ROUTED_AT_ONCE):
             rows = slice(start, start + _ROUTED_AT_ONCE)
-            yield rows, cells.ceilings(queries[rows])[:, numbers]
-
-    @F.arrow_udf("int")
-    def best_cell(vector: pa.Array) -> pa.Array:
-        best = [bounds.argmax(axis=1) for _, bounds in ceilings(vector)]
-        return pa.array(numbers[np.concatenate(best)])
-
-    @F.arrow_udf("array<int>")
-    def open_cells(vector: pa.Array, floor: pa.Array) -> pa.Array:
-        floors = floor.to_numpy()[:, None]
-        is_open = np.vstack([bounds > floors[rows] for rows, bounds in ceilings(vector)])
-        ends = np.cumsum([0, *is_open.sum(axis=1)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, numbers[np.nonzero(is_open)[1]])
-
-    return best_cell, open_cells
+            yield rows, self.cells.ceilings(queries[rows])[:, self.filled]
 
 
 @dataclass
@@ -96,7 +114,6 @@ class _Search:
     def __post_init__(self) -> None:
         self.query_id, self.target_id = self.queries.columns[0], self.targets.columns[0]
         self.carried = [name for name in self.queries.columns if name != "vector"]
-        self.schema = scored_pair_schema(self.queries, self.targets).add("rank", "integer")
 
     def by_broadcast(self) -> DataFrame:
         size, carried, targets = self.size, self.carried, self.targets.toArrow()
@@ -108,7 +125,8 @@ class _Search:
                     yield from block.matches(pa.table(batch), size, carried)
 
         visits = spread(self.queries, self.query_id).withColumn("floor", F.lit(-np.inf))
-        return self._with_barred(visits, self.barred).mapInArrow(match, self.schema)
+        schema = list_schema(self.queries.select(carried), self.targets)
+        return self._with_barred(visits, self.barred).mapInArrow(match, schema)
 
     def by_cells(self, count: int) -> DataFrame:
         cells = self._learn_cells(count)
@@ -123,23 +141,40 @@ class _Search:
         parts = F.broadcast(materialize(parts))
         part = F.pmod(F.xxhash64(self.target_id), "parts")
         blocks = located.join(parts, "cell").withColumn("part", part).drop("parts")
-        best_cell, open_cells = _routing(cells, sorted(row.cell for row in parts.collect()))
+        parts_of = dict(sorted(parts.collect()))
+        split = [cell for cell in parts_of if parts_of[cell] > 1]
+        routing = _Routing(cells, np.array(list(parts_of), np.int32), split, self.size)
+
+        @F.arrow_udf("int")
+        def best_cell(vector: pa.Array) -> pa.Array:
+            return routing.best_cell(vector)
 
-        homed = materialize(self.queries.withColumn("home", best_cell("vector")))
+        barred = self.barred
+        if barred is not None:
+            places = blocks.select(self.target_id, *_BLOCK)
+            barred = materialize(lookup_join(barred, places, self.target_id))
+        homed = materialize(
+            spread(self.queries, self.query_id).withColumn("home", best_cell("vector"))
+        )
         at_home = {"cell": F.col("home"), "part": F.expr("0L"), "floor": F.lit(-np.inf)}
-        first = materialize(self._visit(homed.withColumns(at_home), blocks))
+        first = materialize(self._visit(homed.withColumns(at_home), blocks, barred, routing))
 
-        floors = first.where(F.col("rank") == self.size).select(self.query_id, "score")
+        # Most lists are final after one block, and are not shuffled again.
+        is_final = F.size("open_cells") == 0
         onward = (
-            homed.join(floors, self.query_id, "left")
-            .withColumn("floor", F.coalesce("score", F.lit(-np.inf)))
-            .withColumn("cell", F.explode(open_cells("vector", "floor")))
+            first.where(~is_final)
+            .withColumn("floor", score_to_beat(self.size))
+            .withColumn("cell", F.explode("open_cells"))
             .join(parts, "cell")
             .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
             .where("cell != home OR part > 0")
+            .select(self.query_id, "vector", "floor", *_BLOCK)
         )
-        found = first.unionByName(self._visit(materialize(onward), blocks)).drop("rank")
-        return top_per_group(found, [self.query_id], [F.desc("score"), self.target_id], self.size)
+        final, unfinished = (
+            first.where(kind).select(*self.carried, "matches") for kind in (is_final, ~is_final)
+        )
+        further = self._visit(onward, blocks, barred)
+        return final.unionByName(merged_lists(unfinished, further, self.size))
 
     def _learn_cells(self, count: int) -> Cells:
         """A bounded number of cells. A sample places their borders; every target falls in one."""
@@ -148,33 +183,35 @@ class _Search:
         sample = self.targets.select("vector").sample(min(1.0, sample_rows / count), seed=0)
         return self.make_cells(as_matrix(sample.limit(2 * sample_rows).toArrow()[0]), wanted)
 
-    def _visit(self, visits: DataFrame, blocks: DataFrame) -> DataFrame:
-        """Search each block with its visitors. A busy block is copied to several lanes."""
-        size, carried, make_cells = self.size, self.carried, self.make_cells
-        target_columns, nothing = self.targets.columns, to_arrow_schema(self.schema).empty_table()
-
-        def match(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            if not len(visitors) or not len(members):
-                return nothing
+    def _visit(
+        self,
+        visits: DataFrame,
+        blocks: DataFrame,
+        barred: DataFrame | None,
+        routing: _Routing | None = None,
+    ) -> DataFrame:
+        """Search each block with its visitors. With ``routing``, they learn where to go next."""
+        size, make_cells, target_columns = self.size, self.make_cells, self.targets.columns
+        carried = [*self.queries.columns, "home"] if routing else [self.query_id]
+        schema = list_schema(visits.select(carried), self.targets)
+        if routing:
+            schema.add("open_cells", ArrayType(IntegerType()))
+
+        def host(members: pa.Table) -> Callable:
             block = Block(members.select(target_columns), make_cells)
-            return pa.Table.from_batches(block.matches(visitors, size, carried), nothing.schema)
 
-        lanes_needed = F.ceil(F.max("count") * _LANES_PER_BLOCK_OF_VISITS / self.block_rows)
-        busiest = visits.groupBy(_BLOCK).count().groupBy("cell")
-        lanes = F.broadcast(busiest.agg(lanes_needed.alias("lanes")))
-        barred = self.barred
+            def answer(visitors: pa.Table) -> Iterator[pa.RecordBatch]:
+                for found in block.matches(visitors, size, carried):
+                    if routing:
+                        found = found.append_column("open_cells", routing.open_cells(found))
+                    yield found
+
+            return answer
+
+        visitors = self._with_barred(visits, barred).select(*visits.columns, "barred")
         if barred is not None:
-            barred = lookup_join(barred, blocks.select(self.target_id, *_BLOCK), self.target_id)
-        visitors = (
-            self._with_barred(visits.select(*self.queries.columns, "floor", *_BLOCK), barred)
-            .join(lanes, "cell")
-            .withColumn("lane", F.pmod(F.xxhash64(self.query_id), "lanes"))
-        )
-        copies = blocks.join(lanes, "cell").withColumn(
-            "lane", F.expr("explode(sequence(0, lanes - 1))")
-        )
-        left, right = (side.drop("lanes").groupBy(*_BLOCK, "lane") for side in (visitors, copies))
-        return left.cogroup(right).applyInArrow(match, self.schema)
+            visitors = materialize(visitors)
+        return visit_blocks(visitors, blocks, _BLOCK, host, schema)
 
     def _with_barred(self, visits: DataFrame, barred: DataFrame | None) -> DataFrame:
         """Add the ids ``barred`` to each visitor; one block's worth at most."""
