@@ -1,23 +1,27 @@
 """What followed each candidate that the site showed, and what was known when it did."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpick.functions.actions import act_counts
 from shelfpick.functions.columns import second_number
 from shelfpick.operators.actions import PAIR
-from shelfpick.operators.joins import lookup_join
+from shelfpick.operators.joins import HotKeys, lookup_join
 from shelfpick.operators.purchase_model import COUNTS
 from shelfpick.operators.purchases import ordered_goods
 from shelfpick.operators.ranking import with_position
+from shelfpick.sizing import tasks_for
 from shelfpick.sources.scratch import materialize
 
 VIEW_PERIOD = timedelta(minutes=30)
 BUY_PERIOD = timedelta(hours=24)
 
+_ROWS_PER_TASK = 1 << 20
+
 
 def counted_impressions(impressions: DataFrame, customers: DataFrame) -> DataFrame:
     """The impressions without nulls that have a real rank and one of ``customers``."""
@@ -33,17 +37,45 @@ def action_moments(actions: DataFrame) -> DataFrame:
 def with_responses(
     shown: DataFrame, moments: DataFrame, orders: DataFrame, order_items: DataFrame
 ) -> DataFrame:
-    """Add to stored impressions whether their good was then ``viewed``, and whether ``bought``."""
+    """Add to stored impressions whether their good was then ``viewed``, and whether ``bought``.
+
+    A pair's impressions, views and purchases meet in one shuffle and are walked from last to first.
+    A pair with too many for one task is looked up by slots of time instead.
+    """
     lines = ordered_goods(order_items.where("buy_num > 0"), orders.dropna())
     responses = {
         "viewed": (moments.where("browses > 0"), VIEW_PERIOD),
-        "bought": (lines.withColumnRenamed("ord_time", "time"), BUY_PERIOD),
+        "bought": (materialize(lines.selectExpr(*PAIR, "ord_time AS time")), BUY_PERIOD),
     }
-    marked = shown
+    rows = shown.withColumnRenamed("shown_at", "time")
+    for name, (events, _) in responses.items():
+        rows = _stacked([rows, events.select(*PAIR, "time", F.lit(True).alias(name))])
+    is_hot, time = HotKeys(rows, PAIR).is_hot(), F.col("time")
+    backwards = Window.partitionBy(PAIR).orderBy(time.desc(), F.asc_nulls_first("imp_id"))
+    from_now = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answers, of_hot = {}, shown.where(is_hot)
     for name, (events, period) in responses.items():
-        answered = _answered(shown, events, period).withColumn(name, F.lit(True))
-        marked = marked.join(answered, "imp_id", "left")
-    return marked.fillna(False, list(responses))
+        answers[name] = F.min(F.when(F.col(name), time)).over(from_now) <= time + F.lit(period)
+        answered = _answered(shown.where(is_hot), events.where(is_hot), period)
+        of_hot = of_hot.join(answered.withColumn(name, F.lit(True)), "imp_id", "left")
+    return (
+        _by_owner(rows, ~is_hot)
+        .withColumns(answers)
+        .where("imp_id IS NOT NULL")
+        .withColumnRenamed("time", "shown_at")
+        .unionByName(of_hot)
+        .fillna(False, list(responses))
+    )
+
+
+def _stacked(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def _by_owner(stored: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` rows by customer and good, in partitions small enough to sort in memory."""
+    tasks = tasks_for(stored.sparkSession, stored.count(), _ROWS_PER_TASK)
+    return stored.where(wanted).repartition(tasks, *PAIR)
 
 
 def _answered(shown: DataFrame, events: DataFrame, period: timedelta) -> DataFrame:
@@ -78,27 +110,40 @@ def counts_when_shown(
 ) -> DataFrame:
     """Per ``imp_id``, the ranking model's counts of all that is timed before its ``shown_at``.
 
-    Events belong to a pair, to a good alone or to a customer alone. They are put in one order by
-    owner and time, among them three probes per impression, and summed up to each probe. A last row
-    per owner takes its totals off again. The order is cut into ranges, so a hot owner is split.
+    Events belong to a pair, to a good alone or to a customer alone. Each owner's events are put in
+    order of time, among them three probes per impression, and summed up to each probe.
     """
     timed = orders.where("ord_time IS NOT NULL").withColumnRenamed("ord_time", "time")
-    lines = ordered_goods(order_items, timed.drop("cust_id"))
-    stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-    per_good = lines.groupBy("good_id", "time").agg(F.count("*").alias("good_lines"))
-    per_buyer = timed.dropna().groupBy("cust_id", "time").agg(F.count("*").alias("buycount"))
-    events = materialize(stacked([moments, per_good, per_buyer]))
-    closings = events.groupBy(PAIR).agg(*((-F.sum(name)).alias(name) for name in COUNTS))
+    lines = materialize(ordered_goods(order_items, timed.drop("cust_id")).drop("ord_id"))
+    of_goods = lines.selectExpr("good_id", "time", "1L AS good_lines")
+    of_buyers = timed.dropna().selectExpr("cust_id", "time", "1L AS buycount")
     probes = shown.selectExpr(
         "stack(3, cust_id, good_id, NULL, good_id, cust_id, NULL) AS (cust_id, good_id)",
         "shown_at AS time",
         "imp_id",
     )
-    order = [*PAIR, F.asc_nulls_last("time"), F.asc_nulls_last("imp_id")]
-    so_far = {f"{name}_so_far": name for name in COUNTS}
+    rows = _stacked([moments, of_goods, of_buyers, probes])
+    is_hot = HotKeys(rows, PAIR).is_hot()
+    order = [F.asc_nulls_last("time"), F.asc_nulls_last("imp_id")]
+    forwards = Window.partitionBy(PAIR).orderBy(order)
+    so_far = forwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = (F.sum(F.zeroifnull(name)).over(so_far).alias(name) for name in COUNTS)
     return (
-        with_position(stacked([events, closings, probes]), order, so_far)
+        _by_owner(rows, ~is_hot)
+        .select("imp_id", *totals)
+        .unionByName(_totals_in_ranges(materialize(rows.where(is_hot)), order))
         .where("imp_id IS NOT NULL")
         .groupBy("imp_id")
-        .agg(*(F.sum(total).alias(name) for total, name in so_far.items()))
+        .agg(*(F.sum(name).alias(name) for name in COUNTS))
     )
+
+
+def _totals_in_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Running totals of owners too large for a task: one order of all rows, cut into ranges.
+
+    A last row per owner takes its totals off again.
+    """
+    closings = rows.groupBy(PAIR).agg(*((-F.sum(name)).alias(name) for name in COUNTS))
+    so_far = {f"{name}_so_far": name for name in COUNTS}
+    totals = with_position(_stacked([rows, closings]), [*PAIR, *order], so_far)
+    return totals.select("imp_id", *so_far).withColumnsRenamed(so_far)

@@ -75,6 +75,10 @@ class HotKeys:
         joined = self._dealt(facts).join(self._copied(dimension), self._dealt_keys(), how)
         return joined.drop("_lane")
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys."""
+        return F.xxhash64(*self._keys).isin(list(self._lanes)) if self._lanes else F.lit(False)
+
     @contextmanager
     def repeated_joins(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """Shuffle ``rows`` once, and give a function that joins them to any narrow dimension.
