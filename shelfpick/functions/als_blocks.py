@@ -6,6 +6,7 @@ that is split over blocks cannot be solved by any of them. Its partial sums are
 each receiver adds them up, which costs no further shuffle.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,8 @@ BLOCK_SCHEMA = """block int, ids array<int>, draws array<bigint>, is_split array
 MESSAGE_SCHEMA = """receiver int, sender int, whole_ids array<int>, vectors array<float>,
     split_ids array<int>, split_sums array<double>, grams array<double>"""
 
-_IDS_AT_ONCE = 8192
+_IDS_AT_ONCE = 2048
+_RATINGS_AT_ONCE = 16_384
 # The increment and multipliers of the SplitMix64 generator.
 _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -61,30 +63,46 @@ class BlockSolver:
     equations: NormalEquations
     blocks: int
 
-    def pack(self, ratings: pa.Table) -> pa.Table:
-        """A block's ratings as one row, ordered so that sums do not depend on how they arrived."""
-        ratings = ratings.sort_by([("own", "ascending"), ("partner", "ascending")])
-        column = {name: ratings[name].to_numpy() for name in ratings.column_names}
-        ids, starts, places = np.unique(column["own"], return_index=True, return_inverse=True)
-        routes = np.unique(column["partner_block"].astype(np.int64) * len(ids) + places)
-        receivers, routed_ids = np.divmod(routes, len(ids))
-        indices = {
-            "ends": np.append(starts[1:], len(ratings)),
-            "partners": np.unique(column["partner"], return_inverse=True)[1],
-            "routed_ids": routed_ids,
-            "routed_ends": np.searchsorted(receivers, np.arange(self.blocks), side="right"),
+    def pack(self, ratings: Iterable[pa.RecordBatch]) -> pa.Table:
+        """A block's ratings as one row. They come a batch at a time, ordered by id and partner.
+
+        That order keeps the sums from depending on how the ratings arrived.
+        """
+        kept = {name: [] for name in ("own", "draw", "is_split", "start")}
+        partners, scores, routes = [], [], []
+        rows, ids, last_id = 0, 0, None
+        for batch in ratings:
+            column = _unpacked(pa.table(batch)) | {"start": rows + np.arange(len(batch))}
+            own = column["own"]
+            is_first = np.append(own[0] != last_id, own[1:] != own[:-1])
+            for name, values in kept.items():
+                values.append(column[name][is_first])
+            places = ids - 1 + is_first.cumsum()
+            routes.append(_distinct(column["partner_block"].astype(np.int64) << 32 | places))
+            # Copies, since a view would keep the whole batch in memory.
+            partners.append(column["partner"].copy())
+            scores.append(column["score"].copy())
+            rows, ids, last_id = rows + len(batch), places[-1] + 1, own[-1]
+        routes, scores = _distinct(np.concatenate(routes)), np.concatenate(scores)
+        partner_ids = _distinct(np.concatenate(partners))
+        for some in partners:
+            some[:] = partner_ids.searchsorted(some)
+        partners = np.concatenate(partners)
+        own, draws, is_split, starts = map(np.concatenate, kept.values())
+        receivers = np.arange(self.blocks, dtype=np.int64)
+        lists = {
+            "ids": own,
+            "draws": draws,
+            "is_split": is_split,
+            "partner_ids": partner_ids,
+            "ends": np.append(starts[1:], rows).astype(np.int32),
+            "partners": partners,
+            "routed_ids": routes.astype(np.int32),
+            "routed_ends": routes.searchsorted((receivers + 1) << 32).astype(np.int32),
+            "scores": scores,
         }
-        return pa.table(
-            {
-                "block": column["block"][:1],
-                "ids": [ids],
-                "draws": [column["draw"][starts]],
-                "is_split": [column["is_split"][starts]],
-                "partner_ids": [np.unique(column["partner"])],
-                **{name: [values.astype(np.int32)] for name, values in indices.items()},
-                "scores": [column["score"]],
-            }
-        )
+        packed = {name: as_lists(values[None]) for name, values in lists.items()}
+        return pa.table({"block": column["block"][:1], **packed})
 
     def start(self, packed: pa.Table) -> pa.Table:
         """The first messages, whose random vectors follow from the hashes of the ids."""
@@ -101,59 +119,84 @@ class BlockSolver:
         if not len(packed):
             return messages.slice(0, 0)
         block = _unpacked(packed)
-        ids, received, gram = self._received(messages)
-        fixed = received[np.searchsorted(ids, block["partner_ids"])]
-        borders = np.append(0, block["ends"])
-        vectors, split_sums = [], []
-        for first in range(0, len(block["ids"]), _IDS_AT_ONCE):
-            own = borders[first : first + _IDS_AT_ONCE + 1]
-            partners, scores = (block[name][own[0] : own[-1]] for name in ("partners", "scores"))
-            sums = self.equations.sums(fixed[partners], scores, own[:-1] - own[0])
-            vectors.append(self.equations.solve(sums, gram))
-            split_sums.append(sums[block["is_split"][first : first + _IDS_AT_ONCE]])
-        return self._messages(block, np.vstack(vectors), np.vstack(split_sums), gram)
+        fixed, gram = self._received(messages, block["partner_ids"])
+        vectors, split_sums = np.empty((len(block["ids"]), self.equations.width), np.float32), []
+        for own, sums in self._sums(block, fixed):
+            vectors[own] = self.equations.solve(sums, gram)
+            split_sums.append(sums[block["is_split"][own]])
+        del fixed
+        return self._messages(block, vectors, np.vstack(split_sums), gram)
 
     def unpack(self, messages: pa.Table) -> pa.Table:
         """The vectors in one block's messages, a row each."""
-        ids, vectors, _ = self._received(messages)
-        return pa.table({"number": ids, "factors": as_lists(vectors)})
+        sent = _unpacked(messages.select(["whole_ids", "split_ids"]))
+        ids = _distinct(np.concatenate(list(sent.values())))
+        return pa.table({"number": ids, "factors": as_lists(self._received(messages, ids)[0])})
+
+    def _sums(self, block: dict, fixed: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The equations of a few ids at a time. An id with many ratings is summed in stretches."""
+        borders, first = np.append(0, block["ends"]), 0
+        while first < len(block["ids"]):
+            fitting = borders.searchsorted(borders[first] + _RATINGS_AT_ONCE, side="right") - 1
+            last, sums = min(max(fitting, first + 1), first + _IDS_AT_ONCE), 0
+            starts = borders[first:last] - borders[first]
+            for low in range(borders[first], borders[last], _RATINGS_AT_ONCE):
+                some = slice(low, min(low + _RATINGS_AT_ONCE, borders[last]))
+                partners, scores = block["partners"][some], block["scores"][some]
+                sums = sums + self.equations.sums(fixed[partners], scores, starts)
+            yield slice(first, last), sums
+            first = last
 
     def _messages(
         self, block: dict, vectors: np.ndarray, split_sums: np.ndarray, fixed_gram: np.ndarray
     ) -> pa.Table:
-        is_split = block["is_split"]
+        is_split, grams = block["is_split"], np.zeros(0)
         routes = np.split(block["routed_ids"], block["routed_ends"][:-1])
         routes = [places[~is_split[places]] for places in routes]
-        solved = vectors[~is_split].astype(np.float64)
-        grams = np.append(solved.T @ solved, fixed_gram) if self.equations.implicit else np.zeros(0)
+        ends, places = np.cumsum([0, *map(len, routes)], dtype=np.int32), np.concatenate(routes)
+        if self.equations.implicit:
+            solved = vectors[~is_split].astype(np.float64)
+            grams = np.append(solved.T @ solved, fixed_gram)
+        values = vectors[places].ravel()
         return pa.table(
             {
                 "receiver": np.arange(self.blocks, dtype=np.int32),
                 "sender": np.repeat(block["block"], self.blocks),
-                "whole_ids": [block["ids"][places] for places in routes],
-                "vectors": [vectors[places].ravel() for places in routes],
+                "whole_ids": pa.ListArray.from_arrays(ends, block["ids"][places]),
+                "vectors": pa.ListArray.from_arrays(ends * self.equations.width, values),
                 "split_ids": [block["ids"][is_split]] * self.blocks,
                 "split_sums": [split_sums.ravel()] * self.blocks,
                 "grams": [grams] * self.blocks,
             }
         )
 
-    def _received(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids in order, their vectors, and the Gram matrix of the senders' whole side."""
-        sent, width = _unpacked(messages.sort_by("sender")), self.equations.width
+    def _received(self, messages: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sent vectors in the order of their ``ids``, and the Gram matrix of their side."""
+        width = self.equations.width
+        sent = _unpacked(messages.drop_columns(["whole_ids", "vectors"]).sort_by("sender"))
         of_senders, behind_sums = sent["grams"].reshape(-1, 2, width, width).swapaxes(0, 1)
         split_ids, places = np.unique(sent["split_ids"], return_inverse=True)
         sums = np.zeros((len(split_ids), (width + 1) * (width + 2) // 2))
         np.add.at(sums, places, sent["split_sums"].reshape(-1, sums.shape[1]))
         joined = self.equations.solve(sums, behind_sums[:1])
-        ids = np.append(sent["whole_ids"], split_ids)
-        order = np.argsort(ids)
-        vectors = np.vstack([sent["vectors"].reshape(-1, width), joined])[order]
-        return ids[order], vectors, of_senders.sum(axis=0) + joined.T @ joined.astype(np.float64)
+        vectors = np.zeros((len(ids), width), np.float32)
+        vectors[ids.searchsorted(split_ids)] = joined
+        for message in zip(messages["whole_ids"], messages["vectors"]):
+            whole_ids, values = (each.values.to_numpy() for each in message)
+            vectors[ids.searchsorted(whole_ids)] = values.reshape(-1, width)
+        return vectors, of_senders.sum(axis=0) + joined.T @ joined.astype(np.float64)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, but sorting ``values`` in place instead of copying or hashing them."""
+    values.sort()
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return values[is_first]
 
 
 def _unpacked(rows: pa.Table) -> dict[str, np.ndarray]:
     """Each column as one array, with the lists of all rows one after the other."""
-    columns = (column.combine_chunks() for column in rows.columns)
+    columns = (c.chunk(0) if c.num_chunks == 1 else c.combine_chunks() for c in rows.columns)
     flat = (column.flatten() if pa.types.is_list(column.type) else column for column in columns)
     return dict(zip(rows.column_names, (each.to_numpy(zero_copy_only=False) for each in flat)))

@@ -6,8 +6,10 @@ every block that needs it. The start is a hash of the id, so the number of block
 than the last digits of the model.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -114,6 +116,10 @@ def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
     def delivered(messages: DataFrame) -> GroupedData:
         return messages.repartitionById(partitions, "receiver").groupBy("receiver")
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            yield from solver.pack(chain([first], batches)).to_batches()
+
     def packed(side: Side, other: Side) -> DataFrame:
         rows = placed.selectExpr(
             f"{side.name}_block AS block",
@@ -124,8 +130,10 @@ def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
             f"xxhash64({settings.seed}, {side.id}) AS draw",
             "double(score) AS score",
         )
-        rows = rows.repartitionById(partitions, "block").groupBy("block")
-        rows = rows.applyInArrow(lambda block: solver.pack(block), BLOCK_SCHEMA)
+        # Spark sorts by one number much faster than by two.
+        by_id_and_partner = F.expr("shiftleft(bigint(own), 32) + partner")
+        rows = rows.repartitionById(blocks, "block").sortWithinPartitions(by_id_and_partner)
+        rows = rows.mapInArrow(pack, BLOCK_SCHEMA)
         return materialize(rows, steady).repartitionById(partitions, "block").persist()
 
     def solved(own_blocks: DataFrame, messages: DataFrame) -> DataFrame:
