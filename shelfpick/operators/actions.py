@@ -13,7 +13,7 @@ from shelfpick.functions.actions import (
     valid_time,
 )
 from shelfpick.functions.columns import evaluated_once, midnight
-from shelfpick.operators.joins import lookup_each, lookup_join
+from shelfpick.operators.joins import lookup_each, lookup_join, possibly_among
 from shelfpick.sources.scratch import materialize
 
 PAIR = ["cust_id", "good_id"]
@@ -50,11 +50,22 @@ def short_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, customers: DataFrame, goods: DataFrame) -> DataFrame:
-    """The lines that add to no rating, each with the first ``reason`` that applies."""
+    """The lines that add to no rating, each with the first ``reason`` that applies.
+
+    The log's distinct ids are checked first, so only lines that may hold a bad one are shuffled.
+    """
     known_customers = customers.selectExpr("cust_id", "true AS is_customer")
     known_goods = goods.selectExpr("good_id", "is_sale <=> 1 AS is_sellable")
     with_ids = split_lines(lines).select(*lines.columns, *PAIR, "is_action")
-    checked = lookup_each(with_ids, "left", cust_id=known_customers, good_id=known_goods)
+    logged = with_ids.select(F.posexplode(F.array(PAIR)).alias("side", "id"))
+    accepted = customers.selectExpr("0 AS side", "cust_id AS id").union(
+        known_goods.where("is_sellable").selectExpr("1", "good_id")
+    )
+    bad = logged.distinct().join(accepted, ["side", "id"], "left_anti")
+    keys = (F.xxhash64(F.lit(side), name) for side, name in enumerate(PAIR))
+    marked, is_suspect = possibly_among(with_ids, bad.select(F.xxhash64("side", "id")), *keys)
+    suspects = materialize(marked.where(~F.col("is_action") | is_suspect).select(with_ids.columns))
+    checked = lookup_each(suspects, "left", cust_id=known_customers, good_id=known_goods)
     reason = (
         F.when(~F.col("is_action"), "short_line")
         .when(F.isnull("is_customer"), "unknown_customer")

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfpick.functions.columns import longs
 from shelfpick.sizing import fits_broadcast, shuffle_partitions, task_count
+from shelfpick.sources.scratch import materialize
 
 _MOST_HOT_KEYS = 1000
 _LARGEST_COLD_SHARE = 0.05
 _LANES_PER_PARTITION = 16
 _SKETCH_MERGERS = 64
+_FILTER_WORDS = 1 << 19
 
 
 class _Census:
@@ -144,6 +146,28 @@ def lookup_each(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -
     return joined
 
 
+def possibly_among(rows: DataFrame, hashes: DataFrame, *keys: Column) -> tuple[DataFrame, Column]:
+    """``rows`` with helper columns, and a test that holds if one of ``keys`` is among ``hashes``.
+
+    It also holds for a few other rows, so an exact join has to follow. The hashes are folded into a
+    bit set of bounded size, which is broadcast; ``rows`` are not shuffled.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(_FILTER_WORDS))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.expr("1L"), value.bitwiseAND(63).cast("int"))
+
+    words = hashes.groupBy(word(hashes[0])).agg(F.bit_or(bit(hashes[0])))
+    words, passes = materialize(words.toDF("word", "bits")), F.lit(False)
+    for number, key in enumerate(keys):
+        place, bits = f"_word{number}", f"_bits{number}"
+        rows = rows.join(F.broadcast(words.toDF(place, bits)), F.col(place) == word(key), "left")
+        passes |= F.zeroifnull(bits).bitwiseAND(bit(key)) != 0
+    return rows, passes
+
+
 def gathered(rows: DataFrame, key: str) -> DataFrame:
     """Bring the rows of each key together, except that a hot key stays split over several tasks.
 
