@@ -151,12 +151,18 @@ class VersionedTable:
         """Write ``rows`` to a new subfolder, and add it to the partitions that it has rows of."""
         name = f"{state.version:010d}-{uuid.uuid4().hex[:8]}.{kind}"
         stored = rows.withColumn("_version", F.lit(state.version)).to(self._stored)
-        stored = stored.withColumn("part", F.expr(_partition(state)))
-        if state.partition_by != UNPARTITIONED:
-            stored = stored.hint("rebalance", "part")
-        stored.write.partitionBy("part").parquet(f"{self.path}/{name}")
+        folder = f"{self.path}/{name}"
+        if state.partition_by == UNPARTITIONED:
+            # A partitioned write sorts all of a task's rows, even by a value that they all share.
+            stored.write.parquet(whole := f"{folder}/part={UNPARTITIONED}")
+            is_empty = self.spark.read.schema(self._stored).parquet(whole).isEmpty()
+            filled = [] if is_empty else [UNPARTITIONED]
+        else:
+            stored = stored.withColumn("part", F.expr(_partition(state))).hint("rebalance", "part")
+            stored.write.partitionBy("part").parquet(folder)
+            filled = files.partition_values(self.spark, folder, "part")
         pieces = dict(state.pieces)
-        for part in files.partition_values(self.spark, f"{self.path}/{name}", "part"):
+        for part in filled:
             pieces[part] = [*pieces.get(part, []), name]
         return state._replace(pieces=pieces)
 

@@ -162,3 +162,11 @@ def test_a_backfill_of_one_day_replaces_only_that_snapshot(spark, odd, empty, tm
     remaining = customers.purchase_totals_backfill(spark, empty.path, tmp_path, [day])
     others = f"FROM ({customers.PURCHASE_TOTALS_BACKFILL_SQL}) WHERE as_of <> '{day}'"
     assert_same_rows(remaining.toArrow(), odd.sql(others))
+
+
+def test_a_table_of_one_partition_is_written_without_sorting_by_it(spark, tmp_path, monkeypatch):
+    rows, table = spark.range(5), VersionedTable(spark, str(tmp_path), "id bigint", ["id"])
+    monkeypatch.delattr(type(rows.write), "partitionBy")
+    table.replace(0, rows)
+    table.upsert(1, rows.limit(0), delete=rows.where("id > 2"))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2]
