@@ -20,10 +20,11 @@ from shelfpick.operators.actions import PAIR
 from shelfpick.operators.joins import HotKeys, lookup_join
 from shelfpick.operators.ranking import top_per_group
 from shelfpick.session import side_by_side
-from shelfpick.sizing import spread
+from shelfpick.sizing import spread, tasks_for
 from shelfpick.sources.scratch import materialize
 
 PLAIN_BASKET_SIZE = 256
+OWNED_PER_TASK = 1 << 16
 _TIER_GROWTH = 8
 _ENDS = ["good_id", "other_id"]
 _STAND_INS = ["good_stand_in", "other_stand_in"]
@@ -53,23 +54,41 @@ def top_partners(
     return _strongest(pairs, size).select("good_id", "rank", "other_id", "shared_orders")
 
 
-def partner_candidates(partners: DataFrame, owned: DataFrame, size: int) -> DataFrame:
+def partner_candidates(
+    partners: DataFrame, owned: DataFrame, size: int, owned_per_task: int = OWNED_PER_TASK
+) -> DataFrame:
     """Per customer, the ``size`` partners of their goods with the highest summed ``shared_orders``.
 
-    Goods that the customer already owns are left out.
+    Goods that the customer already owns are left out. A good's partners travel to its owners as one
+    row, and are summed and ranked where they arrive. Only the votes of a customer who owns more
+    than ``owned_per_task`` goods are shuffled one by one, which spreads them over all tasks.
     """
-    entry = F.struct(F.col("other_id").alias("good_id"), F.col("shared_orders").alias("score"))
-    packed = partners.groupBy("good_id").agg(F.collect_list(entry).alias("entries"))
-    packed, owned = side_by_side(
-        owned.sparkSession, partial(materialize, packed), partial(materialize, owned)
+    spark = owned.sparkSession
+    packed = (
+        partners.groupBy("good_id")
+        .agg(F.collect_list(F.struct("other_id", "shared_orders")).alias("entries"))
+        .selectExpr("good_id", "entries.other_id AS others", "entries.shared_orders AS votes")
+    )
+    packed, owned = side_by_side(spark, partial(materialize, packed), partial(materialize, owned))
+    # Each of these customers fills a task, so there are fewer of them than tasks.
+    large = owned.groupBy("cust_id").count().where(F.col("count") > owned_per_task)
+    large, by_good = F.broadcast(materialize(large)), HotKeys(owned, "good_id")
+    of_small, of_large = (
+        by_good.join(spread(owned.join(large, "cust_id", how), *PAIR), packed, "left")
+        for how in ("left_anti", "left_semi")
     )
+    of_small = of_small.repartition(tasks_for(spark, owned.count(), owned_per_task), "cust_id")
+    return _elected(of_small, size).unionByName(_elected(of_large, size))
+
+
+def _elected(ballots: DataFrame, size: int) -> DataFrame:
+    """Each customer's goods with the most votes. An owned good marks itself by a null vote."""
+    entries = "arrays_zip(ifnull(others, array()) || array(good_id), ifnull(votes, array()))"
     scores = (
-        HotKeys(owned, "good_id")
-        .join(spread(owned, *PAIR), packed)
-        .select("cust_id", F.inline("entries"))
+        ballots.selectExpr("cust_id", f"inline({entries}) AS (good_id, vote)")
         .groupBy(PAIR)
-        .agg(F.sum("score").alias("score"))
-        .join(owned, PAIR, "left_anti")
+        .agg(F.sum("vote").alias("score"), F.bool_or(F.isnull("vote")).alias("is_owned"))
+        .where("NOT is_owned")
     )
     best = top_per_group(scores, ["cust_id"], [F.desc("score"), "good_id"], size)
     return best.select("cust_id", "rank", "good_id", "score")

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 from itertools import permutations
 
-from shelfpick.operators.baskets import top_partners
+from shelfpick.operators.baskets import partner_candidates, top_partners
 
 
 def lines(spark, baskets: list[list[str]]):
@@ -38,3 +38,25 @@ def test_baskets_of_the_whole_catalogue_are_not_spelled_out(spark):
     assert len(partners) == 100_000
     assert set(partners.shared_orders) == {2}
     assert set(partners.other_id) == {"10000", "10001", "10002"}
+
+
+def test_votes_add_up_the_same_in_one_task_and_spread_over_many(spark, no_broadcast):
+    draw, goods = random.Random(6), [f"g{number}" for number in range(40)]
+    partners = [(a, b, draw.randint(1, 4)) for a in goods[:30] for b in draw.sample(goods, 6)]
+    owned = [(f"c{count}", good) for count in range(1, 25) for good in draw.sample(goods, count)]
+
+    votes, expected, taken = Counter(), [], Counter()
+    for customer, good in owned:
+        votes.update({(customer, b): n for a, b, n in partners if a == good})
+    for (customer, good), score in sorted(votes.items(), key=lambda item: (-item[1], item[0])):
+        if (customer, good) not in owned and taken[customer] < 4:
+            taken[customer] += 1
+            expected.append((customer, taken[customer], good, score))
+
+    found = partner_candidates(
+        spark.createDataFrame(partners, "good_id string, other_id string, shared_orders bigint"),
+        spark.createDataFrame(owned, "cust_id string, good_id string"),
+        size=4,
+        owned_per_task=15,
+    )
+    assert sorted(found.collect()) == sorted(expected)
