@@ -1,26 +1,49 @@
-"""The part of alternating least squares that one task does: one block of one side's ratings.
+"""The part of alternating least squares that one task does: a few blocks of one side's ratings.
 
-A block is a single row that never moves. In each half-step it gets a message from every block of
-the other side, solves its own ids, and sends each vector once to every block that needs it. An id
-that is split over blocks cannot be solved by any of them. Its partial sums are sent instead, and
-each receiver adds them up, which costs no further shuffle.
+A block is a single row that never moves, and gets the other side's vectors from a receiver, which
+it may share with other blocks. In each half-step it solves its own ids, and sends each vector once
+to every receiver that needs it. An id that is split over blocks cannot be solved by any of them.
+Its partial sums are sent instead and added up on arrival, which costs no further shuffle.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
+from shelfpick.functions.packing import compressed, restored
 from shelfpick.functions.vectors import as_lists
 
-BLOCK_SCHEMA = """block int, ids array<int>, draws array<bigint>, is_split array<boolean>,
-    partner_ids array<int>, ends array<int>, partners array<int>, routed_ids array<int>,
-    routed_ends array<int>, scores array<double>"""
-# Only implicit feedback has ``grams``: those of the sender's vectors and of the side it solved for.
-MESSAGE_SCHEMA = """receiver int, sender int, whole_ids array<int>, vectors array<float>,
+BLOCK_SCHEMA = "block int, partner_ids binary, arrays array<binary>"
+# A message has either whole vectors or sums. Only implicit feedback has ``grams``: those of the
+# sender's vectors and of the side it solved for.
+MESSAGE_SCHEMA = """receiver int, sender int, id_gaps binary, vectors binary,
     split_ids array<int>, split_sums array<double>, grams array<double>"""
 
+_MESSAGE_FIELDS = pa.schema(
+    {
+        "receiver": pa.int32(),
+        "sender": pa.int32(),
+        "id_gaps": pa.binary(),
+        "vectors": pa.binary(),
+        "split_ids": pa.list_(pa.int32()),
+        "split_sums": pa.list_(pa.float64()),
+        "grams": pa.list_(pa.float64()),
+    }
+)
+_BLOCK_ARRAYS = {
+    "ids": np.int32,
+    "draws": np.int64,
+    "is_split": np.bool,
+    "ends": np.int32,
+    "partners": np.int32,
+    "routed_ids": np.int32,
+    "routed_ends": np.int32,
+    "scores": np.float64,
+}
+_VECTORS_PER_MESSAGE = 32_768
 _IDS_AT_ONCE = 2048
 _RATINGS_AT_ONCE = 16_384
 # The increment and multipliers of the SplitMix64 generator.
@@ -58,10 +81,10 @@ class NormalEquations:
 
 @dataclass(frozen=True)
 class BlockSolver:
-    """What is done to each of the ``blocks`` of a side."""
+    """What is done to the blocks of a side, which are dealt to the ``receivers`` in turn."""
 
     equations: NormalEquations
-    blocks: int
+    receivers: int
 
     def pack(self, ratings: Iterable[pa.RecordBatch]) -> pa.Table:
         """A block's ratings as one row. They come a batch at a time, ordered by id and partner.
@@ -78,7 +101,8 @@ class BlockSolver:
             for name, values in kept.items():
                 values.append(column[name][is_first])
             places = ids - 1 + is_first.cumsum()
-            routes.append(_distinct(column["partner_block"].astype(np.int64) << 32 | places))
+            receivers = column["partner_block"].astype(np.int64) % self.receivers
+            routes.append(_distinct(receivers << 32 | places))
             # Copies, since a view would keep the whole batch in memory.
             partners.append(column["partner"].copy())
             scores.append(column["score"].copy())
@@ -89,24 +113,46 @@ class BlockSolver:
             some[:] = partner_ids.searchsorted(some)
         partners = np.concatenate(partners)
         own, draws, is_split, starts = map(np.concatenate, kept.values())
-        receivers = np.arange(self.blocks, dtype=np.int64)
+        receivers = np.arange(self.receivers, dtype=np.int64)
         lists = {
             "ids": own,
             "draws": draws,
             "is_split": is_split,
-            "partner_ids": partner_ids,
-            "ends": np.append(starts[1:], rows).astype(np.int32),
+            "ends": np.append(starts[1:], rows),
             "partners": partners,
-            "routed_ids": routes.astype(np.int32),
-            "routed_ends": routes.searchsorted((receivers + 1) << 32).astype(np.int32),
+            "routed_ids": routes,
+            "routed_ends": routes.searchsorted((receivers + 1) << 32),
             "scores": scores,
         }
-        packed = {name: as_lists(values[None]) for name, values in lists.items()}
-        return pa.table({"block": column["block"][:1], **packed})
+        arrays = [
+            compressed(lists[name].astype(kind, copy=False)) for name, kind in _BLOCK_ARRAYS.items()
+        ]
+        contents = {"partner_ids": [compressed(partner_ids)], "arrays": [arrays]}
+        return pa.table({"block": column["block"][:1], **contents})
 
     def start(self, packed: pa.Table) -> pa.Table:
         """The first messages, whose random vectors follow from the hashes of the ids."""
-        block, width = _unpacked(packed), self.equations.width
+        return pa.concat_tables(map(self._drawn, _opened(packed)))
+
+    def step(self, packed: pa.Table, messages: pa.Table) -> pa.Table:
+        """Solve one block after the other against their receiver's vectors; address the results."""
+        if not len(packed):
+            return messages.slice(0, 0)
+        needed = np.zeros(0, np.int32)
+        for partner_ids in packed["partner_ids"]:
+            needed = _distinct(np.append(needed, restored(partner_ids, np.int32)))
+        solve = partial(self._solved, needed, *self._received(messages, needed))
+        return pa.concat_tables(map(solve, _opened(packed)))
+
+    def unpack(self, messages: pa.Table) -> pa.Table:
+        """The distinct vectors in some messages, a row each."""
+        whole_ids = map(_whole_ids, messages["id_gaps"].drop_null())
+        split_ids = _unpacked(messages.select(["split_ids"])).values()
+        ids = _distinct(np.concatenate([*whole_ids, *split_ids]))
+        return pa.table({"number": ids, "factors": as_lists(self._received(messages, ids)[0])})
+
+    def _drawn(self, block: dict) -> pa.Table:
+        width = self.equations.width
         bits = block["draws"].view(np.uint64)[:, None] + np.arange(width, dtype="u8") * _SPLITMIX[0]
         for shift, multiplier in zip((30, 27), _SPLITMIX[1:]):
             bits = (bits ^ bits >> shift) * multiplier
@@ -114,25 +160,17 @@ class BlockSolver:
         whole = block | {"is_split": np.zeros(len(vectors), bool)}
         return self._messages(whole, vectors, np.zeros(0), np.zeros((width, width)))
 
-    def step(self, packed: pa.Table, messages: pa.Table) -> pa.Table:
-        """Solve a block against the vectors that it was sent, and address the results."""
-        if not len(packed):
-            return messages.slice(0, 0)
-        block = _unpacked(packed)
-        fixed, gram = self._received(messages, block["partner_ids"])
+    def _solved(
+        self, fixed_ids: np.ndarray, fixed: np.ndarray, gram: np.ndarray, block: dict
+    ) -> pa.Table:
+        places = fixed_ids.searchsorted(block.pop("partner_ids")).astype(np.int32)
+        block["partners"] = places[block["partners"]]
         vectors, split_sums = np.empty((len(block["ids"]), self.equations.width), np.float32), []
         for own, sums in self._sums(block, fixed):
             vectors[own] = self.equations.solve(sums, gram)
             split_sums.append(sums[block["is_split"][own]])
-        del fixed
         return self._messages(block, vectors, np.vstack(split_sums), gram)
 
-    def unpack(self, messages: pa.Table) -> pa.Table:
-        """The vectors in one block's messages, a row each."""
-        sent = _unpacked(messages.select(["whole_ids", "split_ids"]))
-        ids = _distinct(np.concatenate(list(sent.values())))
-        return pa.table({"number": ids, "factors": as_lists(self._received(messages, ids)[0])})
-
     def _sums(self, block: dict, fixed: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """The equations of a few ids at a time. An id with many ratings is summed in stretches."""
         borders, first = np.append(0, block["ends"]), 0
@@ -151,42 +189,64 @@ class BlockSolver:
         self, block: dict, vectors: np.ndarray, split_sums: np.ndarray, fixed_gram: np.ndarray
     ) -> pa.Table:
         is_split, grams = block["is_split"], np.zeros(0)
-        routes = np.split(block["routed_ids"], block["routed_ends"][:-1])
-        routes = [places[~is_split[places]] for places in routes]
-        ends, places = np.cumsum([0, *map(len, routes)], dtype=np.int32), np.concatenate(routes)
         if self.equations.implicit:
             solved = vectors[~is_split].astype(np.float64)
             grams = np.append(solved.T @ solved, fixed_gram)
-        values = vectors[places].ravel()
-        return pa.table(
-            {
-                "receiver": np.arange(self.blocks, dtype=np.int32),
-                "sender": np.repeat(block["block"], self.blocks),
-                "whole_ids": pa.ListArray.from_arrays(ends, block["ids"][places]),
-                "vectors": pa.ListArray.from_arrays(ends * self.equations.width, values),
-                "split_ids": [block["ids"][is_split]] * self.blocks,
-                "split_sums": [split_sums.ravel()] * self.blocks,
-                "grams": [grams] * self.blocks,
-            }
-        )
+        sums = {
+            "split_ids": block["ids"][is_split],
+            "split_sums": split_sums.ravel(),
+            "grams": grams,
+        }
+        messages = []
+        for receiver, places in enumerate(np.split(block["routed_ids"], block["routed_ends"][:-1])):
+            address = {"receiver": receiver, "sender": block["block"]}
+            if len(grams) or split_sums.size:
+                messages.append(address | sums)
+            places = places[~is_split[places]]
+            for first in range(0, len(places), _VECTORS_PER_MESSAGE):
+                some = places[first : first + _VECTORS_PER_MESSAGE]
+                gaps = np.diff(block["ids"][some], prepend=np.int32(0))
+                whole = {"id_gaps": compressed(gaps), "vectors": compressed(vectors[some])}
+                messages.append(address | whole)
+        return pa.Table.from_pylist(messages, _MESSAGE_FIELDS)
 
     def _received(self, messages: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sent vectors in the order of their ``ids``, and the Gram matrix of their side."""
+        """The sent vectors of the sorted ``ids``, and the Gram matrix of their whole side."""
         width = self.equations.width
-        sent = _unpacked(messages.drop_columns(["whole_ids", "vectors"]).sort_by("sender"))
+        sent = _unpacked(messages.drop_columns(["id_gaps", "vectors"]).sort_by("sender"))
         of_senders, behind_sums = sent["grams"].reshape(-1, 2, width, width).swapaxes(0, 1)
         split_ids, places = np.unique(sent["split_ids"], return_inverse=True)
         sums = np.zeros((len(split_ids), (width + 1) * (width + 2) // 2))
         np.add.at(sums, places, sent["split_sums"].reshape(-1, sums.shape[1]))
         joined = self.equations.solve(sums, behind_sums[:1])
         vectors = np.zeros((len(ids), width), np.float32)
-        vectors[ids.searchsorted(split_ids)] = joined
-        for message in zip(messages["whole_ids"], messages["vectors"]):
-            whole_ids, values = (each.values.to_numpy() for each in message)
-            vectors[ids.searchsorted(whole_ids)] = values.reshape(-1, width)
+
+        def keep(sent_ids: np.ndarray, values: np.ndarray) -> None:
+            rows = ids.searchsorted(sent_ids)
+            is_needed = ids.take(rows, mode="clip") == sent_ids
+            vectors[rows[is_needed]] = values.reshape(-1, width)[is_needed]
+
+        keep(split_ids, joined)
+        for gaps, values in zip(messages["id_gaps"], messages["vectors"]):
+            if values.is_valid:
+                keep(_whole_ids(gaps), restored(values, np.float32))
         return vectors, of_senders.sum(axis=0) + joined.T @ joined.astype(np.float64)
 
 
+def _opened(packed: pa.Table) -> Iterator[dict]:
+    """The arrays of each block, which stays compressed until its turn."""
+    for number, ids, arrays in zip(packed["block"], packed["partner_ids"], packed["arrays"]):
+        yield {
+            "block": number.as_py(),
+            "partner_ids": restored(ids, np.int32),
+            **dict(zip(_BLOCK_ARRAYS, map(restored, arrays.values, _BLOCK_ARRAYS.values()))),
+        }
+
+
+def _whole_ids(gaps: pa.BinaryScalar) -> np.ndarray:
+    return restored(gaps, np.int32).cumsum(dtype=np.int32)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     """Like ``np.unique``, but sorting ``values`` in place instead of copying or hashing them."""
     values.sort()

@@ -2,19 +2,19 @@
 
 The ratings are shuffled once per side, into blocks that then stay where they are. An id with more
 ratings than a block should hold is split over several. From then on only vectors move, each once to
-every block that needs it. The start is a hash of the id, so the number of blocks changes no more
-than the last digits of the model.
+every receiver that needs it; blocks that need mostly the same vectors share a receiver. The start
+is a hash of the id, so the number of blocks changes no more than the last digits of the model.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpick import defaults
@@ -32,6 +32,18 @@ from shelfpick.sizing import shuffle_partitions
 from shelfpick.sources.scratch import LatestTable, materialize
 
 _FEWEST_RATINGS_PER_BLOCK = 50_000
+_FEWEST_SHARING_BLOCKS = 6
+_MOST_BLOCKS_PER_TASK = 8
+_MOST_READERS = 6
+_MOST_SHARED_BYTES = 256 << 20
+_STEADY_SETTINGS = {
+    # Every stage has a known shape, so planning again after each would only cost time.
+    "spark.sql.adaptive.enabled": "false",
+    # The readers of a receiver use one shuffle, but each in a task of its own.
+    "spark.sql.exchange.reuse": "true",
+    "spark.sql.unionOutputPartitioning": "false",
+    **SHORT_LIVED_SHUFFLES,
+}
 
 
 @dataclass(frozen=True)
@@ -92,6 +104,32 @@ class Numbering:
         return pairs.join(self.goods, GOOD.id).join(self.customers, CUSTOMER.id)
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """A side's ``blocks``, the ``receivers`` of their vectors, and the ``readers`` of each."""
+
+    blocks: int
+    receivers: int
+    readers: int
+
+    @classmethod
+    def of(cls, ratings: int, ids: int, slots: int, settings: AlsSettings) -> "_Layout":
+        """The layout for so many ``ratings``, ``ids`` on the larger side, and task ``slots``.
+
+        While ids have more ratings than there are tasks, every task needs most vectors. Several
+        tasks then read one copy, so the copies do not grow with the blocks. With sparser ratings,
+        or more vectors than a task should hold, each block receives only its own.
+        """
+        busy_slots = min(slots, ceil(ratings / _FEWEST_RATINGS_PER_BLOCK))
+        blocks = max(busy_slots, ceil(ratings / settings.ratings_per_task))
+        tasks = min(blocks, slots * ceil(blocks / (slots * _MOST_BLOCKS_PER_TASK)))
+        fits = ids * settings.factors * np.float32().itemsize <= _MOST_SHARED_BYTES
+        if blocks < _FEWEST_SHARING_BLOCKS or ratings < ids * tasks or not fits:
+            return cls(blocks, blocks, 1)
+        receivers = max(ceil(tasks / _MOST_READERS), 2)
+        return cls(blocks, receivers, ceil(tasks / receivers))
+
+
 def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
     """For customers and for goods, a table of ids with their number of ``ratings`` and factors.
 
@@ -103,80 +141,101 @@ def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
     if not total:
         layout = "{0.id} string, ratings bigint, {0.factors} array<float>"
         return [no_rows(spark, layout.format(side)) for side in SIDES]
+
+    def counted(side: Side) -> DataFrame:
+        return materialize(ratings.groupBy(side.id, side.number).agg(F.count("*").alias("ratings")))
+
+    ids = dict(zip(SIDES, side_by_side(spark, *(partial(counted, side) for side in SIDES))))
     slots = spark.sparkContext.defaultParallelism
-    busy_slots = min(slots, ceil(total / _FEWEST_RATINGS_PER_BLOCK))
-    blocks = max(busy_slots, ceil(total / settings.ratings_per_task))
-    solver = BlockSolver(settings.equations, blocks)
+    layout = _Layout.of(total, max(each.count() for each in ids.values()), slots, settings)
+    blocks, receivers, readers = layout.blocks, layout.receivers, layout.readers
+    solver = BlockSolver(settings.equations, receivers)
     # The planner does not take two single partitions to be aligned.
-    partitions = max(min(blocks, max(slots, shuffle_partitions(spark))), 2)
-    # Every stage has a known shape, so planning again after each would only cost time.
-    steady = variant_of(spark, {"spark.sql.adaptive.enabled": "false", **SHORT_LIVED_SHUFFLES})
-    placed = _with_blocks(ratings, total, blocks, settings.ratings_per_task)
-
-    def delivered(messages: DataFrame) -> GroupedData:
-        return messages.repartitionById(partitions, "receiver").groupBy("receiver")
+    partitions = max(min(receivers, max(slots, shuffle_partitions(spark))), 2)
+    steady = variant_of(spark, _STEADY_SETTINGS)
+    placed = _with_blocks(ratings, ids, total, blocks, settings.ratings_per_task)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             yield from solver.pack(chain([first], batches)).to_batches()
 
-    def packed(side: Side, other: Side) -> DataFrame:
+    def packed(side: Side, other: Side) -> list[DataFrame]:
+        """The side's blocks, in one table per reader. Only customers start from a draw."""
+        draw = f"xxhash64({settings.seed}, {side.id})" if side is CUSTOMER else "0L"
         rows = placed.selectExpr(
             f"{side.name}_block AS block",
             f"{other.name}_block AS partner_block",
             f"{side.name}_lanes > 1 AS is_split",
             f"{side.number} AS own",
             f"{other.number} AS partner",
-            f"xxhash64({settings.seed}, {side.id}) AS draw",
+            f"{draw} AS draw",
             "double(score) AS score",
         )
         # Spark sorts by one number much faster than by two.
         by_id_and_partner = F.expr("shiftleft(bigint(own), 32) + partner")
         rows = rows.repartitionById(blocks, "block").sortWithinPartitions(by_id_and_partner)
-        rows = rows.mapInArrow(pack, BLOCK_SCHEMA)
-        return materialize(rows, steady).repartitionById(partitions, "block").persist()
+        rows = rows.mapInArrow(pack, BLOCK_SCHEMA).selectExpr(
+            "*", f"block % {receivers} AS home", f"block DIV {receivers} % {readers} AS reader"
+        )
+        stored = materialize(rows, steady)
+        shares = (stored.where(F.col("reader") == each).drop("reader") for each in range(readers))
+        return [share.repartitionById(partitions, "home").persist() for share in shares]
 
-    def solved(own_blocks: DataFrame, messages: DataFrame) -> DataFrame:
-        meeting = own_blocks.groupBy("block").cogroup(delivered(messages))
-        return meeting.applyInArrow(lambda block, sent: solver.step(block, sent), MESSAGE_SCHEMA)
+    def started(share: DataFrame) -> DataFrame:
+        return share.groupBy("home").applyInArrow(lambda own: solver.start(own), MESSAGE_SCHEMA)
+
+    def step(own: pa.Table, sent: pa.Table) -> pa.Table:
+        return solver.step(own, sent)
+
+    def solved(shares: list[DataFrame], messages: DataFrame) -> DataFrame:
+        sent = messages.repartitionById(partitions, "receiver").groupBy("receiver")
+        meetings = (share.groupBy("home").cogroup(sent) for share in shares)
+        return reduce(DataFrame.union, (met.applyInArrow(step, MESSAGE_SCHEMA) for met in meetings))
 
     def named(side: Side, messages: DataFrame) -> DataFrame:
-        vectors = delivered(messages).applyInArrow(
-            lambda sent: solver.unpack(sent), "number int, factors array<float>"
+        # All copies of a whole vector have one sender, and every receiver gets all partial sums.
+        origin = F.when(F.isnull("vectors"), blocks).otherwise(F.col("sender"))
+        vectors = (
+            messages.where("vectors IS NOT NULL OR receiver = 0")
+            .withColumn("origin", origin)
+            .repartitionById(blocks + 1, "origin")
+            .groupBy("origin")
+            .applyInArrow(lambda sent: solver.unpack(sent), "number int, factors array<float>")
         )
-        vectors = materialize(vectors, spark).toDF(side.number, side.factors).distinct()
-        ids = ratings.groupBy(side.id, side.number).agg(F.count("*").alias("ratings"))
-        return materialize(ids.join(vectors, side.number).drop(side.number))
+        vectors = materialize(vectors, spark).toDF(side.number, side.factors)
+        return materialize(ids[side].join(vectors, side.number).drop(side.number))
 
     customers, goods = side_by_side(
         spark, partial(packed, CUSTOMER, GOOD), partial(packed, GOOD, CUSTOMER)
     )
     try:
         checkpoint = LatestTable()
-        of_customers = customers.groupBy("block").applyInArrow(
-            lambda block: solver.start(block), MESSAGE_SCHEMA
-        )
+        of_customers = reduce(DataFrame.union, map(started, customers))
         for remaining in reversed(range(settings.iterations)):
             of_goods = solved(goods, of_customers)
-            if remaining % settings.checkpoint_interval == 0:
+            # Each reader repeats the plan so far, which would multiply with every half-step.
+            if readers > 1 or remaining % settings.checkpoint_interval == 0:
                 of_goods = checkpoint.store(of_goods)
             of_customers = solved(customers, of_goods)
         return side_by_side(
             spark, partial(named, CUSTOMER, of_customers), partial(named, GOOD, of_goods)
         )
     finally:
-        customers.unpersist()
-        goods.unpersist()
+        for share in (*customers, *goods):
+            share.unpersist()
 
 
-def _with_blocks(ratings: DataFrame, total: int, blocks: int, ratings_per_task: int) -> DataFrame:
+def _with_blocks(
+    ratings: DataFrame, ids: dict[Side, DataFrame], total: int, blocks: int, ratings_per_task: int
+) -> DataFrame:
     """Add for each side the lanes that a rating's id is split over, and the rating's block."""
     placed = ratings
     for side, other in (SIDES, SIDES[::-1]):
         lanes = F.lit(1)
         if total > ratings_per_task:
             # Each of these ids fills a block, so there are fewer of them than blocks.
-            split = ratings.groupBy(side.number).count().where(F.col("count") > ratings_per_task)
+            counts = ids[side].select(side.number, F.col("ratings").alias("count"))
+            split = counts.where(F.col("count") > ratings_per_task)
             placed = placed.join(F.broadcast(materialize(split)), side.number, "left")
             lanes = F.ceil(F.coalesce("count", lanes) / ratings_per_task)
         block = F.pmod(F.hash(side.number) + F.pmod(F.xxhash64(other.number), lanes), F.lit(blocks))
