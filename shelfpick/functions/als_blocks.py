@@ -144,6 +144,12 @@ class BlockSolver:
         solve = partial(self._solved, needed, *self._received(messages, needed))
         return pa.concat_tables(map(solve, _opened(packed)))
 
+    def read(self, rows: Iterator[pa.RecordBatch]) -> pa.Table:
+        """Like ``step``, for blocks and messages that come as the ``rows`` of one table."""
+        held = pa.Table.from_batches(rows)
+        packed, messages = (held.filter(held[name].is_valid()) for name in ("block", "sender"))
+        return self.step(packed, messages.select(_MESSAGE_FIELDS.names))
+
     def unpack(self, messages: pa.Table) -> pa.Table:
         """The distinct vectors in some messages, a row each."""
         whole_ids = map(_whole_ids, messages["id_gaps"].drop_null())

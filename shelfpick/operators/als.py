@@ -2,7 +2,7 @@
 
 The ratings are shuffled once per side, into blocks that then stay where they are. An id with more
 ratings than a block should hold is split over several. From then on only vectors move, each once to
-every receiver that needs it; blocks that need mostly the same vectors share a receiver. The start
+every block that needs it; blocks that need mostly the same vectors read one stored copy. The start
 is a hash of the id, so the number of blocks changes no more than the last digits of the model.
 """
 
@@ -34,13 +34,11 @@ from shelfpick.sources.scratch import LatestTable, materialize
 _FEWEST_RATINGS_PER_BLOCK = 50_000
 _FEWEST_SHARING_BLOCKS = 6
 _MOST_BLOCKS_PER_TASK = 8
-_MOST_READERS = 6
 _MOST_SHARED_BYTES = 256 << 20
 _STEADY_SETTINGS = {
     # Every stage has a known shape, so planning again after each would only cost time.
     "spark.sql.adaptive.enabled": "false",
-    # The readers of a receiver use one shuffle, but each in a task of its own.
-    "spark.sql.exchange.reuse": "true",
+    # Each reader of the stored vectors must stay a task of its own.
     "spark.sql.unionOutputPartitioning": "false",
     **SHORT_LIVED_SHUFFLES,
 }
@@ -116,9 +114,9 @@ class _Layout:
     def of(cls, ratings: int, ids: int, slots: int, settings: AlsSettings) -> "_Layout":
         """The layout for so many ``ratings``, ``ids`` on the larger side, and task ``slots``.
 
-        While ids have more ratings than there are tasks, every task needs most vectors. Several
-        tasks then read one copy, so the copies do not grow with the blocks. With sparser ratings,
-        or more vectors than a task should hold, each block receives only its own.
+        While ids have more ratings than there are tasks, every task needs most vectors. All tasks
+        then read one stored copy, and nothing is shuffled. With sparser ratings, or more vectors
+        than a task should hold, each block receives only its own.
         """
         busy_slots = min(slots, ceil(ratings / _FEWEST_RATINGS_PER_BLOCK))
         blocks = max(busy_slots, ceil(ratings / settings.ratings_per_task))
@@ -126,8 +124,11 @@ class _Layout:
         fits = ids * settings.factors * np.float32().itemsize <= _MOST_SHARED_BYTES
         if blocks < _FEWEST_SHARING_BLOCKS or ratings < ids * tasks or not fits:
             return cls(blocks, blocks, 1)
-        receivers = max(ceil(tasks / _MOST_READERS), 2)
-        return cls(blocks, receivers, ceil(tasks / receivers))
+        return cls(blocks, 1, tasks)
+
+    @property
+    def is_shared(self) -> bool:
+        return self.receivers < self.blocks
 
 
 def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
@@ -179,6 +180,8 @@ def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
         )
         stored = materialize(rows, steady)
         shares = (stored.where(F.col("reader") == each).drop("reader") for each in range(readers))
+        if layout.is_shared:
+            return [share.coalesce(1).persist() for share in shares]
         return [share.repartitionById(partitions, "home").persist() for share in shares]
 
     def started(share: DataFrame) -> DataFrame:
@@ -187,10 +190,16 @@ def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
     def step(own: pa.Table, sent: pa.Table) -> pa.Table:
         return solver.step(own, sent)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from solver.read(batches).to_batches()
+
     def solved(shares: list[DataFrame], messages: DataFrame) -> DataFrame:
+        if layout.is_shared:
+            met = (share.unionByName(messages, allowMissingColumns=True) for share in shares)
+            answers = (rows.coalesce(1).mapInArrow(read, MESSAGE_SCHEMA) for rows in met)
+            return reduce(DataFrame.union, answers)
         sent = messages.repartitionById(partitions, "receiver").groupBy("receiver")
-        meetings = (share.groupBy("home").cogroup(sent) for share in shares)
-        return reduce(DataFrame.union, (met.applyInArrow(step, MESSAGE_SCHEMA) for met in meetings))
+        return shares[0].groupBy("home").cogroup(sent).applyInArrow(step, MESSAGE_SCHEMA)
 
     def named(side: Side, messages: DataFrame) -> DataFrame:
         # All copies of a whole vector have one sender, and every receiver gets all partial sums.
@@ -210,13 +219,13 @@ def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
     )
     try:
         checkpoint = LatestTable()
-        of_customers = reduce(DataFrame.union, map(started, customers))
+        for_readers = LatestTable().store if layout.is_shared else lambda messages: messages
+        of_customers = for_readers(reduce(DataFrame.union, map(started, customers)))
         for remaining in reversed(range(settings.iterations)):
             of_goods = solved(goods, of_customers)
-            # Each reader repeats the plan so far, which would multiply with every half-step.
-            if readers > 1 or remaining % settings.checkpoint_interval == 0:
+            if layout.is_shared or remaining % settings.checkpoint_interval == 0:
                 of_goods = checkpoint.store(of_goods)
-            of_customers = solved(customers, of_goods)
+            of_customers = for_readers(solved(customers, of_goods))
         return side_by_side(
             spark, partial(named, CUSTOMER, of_customers), partial(named, GOOD, of_goods)
         )

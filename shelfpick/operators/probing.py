@@ -92,13 +92,17 @@ def probed_matches(
         F.lit(-np.inf).alias("floor"),
         F.slice("route", 2, F.size("route")).alias("onward"),
     )
-    goes_on = F.size("onward") > 0
-    final = visit(routed.where(~goes_on).drop("onward"), carried)
-    first = materialize(visit(routed.where(goes_on), [*queries.columns, "onward"]))
+    if count <= block_rows:
+        return ranked_pairs(visit(routed.drop("onward"), carried))
+    # Every visit copies the blocks to its lanes, so all queries make their first one together.
+    first = materialize(visit(routed, [*queries.columns, "onward"]))
     onward = first.withColumn("floor", score_to_beat(size))
     further = visit(onward.select(query_id, "vector", "floor", F.inline("onward")), [query_id])
-    merged = merged_lists(first.select(*carried, "matches"), further, size)
-    return ranked_pairs(final.unionByName(merged))
+    is_final = F.size("onward") == 0
+    final, unfinished = (
+        first.where(kind).select(*carried, "matches") for kind in (is_final, ~is_final)
+    )
+    return ranked_pairs(final.unionByName(merged_lists(unfinished, further, size)))
 
 
 def _learn_cells(targets: DataFrame, count: int) -> VoronoiCells:

@@ -10,7 +10,7 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from shelfpick.session import few_rows, no_rows
 from shelfpick.sizing import tasks_for
@@ -59,9 +59,9 @@ def visit_blocks(
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, answer = [], None
         for batch in batches:
-            arrived, visitors = (
-                pa.Table.from_struct_array(batch[role].drop_null()) for role in ("member", "visit")
-            )
+            first_visit = batch["is_visit"].false_count
+            arrived = pa.Table.from_struct_array(batch["member"][:first_visit])
+            visitors = pa.Table.from_struct_array(batch["visit"][first_visit:])
             if answer is None:
                 held.append(arrived)
             if len(visitors):
@@ -76,10 +76,28 @@ def visit_blocks(
         .unionByName(dealt(members, "member", every_lane), allowMissingColumns=True)
         .repartitionById(sum(widths), "lane")
         .sortWithinPartitions(F.isnull("member"))
+        .select(
+            F.isnull("member").alias("is_visit"),
+            F.coalesce("member", _blank(members)).alias("member"),
+            F.coalesce("visit", _blank(visits)).alias("visit"),
+        )
         .mapInArrow(meet, schema)
     )
 
 
+def _blank(rows: DataFrame) -> Column:
+    """A struct like one of ``rows``, with empty arrays and nulls for the rest.
+
+    Handing a run of null arrays to Python takes time in the square of its length.
+    """
+
+    def empty(field: StructField) -> Column:
+        value = F.array() if isinstance(field.dataType, ArrayType) else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return F.struct(*map(empty, rows.schema.toNullable()))
+
+
 def merged_lists(first: DataFrame, further: DataFrame, size: int) -> DataFrame:
     """Each query's best ``size`` matches, from its stored ``first`` list and any ``further`` ones.
 

@@ -49,3 +49,28 @@ def test_blocks_receive_only_their_own_of_sparsely_rated_or_too_many_vectors(ids
 )
 def test_packing_keeps_every_bit(values):
     assert restored(pa.scalar(compressed(values)), values.dtype.type).tobytes() == values.tobytes()
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_densely_rated_vectors_are_written_once_per_half_step(spark, monkeypatch, implicit):
+    ids, store, copies = 600, LatestTable.store, []
+    pairs = spark.range(60_000).selectExpr(f"int(id % {ids}) uid", f"pmod(hash(id), {ids}) gid")
+    ratings = materialize(
+        pairs.distinct().selectExpr(
+            "*", "string(uid) cust_id", "string(gid) good_id", "1 + pmod(hash(uid, gid), 8) score"
+        )
+    )
+    usual = FactorModel.fit(ratings, AlsSettings(iterations=2, implicit=implicit))
+
+    def store_watched(table, rows):
+        stored = store(table, rows)
+        sent = stored.toArrow()["id_gaps"].drop_null()
+        copies.append(sum(len(restored(gaps, np.int32)) for gaps in sent) / ids)
+        return stored
+
+    monkeypatch.setattr(LatestTable, "store", store_watched)
+    in_blocks = AlsSettings(iterations=2, implicit=implicit, ratings_per_task=5000)
+    models = FactorModel.fit(ratings, in_blocks), usual
+    assert set(copies) == {1}
+    found, expected = ([row.factors for row in sorted(m.as_table().collect())] for m in models)
+    np.testing.assert_allclose(found, expected, rtol=1e-4, atol=1e-6)

@@ -1,9 +1,9 @@
-"""How much the exact vector search sends between tasks."""
+"""How much the vector searches send between tasks."""
 
 import numpy as np
 
-from shelfpick.functions.cells import LengthBands
-from shelfpick.operators import search
+from shelfpick.functions.cells import LengthBands, VoronoiCells
+from shelfpick.operators import probing, search
 from tests.test_search import table
 
 
@@ -22,3 +22,19 @@ def test_lists_that_are_final_after_one_block_are_not_ranked_again(spark, monkey
     found = [[match.target for match in row.matches] for row in lists]
     assert found == np.argsort(-queries @ targets.T)[:, :5].tolist()
     assert merged[0] < len(queries) / 10
+
+
+def test_probing_copies_the_blocks_for_two_visits_only(spark, monkeypatch):
+    random, visit, visits = np.random.default_rng(6), probing.visit_blocks, []
+    vectors = random.normal(size=(1500, 3))
+    sides = table(spark, "query", vectors), table(spark, "target", vectors)
+    in_one_block = sorted(probing.probed_matches(*sides, 5, VoronoiCells).collect())
+
+    def visit_watched(visitors, *arguments):
+        visits.append(visitors.count())
+        return visit(visitors, *arguments)
+
+    monkeypatch.setattr(probing, "visit_blocks", visit_watched)
+    found = probing.probed_matches(*sides, 5, VoronoiCells, block_rows=800)
+    assert sorted(found.collect()) == in_one_block
+    assert len(visits) == 2 and visits[0] == len(vectors)
