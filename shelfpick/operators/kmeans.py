@@ -109,8 +109,10 @@ def _starts(points: DataFrame, sizes: Sequence[int], seed: int) -> list[np.ndarr
         draw = F.xxhash64(F.lit(seed), F.lit(number), "cust_id") / 2.0**64 + 0.5
         # The earliest of exponential waits are a weighted sample without replacement.
         wait = F.try_divide(-F.log(draw), "sq_distance")
-        apart = assign(points, candidates).where("sq_distance > 0")
-        drawn = first_vectors(apart, [wait, "cust_id"], _SEEDS_PER_CENTRE * max(sizes))
+        # Rows on a candidate come last and add nothing. Filtering them out would make Spark compute
+        # the distances twice, with a second Python worker in every task.
+        order = [F.col("sq_distance") == 0, wait, "cust_id"]
+        drawn = first_vectors(assign(points, candidates), order, _SEEDS_PER_CENTRE * max(sizes))
         candidates = np.unique([*candidates, *drawn], axis=0)
     weights, random = _cluster_totals(points, [candidates])[0][:, 0], np.random.default_rng(seed)
     return [_spread_out(candidates, weights, k, random) for k in sizes]
