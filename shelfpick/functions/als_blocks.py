@@ -9,6 +9,7 @@ Its partial sums are sent instead and added up on arrival, which costs no furthe
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ _MESSAGE_FIELDS = pa.schema(
         "grams": pa.list_(pa.float64()),
     }
 )
+_SUM_FIELDS = ["sender", "split_ids", "split_sums", "grams"]
 _BLOCK_ARRAYS = {
     "ids": np.int32,
     "draws": np.int64,
@@ -136,26 +138,38 @@ class BlockSolver:
 
     def step(self, packed: pa.Table, messages: pa.Table) -> pa.Table:
         """Solve one block after the other against their receiver's vectors; address the results."""
-        if not len(packed):
-            return messages.slice(0, 0)
-        needed = np.zeros(0, np.int32)
-        for partner_ids in packed["partner_ids"]:
-            needed = _distinct(np.append(needed, restored(partner_ids, np.int32)))
-        solve = partial(self._solved, needed, *self._received(messages, needed))
-        return pa.concat_tables(map(solve, _opened(packed)))
+        return self._answered(packed, [messages]) if len(packed) else messages.slice(0, 0)
 
     def read(self, rows: Iterator[pa.RecordBatch]) -> pa.Table:
-        """Like ``step``, for blocks and messages that come as the ``rows`` of one table."""
-        held = pa.Table.from_batches(rows)
-        packed, messages = (held.filter(held[name].is_valid()) for name in ("block", "sender"))
-        return self.step(packed, messages.select(_MESSAGE_FIELDS.names))
+        """Like ``step``, for blocks and messages that come as the ``rows`` of one table.
+
+        The blocks must lie together. Messages after them stream past, and leave only the vectors
+        that the blocks need.
+        """
+        tables, packed, early = map(pa.table, rows), [], []
+        for table in tables:
+            early.append(_with_value(table, "sender"))
+            if len(early[-1]) < len(table):
+                packed.append(_with_value(table, "block"))
+            if packed and table["sender"][-1].is_valid:
+                break
+        if not packed:
+            return _MESSAGE_FIELDS.empty_table()
+        return self._answered(pa.concat_tables(packed), chain(early, tables))
 
     def unpack(self, messages: pa.Table) -> pa.Table:
         """The distinct vectors in some messages, a row each."""
         whole_ids = map(_whole_ids, messages["id_gaps"].drop_null())
         split_ids = _unpacked(messages.select(["split_ids"])).values()
         ids = _distinct(np.concatenate([*whole_ids, *split_ids]))
-        return pa.table({"number": ids, "factors": as_lists(self._received(messages, ids)[0])})
+        return pa.table({"number": ids, "factors": as_lists(self._received([messages], ids)[0])})
+
+    def _answered(self, packed: pa.Table, messages: Iterable[pa.Table]) -> pa.Table:
+        needed = np.zeros(0, np.int32)
+        for partner_ids in packed["partner_ids"]:
+            needed = _distinct(np.append(needed, restored(partner_ids, np.int32)))
+        solve = partial(self._solved, needed, *self._received(messages, needed))
+        return pa.concat_tables(map(solve, _opened(packed)))
 
     def _drawn(self, block: dict) -> pa.Table:
         width = self.equations.width
@@ -216,26 +230,29 @@ class BlockSolver:
                 messages.append(address | whole)
         return pa.Table.from_pylist(messages, _MESSAGE_FIELDS)
 
-    def _received(self, messages: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _received(self, messages: Iterable[pa.Table], ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """The sent vectors of the sorted ``ids``, and the Gram matrix of their whole side."""
         width = self.equations.width
-        sent = _unpacked(messages.drop_columns(["id_gaps", "vectors"]).sort_by("sender"))
-        of_senders, behind_sums = sent["grams"].reshape(-1, 2, width, width).swapaxes(0, 1)
-        split_ids, places = np.unique(sent["split_ids"], return_inverse=True)
-        sums = np.zeros((len(split_ids), (width + 1) * (width + 2) // 2))
-        np.add.at(sums, places, sent["split_sums"].reshape(-1, sums.shape[1]))
-        joined = self.equations.solve(sums, behind_sums[:1])
-        vectors = np.zeros((len(ids), width), np.float32)
+        vectors, partial_sums = np.zeros((len(ids), width), np.float32), []
 
         def keep(sent_ids: np.ndarray, values: np.ndarray) -> None:
             rows = ids.searchsorted(sent_ids)
             is_needed = ids.take(rows, mode="clip") == sent_ids
             vectors[rows[is_needed]] = values.reshape(-1, width)[is_needed]
 
+        for some in messages:
+            for gaps, values in zip(some["id_gaps"], some["vectors"]):
+                if values.is_valid:
+                    keep(_whole_ids(gaps), restored(values, np.float32))
+            # Copies, since a view would keep the whole batch in memory.
+            partial_sums.append(some.select(_SUM_FIELDS).take(np.arange(len(some))))
+        sent = _unpacked(pa.concat_tables(partial_sums).sort_by("sender"))
+        of_senders, behind_sums = sent["grams"].reshape(-1, 2, width, width).swapaxes(0, 1)
+        split_ids, places = np.unique(sent["split_ids"], return_inverse=True)
+        sums = np.zeros((len(split_ids), (width + 1) * (width + 2) // 2))
+        np.add.at(sums, places, sent["split_sums"].reshape(-1, sums.shape[1]))
+        joined = self.equations.solve(sums, behind_sums[:1])
         keep(split_ids, joined)
-        for gaps, values in zip(messages["id_gaps"], messages["vectors"]):
-            if values.is_valid:
-                keep(_whole_ids(gaps), restored(values, np.float32))
         return vectors, of_senders.sum(axis=0) + joined.T @ joined.astype(np.float64)
 
 
@@ -249,6 +266,10 @@ def _opened(packed: pa.Table) -> Iterator[dict]:
         }
 
 
+def _with_value(rows: pa.Table, column: str) -> pa.Table:
+    return rows.filter(rows[column].is_valid())
+
+
 def _whole_ids(gaps: pa.BinaryScalar) -> np.ndarray:
     return restored(gaps, np.int32).cumsum(dtype=np.int32)
 

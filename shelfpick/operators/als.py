@@ -40,6 +40,8 @@ _STEADY_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     # Each reader of the stored vectors must stay a task of its own.
     "spark.sql.unionOutputPartitioning": "false",
+    # A message is a large row, and a task should hold only a few at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     **SHORT_LIVED_SHUFFLES,
 }
 

@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from shelfpick.functions.als_blocks import BlockSolver, NormalEquations
 from shelfpick.functions.vectors import as_matrix
@@ -34,3 +35,35 @@ def test_a_good_that_fills_its_block_is_solved_in_little_memory():
     fixed = as_matrix(solver.unpack(messages)["factors"])
     best = np.linalg.solve(fixed.T @ fixed + 0.01 * count * np.eye(10), fixed.T @ scores)
     np.testing.assert_allclose(as_matrix(solver.unpack(solved)["factors"])[0], best, rtol=1e-5)
+
+
+def block_among_messages(solver: BlockSolver, count: int) -> tuple[pa.Table, pa.Table]:
+    """A good that one in a hundred of ``count`` customers rated, and the vectors of them all."""
+    customers, good = np.arange(count, dtype=np.int32), np.ones(count, np.int32)
+    scores = 1.0 + customers % 7
+    block = solver.pack(ratings(good[::100], customers[::100], scores[::100]))
+    return block, solver.start(solver.pack(ratings(customers, good, scores)))
+
+
+def test_a_reader_keeps_only_the_vectors_that_its_blocks_need():
+    solver, held = BlockSolver(NormalEquations(10, 0.01, False), 1), []
+    block, messages = block_among_messages(solver, 800_000)
+    rows = pa.concat_tables([block, messages], promote_options="default").combine_chunks()
+
+    def arriving():
+        for place in range(len(rows)):
+            held.append(pa.total_allocated_bytes())
+            yield from rows.take([place]).to_batches()
+
+    assert solver.read(arriving()) == solver.step(block, messages)
+    assert len(held) == len(rows) and max(held) - held[0] < messages.nbytes / 4
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+@pytest.mark.parametrize("place", [0, 1, 2, 99])
+def test_a_reader_finds_its_blocks_anywhere_among_the_messages(place, implicit):
+    solver = BlockSolver(NormalEquations(10, 0.01, implicit), 1)
+    block, messages = block_among_messages(solver, 100_000)
+    blocks = pa.concat_tables([block, block])
+    rows = pa.concat_tables([messages[:place], blocks, messages[place:]], promote_options="default")
+    assert solver.read(iter(rows.combine_chunks().to_batches(2))) == solver.step(blocks, messages)
