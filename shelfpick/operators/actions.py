@@ -105,6 +105,8 @@ def scores_and_short_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy(*PAIR, F.when(is_short, F.col("line")).alias("line"), "copy")
         .agg(F.sum(act_weight()).alias("score"))
         .drop("copy")
+        # Ids in order compress better, here and in the shuffle by good that follows.
+        .sortWithinPartitions("good_id", "cust_id")
     )
     return tallies.where("line IS NULL").drop("line"), tallies.select("line").dropna()
 

@@ -167,7 +167,7 @@ def fit_vectors(ratings: DataFrame, settings: AlsSettings) -> list[DataFrame]:
         draw = f"xxhash64({settings.seed}, {side.id})" if side is CUSTOMER else "0L"
         rows = placed.selectExpr(
             f"{side.name}_block AS block",
-            f"{other.name}_block AS partner_block",
+            f"{other.name}_block % {receivers} AS partner_block",
             f"{side.name}_lanes > 1 AS is_split",
             f"{side.number} AS own",
             f"{other.number} AS partner",
