@@ -14,6 +14,7 @@ from shelfpick.functions.vectors import as_matches, as_matrix
 _LEAF_ROWS = 192
 _QUERIES_AT_ONCE = 4096
 _CEILINGS_AT_ONCE = 1 << 20
+_SCORES_AT_ONCE = 1 << 16
 _NOISE = 1e-12
 
 
@@ -70,11 +71,16 @@ class Block:
         floor = floor.copy()
 
         def visit(members: np.ndarray, visiting: np.ndarray) -> None:
+            here = visiting[barred.queries] & np.isin(barred.targets, members, kind="table")
+            owners, places = barred.queries[here], members.searchsorted(barred.targets[here])
             rows = np.flatnonzero(visiting)
+            for some in np.array_split(rows, ceil(len(rows) * len(members) / _SCORES_AT_ONCE)):
+                own = slice(*owners.searchsorted([some[0], some[-1] + 1]))
+                improve(members, some, _Pairs(some.searchsorted(owners[own]), places[own]))
+
+        def improve(members: np.ndarray, rows: np.ndarray, passed_over: _Pairs) -> None:
             scores = self.cells.scores(queries[rows], self.vectors[members])
-            here = visiting[barred.queries] & np.isin(barred.targets, members, kind="table")
-            barred_rows = rows.searchsorted(barred.queries[here])
-            scores[barred_rows, members.searchsorted(barred.targets[here])] = -np.inf
+            scores[passed_over] = -np.inf
 
             gaining = scores.max(axis=1) > floor[rows]
             rows, scores = rows[gaining], scores[gaining]

@@ -215,9 +215,10 @@ class _Search:
 
     def _with_barred(self, visits: DataFrame, barred: DataFrame | None) -> DataFrame:
         """Add the ids ``barred`` to each visitor; one block's worth at most."""
+        # Empty arrays reach Python much faster than null ones.
+        nothing = F.array().cast(ArrayType(self.targets.schema[0].dataType))
         if barred is None:
-            id_type = self.targets.schema[0].dataType.simpleString()
-            return visits.withColumn("barred", F.lit(None).cast(f"array<{id_type}>"))
+            return visits.withColumn("barred", nothing)
         visit = [name for name in barred.columns if name != self.target_id]
         lists = barred.groupBy(visit).agg(F.collect_list(self.target_id).alias("barred"))
-        return visits.join(lists, visit, "left")
+        return visits.join(lists, visit, "left").withColumn("barred", F.coalesce("barred", nothing))
