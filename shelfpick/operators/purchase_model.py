@@ -39,7 +39,10 @@ class History:
     @classmethod
     def before_each(cls, shop: Shop, *cutoffs: date) -> list["History"]:
         """The history at each of ``cutoffs``, from one pass over the log and the orders."""
-        storing = (partial(materialize, tally) for tally in _tallies(shop, cutoffs, "known_by"))
+        pairs, *totals = _tallies(shop, cutoffs, "known_by")
+        # Ids in order compress better, here and in the shuffle that each history takes.
+        in_order = pairs.sortWithinPartitions("good_id", "cust_id")
+        storing = (partial(materialize, tally) for tally in (in_order, *totals))
         tallies = side_by_side(shop.spark, *storing)
         return [cls(day, *(_summed_up_to(day, tally) for tally in tallies)) for day in cutoffs]
 

@@ -1,8 +1,11 @@
-"""How the interest scores are laid out for the shuffles that follow."""
+"""How the counts per customer and good are laid out for the shuffles that follow."""
 
 import pyarrow.parquet as pq
 
+from shelfpick.defaults import AS_OF, CUTOFF
 from shelfpick.operators.actions import scores_and_short_lines
+from shelfpick.operators.purchase_model import History
+from shelfpick.sources.shop import Shop
 
 
 def test_scores_are_stored_in_the_order_of_their_goods(spark):
@@ -13,3 +16,14 @@ def test_scores_are_stored_in_the_order_of_their_goods(spark):
     for path in scores.inputFiles():
         goods = pq.read_table(path)["good_id"].to_pylist()
         assert goods == sorted(goods)
+
+
+def test_a_history_is_stored_in_the_order_of_its_goods(spark, empty):
+    # These log lines are made up for the test.
+    line = "concat('BROWSE 2024-05-01T10:00:00 U', id, ' G', pmod(hash(id), 50), ' web') AS line"
+    shop = Shop(spark, empty.path).replace(log=spark.range(2000).selectExpr(line))
+    history, _ = History.before_each(shop, CUTOFF, AS_OF)
+    assert history.pairs.count() == 2000
+    for path in history.pairs.inputFiles():
+        goods = pq.read_table(path)["good_id"].to_pylist()
+        assert goods == sorted(goods)
