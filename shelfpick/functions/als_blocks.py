@@ -14,10 +14,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from shelfpick.functions.packing import compressed, restored
+from shelfpick.functions.packing import Pieces, compressed, restored
 from shelfpick.functions.vectors import as_lists
 
-BLOCK_SCHEMA = "block int, partner_ids binary, arrays array<binary>"
+# ``partners`` and ``scores`` have a value per rating. They lie in pieces, and are never open whole.
+BLOCK_SCHEMA = """block int, partner_gaps binary, arrays array<binary>,
+    partners array<binary>, scores array<binary>"""
 # A message has either whole vectors or sums. Only implicit feedback has ``grams``: those of the
 # sender's vectors and of the side it solved for.
 MESSAGE_SCHEMA = """receiver int, sender int, id_gaps binary, vectors binary,
@@ -40,10 +42,8 @@ _BLOCK_ARRAYS = {
     "draws": np.int64,
     "is_split": np.bool,
     "ends": np.int32,
-    "partners": np.int32,
     "routed_ids": np.int32,
     "routed_ends": np.int32,
-    "scores": np.float64,
 }
 _VECTORS_PER_MESSAGE = 32_768
 _IDS_AT_ONCE = 2048
@@ -105,15 +105,14 @@ class BlockSolver:
             places = ids - 1 + is_first.cumsum()
             receivers = column["partner_block"].astype(np.int64) % self.receivers
             routes.append(_distinct(receivers << 32 | places))
-            # Copies, since a view would keep the whole batch in memory.
+            # A copy, since a view would keep the whole batch in memory.
             partners.append(column["partner"].copy())
-            scores.append(column["score"].copy())
+            scores.append(compressed(column["score"].astype(np.float64, copy=False)))
             rows, ids, last_id = rows + len(batch), places[-1] + 1, own[-1]
-        routes, scores = _distinct(np.concatenate(routes)), np.concatenate(scores)
+        routes = _distinct(np.concatenate(routes))
         partner_ids = _distinct(np.concatenate(partners))
-        for some in partners:
-            some[:] = partner_ids.searchsorted(some)
-        partners = np.concatenate(partners)
+        for piece, some in enumerate(partners):
+            partners[piece] = compressed(partner_ids.searchsorted(some).astype(np.int32))
         own, draws, is_split, starts = map(np.concatenate, kept.values())
         receivers = np.arange(self.receivers, dtype=np.int64)
         lists = {
@@ -121,15 +120,18 @@ class BlockSolver:
             "draws": draws,
             "is_split": is_split,
             "ends": np.append(starts[1:], rows),
-            "partners": partners,
             "routed_ids": routes,
             "routed_ends": routes.searchsorted((receivers + 1) << 32),
-            "scores": scores,
         }
         arrays = [
             compressed(lists[name].astype(kind, copy=False)) for name, kind in _BLOCK_ARRAYS.items()
         ]
-        contents = {"partner_ids": [compressed(partner_ids)], "arrays": [arrays]}
+        contents = {
+            "partner_gaps": [_gaps(partner_ids)],
+            "arrays": [arrays],
+            "partners": [partners],
+            "scores": [scores],
+        }
         return pa.table({"block": column["block"][:1], **contents})
 
     def start(self, packed: pa.Table) -> pa.Table:
@@ -146,16 +148,16 @@ class BlockSolver:
         The blocks must lie together. Messages after them stream past, and leave only the vectors
         that the blocks need.
         """
-        tables, packed, early = map(pa.table, rows), [], []
-        for table in tables:
-            early.append(_with_value(table, "sender"))
-            if len(early[-1]) < len(table):
-                packed.append(_with_value(table, "block"))
-            if packed and table["sender"][-1].is_valid:
+        singly = (pa.table(batch.slice(place, 1)) for batch in rows for place in range(len(batch)))
+        packed, early = [], []
+        for row in singly:
+            is_block = row["block"][0].is_valid
+            (packed if is_block else early).append(row)
+            if packed and not is_block:
                 break
         if not packed:
             return _MESSAGE_FIELDS.empty_table()
-        return self._answered(pa.concat_tables(packed), chain(early, tables))
+        return self._answered(pa.concat_tables(packed), chain(early, singly))
 
     def unpack(self, messages: pa.Table) -> pa.Table:
         """The distinct vectors in some messages, a row each."""
@@ -166,8 +168,8 @@ class BlockSolver:
 
     def _answered(self, packed: pa.Table, messages: Iterable[pa.Table]) -> pa.Table:
         needed = np.zeros(0, np.int32)
-        for partner_ids in packed["partner_ids"]:
-            needed = _distinct(np.append(needed, restored(partner_ids, np.int32)))
+        for gaps in packed["partner_gaps"]:
+            needed = _distinct(np.append(needed, _whole_ids(gaps)))
         solve = partial(self._solved, needed, *self._received(messages, needed))
         return pa.concat_tables(map(solve, _opened(packed)))
 
@@ -183,15 +185,18 @@ class BlockSolver:
     def _solved(
         self, fixed_ids: np.ndarray, fixed: np.ndarray, gram: np.ndarray, block: dict
     ) -> pa.Table:
-        places = fixed_ids.searchsorted(block.pop("partner_ids")).astype(np.int32)
-        block["partners"] = places[block["partners"]]
+        places = _whole_ids(block["partner_gaps"])
+        for some in _stretches(len(places)):
+            places[some] = fixed_ids.searchsorted(places[some])
         vectors, split_sums = np.empty((len(block["ids"]), self.equations.width), np.float32), []
-        for own, sums in self._sums(block, fixed):
+        for own, sums in self._sums(block, fixed, places):
             vectors[own] = self.equations.solve(sums, gram)
             split_sums.append(sums[block["is_split"][own]])
         return self._messages(block, vectors, np.vstack(split_sums), gram)
 
-    def _sums(self, block: dict, fixed: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    def _sums(
+        self, block: dict, fixed: np.ndarray, places: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
         """The equations of a few ids at a time. An id with many ratings is summed in stretches."""
         borders, first = np.append(0, block["ends"]), 0
         while first < len(block["ids"]):
@@ -199,9 +204,9 @@ class BlockSolver:
             last, sums = min(max(fitting, first + 1), first + _IDS_AT_ONCE), 0
             starts = borders[first:last] - borders[first]
             for low in range(borders[first], borders[last], _RATINGS_AT_ONCE):
-                some = slice(low, min(low + _RATINGS_AT_ONCE, borders[last]))
-                partners, scores = block["partners"][some], block["scores"][some]
-                sums = sums + self.equations.sums(fixed[partners], scores, starts)
+                count = min(_RATINGS_AT_ONCE, borders[last] - low)
+                partners, scores = block["partners"].take(count), block["scores"].take(count)
+                sums = sums + self.equations.sums(fixed[places[partners]], scores, starts)
             yield slice(first, last), sums
             first = last
 
@@ -225,8 +230,7 @@ class BlockSolver:
             places = places[~is_split[places]]
             for first in range(0, len(places), _VECTORS_PER_MESSAGE):
                 some = places[first : first + _VECTORS_PER_MESSAGE]
-                gaps = np.diff(block["ids"][some], prepend=np.int32(0))
-                whole = {"id_gaps": compressed(gaps), "vectors": compressed(vectors[some])}
+                whole = {"id_gaps": _gaps(block["ids"][some]), "vectors": compressed(vectors[some])}
                 messages.append(address | whole)
         return pa.Table.from_pylist(messages, _MESSAGE_FIELDS)
 
@@ -258,20 +262,28 @@ class BlockSolver:
 
 def _opened(packed: pa.Table) -> Iterator[dict]:
     """The arrays of each block, which stays compressed until its turn."""
-    for number, ids, arrays in zip(packed["block"], packed["partner_ids"], packed["arrays"]):
+    for row in range(len(packed)):
+        arrays = map(restored, packed["arrays"][row].values, _BLOCK_ARRAYS.values())
         yield {
-            "block": number.as_py(),
-            "partner_ids": restored(ids, np.int32),
-            **dict(zip(_BLOCK_ARRAYS, map(restored, arrays.values, _BLOCK_ARRAYS.values()))),
+            "block": packed["block"][row].as_py(),
+            "partner_gaps": packed["partner_gaps"][row],
+            "partners": Pieces(packed["partners"][row], np.int32),
+            "scores": Pieces(packed["scores"][row], np.float64),
+            **dict(zip(_BLOCK_ARRAYS, arrays)),
         }
 
 
-def _with_value(rows: pa.Table, column: str) -> pa.Table:
-    return rows.filter(rows[column].is_valid())
+def _stretches(ids: int) -> Iterator[slice]:
+    return (slice(first, first + _IDS_AT_ONCE) for first in range(0, ids, _IDS_AT_ONCE))
+
+
+def _gaps(ids: np.ndarray) -> bytes:
+    return compressed(np.diff(ids, prepend=np.int32(0)))
 
 
 def _whole_ids(gaps: pa.BinaryScalar) -> np.ndarray:
-    return restored(gaps, np.int32).cumsum(dtype=np.int32)
+    ids = restored(gaps, np.int32)
+    return ids.cumsum(dtype=np.int32, out=ids)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

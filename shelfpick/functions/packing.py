@@ -24,3 +24,18 @@ def restored(data: pa.BinaryScalar, kind: type[np.generic]) -> np.ndarray:
         for place, plane in enumerate(planes.reshape(values.itemsize, -1)):
             values.view(np.uint8)[place :: values.itemsize] = plane
     return values
+
+
+class Pieces:
+    """Reads an array that was ``compressed`` piece by piece, restoring only what is asked for."""
+
+    def __init__(self, pieces: pa.ListScalar, kind: type[np.generic]):
+        self._unread = (restored(piece, kind) for piece in pieces.values)
+        self._rest = np.zeros(0, kind)
+
+    def take(self, count: int) -> np.ndarray:
+        """The next ``count`` values."""
+        while len(self._rest) < count:
+            self._rest = np.append(self._rest, next(self._unread))
+        taken, self._rest = self._rest[:count], self._rest[count:]
+        return taken

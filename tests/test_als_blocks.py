@@ -1,6 +1,7 @@
 """One block of alternating least squares, without Spark."""
 
 import tracemalloc
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -67,3 +68,28 @@ def test_a_reader_finds_its_blocks_anywhere_among_the_messages(place, implicit):
     blocks = pa.concat_tables([block, block])
     rows = pa.concat_tables([messages[:place], blocks, messages[place:]], promote_options="default")
     assert solver.read(iter(rows.combine_chunks().to_batches(2))) == solver.step(blocks, messages)
+
+
+def with_peak_bytes(work: Callable[[], pa.Table]) -> tuple[pa.Table, int]:
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_solving_a_full_block_never_opens_all_its_ratings():
+    goods, customers, solver = 1999, 1001, BlockSolver(NormalEquations(10, 0.01, False), 1)
+    good, customer = np.divmod(np.arange(goods * customers, dtype=np.int32), customers)
+    scores = np.random.default_rng(3).integers(1, 9, len(good)).astype(float)
+    block = solver.pack(ratings(good, customer, scores))
+    of_first_good = (column[:customers] for column in (customer, good, scores))
+    messages = solver.start(solver.pack(ratings(*of_first_good)))
+
+    solved, peak = with_peak_bytes(lambda: solver.step(block, messages))
+
+    assert peak < 4 * len(scores)
+    fixed = as_matrix(solver.unpack(messages)["factors"])
+    system = fixed.T @ fixed + 0.01 * customers * np.eye(10)
+    best = np.linalg.solve(system, fixed.T @ scores.reshape(goods, customers).T).T
+    np.testing.assert_allclose(as_matrix(solver.unpack(solved)["factors"]), best, rtol=1e-5)
