@@ -47,6 +47,7 @@ _BLOCK_ARRAYS = {
 }
 _VECTORS_PER_MESSAGE = 32_768
 _IDS_AT_ONCE = 2048
+_IDS_PER_GRAM = 1 << 17
 _RATINGS_AT_ONCE = 16_384
 # The increment and multipliers of the SplitMix64 generator.
 _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -215,8 +216,7 @@ class BlockSolver:
     ) -> pa.Table:
         is_split, grams = block["is_split"], np.zeros(0)
         if self.equations.implicit:
-            solved = vectors[~is_split].astype(np.float64)
-            grams = np.append(solved.T @ solved, fixed_gram)
+            grams = np.append(_gram(vectors, ~is_split), fixed_gram)
         sums = {
             "split_ids": block["ids"][is_split],
             "split_sums": split_sums.ravel(),
@@ -273,8 +273,15 @@ def _opened(packed: pa.Table) -> Iterator[dict]:
         }
 
 
-def _stretches(ids: int) -> Iterator[slice]:
-    return (slice(first, first + _IDS_AT_ONCE) for first in range(0, ids, _IDS_AT_ONCE))
+def _stretches(ids: int, length: int = _IDS_AT_ONCE) -> Iterator[slice]:
+    return (slice(first, first + length) for first in range(0, ids, length))
+
+
+def _gram(vectors: np.ndarray, is_counted: np.ndarray) -> np.ndarray:
+    """The Gram matrix of the counted ``vectors``, without a copy of them all as doubles."""
+    stretches = _stretches(len(vectors), _IDS_PER_GRAM)
+    parts = (vectors[some][is_counted[some]].astype(np.float64) for some in stretches)
+    return sum(part.T @ part for part in parts)
 
 
 def _gaps(ids: np.ndarray) -> bytes:

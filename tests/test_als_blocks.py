@@ -93,3 +93,23 @@ def test_solving_a_full_block_never_opens_all_its_ratings():
     system = fixed.T @ fixed + 0.01 * customers * np.eye(10)
     best = np.linalg.solve(system, fixed.T @ scores.reshape(goods, customers).T).T
     np.testing.assert_allclose(as_matrix(solver.unpack(solved)["factors"]), best, rtol=1e-5)
+
+
+def one_time_customers(solver: BlockSolver, count: int) -> tuple[pa.Table, pa.Table]:
+    """A block of ``count`` customers who each rated one of 50 goods, and those goods' vectors."""
+    customers = np.arange(count, dtype=np.int32)
+    goods, scores = customers % 50, 1.0 + customers % 7
+    block = solver.pack(ratings(customers, goods, scores))
+    return block, solver.start(solver.pack(ratings(goods[:50], customers[:50], scores[:50])))
+
+
+def test_implicit_feedback_makes_no_double_precision_copy_of_a_block():
+    count, solver = 1_000_000, BlockSolver(NormalEquations(10, 0.01, True), 1)
+    block, messages = one_time_customers(solver, count)
+
+    solved, peak = with_peak_bytes(lambda: solver.step(block, messages))
+
+    assert peak < 130 * count
+    vectors = as_matrix(solver.unpack(solved)["factors"])
+    gram = as_matrix(solved["grams"].drop_null()).reshape(2, 10, 10)[0]
+    np.testing.assert_allclose(gram, vectors.T @ vectors, rtol=1e-9)
