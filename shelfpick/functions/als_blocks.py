@@ -175,11 +175,13 @@ class BlockSolver:
         return pa.concat_tables(map(solve, _opened(packed)))
 
     def _drawn(self, block: dict) -> pa.Table:
-        width = self.equations.width
-        bits = block["draws"].view(np.uint64)[:, None] + np.arange(width, dtype="u8") * _SPLITMIX[0]
-        for shift, multiplier in zip((30, 27), _SPLITMIX[1:]):
-            bits = (bits ^ bits >> shift) * multiplier
-        vectors = (bits / 2.0**64 - 0.5).astype(np.float32)
+        width, draws = self.equations.width, block["draws"].view(np.uint64)
+        vectors = np.empty((len(draws), width), np.float32)
+        for some in _stretches(len(draws)):
+            bits = draws[some, None] + np.arange(width, dtype="u8") * _SPLITMIX[0]
+            for shift, multiplier in zip((30, 27), _SPLITMIX[1:]):
+                bits = (bits ^ bits >> shift) * multiplier
+            vectors[some] = bits / 2.0**64 - 0.5
         whole = block | {"is_split": np.zeros(len(vectors), bool)}
         return self._messages(whole, vectors, np.zeros(0), np.zeros((width, width)))
 

@@ -113,3 +113,15 @@ def test_implicit_feedback_makes_no_double_precision_copy_of_a_block():
     vectors = as_matrix(solver.unpack(solved)["factors"])
     gram = as_matrix(solved["grams"].drop_null()).reshape(2, 10, 10)[0]
     np.testing.assert_allclose(gram, vectors.T @ vectors, rtol=1e-9)
+
+
+def test_start_vectors_are_drawn_in_little_memory_and_follow_from_the_ids_alone():
+    count, solver = 400_000, BlockSolver(NormalEquations(10, 0.01, False), 1)
+    block, _ = one_time_customers(solver, count)
+
+    started, peak = with_peak_bytes(lambda: solver.start(block))
+
+    assert peak < 130 * count
+    few = np.arange(0, count, 997, dtype=np.int32)
+    alone = solver.start(solver.pack(ratings(few, few, np.ones(len(few)))))
+    assert solver.unpack(started).take(few) == solver.unpack(alone)
