@@ -17,9 +17,9 @@ import pyarrow as pa
 from shelfpick.functions.packing import Pieces, compressed, restored
 from shelfpick.functions.vectors import as_lists
 
-# ``partners`` and ``scores`` have a value per rating. They lie in pieces, and are never open whole.
+# The last three have up to one value per rating. They lie in pieces, and are never open whole.
 BLOCK_SCHEMA = """block int, partner_gaps binary, arrays array<binary>,
-    partners array<binary>, scores array<binary>"""
+    partners array<binary>, scores array<binary>, routed_ids array<binary>"""
 # A message has either whole vectors or sums. Only implicit feedback has ``grams``: those of the
 # sender's vectors and of the side it solved for.
 MESSAGE_SCHEMA = """receiver int, sender int, id_gaps binary, vectors binary,
@@ -42,7 +42,6 @@ _BLOCK_ARRAYS = {
     "draws": np.int64,
     "is_split": np.bool,
     "ends": np.int32,
-    "routed_ids": np.int32,
     "routed_ends": np.int32,
 }
 _VECTORS_PER_MESSAGE = 32_768
@@ -121,17 +120,18 @@ class BlockSolver:
             "draws": draws,
             "is_split": is_split,
             "ends": np.append(starts[1:], rows),
-            "routed_ids": routes,
             "routed_ends": routes.searchsorted((receivers + 1) << 32),
         }
         arrays = [
             compressed(lists[name].astype(kind, copy=False)) for name, kind in _BLOCK_ARRAYS.items()
         ]
+        routed = (routes[some] for some in _stretches(len(routes), _VECTORS_PER_MESSAGE))
         contents = {
             "partner_gaps": [_gaps(partner_ids)],
             "arrays": [arrays],
             "partners": [partners],
             "scores": [scores],
+            "routed_ids": [[compressed(some.astype(np.int32)) for some in routed]],
         }
         return pa.table({"block": column["block"][:1], **contents})
 
@@ -225,16 +225,17 @@ class BlockSolver:
             "grams": grams,
         }
         messages = []
-        for receiver, places in enumerate(np.split(block["routed_ids"], block["routed_ends"][:-1])):
+        for receiver, count in enumerate(np.diff(block["routed_ends"], prepend=0)):
             address = {"receiver": receiver, "sender": block["block"]}
             if len(grams) or split_sums.size:
-                messages.append(address | sums)
+                messages.append(_as_message(address | sums))
+            places = block["routed_ids"].take(count)
             places = places[~is_split[places]]
             for first in range(0, len(places), _VECTORS_PER_MESSAGE):
                 some = places[first : first + _VECTORS_PER_MESSAGE]
                 whole = {"id_gaps": _gaps(block["ids"][some]), "vectors": compressed(vectors[some])}
-                messages.append(address | whole)
-        return pa.Table.from_pylist(messages, _MESSAGE_FIELDS)
+                messages.append(_as_message(address | whole))
+        return pa.Table.from_batches(messages, _MESSAGE_FIELDS)
 
     def _received(self, messages: Iterable[pa.Table], ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """The sent vectors of the sorted ``ids``, and the Gram matrix of their whole side."""
@@ -271,10 +272,16 @@ def _opened(packed: pa.Table) -> Iterator[dict]:
             "partner_gaps": packed["partner_gaps"][row],
             "partners": Pieces(packed["partners"][row], np.int32),
             "scores": Pieces(packed["scores"][row], np.float64),
+            "routed_ids": Pieces(packed["routed_ids"][row], np.int32),
             **dict(zip(_BLOCK_ARRAYS, arrays)),
         }
 
 
+def _as_message(fields: dict) -> pa.RecordBatch:
+    """A batch of its own, so that neither Python nor Spark copies a block's messages at once."""
+    return pa.RecordBatch.from_pylist([fields], _MESSAGE_FIELDS)
+
+
 def _stretches(ids: int, length: int = _IDS_AT_ONCE) -> Iterator[slice]:
     return (slice(first, first + length) for first in range(0, ids, length))
 

@@ -125,3 +125,19 @@ def test_start_vectors_are_drawn_in_little_memory_and_follow_from_the_ids_alone(
     few = np.arange(0, count, 997, dtype=np.int32)
     alone = solver.start(solver.pack(ratings(few, few, np.ones(len(few)))))
     assert solver.unpack(started).take(few) == solver.unpack(alone)
+
+
+def test_vectors_for_many_receivers_are_never_gathered_in_one_buffer():
+    count, receivers = 20_000, 50
+    solver = BlockSolver(NormalEquations(10, 0.01, False), receivers)
+    customer, good = np.divmod(np.arange(count * receivers, dtype=np.int32), receivers)
+    rows = pa.Table.from_batches(ratings(customer, good, np.ones(len(good))))
+    rows = rows.drop_columns("partner_block").append_column("partner_block", rows["partner"])
+    block = solver.pack(rows.to_batches())
+
+    sent, peak = with_peak_bytes(lambda: solver.start(block))
+
+    assert max(peak, *(batch.nbytes for batch in sent.to_batches())) < sent.nbytes / 4
+    assert sent["receiver"].to_pylist() == list(range(receivers))
+    assert len(solver.unpack(sent)) == count
+    assert all(solver.unpack(sent.slice(row, 1)) == solver.unpack(sent) for row in (0, 17, 49))
