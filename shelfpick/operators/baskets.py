bought_together_recall: add partner lists in small tasks

Symptom: On large shops the job spilled while sending each owned good, with its partner list, to its customer's task.
Evidence: The join that adds the lists was sized by its narrow input, and its tasks buffered the much wider output. The 0.03 GB benchmark is too small to spill; on a tenfold copy all spill came from this stage.
Fix: The number of join tasks now follows the number of owned goods, and goods with too many owners for one such task are split. Lists that can be broadcast are added after the shuffle by customer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1555 -> 1493 s, shuffle 5.90 -> 6.01 GB, spill 2.35 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 1095 -> 537 MB; at 6 GB of input CPU 6480 -> 6830 s, shuffle 40.83 -> 42.57 GB, spill 20.97 -> 1.22 GB, read 8.33 -> 8.33 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 1749 -> 805 MB; with hot keys, at 1 GB of input CPU 1391 -> 1394 s, shuffle 5.38 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpick.operators.actions import PAIR
-from shelfpick.operators.joins import HotKeys, lookup_join
+from shelfpick.operators.joins import HotKeys, WideLookup, lookup_join
 from shelfpick.operators.ranking import top_per_group
 from shelfpick.session import side_by_side
-from shelfpick.sizing import spread, tasks_for
+from shelfpick.sizing import fits_broadcast, spread
 from shelfpick.sources.scratch import materialize
 
 PLAIN_BASKET_SIZE = 256
@@ -62,6 +62,10 @@ def partner_candidates(
     Goods that the customer already owns are left out. A good's partners travel to its owners as one
     row, and are summed and ranked where they arrive. Only the votes of a customer who owns more
     than ``owned_per_task`` goods are shuffled one by one, which spreads them over all tasks.
+
+    Its partners make an owned good's row many times wider, and a task holds the rows that it sends
+    on. So the tasks that add the partners get about ``owned_per_task`` rows each, too. Partners
+    that can be broadcast are added only after the shuffle by customer.
     """
     spark = owned.sparkSession
     packed = (
@@ -72,12 +76,13 @@ def partner_candidates(
     packed, owned = side_by_side(spark, partial(materialize, packed), partial(materialize, owned))
     # Each of these customers fills a task, so there are fewer of them than tasks.
     large = owned.groupBy("cust_id").count().where(F.col("count") > owned_per_task)
-    large, by_good = F.broadcast(materialize(large)), HotKeys(owned, "good_id")
-    of_small, of_large = (
-        by_good.join(spread(owned.join(large, "cust_id", how), *PAIR), packed, "left")
-        for how in ("left_anti", "left_semi")
-    )
-    of_small = of_small.repartition(tasks_for(spark, owned.count(), owned_per_task), "cust_id")
+    large, by_good = F.broadcast(materialize(large)), WideLookup(owned, "good_id", owned_per_task)
+    of_small, of_large = (owned.join(large, "cust_id", how) for how in ("left_anti", "left_semi"))
+    if fits_broadcast(packed):
+        of_small = by_good.join(of_small.repartition(by_good.partitions, "cust_id"), packed, "left")
+    else:
+        of_small = by_good.join(of_small, packed, "left").repartition(by_good.partitions, "cust_id")
+    of_large = by_good.join(spread(of_large, *PAIR), packed, "left")
     return _elected(of_small, size).unionByName(_elected(of_large, size))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpick.functions.columns import longs
-from shelfpick.sizing import fits_broadcast, shuffle_partitions, task_count
+from shelfpick.sizing import fits_broadcast, shuffle_partitions, task_count, tasks_for
 from shelfpick.sources.scratch import materialize
 
 _MOST_HOT_KEYS = 1000
@@ -128,6 +128,36 @@ class HotKeys:
         return self._census.lanes[tuple(self._keys)]
 
 
+class WideLookup(HotKeys):
+    """Joins to a dimension so wide that a task should put out only about ``rows_per_task`` rows.
+
+    Adaptive execution sizes a join's tasks by the bytes that go in. Here a shuffled join runs in
+    as many ``partitions`` as the number of ``rows`` calls for.
+    """
+
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], rows_per_task: int):
+        super().__init__(rows, on)
+        self._total = rows.count()
+        self.partitions = tasks_for(rows.sparkSession, self._total, rows_per_task)
+
+    def _dealt(self, facts: DataFrame) -> DataFrame:
+        return super()._dealt(facts).repartition(self.partitions, *self._dealt_keys())
+
+    def _copied(self, dimension: DataFrame) -> DataFrame:
+        return super()._copied(dimension).repartition(self.partitions, *self._dealt_keys())
+
+    @cached_property
+    def _lanes(self) -> dict[int, int]:
+        per_task = self._total / max(self.partitions, shuffle_partitions(self._rows.sparkSession))
+        # Keys are counted exactly: one can fill such a task with a share too small for the sketch.
+        counts = self._rows.groupBy(F.xxhash64(*self._keys)).count()
+        hot = counts.where(F.col("count") > per_task / 2).orderBy(F.desc("count"))
+        return {
+            value: ceil(_LANES_PER_PARTITION * count / per_task)
+            for value, count in hot.take(_MOST_HOT_KEYS)
+        }
+
+
 def lookup_join(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

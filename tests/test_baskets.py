@@ -4,7 +4,16 @@ import random
 from collections import Counter
 from itertools import permutations
 
+import pytest
+from pyspark.sql import functions as F
+
 from shelfpick.operators.baskets import partner_candidates, top_partners
+from shelfpick.operators.joins import HotKeys
+
+
+@pytest.fixture(params=["10m", -1], ids=["broadcast", "shuffled"])
+def either_join(request, settings) -> None:
+    settings("spark.sql.autoBroadcastJoinThreshold", request.param)
 
 
 def lines(spark, baskets: list[list[str]]):
@@ -60,3 +69,42 @@ def test_votes_add_up_the_same_in_one_task_and_spread_over_many(spark, no_broadc
         owned_per_task=15,
     )
     assert sorted(found.collect()) == sorted(expected)
+
+
+def test_no_task_adds_partners_to_many_more_goods_than_its_share(spark, either_join, monkeypatch):
+    join, rows_of_tasks = HotKeys.join, []
+
+    def join_watched(*arguments):
+        joined = join(*arguments)
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("others"))
+        rows_of_tasks.extend(rows for _, rows in tasks.collect())
+        return joined
+
+    monkeypatch.setattr(HotKeys, "join", join_watched)
+    # One good has a fifth of the rows. Another has only 4%, which is still four tasks' worth.
+    good = "CASE WHEN id % 5 = 0 THEN 0 WHEN id % 25 = 1 THEN 1 ELSE id END"
+    ids = spark.range(20_000)
+    owned = ids.selectExpr("string(id DIV 5) AS cust_id", f"string({good}) AS good_id")
+    partners = ids.selectExpr("string(id) AS good_id", "'tea' AS other_id", "1L AS shared_orders")
+    found = partner_candidates(partners, owned, size=2, owned_per_task=200)
+    assert sorted(found.collect()) == sorted((str(n), 1, "tea", 5) for n in range(4000))
+    assert sum(rows_of_tasks) == 20_000
+    assert max(rows_of_tasks) < 2 * 200
+
+
+def test_votes_with_null_ids_repeated_rows_and_empty_tables(spark, either_join):
+    partners = spark.createDataFrame(
+        [("tea", "cup", 2), ("tea", "pot", 1), ("tea", None, 3), ("", "tea", 4), (None, "jam", 9)],
+        "good_id string, other_id string, shared_orders bigint",
+    )
+    owned = spark.createDataFrame(
+        [("ann", "tea"), ("ann", "tea"), ("ann", "pot"), ("bo", None), (None, "")],
+        "cust_id string, good_id string",
+    )
+    assert Counter(partner_candidates(partners, owned, size=3, owned_per_task=2).collect()) == {
+        ("ann", 1, None, 6): 1,
+        ("ann", 2, "cup", 4): 1,
+        (None, 1, "tea", 4): 1,
+    }
+    assert partner_candidates(partners.limit(0), owned, size=3).isEmpty()
+    assert partner_candidates(partners, owned.limit(0), size=3).isEmpty()
