recall_click_through: parse the action log once

Symptom: The job read, parsed and grouped the whole action log three times, and needed more disk than its budget.
Evidence: Three identical stages each read 5,479,382 log lines and shuffled 106 MB: to find hot pairs, to count rows, and to mark the impressions.
Fix: Impressions meet their responses by customer, good and week, which bounds the views in one group, so the log needs no pass in advance. One pass over the stored impressions and purchases finds the hot pairs and counts the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 963 -> 727 s, shuffle 7.09 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.18 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4664 -> 3367 s, shuffle 42.83 -> 28.84 GB, spill 6.79 -> 7.78 GB, read 20.74 -> 13.29 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 1040 -> 1007 MB; with hot keys, at 1 GB of input CPU 1160 -> 828 s, shuffle 6.96 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 4.27 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -14,13 +14,15 @@ from shelfpick.operators.joins import HotKeys, lookup_join
 from shelfpick.operators.purchase_model import COUNTS
 from shelfpick.operators.purchases import ordered_goods
 from shelfpick.operators.ranking import with_position
-from shelfpick.sizing import tasks_for
+from shelfpick.sizing import task_count, tasks_for
 from shelfpick.sources.scratch import materialize
 
 VIEW_PERIOD = timedelta(minutes=30)
 BUY_PERIOD = timedelta(hours=24)
 
 _ROWS_PER_TASK = 1 << 20
+# The log tells time in seconds, and a week has fewer of those than a task has rows.
+_WEEK = timedelta(weeks=1)
 
 
 def counted_impressions(impressions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -39,29 +41,38 @@ def with_responses(
 ) -> DataFrame:
     """Add to stored impressions whether their good was then ``viewed``, and whether ``bought``.
 
-    A pair's impressions, views and purchases meet in one shuffle and are walked from last to first.
-    A pair with too many for one task is looked up by slots of time instead.
+    A pair's impressions of one week meet the views and purchases that can answer them in one
+    shuffle, and are walked from last to first. A pair with too many impressions and purchases for
+    one task is looked up by slots of time instead. Its views of a week always fit, so ``moments``
+    need no pass in advance: they are computed once, and again only for such pairs.
     """
     lines = ordered_goods(order_items.where("buy_num > 0"), orders.dropna())
+    purchases = materialize(lines.selectExpr(*PAIR, "ord_time AS time"))
     responses = {
         "viewed": (moments.where("browses > 0"), VIEW_PERIOD),
-        "bought": (materialize(lines.selectExpr(*PAIR, "ord_time AS time")), BUY_PERIOD),
+        "bought": (purchases, BUY_PERIOD),
     }
-    rows = shown.withColumnRenamed("shown_at", "time")
-    for name, (events, _) in responses.items():
-        rows = _stacked([rows, events.select(*PAIR, "time", F.lit(True).alias(name))])
-    is_hot, time = HotKeys(rows, PAIR).is_hot(), F.col("time")
-    backwards = Window.partitionBy(PAIR).orderBy(time.desc(), F.asc_nulls_first("imp_id"))
+    stored = HotKeys(_stacked([shown, purchases]), PAIR)
+    tasks = tasks_for(shown.sparkSession, stored.row_count(), _ROWS_PER_TASK) + task_count(moments)
+
+    is_hot, time, kind = stored.is_hot(), F.col("time"), F.col("kind")
+    rows = shown.where("imp_id IS NOT NULL").withColumnRenamed("shown_at", "time")
+    rows = rows.withColumn("week", _week(time))
+    backwards = Window.partitionBy(*PAIR, "week").orderBy(time.desc(), kind.asc_nulls_last())
     from_now = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     answers, of_hot = {}, shown.where(is_hot)
-    for name, (events, period) in responses.items():
-        answers[name] = F.min(F.when(F.col(name), time)).over(from_now) <= time + F.lit(period)
+    for number, (name, (events, period)) in enumerate(responses.items()):
+        # An event early in a week can also answer impressions of the week before.
+        weeks = F.explode(F.sequence(_week(time - F.lit(period)), _week(time))).alias("week")
+        rows = _stacked([rows, events.select(*PAIR, "time", weeks, F.lit(number).alias("kind"))])
+        answers[name] = F.min(F.when(kind == number, time)).over(from_now) <= time + F.lit(period)
         answered = _answered(shown.where(is_hot), events.where(is_hot), period)
         of_hot = of_hot.join(answered.withColumn(name, F.lit(True)), "imp_id", "left")
     return (
-        _by_owner(rows, ~is_hot)
+        _by_owner(rows, ~is_hot, "week", tasks=tasks)
         .withColumns(answers)
-        .where("imp_id IS NOT NULL")
+        .where(kind.isNull())
+        .drop("week", "kind")
         .withColumnRenamed("time", "shown_at")
         .unionByName(of_hot)
         .fillna(False, list(responses))
@@ -72,10 +83,17 @@ def _stacked(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def _by_owner(stored: DataFrame, wanted: Column) -> DataFrame:
-    """The ``wanted`` rows by customer and good, in partitions small enough to sort in memory."""
-    tasks = tasks_for(stored.sparkSession, stored.count(), _ROWS_PER_TASK)
-    return stored.where(wanted).repartition(tasks, *PAIR)
+def _week(time: Column) -> Column:
+    return F.floor(F.unix_date(time.cast("date")) / _WEEK.days)
+
+
+def _by_owner(rows: DataFrame, wanted: Column, *also_by: str, tasks: int = 0) -> DataFrame:
+    """The ``wanted`` rows by customer and good, in partitions small enough to sort in memory.
+
+    Without a number of ``tasks`` the rows are counted first, so they should then be stored.
+    """
+    tasks = tasks or tasks_for(rows.sparkSession, rows.count(), _ROWS_PER_TASK)
+    return rows.where(wanted).repartition(tasks, *PAIR, *also_by)
 
 
 def _answered(shown: DataFrame, events: DataFrame, period: timedelta) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from functools import cached_property
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,20 +29,27 @@ class _Census:
         self._keys = keys
 
     @cached_property
-    def lanes(self) -> dict[tuple[str, ...], dict[int, int]]:
-        """Per key and by hash, the lanes for each value that would fill over half a partition."""
-        partitions = shuffle_partitions(self._rows.sparkSession)
-        least_share = min(max(0.5 / partitions, 1 / _MOST_HOT_KEYS), _LARGEST_COLD_SHARE)
+    def _summaries(self) -> pa.Table:
         hashes = self._rows.select(F.array(*(F.xxhash64(*key) for key in self._keys)).alias("of"))
         sketches = (f"approx_top_k(of[{n}], {_MOST_HOT_KEYS})" for n in range(len(self._keys)))
-        summaries = (
-            hashes.coalesce(partitions)
+        return (
+            hashes.coalesce(shuffle_partitions(self._rows.sparkSession))
             .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
             .agg(F.count("*").alias("rows"), F.expr(f"array({', '.join(sketches)}) AS tops"))
             .toArrow()
         )
-        total, lanes = sum(summaries["rows"].to_pylist()), {key: {} for key in self._keys}
-        for key, tops in zip(self._keys, zip(*summaries["tops"].to_pylist())):
+
+    @property
+    def total(self) -> int:
+        return sum(self._summaries["rows"].to_pylist())
+
+    @cached_property
+    def lanes(self) -> dict[tuple[str, ...], dict[int, int]]:
+        """Per key and by hash, the lanes for each value that would fill over half a partition."""
+        partitions = shuffle_partitions(self._rows.sparkSession)
+        least_share = min(max(0.5 / partitions, 1 / _MOST_HOT_KEYS), _LARGEST_COLD_SHARE)
+        total, lanes = self.total, {key: {} for key in self._keys}
+        for key, tops in zip(self._keys, zip(*self._summaries["tops"].to_pylist())):
             counts = Counter()
             for top in tops:
                 counts.update({entry["item"]: entry["count"] for entry in top})
@@ -81,6 +89,10 @@ class HotKeys:
         """Whether a row has one of these keys."""
         return F.xxhash64(*self._keys).isin(list(self._lanes)) if self._lanes else F.lit(False)
 
+    def row_count(self) -> int:
+        """The number of ``rows``, as counted by the pass that finds the keys."""
+        return self._census.total
+
     @contextmanager
     def repeated_joins(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """Shuffle ``rows`` once, and give a function that joins them to any narrow dimension.

@@ -4,6 +4,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 
 from shelfpick.plans import shared_sql
 from shelfpick.plans.customers import USER_FEATURES_SCALED_SQL
@@ -57,6 +59,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert left.to_pylist() == right.to_pylist(), name
 
 
+def counting(rows: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, which add themselves to ``counter`` each time they are read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def rows_of(frame: pd.DataFrame, *columns: str) -> list[tuple]:
     """The given columns as a sorted list of tuples."""
     return sorted(zip(*(frame[column] for column in columns)))
