stream_recent_goods: merge a backlog into the lists in one pass

Symptom: Each batch's summary was scanned three times, and every read of the table sorted out all earlier versions of the lists again.
Evidence: 5,479,382 log lines cost 25,539,401 rows read and 31 exchanges, although the lookup of a large batch's customers ruled out almost no list.
Fix: A batch is cut to lists and merged with the stored ones in one shuffle by customer. A backlog of half the table's size or more rewrites the table without a lookup; a smaller batch still writes only its customers' lists. The stored format is unchanged.
Effect: at 1 GB of input CPU 1252 -> 871 s, shuffle 7.98 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.82 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 5180 -> 4016 s, shuffle 48.63 -> 33.89 GB, spill 3.83 -> 0.00 GB, read 22.52 -> 17.16 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1172 -> 872 s, shuffle 7.98 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.82 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -12,6 +12,7 @@ from shelfpick.operators.catalogue import sellable
 from shelfpick.operators.joins import lookup_each
 from shelfpick.operators.ranking import top_per_group
 from shelfpick.plans import shared_sql
+from shelfpick.sizing import estimated_bytes, fits_broadcast
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.shop import Shop
 from shelfpick.sources.versioned import VersionedTable, by_hash, by_week
@@ -50,20 +51,40 @@ def keep_recent_goods(
     """Replace the lists of the customers who have new actions.
 
     A good that fell off a list can return only through a new action, so the list is all the state.
+
+    A batch is cut to lists of its own, and those of its customers are looked up and merged with
+    them. But a backlog of half the table's size or more is merged with the whole table. That takes
+    one pass over each, and leaves no outdated lists for later reads to sort out.
     """
     table = recent_table(warehouse)
 
     def latest(touches: DataFrame) -> DataFrame:
         return touches.groupBy(PAIR).agg(F.max("last_time").alias("last_time"))
 
+    def ranked(touches: DataFrame) -> DataFrame:
+        return top_per_group(touches, ["cust_id"], [F.desc("last_time"), "good_id"], size)
+
     def summarise(actions: DataFrame) -> DataFrame:
         touches = latest(actions.withColumnRenamed("time", "last_time"))
-        return among(touches, shop.customers, sellable(shop.goods))
+        return ranked(among(touches, shop.customers, sellable(shop.goods)))
+
+    def merged(news: DataFrame, listed: DataFrame) -> DataFrame:
+        # A customer has at most two lists here, so one shuffle serves both steps without skew.
+        return ranked(latest(news.unionByName(listed).repartition("cust_id")))
 
-    def store(touches: DataFrame, number: int) -> None:
-        listed = table.read(touches.select("cust_id").distinct()).drop("rank")
-        merged, newest_first = latest(touches.unionByName(listed)), [F.desc("last_time"), "good_id"]
-        table.upsert(number, top_per_group(merged, ["cust_id"], newest_first, size))
+    def is_backlog(news: DataFrame) -> bool:
+        if fits_broadcast(news):
+            return False
+        return estimated_bytes(news) >= estimated_bytes(table.read()) / 2
+
+    def store(news: DataFrame, number: int) -> None:
+        if not table.has(0):
+            table.upsert(number, news)
+        elif is_backlog(news):
+            table.replace(number, merged(news, table.read()))
+        else:
+            customers = news.where("rank = 1").select("cust_id")
+            table.upsert(number, merged(news, table.read(customers)))
 
     return store_each_batch(timed_actions(lines), store, summarise)
 
